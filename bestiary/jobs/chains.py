@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bestiary.jobs.clean import rebuild_clean
 from bestiary.jobs.harvest import harvest_requests
-from bestiary.jobs.load import load_harvest, load_snapshot
+from bestiary.jobs.load import load_harvests, load_snapshots
 from bestiary.operators.history import harvest_epochs
 from bestiary.sources.service import Service
 from bestiary.sources.snapshots import SnapshotFolder
@@ -39,8 +39,7 @@ def harvest_load_clean(spark: SparkSession, requests: DataFrame, service: Servic
     if unfetched := [epoch for epoch in epochs if not snapshots.runs(epoch)]:
         waiting = requests.where(F.col("snapshot_epoch").isin(unfetched))
         harvest_requests(waiting, unfetched, service, lake.snapshots, check_ids=True)
-    for epoch in epochs:
-        load_snapshot(snapshots, stored, epoch)
+    load_snapshots(snapshots, stored, epochs)
     return rebuild_clean(spark, lake.stored, lake.clean, label=f"from-{stored.next_version() - 1}")
 
 
@@ -53,7 +52,6 @@ def load_and_refresh(records: DataFrame, lake: Lake, loads_per_refresh: int = 1)
     stored = StoredTable(spark, lake.stored)
     epochs = harvest_epochs(records)
     for start in range(0, len(epochs), loads_per_refresh):
-        for epoch in epochs[start : start + loads_per_refresh]:
-            load_harvest(records, epoch, stored)
+        load_harvests(records, stored, epochs[start : start + loads_per_refresh])
         refresh_clean(spark, lake.stored, lake.clean)
     return Table(spark, lake.clean)

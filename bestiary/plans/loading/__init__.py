@@ -29,9 +29,12 @@ def fingerprint_unambiguous(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_snapshots_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the stored table from nothing, harvest by harvest; report each row and how often it was written."""
+    """Create the stored table from the first harvest, then catch up with the rest; report each row's writes."""
     table = StoredTable(spark, new_workspace(spark, "load"))
-    load_harvests(read_input(spark, data_dir, "harvest_docs"), table)
+    records = read_input(spark, data_dir, "harvest_docs")
+    epochs = history.harvest_epochs(records)
+    load_harvest(records, epochs[0], table)
+    load_harvests(records, table, epochs)
     writes = table.changes().where(has_new_values()).groupBy("id").agg(F.count("*").alias("writes"))
     return table.read().join(writes, "id").select("id", "record_id", *MEASURES, "commit_dt", "writes")
 

@@ -1,9 +1,11 @@
 """Session helpers. `open_session` serves the command line and tests; library functions take any session."""
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,6 +19,10 @@ SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load of nested documents generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Nested documents compress well and are costly to decode, so even small files are worth splitting.
+    "spark.sql.files.openCostInBytes": "512k",
 }
 
 
@@ -37,6 +43,16 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
         spark.conf.set(key, before)
 
 
+def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent actions at the same time, so that a small write does not hold up the cluster.
+
+    All of them have ended when this returns their results or raises the first failure.
+    """
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few tuples as a DataFrame. Going through Arrow keeps Python workers out of the plans that read it."""
     fields = StructType.fromDDL(schema)

@@ -3,6 +3,9 @@
 Nothing here deletes or overwrites.
 """
 
+import uuid
+from functools import cached_property
+
 from pyspark.sql import SparkSession
 
 _NAME_SEPARATOR = "\0"
@@ -18,64 +21,63 @@ class Folder:
     def __truediv__(self, name: str | int) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def pending(self) -> "Folder":
+        """A fresh place inside this folder that Spark's readers do not look into."""
+        return self / f"_pending-{uuid.uuid4().hex}"
+
     def exists(self) -> bool:
-        system, location = self._resolve()
-        return system.exists(location)
+        return self._system.exists(self._location)
 
     def uri(self) -> str:
         """The absolute address, with its scheme."""
-        system, location = self._resolve()
-        return system.makeQualified(location).toUri().toString()
+        return self._system.makeQualified(self._location).toUri().toString()
 
     def names(self) -> list[str]:
         """The names of the entries, sorted; none if the folder is missing."""
-        system, location = self._resolve()
-        if not system.exists(location):
+        if not self.exists():
             return []
-        # Joined in the JVM, because fetching entries one by one costs a call into it for each.
-        paths = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+        # Joined in the JVM, because fetching entries one by one costs several calls into it for each.
+        paths = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(self._location))
         listing = self._class("scala.Predef").genericWrapArray(paths).mkString(_NAME_SEPARATOR)
         return sorted(path.rpartition("/")[2] for path in listing.split(_NAME_SEPARATOR) if path)
 
     def size(self) -> int:
         """The bytes in all files at or below this path."""
-        system, location = self._resolve()
-        return system.getContentSummary(location).getLength()
+        return self._system.getContentSummary(self._location).getLength()
 
     def make(self) -> "Folder":
-        system, location = self._resolve()
-        system.mkdirs(location)
+        self._system.mkdirs(self._location)
         return self
 
     def write_text(self, name: str, text: str) -> None:
-        """Create a small file in this folder; it is an error if it exists."""
-        system, location = (self / name)._resolve()
-        stream = system.create(location, False)
+        """Create a small file in this folder, and the folder if need be; it is an error if the file exists."""
+        stream = self._system.create((self / name)._location, False)
         try:
-            stream.write(text.encode())
+            stream.writeBytes(text.encode().decode("latin-1"))
         finally:
             stream.close()
 
     def read_text(self, name: str) -> str:
         """The content of a small file in this folder."""
-        system, location = (self / name)._resolve()
-        stream = system.open(location)
+        stream = self._system.open((self / name)._location)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return self._class("org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
         finally:
             stream.close()
 
     def publish_as(self, target: "Folder") -> None:
         """Rename this finished folder to `target`, so that all of it appears at once."""
-        system, location = self._resolve()
-        destination = target._resolve()[1]
-        system.mkdirs(destination.getParent())
-        if system.exists(destination) or not system.rename(location, destination):
+        self._system.mkdirs(target._location.getParent())
+        if target.exists() or not self._system.rename(self._location, target._location):
             raise FileExistsError(f"cannot publish {target.path}; is another job writing there?")
 
-    def _resolve(self):
-        location = self._class("org.apache.hadoop.fs.Path")(self.path)
-        return location.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), location
+    @cached_property
+    def _location(self):
+        return self._class("org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _system(self):
+        return self._location.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
     def _class(self, name: str):
         return getattr(self.spark._jvm, name)

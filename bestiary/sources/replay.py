@@ -53,7 +53,7 @@ class Replay:
 def land_files(files: DataFrame, folder: str) -> str:
     """Write each row's `content` into the folder as `file_name`, from the executors, and return the folder."""
     target = Folder(files.sparkSession, folder).make()
-    address, pending = target.uri(), (target / ".." / f"_pending-{uuid.uuid4().hex}").make().uri()
+    address, pending = target.uri(), (target / "..").pending().make().uri()
 
     def write_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, landing = fs.FileSystem.from_uri(address)

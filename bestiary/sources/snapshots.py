@@ -7,7 +7,6 @@ A run is written elsewhere and renamed into place, so a half-written one is neve
 Harvesting an epoch again adds a run, which replaces the earlier ones for readers.
 """
 
-import uuid
 from collections.abc import Iterable
 from functools import reduce
 
@@ -53,29 +52,31 @@ class SnapshotFolder:
             F.when(keep, "documents").otherwise("quarantine").alias("part"),
             F.when(keep, document).otherwise(rejected).alias("line"),
         )
-        pending = self.folder / f"_pending-{uuid.uuid4().hex}"
+        pending = self.folder.pending()
         lines.write.partitionBy("snapshot_epoch", "part").text(pending.path)
         for epoch in epochs:
             run = (pending / f"snapshot_epoch={epoch}").make()
             run.publish_as(self.folder / epoch / f"{self.runs(epoch):06d}")
 
-    def documents(self, epoch: int) -> DataFrame:
-        """The `document` of each line as a variant, with its integer `id`."""
-        parsed = self._lines(epoch, "documents").select(F.explode_outer(F.array(js.parse_whole("value"))).alias("document"))
+    def documents(self, epochs: Iterable[int] | None = None) -> DataFrame:
+        """Each line's `text`, its `document` as a variant, its integer `id` and its `snapshot_epoch`."""
+        # A generator keeps the optimiser from copying the parse into every filter and column that uses it.
+        parsed = self._lines(epochs, "documents").withColumn("document", F.explode_outer(F.array(js.parse_whole("text"))))
         return parsed.withColumn("id", js.integer_at("document", "$.id"))
 
-    def ids(self) -> DataFrame:
-        """Each `id` that any finished snapshot holds."""
-        nothing = small_frame(self.spark, [], "id long")
-        return reduce(DataFrame.union, (self.documents(epoch).select("id") for epoch in self.epochs()), nothing).distinct()
-
-    def quarantined(self, epoch: int) -> DataFrame:
-        """The answers that were not kept: the `id` asked for, `status`, `verdict` and `body`."""
-        return self._lines(epoch, "quarantine").select(F.from_json("value", _QUARANTINED).alias("row")).select("row.*")
-
-    def _lines(self, epoch: int, part: str) -> DataFrame:
-        runs = self.runs(epoch)
-        if not runs:
-            raise NoSnapshot(f"no finished snapshot {epoch} in {self.folder.path}")
-        files = self.folder / epoch / f"{runs - 1:06d}" / f"part={part}"
-        return self.spark.read.text(files.path) if files.exists() else small_frame(self.spark, [], "value string")
+    def quarantined(self, epochs: Iterable[int] | None = None) -> DataFrame:
+        """The answers that were not kept: `snapshot_epoch`, the `id` asked for, `status`, `verdict` and `body`."""
+        rows = self._lines(epochs, "quarantine").withColumn("row", F.from_json("text", _QUARANTINED))
+        return rows.select("snapshot_epoch", "row.*")
+
+    def _lines(self, epochs: Iterable[int] | None, part: str) -> DataFrame:
+        """The lines of the newest run of each epoch, by default of all. A run may lack a part."""
+        parts = [small_frame(self.spark, [], "text string, snapshot_epoch long")]
+        for epoch in self.epochs() if epochs is None else epochs:
+            runs = self.runs(epoch)
+            if not runs:
+                raise NoSnapshot(f"no finished snapshot {epoch} in {self.folder.path}")
+            files = self.folder / epoch / f"{runs - 1:06d}" / f"part={part}"
+            if files.exists():
+                parts.append(self.spark.read.text(files.path).withColumn("snapshot_epoch", F.lit(epoch)))
+        return reduce(DataFrame.union, parts)

@@ -13,13 +13,12 @@ A table has one writer at a time.
 
 import json
 import re
-import uuid
 from collections.abc import Sequence
 from functools import reduce
 from itertools import groupby
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -48,6 +47,8 @@ class Write(NamedTuple):
 
     @property
     def path(self) -> str:
+        if not _LABEL.fullmatch(self.label):
+            raise ValueError(f"a label may hold only letters, digits and hyphens: {self.label!r}")
         return f"{self.kind}/{self.version:010d}_{self.label}"
 
 
@@ -63,12 +64,13 @@ class Table:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
+        self._kinds = {kind: self.folder / kind for kind in (ADDED, WHOLE)}
         self._descriptions: dict[Write, _Description] = {}
 
     def writes(self) -> list[Write]:
         """All finished writes, oldest first."""
-        entries = ((kind, name.partition("_")) for kind in (ADDED, WHOLE) for name in (self.folder / kind).names())
-        return sorted(Write(int(number), kind, label) for kind, (number, _, label) in entries if number.isdigit())
+        entries = ((kind, name.partition("_")) for kind, folder in self._kinds.items() for name in folder.names())
+        return sorted(Write(int(number), kind, label) for kind, (number, _, label) in entries if number.isdecimal())
 
     def exists(self) -> bool:
         return bool(self.writes())
@@ -79,7 +81,7 @@ class Table:
 
     def find(self, label: str) -> Write | None:
         """The write with this label, if it has finished."""
-        return next((write for write in self.writes() if label and write.label == label), None)
+        return next((write for write in self.writes() if write.label == label), None) if label else None
 
     def schema(self) -> StructType:
         """The columns as of the newest write."""
@@ -98,6 +100,13 @@ class Table:
         """The current rows, or no rows with the columns of `like` before the first write."""
         return self.read(tombstones=tombstones) if self.exists() else like.limit(0)
 
+    def recent_rows(self) -> DataFrame:
+        """The current rows and those replaced since the last compaction, in a plain scan.
+
+        For jobs that group by key anyway and can tell a key's latest row themselves.
+        """
+        return self.rows_of(self._in_effect())
+
     def rows_of(self, writes: Sequence[Write]) -> DataFrame:
         """The rows that these writes brought, replaced since or not."""
         return self._scan(writes, self._describe(writes[-1]).table_schema).drop(_WRITTEN_IN)
@@ -107,40 +116,61 @@ class Table:
         reader = self.spark.readStream.schema(self.schema()).options(**stream_options(files_per_batch))
         return reader.parquet(f"{self.folder.path}/{ADDED}/*")
 
+    def require_absent(self) -> None:
+        """Fail if the path holds a table or any other data."""
+        if any(not name.startswith("_") for name in self.folder.names()):
+            raise FileExistsError(f"{self.folder.path} exists already")
+
     def create(self, rows: DataFrame) -> Write:
         """Write a new table; fail and change nothing if anything is there already."""
         self.require_absent()
         return self.replace(rows)
 
-    def require_absent(self) -> None:
-        if any(not name.startswith("_") for name in self.folder.names()):
-            raise FileExistsError(f"{self.folder.path} exists already")
-
     def replace(self, rows: DataFrame, label: str = "", partition_by: Sequence[str] = ()) -> Write:
         """Replace all rows and the schema. `rows` may be computed from this table."""
-        return self.find(label) or self._write(rows, Write(self.next_version(), WHOLE, label), [], partition_by)
+        return self.find(label) or self._write_whole(rows, Write(self.next_version(), WHOLE, label), [], partition_by)
 
     def append(self, rows: DataFrame, label: str = "", *, retype: bool = False) -> Write:
         """Add rows. The schema widens to cover them; with `retype`, their types hold for older rows too."""
-        return self.find(label) or self._write(rows, Write(self.next_version(), ADDED, label), [], retype=retype)
+        return self.find(label) or self.add_series(rows, F.lit(0), [label], retype=retype)[0]
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], label: str = "") -> Write:
         """Add rows in place of all earlier rows with the same keys, which must not be null."""
-        if done := self.find(label):
-            return done
-        version = self.next_version()
-        stamped = rows.withColumn(_WRITTEN_IN, F.lit(version).cast("long"))
-        write = self._write(stamped, Write(version, ADDED, label), keys)
-        if self._compaction_pays():
+        return self.find(label) or self.add_series(rows, F.lit(0), [label], keys)[0]
+
+    def add_series(
+        self, rows: DataFrame, place: Column, labels: Sequence[str], keys: Sequence[str] = (), *, retype: bool = False
+    ) -> list[Write]:
+        """Several appends, or upserts by `keys`, from one job. `place` is each row's position in `labels`."""
+        earlier = self.writes()
+        first = earlier[-1].version + 1 if earlier else 0
+        writes = [Write(first + number, ADDED, label) for number, label in enumerate(labels)]
+        targets = [self.folder / write.path for write in writes]
+        if keys:
+            rows = rows.withColumn(_WRITTEN_IN, (place + first).cast("long"))
+        schema = rows.schema
+        if earlier:
+            before = self._describe(earlier[-1]).table_schema
+            schema = pinned(extended(before, schema), schema) if retype else covering(before, schema)
+
+        pending = self.folder.pending()
+        if len(writes) == 1:
+            rows.write.parquet(pending.path)
+        else:
+            rows.withColumn("_place", place).write.partitionBy("_place").parquet(pending.path)
+        for number, (write, target) in enumerate(zip(writes, targets)):
+            files = pending if len(writes) == 1 else pending / f"_place={number}"
+            self._publish(files, target, write, _Description(rows.schema, schema, list(keys)))
+        if keys and self._compaction_pays():
             self.compact()
-        return write
+        return writes
 
     def compact(self) -> None:
         """Fold the writes since the last whole into a new one. No row and no version changes."""
         writes = self._in_effect()
         if len(writes) > 1:
             rows = self._current(writes, tombstones=True).hint("rebalance")
-            self._write(rows, Write(writes[-1].version, WHOLE, ""), self._describe(writes[-1]).keys)
+            self._write_whole(rows, Write(writes[-1].version, WHOLE, ""), self._describe(writes[-1]).keys)
 
     def _compaction_pays(self) -> bool:
         base, *later = self._in_effect()
@@ -186,22 +216,17 @@ class Table:
             self._descriptions[write] = _Description(*schemas, stored["keys"])
         return self._descriptions[write]
 
-    def _write(
-        self, rows: DataFrame, write: Write, keys: Sequence[str], partition_by: Sequence[str] = (), retype: bool = False
-    ) -> Write:
-        if not _LABEL.fullmatch(write.label):
-            raise ValueError(f"a label may hold only letters, digits and hyphens: {write.label!r}")
-        schema = rows.schema
-        if write.kind == ADDED and write.version > 0:
-            before = self._describe(self.writes()[-1]).table_schema
-            schema = pinned(extended(before, schema), schema) if retype else covering(before, schema)
-        description = {"file_schema": rows.schema.jsonValue(), "table_schema": schema.jsonValue(), "keys": list(keys)}
-        pending = self.folder / f"_pending-{uuid.uuid4().hex}"
+    def _write_whole(self, rows: DataFrame, write: Write, keys: list[str], partition_by: Sequence[str] = ()) -> Write:
+        pending, target = self.folder.pending(), self.folder / write.path
         rows.write.partitionBy(*partition_by).parquet(pending.path)
-        pending.write_text(_DESCRIPTION, json.dumps(description))
-        pending.publish_as(self.folder / write.path)
+        self._publish(pending, target, write, _Description(rows.schema, rows.schema, keys))
         return write
 
+    def _publish(self, files: Folder, target: Folder, write: Write, description: _Description) -> None:
+        files.write_text(_DESCRIPTION, json.dumps(description._asdict(), default=StructType.jsonValue))
+        files.publish_as(target)
+        self._descriptions[write] = description
+
 
 def stream_options(files_per_batch: int | None = None) -> dict[str, str]:
     """Options for file streams. By default Spark would skip files a week older than the newest."""
