@@ -85,6 +85,10 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> object:
     return {"version": table.next_version() - 1}
 
 
+def _plans(spark: SparkSession, args: argparse.Namespace) -> object:
+    return "\n".join(f"{name}: {plan.__doc__.splitlines()[0]}" for name, plan in all_plans().items())
+
+
 def _plan(spark: SparkSession, args: argparse.Namespace) -> object:
     report = all_plans()[args.name](spark, args.data_dir)
     if args.output is None:
@@ -146,6 +150,7 @@ def parser() -> argparse.ArgumentParser:
 
     command(_compact, "fold a table's recent writes into one", "table")
 
+    command(_plans, "list the ready-made plans")
     sub = command(_plan, "run a ready-made plan over a data folder")
     sub.add_argument("name", choices=sorted(all_plans()), metavar="name")
     sub.add_argument("data_dir")
@@ -163,6 +168,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 1
     if isinstance(result, DataFrame):
         result.show(args.rows, truncate=60)
+    elif isinstance(result, str):
+        print(result)
     else:
         print(json.dumps(result, default=str, ensure_ascii=False))
     return 0
