@@ -5,6 +5,7 @@ import json
 import sys
 from collections.abc import Sequence
 from dataclasses import asdict
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,6 +80,18 @@ def _lookup(spark: SparkSession, args: argparse.Namespace) -> object:
     return card and card.asDict()
 
 
+def _suggest(spark: SparkSession, args: argparse.Namespace) -> object:
+    return {"suggestion": Dashboard(spark, args.clean).suggestion(args.name)}
+
+
+def _history(spark: SparkSession, args: argparse.Namespace) -> object:
+    return StoredTable(spark, args.stored).history().orderBy(F.desc("_commit_version"))
+
+
+def _restore(spark: SparkSession, args: argparse.Namespace) -> object:
+    return {"version": StoredTable(spark, args.stored).restore(args.version, F.lit(datetime.now(UTC))).version}
+
+
 def _compact(spark: SparkSession, args: argparse.Namespace) -> object:
     table = Table(spark, args.table)
     table.compact()
@@ -148,6 +161,11 @@ def parser() -> argparse.ArgumentParser:
     ):
         sub.add_argument("--game", action="append", default=[], help="may be given several times")
 
+    command(_suggest, "offer a name in place of a misspelt one", "clean", "name")
+
+    command(_history, "show what each load did to the stored table", "stored")
+    sub = command(_restore, "undo the loads after a version, by a new load", "stored")
+    sub.add_argument("version", type=int)
     command(_compact, "fold a table's recent writes into one", "table")
 
     command(_plans, "list the ready-made plans")

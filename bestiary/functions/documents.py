@@ -1,6 +1,8 @@
 """What the clean table and the dashboard derive from a single document."""
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,12 +15,19 @@ BMI_DECIMALS = 2
 
 NO_TYPE = "(none)"
 
+_DIRECT_LOOKUPS = 4
+
 
 def shown_name(name: Column | str = "name") -> Column:
     """The name as the dashboard shows it. Only spaces separate words: 'AB-CD ef' gives 'Ab-cd Ef'."""
     return F.initcap(name)
 
 
+def loose_name() -> Column:
+    """The name without regard to case and padding."""
+    return F.trim(F.lower("name"))
+
+
 def sprite() -> Column:
     """The address of the front image."""
     return F.col("sprites.front_default")
@@ -107,8 +116,14 @@ def has_entries(values: str) -> Column:
 
 
 def contains_all(values: Column | str, wanted: Column | str) -> Column:
-    """Whether a list holds every wanted value. Anything, even a null list, holds an empty selection."""
-    return F.array_size(F.array_except(wanted, F.coalesce(values, F.array()))) == 0
+    """Whether a list holds every wanted value, none of which is null. Even a null list holds an empty selection.
+
+    A set difference builds a hash table for each row, so the first few values are looked up directly.
+    """
+    held, count = F.coalesce(values, F.array()), F.array_size(wanted)
+    first = [(count <= place) | F.array_contains(held, F.get(wanted, place)) for place in range(_DIRECT_LOOKUPS)]
+    rest = (count <= _DIRECT_LOOKUPS) | (F.array_size(F.array_except(wanted, held)) == 0)
+    return F.coalesce(reduce(and_, [*first, rest]), F.lit(False))
 
 
 def stat_columns() -> list[Column]:

@@ -5,8 +5,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from bestiary.operators import games as game_operators
-from bestiary.operators import lookup
+from bestiary.operators import lookup, spelling
 from bestiary.operators.clean import for_serving
+from bestiary.session import small_frame
 from bestiary.sources.table import read_table
 
 
@@ -32,3 +33,9 @@ class Dashboard:
     def card(self, name: str, games: Iterable[str] = ()) -> Row | None:
         """The match with the lowest id, with its types and image; None if nothing matches."""
         return lookup.card(self.served, games, name).first()
+
+    def suggestion(self, name: str) -> str | None:
+        """The name to offer instead of one that no creature has; None if it exists or nothing is close."""
+        asked = small_frame(self.served.sparkSession, [(name,)], "name string")
+        found = spelling.suggestions(asked, self.served).first()
+        return found and found["suggestion"]

@@ -1,6 +1,7 @@
 """Jobs that rewrite, check or summarise tables."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from bestiary.operators import history, sketches
 from bestiary.operators.nested import child_table
 from bestiary.operators.quality import with_findings
+from bestiary.session import together
 from bestiary.sources.table import Table
 
 CHILD_LISTS = ("abilities", "forms", "held_items", "moves", "stats")
@@ -16,8 +18,7 @@ CHILD_LISTS = ("abilities", "forms", "held_items", "moves", "stats")
 def unpack_lists(documents: DataFrame, destination: str, lists: Sequence[str] = CHILD_LISTS) -> dict[str, Table]:
     """Write each list as a flat table `<destination>/<list>`; each write reads only its own column."""
     tables = {name: Table(documents.sparkSession, f"{destination}/{name}") for name in lists}
-    for name, table in tables.items():
-        table.replace(child_table(documents, name))
+    together(documents.sparkSession, *(partial(tables[name].replace, child_table(documents, name)) for name in lists))
     return tables
 
 

@@ -52,6 +52,11 @@ BOOKKEEPING = frozenset(
 )
 
 
+def without_bookkeeping(schema: StructType) -> StructType:
+    """The fields that a document itself has: its `id` and its content."""
+    return StructType([field for field in schema if field.name == "id" or field.name.lower() not in BOOKKEEPING])
+
+
 def content_fields(rows: DataFrame) -> list[str]:
     """The columns that make up a document's content, by name. Fields added later count too."""
     return sorted(name for name in rows.columns if name not in BOOKKEEPING)

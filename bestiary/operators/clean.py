@@ -30,11 +30,14 @@ def clean(documents: DataFrame, *, scale_units: bool = True, carry: Sequence[str
 def clean_pooled(history: DataFrame) -> DataFrame:
     """One clean row per distinct set of scalar values, with the types and games of all its documents.
 
-    The two lists are walked side by side, not crossed. A group collects only distinct names,
+    Most documents repeat from harvest to harvest, so equal ones are folded before any list is opened.
+    The two lists are then walked side by side, not crossed. A group collects only distinct names,
     so its size does not depend on how many documents it has.
     """
-    entries = F.arrays_zip(doc.type_entries().alias("type"), doc.game_names().alias("game"))
-    flat = history.select(*_SCALARS, doc.sprite().alias("sprite"), F.inline_outer(entries).alias("type", "game"))
+    games = F.col("game_indices.version.name").alias("games")
+    documents = history.select(*_SCALARS, doc.sprite().alias("sprite"), "types", games).distinct()
+    entries = F.arrays_zip(doc.type_entries().alias("type"), F.coalesce("games", F.array()).alias("game"))
+    flat = documents.select(*_SCALARS, "sprite", F.inline_outer(entries).alias("type", "game"))
     pooled = flat.groupBy(*_SCALARS, "sprite").agg(
         doc.slot_map(F.collect_set("type")).alias("type_slots"),
         F.sort_array(F.collect_set("game")).alias("game_names"),

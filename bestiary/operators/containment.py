@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bestiary.functions.documents import contains_all
+from bestiary.operators.skew import spread
 
 # Up to this many game sets under one key, comparing a selection with each is cheaper than indexing them.
 CROWDED = 32
@@ -33,4 +34,6 @@ def containing(selections: DataFrame, holders: DataFrame, on: Sequence[str] = ()
         anchors = F.when(F.col("_crowded"), anchors).otherwise(F.array(F.array()))
     asking = selections.withColumn("_anchor", anchor).drop("_crowded")
     listed = holders.withColumn("_anchor", F.explode(anchors)).drop("_crowded")
+    if not on:
+        asking, listed = spread(asking, "_anchor"), spread(listed, "_anchor")
     return asking.join(listed, [*on, "_anchor"]).where(contains_all("game_names", "selection")).drop("_anchor")

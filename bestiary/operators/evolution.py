@@ -2,9 +2,9 @@
 
 import logging
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -19,6 +19,7 @@ from pyspark.sql.types import (
     VariantType,
 )
 
+from bestiary.functions import json_values as js
 from bestiary.functions.quoting import quoted, struct_sql, type_sql
 from bestiary.session import setting
 
@@ -32,18 +33,24 @@ class SchemaMismatch(ValueError):
     """Incoming rows do not have the fields of the table, and evolution is off."""
 
 
-def infer_schema(documents: DataFrame, column: str = "document") -> StructType:
-    """The one schema that fits all JSON objects in a variant column, in one aggregation.
+def infer_schema(documents: DataFrame) -> StructType:
+    """The one schema that fits all JSON objects in the variant column `document`, in one aggregation.
 
     Numbers are long or double, a mix of kinds is string, and a field that is always null is void,
     so that a later snapshot can still give it a type. Use `storable` before writing.
     """
+    return infer_schemas(documents, F.lit(True)).get(True, StructType())
+
+
+def infer_schemas(documents: DataFrame, group: Column) -> dict[object, StructType]:
+    """`infer_schema` for each of a few groups, such as snapshots."""
     with setting(documents.sparkSession, "spark.sql.caseSensitive", "true"):
-        described = documents.agg(F.schema_of_variant_agg(column)).first()[0]
-    if not described.startswith("OBJECT"):
-        return StructType()
-    ddl = _QUOTED_NAME_OR_OBJECT.sub(lambda match: match[1] or "STRUCT<", described)
-    return _simplified(DataType.fromDDL(ddl))
+        described = documents.groupBy(group).agg(F.schema_of_variant_agg("document")).collect()
+    return {
+        key: _simplified(DataType.fromDDL(_QUOTED_NAME_OR_OBJECT.sub(lambda match: match[1] or "STRUCT<", text)))
+        for key, text in described
+        if text.startswith("OBJECT")
+    }
 
 
 def covering(first: DataType, second: DataType) -> DataType:
@@ -109,6 +116,14 @@ def require_same_fields(known: StructType, incoming: StructType) -> None:
         raise SchemaMismatch(f"new fields {added}, missing fields {missing}; allow schema evolution to load this")
 
 
+def as_columns(
+    documents: DataFrame, schema: StructType, declared: StructType | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The variant column `document` as the columns of `schema`, after the `keep` columns; see `json_values.typed`."""
+    # A generator keeps the optimiser from copying the conversion into every column and filter.
+    return documents.select(*keep, F.inline(F.array(js.typed("document", schema, declared))))
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Rows under another schema, matched by name at any depth. Fields that they lack are null."""
     if type_sql(rows.schema) == type_sql(schema):

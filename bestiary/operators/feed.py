@@ -6,7 +6,7 @@ Once copies are folded, an id has at most four rows per commit, so windows over
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from bestiary.functions import documents as doc
@@ -16,6 +16,8 @@ from bestiary.model import CHANGE_ORDER, DELETE, INSERT, LINEAGE, POSTIMAGE, PRE
 from bestiary.operators.clean import has_types_and_games
 from bestiary.operators.keyed import latest_per_key
 
+_KINDS = {"inserted": INSERT, "before": PREIMAGE, "after": POSTIMAGE, "deleted": DELETE}
+
 
 def is_change(*kinds: str) -> Column:
     """Whether a feed row has one of these change types."""
@@ -32,6 +34,11 @@ def sets_state() -> Column:
     return ~is_change(PREIMAGE)
 
 
+def commit_micros(changes: DataFrame) -> list[int]:
+    """The commit times in epoch microseconds, ascending. There is one value per commit, whatever its size."""
+    return changes.agg(F.sort_array(F.collect_set(F.unix_micros("_commit_timestamp")))).first()[0]
+
+
 def as_initial_inserts(base: DataFrame) -> DataFrame:
     """A table as the feed rows of version 0, each committed at its `commit_dt`."""
     return base.withColumns(dict(zip(LINEAGE, (F.lit(INSERT), F.lit(0).cast("long"), F.col("commit_dt")))))
@@ -131,16 +138,42 @@ def field_changes(changes: DataFrame) -> DataFrame:
     )
 
 
+def commit_summary(feed: DataFrame) -> DataFrame:
+    """One row per commit of a feed that starts at version 0: what it did, and the `table_rows` after it.
+
+    `idle_updates` are the updates whose two images are equal. Rows are counted from each id's states,
+    not from inserts less deletes, so a lost change does not throw off every later count.
+    """
+    image = F.struct("_commit_timestamp", F.when(is_change(PREIMAGE, POSTIMAGE), content_digest(feed)).alias("digest"))
+    inserted, before, after, deleted = map(F.col, _KINDS)
+    present = F.when(F.coalesce(after, inserted).isNotNull(), 1).when(deleted.isNotNull(), 0)
+    was_present = F.coalesce(F.last(present, ignorenulls=True).over(_earlier_commits()), F.lit(0))
+    commits = (
+        images_by_commit(feed, image, _KINDS)
+        .withColumn("growth", F.coalesce(present - was_present, F.lit(0)))
+        .groupBy("_commit_version")
+        .agg(
+            F.max(F.greatest(*(f"{kind}._commit_timestamp" for kind in _KINDS))).alias("_commit_timestamp"),
+            F.count(inserted).alias("inserts"),
+            F.count(F.coalesce(before, after)).alias("updates"),
+            F.count_if(before["digest"] == after["digest"]).alias("idle_updates"),
+            F.count(deleted).alias("deletes"),
+            F.sum("growth").alias("growth"),
+        )
+    )
+    # There is one row per commit by now.
+    return commits.withColumn("table_rows", F.sum("growth").over(Window.orderBy("_commit_version"))).drop("growth")
+
+
 def integrity_problems(base: DataFrame, changes: DataFrame) -> DataFrame:
     """Where the feed lacks an image or contradicts the state that it follows. A sound feed gives no rows."""
     feed = whole_feed(base.join(changes.select("id").distinct(), "id", "left_semi"), changes)
-    kinds = {"inserted": INSERT, "before": PREIMAGE, "after": POSTIMAGE, "deleted": DELETE}
-    inserted, before, after, deleted = map(F.col, kinds)
+    inserted, before, after, deleted = map(F.col, _KINDS)
     # A commit with several rows ends in the state of its greatest change type; a delete leaves a struct of null.
-    outcome = F.when(F.coalesce(after, inserted, deleted).isNotNull(), F.struct(F.coalesce(after, inserted).alias("digest")))
-    earlier = Window.partitionBy("id").orderBy("_commit_version").rowsBetween(Window.unboundedPreceding, -1)
-    commits = images_by_commit(feed, content_digest(feed), kinds).withColumn(
-        "prior", F.last(outcome, ignorenulls=True).over(earlier)["digest"]
+    written = F.coalesce(after, inserted)
+    outcome = F.when(written.isNotNull() | deleted.isNotNull(), F.struct(written.alias("digest")))
+    commits = images_by_commit(feed, content_digest(feed), _KINDS).withColumn(
+        "prior", F.last(outcome, ignorenulls=True).over(_earlier_commits())["digest"]
     )
     prior = F.col("prior")
     checks = {
@@ -155,8 +188,7 @@ def integrity_problems(base: DataFrame, changes: DataFrame) -> DataFrame:
 
 def game_membership_changes(changes: DataFrame) -> DataFrame:
     """The games that each commit added to or removed from an id. Updates with a lost image are skipped."""
-    kinds = {"inserted": INSERT, "before": PREIMAGE, "after": POSTIMAGE, "deleted": DELETE}
-    commits = images_by_commit(changes, doc.game_names(), kinds)
+    commits = images_by_commit(changes, doc.game_names(), _KINDS)
 
     def games(*names: str) -> Column:
         return F.array_union(*(F.coalesce(name, F.array()) for name in names))
@@ -193,3 +225,7 @@ def visible_states(base: DataFrame, changes: DataFrame, values: Sequence[Column]
     states = whole_feed(base, changes).where(sets_state()).select("id", *CHANGE_ORDER, start, *values).distinct()
     later = Window.partitionBy("id").orderBy(*map(F.desc, CHANGE_ORDER)).rowsBetween(Window.unboundedPreceding, -1)
     return states.withColumn("valid_to", F.min("valid_from").over(later)).where(~is_change(DELETE))
+
+
+def _earlier_commits() -> WindowSpec:
+    return Window.partitionBy("id").orderBy("_commit_version").rowsBetween(Window.unboundedPreceding, -1)

@@ -111,6 +111,25 @@ def harvest_differences(records: DataFrame) -> DataFrame:
     )
 
 
+def reversions(stored: DataFrame, records: DataFrame) -> DataFrame:
+    """The harvested documents that go back to content which their id had already left behind.
+
+    A cache that answers with an old copy looks like this, and loading it undoes a change.
+    `same_as_epoch` is the last harvest that had the content; null if only the stored table did.
+    """
+    final = last_fetches(records.select(*HARVEST_KEY, *FETCH_ORDER, content_digest(records).alias("digest")))
+    seen = final.unionByName(stored.select("id", content_digest(stored).alias("digest")), allowMissingColumns=True)
+    oldest_first = F.asc_nulls_first("snapshot_epoch")
+    differs = F.lag("digest").over(Window.partitionBy("id").orderBy(oldest_first)) != F.col("digest")
+    alike = Window.partitionBy("id", "digest").orderBy(oldest_first)
+    return (
+        seen.withColumn("differs", differs)
+        .withColumns({"is_known": F.row_number().over(alike) > 1, "same_as_epoch": F.lag("snapshot_epoch").over(alike)})
+        .where(F.col("differs") & F.col("is_known"))
+        .select("snapshot_epoch", "id", "record_id", "same_as_epoch")
+    )
+
+
 def freshness(stored: DataFrame, records: DataFrame) -> DataFrame:
     """For every stored or harvested id, when it was harvested and how many harvests passed it by."""
     epochs = _epoch_list(records).scalar()

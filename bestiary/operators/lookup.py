@@ -6,17 +6,18 @@ and creatures are grouped by name and game set first, so a popular name costs no
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bestiary.functions import documents as doc
 from bestiary.functions.instants import utc_date
 from bestiary.operators.clean import with_type_columns
 from bestiary.operators.containment import containing
-from bestiary.operators.feed import visible_states
+from bestiary.operators.feed import commit_micros, visible_states
 from bestiary.operators.skew import salted_join
 
 _QUESTION = ("name", "selection")
+_NEVER = 2**31 - 1
 CARD = ("id", "sprite", "primary_type", "secondary_type")
 
 
@@ -66,33 +67,51 @@ def answer(questions: DataFrame, served: DataFrame, show: Sequence[str] = CARD)
 def answer_as_of(requests: DataFrame, base: DataFrame, changes: DataFrame, show: Sequence[str]) -> DataFrame:
     """For each request, the match with the lowest id in the table as it stood at `requested_at`.
 
-    Matches are first reduced to the best one per question and span of validity. Spans begin and
-    end at commits, so what a request is compared with does not grow with the number of creatures.
+    The table changes only at commits, so time is counted in moments: the number of commits so far.
+    A question is answered once for each moment at which it was asked, and each request then meets
+    one row, however many creatures and states share its name.
     """
+    commit_times = F.lit(commit_micros(changes)).cast("array<long>")
+    moment = F.array_size(F.filter(commit_times, lambda time: time <= F.unix_micros("requested_at")))
+    questions = asked(requests, "requested_at").withColumn("moment", moment)
+    wanted = questions.groupBy(*_QUESTION).agg(F.collect_set("moment").alias("moments"))
+
     values = [doc.shown_name().alias("name"), doc.game_names().alias("game_names"), *map(F.col, show)]
-    span = ("valid_from", "valid_to")
-    found = F.struct("id", F.col("_commit_version").alias("version"), *show)
-    holders = visible_states(base, changes, values).groupBy("name", "game_names", *span).agg(F.min(found).alias("found"))
-    questions = asked(requests, "requested_at")
+    since = F.coalesce(F.array_position(commit_times, F.unix_micros("valid_from")), F.lit(0))
+    until = F.coalesce(F.array_position(commit_times, F.unix_micros("valid_to")), F.lit(_NEVER))
+    holders = (
+        visible_states(base, changes, values)
+        .withColumns({"since": since, "until": until})
+        .groupBy("name", "game_names", "since", "until")
+        .agg(F.min(F.struct("id", F.col("_commit_version").alias("version"), *show)).alias("found"))
+    )
+    # A creature that was there all along hides every greater id with its name and games.
+    all_along = F.when((F.col("since") == 0) & (F.col("until") == _NEVER), F.col("found.id"))
+    contenders = holders.withColumn("bar", F.min(all_along).over(Window.partitionBy("name", "game_names"))).where(
+        F.col("bar").isNull() | (F.col("found.id") <= F.col("bar"))
+    )
+
+    visible_at = F.filter("moments", lambda moment: (F.col("since") <= moment) & (moment < F.col("until")))
     answers = (
-        containing(questions.select(*_QUESTION).distinct(), holders, ["name"])
-        .groupBy(*_QUESTION, *span)
+        containing(wanted, contenders, ["name"])
+        .groupBy(*_QUESTION, "moments", "since", "until")
+        .agg(F.min("found").alias("found"))
+        .withColumn("moment", F.explode(visible_at))
+        .groupBy(*_QUESTION, "moment")
         .agg(F.min("found").alias("found"))
     )
-    moment = F.col("requested_at")
-    visible = F.coalesce(F.col("valid_from") <= moment, F.lit(True)) & F.coalesce(moment < F.col("valid_to"), F.lit(True))
-    return (
-        salted_join(questions, answers, _QUESTION, ["request_id"], "left")
-        .groupBy("request_id")
-        .agg(F.min(F.when(visible, F.col("found"))).alias("found"))
-        .select("request_id", "found.*")
-    )
+    answered = salted_join(questions, answers, [*_QUESTION, "moment"], ["request_id"], "left")
+    return answered.select("request_id", "found.*")
+
+
+def requested_names(requests: DataFrame) -> DataFrame:
+    """Each `name` with its number of distinct `requests`."""
+    return requests.groupBy("name").agg(F.count_distinct("request_id").alias("requests"))
 
 
 def by_requested_name(requests: DataFrame, served: DataFrame) -> DataFrame:
     """Every creature whose name was requested, with the number of `requests` and `is_first` for the lowest id."""
-    demand = requests.groupBy("name").agg(F.count_distinct("request_id").alias("requests"))
-    names = served.groupBy("name").agg(F.min("id").alias("first_id")).join(demand, "name")
+    names = served.groupBy("name").agg(F.min("id").alias("first_id")).join(requested_names(requests), "name")
     return salted_join(served, names, ["name"], ["id"]).withColumn("is_first", F.col("id") == F.col("first_id"))
 
 
@@ -101,11 +120,10 @@ def miss_reasons(requests: DataFrame, served: DataFrame, stored_names: DataFrame
 
     `stored_names` holds the names before cleaning. Requests are counted per day and question first.
     """
-    loose_name = F.trim(F.lower("name"))
     daily = asked(requests, "requested_at").groupBy(utc_date("requested_at").alias("request_date"), *_QUESTION).count()
     holders = served.select("name", "game_names").distinct()
     found = containing(daily.select(*_QUESTION).distinct(), holders, ["name"]).select(*_QUESTION).distinct()
-    near = stored_names.select(loose_name.alias("loose_name")).distinct()
+    near = stored_names.select(doc.loose_name().alias("loose_name")).distinct()
     outcome = (
         F.when(F.col("name").isNull(), "no_name")
         .when(F.col("found"), "found")
@@ -114,7 +132,7 @@ def miss_reasons(requests: DataFrame, served: DataFrame, stored_names: DataFrame
         .otherwise("unknown_name")
     )
     return (
-        daily.withColumn("loose_name", loose_name)
+        daily.withColumn("loose_name", doc.loose_name())
         .join(found.withColumn("found", F.lit(True)), list(_QUESTION), "left")
         .join(holders.select("name").distinct().withColumn("shown", F.lit(True)), "name", "left")
         .join(near.withColumn("near", F.lit(True)), "loose_name", "left")

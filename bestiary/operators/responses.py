@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from bestiary.functions import http
 from bestiary.functions import json_values as js
 from bestiary.operators.ordered import CHUNK, scan
+from bestiary.operators.skew import spread
 
 # Ranges are cut into blocks of 2 ** BLOCK_BITS ids.
 BLOCK_BITS = 12
@@ -17,6 +18,8 @@ TIME_CHUNK_BITS = 14
 INTEGER_FIELDS = ("base_experience", "height", "weight")
 JSON_WHITE_SPACE = r"\A[ \t\r\n]*\z"
 
+_RETRIED = ("unanswered", "gave_up", "unusable")
+
 
 def requested_ids(ranges: DataFrame) -> DataFrame:
     """Each `snapshot_epoch` and `id` that the ranges name, once. Bounds are inclusive.
@@ -32,13 +35,12 @@ def requested_ids(ranges: DataFrame) -> DataFrame:
         .withColumn("block", F.explode(blocks))
         .groupBy("snapshot_epoch", "block", F.greatest(first, block_start).alias("first_id"))
         .agg(F.max(F.least(last, block_start + (2**BLOCK_BITS - 1))).alias("last_id"))
-        # An explicit count, because the pieces are small and adaptive execution would merge their tasks.
-        .repartition(ranges.sparkSession.sparkContext.defaultParallelism, "snapshot_epoch", "block")
     )
     earlier = Window.partitionBy("snapshot_epoch", "block").orderBy(first).rowsBetween(Window.unboundedPreceding, -1)
     reach = F.col("reach")
     return (
-        pieces.withColumn("reach", F.max(last).over(earlier))
+        spread(pieces, "snapshot_epoch", "block")
+        .withColumn("reach", F.max(last).over(earlier))
         .where(reach.isNull() | (reach < last))
         .select("snapshot_epoch", F.explode(F.sequence(F.greatest(first, reach + 1), last)).alias("id"))
     )
@@ -76,6 +78,24 @@ def holds_requested_document() -> Column:
     return F.col("verdict").isin("mistyped", "ok")
 
 
+def refetch_ranges(answers: DataFrame) -> DataFrame:
+    """The runs of ids that a harvest should ask for again, with how many went wrong in each way.
+
+    `answers` has a row per request with its `tries`, `status` and `verdict`. An id is `unanswered`,
+    or the harvester `gave_up` on it, or its body is `unusable` as that id's document. A refusal such
+    as 404 is final. Runs are cut at the borders of blocks, so no outage is too long for one task.
+    """
+    outcome = http.fetch_outcome()
+    reason = F.when(outcome != "ok", outcome).when(~holds_requested_document(), "unusable")
+    block = F.shiftright("id", BLOCK_BITS).alias("block")
+    missed = answers.select("snapshot_epoch", "id", block, reason.alias("reason")).where(F.col("reason").isin(*_RETRIED))
+    # Consecutive ids are all equally far ahead of their row numbers.
+    run = F.pmod("id", F.lit(2**BLOCK_BITS)) - F.row_number().over(Window.partitionBy("snapshot_epoch", "block").orderBy("id"))
+    counts = [F.count_if(F.col("reason") == name).alias(name) for name in _RETRIED]
+    runs = missed.withColumn("run", run).groupBy("snapshot_epoch", "block", "run")
+    return runs.agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"), *counts).drop("block", "run")
+
+
 def health(responses: DataFrame, percents: Sequence[int] = (50, 95)) -> DataFrame:
     """Per harvest and outcome: responses, ids, share of the harvest, and exact response-time percentiles.
 

@@ -5,16 +5,18 @@ from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bestiary.functions.documents import move_names
-from bestiary.operators.skew import TILE_SIZE, salted_join, tiled_self_join
+from bestiary.operators.skew import TILE_SIZE, salted_join, spread, tiled_self_join
 from bestiary.sources.workspace import materialize
 
 HASHES_PER_BAND = 8
 # The chance of missing a pair that just reaches the threshold; closer pairs are missed less often.
 MISS_RATE = 0.001
+# The sets of a larger bucket are matched through their rarest moves, not each with each.
+SMALL_BUCKET = 32
 _SEED = 20240408
 
 
@@ -24,39 +26,76 @@ def similar_pairs(
     """Pairs `id_a` less than `id_b` whose move sets have a Jaccard similarity of at least `threshold`.
 
     Every pair is true, with its exact `shared` and `jaccard`. Creatures with identical sets are
-    searched as one and meet their partners only when the result is written out.
+    searched as one, under their least id, and meet their partners only when the result is written out.
     """
-    members = documents.select("id", move_names().alias("moves")).where(F.array_size("moves") >= min_moves)
-    members = materialize(members.withColumn("set_key", F.unhex(F.sha2(F.to_json("moves"), 256))), "move-sets")
-    sets = members.select("set_key", "moves").dropDuplicates(["set_key"])
-    ids = members.select("set_key", "id")
-
-    bands = ceil(log(MISS_RATE) / log(1 - float(threshold) ** HASHES_PER_BAND)) if threshold < 1 else 1
-    tokens = F.transform("moves", lambda move: F.xxhash64(move))
-    buckets = materialize(sets.select("set_key", F.explode(_band_keys(tokens, bands)).alias("bucket")), "buckets")
-    candidates = tiled_self_join(buckets, "bucket", "set_key", tile_size).select("left", "right").distinct()
-
-    shared = F.array_size(F.array_intersect("left_moves", "right_moves"))
+    size = F.array_size("moves")
+    members = documents.select("id", move_names().alias("moves")).where(size >= min_moves)
+    sets = materialize(members.groupBy("moves").agg(F.min("id").alias("set"), F.count("*").alias("holders")), "sets")
+    repeated = sets.where(F.col("holders") > 1)
+    copies = materialize(salted_join(members, repeated, ["moves"], ["id"]).select("set", size, "id").toDF("set", "size", "id"), "copies")
+
+    moves = sets.select("set", "moves")
+    pairs = _candidates(moves, threshold, tile_size)
+    pairs = salted_join(pairs, moves.toDF("left", "left_moves"), ["left"], ["right"])
+    pairs = salted_join(pairs, moves.toDF("right", "right_moves"), ["right"], ["left"])
     either = F.array_size("left_moves") + F.array_size("right_moves") - F.col("shared")
     near = (
-        _attach(_attach(candidates, sets.toDF("left", "left_moves"), "right"), sets.toDF("right", "right_moves"), "left")
-        .withColumn("shared", shared)
+        pairs.withColumn("shared", F.array_size(F.array_intersect("left_moves", "right_moves")))
         .where(F.col("shared") * threshold.denominator >= either * threshold.numerator)
         .select("left", "right", "shared", (F.col("shared") / either).alias("jaccard"))
     )
-    near = materialize(near, "near-sets")
-    across = _attach(_attach(near, ids.toDF("left", "one"), "right"), ids.toDF("right", "other"), "one").select(
-        F.least("one", "other").alias("id_a"), F.greatest("one", "other").alias("id_b"), "shared", "jaccard"
-    )
 
-    identical = members.select("id", F.struct("set_key", F.array_size("moves").alias("size")).alias("set"))
+    across = materialize(near, "near-sets")
+    for side, other in (("left", "right"), ("right", "left")):
+        holders = copies.select(F.col("set").alias(side), F.col("id").alias("holder"))
+        across = salted_join(across, holders, [side], [other], "left")
+        across = across.withColumn(side, F.coalesce("holder", side)).drop("holder")
+    identical = copies.select(F.struct("set", "size").alias("set"), "id")
     within = tiled_self_join(identical, "set", "id", tile_size).select("left", "right", "set.size", F.lit(1.0))
-    return across.union(within)
+    ids = F.least("left", "right").alias("id_a"), F.greatest("left", "right").alias("id_b")
+    return across.select(*ids, "shared", "jaccard").union(within)
 
 
-def _attach(pairs: DataFrame, values: DataFrame, spread_by: str) -> DataFrame:
-    """Join on the first column of `values`. One set can be a partner in a large share of all pairs."""
-    return salted_join(pairs, values, values.columns[:1], [spread_by])
+def _candidates(sets: DataFrame, threshold: Fraction, tile_size: int) -> DataFrame:
+    """The distinct pairs of sets, `left` and `right`, that agree in a band and may reach the threshold."""
+    bands = ceil(log(MISS_RATE) / log(1 - float(threshold) ** HASHES_PER_BAND)) if threshold < 1 else 1
+    keys = _band_keys(F.transform("moves", lambda move: F.xxhash64(move)), bands)
+    member = F.struct(F.array_size("moves").alias("size"), "set").alias("member")
+    buckets = materialize(spread(sets, "set").select(member, F.explode(keys).alias("bucket")), "buckets")
+    sizes = buckets.groupBy("bucket").count().where(F.col("count") > 1)
+    shared = materialize(salted_join(buckets, sizes, ["bucket"], ["member"]), "shared-buckets")
+
+    small = shared.where(F.col("count") <= SMALL_BUCKET).select("bucket", "member")
+    pairs = small.toDF("bucket", "left").join(small.toDF("bucket", "right"), "bucket").drop("bucket")
+    crowded = shared.where(F.col("count") > SMALL_BUCKET)
+    if not crowded.isEmpty():
+        rare = materialize(_rarest_moves(crowded, sets, threshold), "rare-moves")
+        pairs = pairs.union(tiled_self_join(rare, "key", "member", tile_size, F.col("among_first")).drop("key"))
+    close_in_size = F.col("left.size") * threshold.denominator >= F.col("right.size") * threshold.numerator
+    ordered = pairs.where((F.col("left") < F.col("right")) & close_in_size)
+    return ordered.select(F.col("left.set").alias("left"), F.col("right.set").alias("right")).distinct()
+
+
+def _rarest_moves(buckets: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Split each bucket by the moves that are rarest in it, which loses no similar pair.
+
+    Two similar sets can differ in only a few moves, so with all sets in one order they share one of
+    their first few, and the smaller has it `among_first`, which are fewer still. A core that the whole
+    bucket has in common comes last and so pairs nobody. This is the prefix filter of Xiao et al.,
+    "Efficient Similarity Joins for Near Duplicate Detection" (2008).
+    """
+    held = buckets.join(sets, F.col("member.set") == F.col("set")).select("bucket", "member", F.explode("moves").alias("move"))
+    counts = held.groupBy("bucket", "move").count()
+    rarest_first = Window.partitionBy("bucket", "member").orderBy("count", "move")
+    ranked = salted_join(held, counts, ["bucket", "move"], ["member"]).withColumn("place", F.row_number().over(rarest_first))
+
+    def leaves_room_for(share: Fraction) -> Column:
+        size = F.col("member.size")
+        return (size - F.col("place") + 1) * share.denominator >= size * share.numerator
+
+    return ranked.where(leaves_room_for(threshold) & (F.col("count") > 1)).select(
+        F.struct("bucket", "move").alias("key"), "member", leaves_room_for(2 * threshold / (1 + threshold)).alias("among_first")
+    )
 
 
 def _band_keys(tokens: Column, bands: int) -> Column:

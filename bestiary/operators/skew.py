@@ -6,13 +6,21 @@ not so when one side is an aggregate on the join key. These operators do not rel
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 1024
 TILE_SIZE = 512
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out to all cores by key, for work that is large although its input is small.
+
+    The explicit number of tasks keeps adaptive execution from merging them.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -26,19 +34,29 @@ def salted_join(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def tiled_self_join(rows: DataFrame, key: str, member: str, tile_size: int = TILE_SIZE) -> DataFrame:
+def tiled_self_join(
+    rows: DataFrame, key: str, member: str, tile_size: int = TILE_SIZE, may_be_left: Column | None = None
+) -> DataFrame:
     """The members that share a key, as `left` less than `right`, for distinct (key, member) rows.
 
     A crowded key is cut into tiles of about `tile_size` members a side, which run in separate tasks.
+    With `may_be_left`, only the rows that pass it take that side.
     """
-    sizes = rows.groupBy(key).count().where(F.col("count") > 1)
-    strips = sizes.select(key, F.ceil(F.col("count") / tile_size).alias("strips"))
-    placed = salted_join(rows, strips, [key], [member])
-    own = F.pmod(F.xxhash64(member), F.col("strips"))
-    every = F.explode(F.sequence(F.lit(0), F.col("strips") - 1))
-    left = placed.select(key, own.alias("row"), every.alias("column"), F.col(member).alias("left"))
-    right = placed.select(key, every.alias("row"), own.alias("column"), F.col(member).alias("right"))
-    # An explicit count keeps adaptive execution from merging tiles, whose input is small but whose work is not.
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
-    tiles = left.repartition(tasks, key, "row", "column").join(right, [key, "row", "column"])
-    return tiles.where(F.col("left") < F.col("right")).select(key, "left", "right")
+    may_be_left = F.lit(True) if may_be_left is None else may_be_left
+    sizes = rows.groupBy(key).agg(F.count("*").alias("members"), F.count_if(may_be_left).alias("lefts"))
+    grids = sizes.where((F.col("members") > 1) & (F.col("lefts") > 0)).select(
+        key, F.ceil(F.col("lefts") / tile_size).alias("rows"), F.ceil(F.col("members") / tile_size).alias("columns")
+    )
+    placed = salted_join(rows, grids, [key], [member])
+
+    def own(strips: str) -> Column:
+        return F.pmod(F.xxhash64(member), F.col(strips))
+
+    def every(strips: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(strips) - 1))
+
+    tile = [key, "row", "column"]
+    left = placed.where(may_be_left).select(key, own("rows"), every("columns"), member).toDF(*tile, "left")
+    right = placed.select(key, every("rows"), own("columns"), member).toDF(*tile, "right")
+    pairs = spread(left, *tile).join(spread(right, *tile), tile)
+    return pairs.where(F.col("left") < F.col("right")).select(key, "left", "right")

@@ -9,7 +9,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType
 from bestiary.model import DOCUMENT_SCHEMA, struct_of
 from bestiary.operators.clean import clean, for_serving
 from bestiary.operators.evolution import conform, extended
-from bestiary.sources.dataset import read_input
+from bestiary.sources.dataset import read_input, read_spread
 from bestiary.sources.stored import StoredTable
 
 MEASURES = ("name", "base_experience", "height", "weight")
@@ -28,7 +28,7 @@ def served_creatures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adopted_creatures(spark: SparkSession, data_dir: str, path: str) -> StoredTable:
     """A stored table that starts as the data folder's."""
-    return StoredTable(spark, path).adopt(read_input(spark, data_dir, "creatures"))
+    return StoredTable(spark, path).adopt(read_spread(spark, data_dir, "creatures"))
 
 
 def with_announced_fields(documents: DataFrame) -> DataFrame:

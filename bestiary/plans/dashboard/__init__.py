@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from bestiary.functions import documents as doc
-from bestiary.operators import catalogue, games, lookup
+from bestiary.operators import catalogue, games, lookup, spelling
 from bestiary.operators.clean import with_type_columns
 from bestiary.plans.common import served_creatures
 from bestiary.sources.dataset import read_input
@@ -53,6 +53,11 @@ def lookup_miss_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup.miss_reasons(_requests(spark, data_dir), served_creatures(spark, data_dir), stored)
 
 
+def suggest_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each requested name that no creature has, the name that the visitor probably meant."""
+    return spelling.suggestions(lookup.requested_names(_requests(spark, data_dir)), served_creatures(spark, data_dir))
+
+
 def name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shown names under which a lookup hides all creatures but one."""
     return catalogue.name_collisions(read_input(spark, data_dir, "creatures"))

@@ -10,6 +10,11 @@ from bestiary.sources.table import Table
 from bestiary.sources.workspace import new_workspace
 
 
+def commit_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each commit did and how large it left the table, to find a bad load."""
+    return feed.commit_summary(feed.whole_feed(*_base_and_changes(spark, data_dir)))
+
+
 def table_as_of_version(spark: SparkSession, data_dir: str, version: int = 30) -> DataFrame:
     """Restore the stored table as it stood after a commit, and report it."""
     restored = Table(spark, new_workspace(spark, "restored"))

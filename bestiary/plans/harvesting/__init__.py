@@ -8,6 +8,7 @@ from bestiary.functions import http
 from bestiary.functions import json_values as js
 from bestiary.jobs import harvest
 from bestiary.jobs.chains import Lake, harvest_load_clean
+from bestiary.model import DOCUMENT_SCHEMA
 from bestiary.operators import responses
 from bestiary.operators.clean import for_serving, with_type_columns
 from bestiary.plans.common import adopted_creatures
@@ -44,18 +45,27 @@ def fetch_with_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetched.answers.select("snapshot_epoch", "id", url, "tries", "response_id", "status", "outcome")
 
 
+def refetch_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The id ranges for a second harvest: what three tries left unanswered, failed or unusable."""
+    service = RecordedService(read_input(spark, data_dir, "api_responses"), MAX_TRIES)
+    answers = service.answer(responses.requested_ids(read_input(spark, data_dir, "harvest_ranges")))
+    return responses.refetch_ranges(responses.with_verdict(answers))
+
+
 def parse_response_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn successful responses into typed documents, and say why each of the others is unusable."""
     parsed = harvest.parse_bodies(read_input(spark, data_dir, "api_responses"), new_workspace(spark, "bodies"))
-    identified = parsed.withColumn("document", F.when(F.col("document.id").isNotNull(), F.col("document")))
-    return identified.select(
+    sound = parsed.documents.read().select("response_id", F.lit("ok").alias("verdict"), *DOCUMENT_SCHEMA.names)
+    identified = F.when(F.col("document.id").isNotNull(), F.col("document"))
+    flawed = parsed.quarantine.read().withColumn("document", identified).select("response_id", "verdict", "document.*")
+    return sound.unionByName(flawed).select(
         "response_id",
         "verdict",
-        F.col("document.id").alias("body_id"),
-        "document.name",
-        "document.weight",
-        F.col("document.sprites.front_default").alias("sprite"),
-        F.array_size("document.types").alias("type_entries"),
+        F.col("id").alias("body_id"),
+        "name",
+        "weight",
+        doc.sprite().alias("sprite"),
+        F.array_size("types").alias("type_entries"),
     )
 
 

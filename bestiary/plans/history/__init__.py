@@ -30,6 +30,11 @@ def snapshot_diff_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.harvest_differences(_records(spark, data_dir))
 
 
+def stale_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The harvested documents whose load would take a creature back to content that it had before."""
+    return history.reversions(read_input(spark, data_dir, "creatures"), _records(spark, data_dir))
+
+
 def harvest_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of ids that each harvest skipped, with the stored creatures in them."""
     return history.id_gaps(_records(spark, data_dir), read_input(spark, data_dir, "creatures"))

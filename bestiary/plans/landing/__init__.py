@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bestiary.functions import documents as doc
-from bestiary.functions.instants import from_epoch
 from bestiary.jobs import load
 from bestiary.operators import evolution, landing, merge
 from bestiary.operators.history import harvest_epochs, has_id
@@ -16,7 +15,7 @@ from bestiary.plans.common import (
     move_entries,
     with_announced_fields,
 )
-from bestiary.session import small_frame
+from bestiary.session import small_frame, together
 from bestiary.sources.dataset import read_input, read_spread
 from bestiary.sources.landing import SchemaLog
 from bestiary.sources.replay import land_files
@@ -56,8 +55,11 @@ def load_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landing folder's newest snapshot into the stored table; report what became of each id."""
     workspace = new_workspace(spark, "load-latest")
     files = read_input(spark, data_dir, "landing_files")
-    folder = land_files(files, f"{workspace}/landing")
-    table = adopted_creatures(spark, data_dir, f"{workspace}/stored")
+    folder, table = together(
+        spark,
+        lambda: land_files(files, f"{workspace}/landing"),
+        lambda: adopted_creatures(spark, data_dir, f"{workspace}/stored"),
+    )
     loaded = load.load_latest_snapshot(spark, folder, table.folder.path, hints=ANNOUNCED_SCHEMA)
     came_in = landing.entries(files.where(landing.snapshot_epoch() == loaded.epoch)).where(has_id())
     rows = merge.actions(with_announced_fields(table.read()), loaded.version, came_in)
@@ -66,17 +68,13 @@ def load_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_evolve_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge every snapshot, oldest first, widening the table and keeping what a snapshot omits."""
-    files = landing.snapshot_files(read_spread(spark, data_dir, "landing_files"))
-    table = adopted_creatures(spark, data_dir, new_workspace(spark, "evolve"))
-    for epoch in harvest_epochs(files):
-        load.load_files(
-            files.where(F.col("snapshot_epoch") == epoch),
-            from_epoch(epoch),
-            table,
-            label=f"landing-{epoch}",
-            evolve=True,
-            hints=ANNOUNCED_SCHEMA,
-            policy=merge.Policy.ALWAYS,
-        )
+    files = read_spread(spark, data_dir, "landing_files")
+    table, epochs = together(
+        spark,
+        lambda: adopted_creatures(spark, data_dir, new_workspace(spark, "evolve")),
+        lambda: harvest_epochs(landing.snapshot_files(files)),
+    )
+    labels = {epoch: f"landing-{epoch}" for epoch in epochs}
+    load.load_files(files, labels, table, evolve=True, hints=ANNOUNCED_SCHEMA, policy=merge.Policy.ALWAYS)
     last_epoch = F.when(F.col("_commit_version") > 0, F.unix_seconds("commit_dt")).alias("last_epoch")
     return with_announced_fields(table.read()).select("id", "name", "base_experience", *announced_values(), last_epoch)

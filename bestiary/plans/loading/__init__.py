@@ -60,6 +60,14 @@ def sync_with_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("id", "action", "name", "base_experience", "weight", "commit_dt")
 
 
+def undo_last_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every harvest, take the last one back, and report the changes that this publishes."""
+    table = adopted_creatures(spark, data_dir, new_workspace(spark, "undo"))
+    last = load_harvests(read_input(spark, data_dir, "harvest_docs"), table)[-1]
+    undone = table.restore(last.version - 1, F.current_timestamp())
+    return table.changes(undone.version).select("id", "_commit_version", "_change_type", *MEASURES)
+
+
 def load_and_refresh_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the incremental chain from harvests through the change feed, and report the clean table."""
     lake = Lake.under(new_workspace(spark, "incremental-chain"))

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bestiary.jobs.load import as_columns, document_columns
+from bestiary.jobs.load import document_columns
 from bestiary.model import DOCUMENT_SCHEMA, FETCH_ORDER
 from bestiary.operators import landing
-from bestiary.operators.evolution import covering, infer_schema
+from bestiary.operators.evolution import as_columns, covering, infer_schema
 from bestiary.operators.history import harvest_epochs, has_id
+from bestiary.session import together
 from bestiary.sources.landing import LandingFolder, SchemaLog
 from bestiary.sources.table import Table, stream_options
 from bestiary.sources.workspace import cached
@@ -33,7 +34,8 @@ def ingest_json(
     """
     reader = spark.readStream.options(**stream_options(files_per_batch))
     documents = reader.json(source, schema, multiLine=multi_line, mode="FAILFAST")
-    return drain(documents.writeStream.format("parquet").outputMode("append").option("path", destination), name, checkpoint)
+    writer = documents.writeStream.format("parquet").outputMode("append").option("path", destination)
+    return drain(spark, writer, name, checkpoint)
 
 
 def ingest_once(records: DataFrame, destination: str) -> RunReport:
@@ -56,9 +58,12 @@ def upsert_documents(records: DataFrame, destination: str) -> RunReport:
     table, quarantine = Table(spark, destination), Table(spark, f"{destination}/quarantine")
 
     def apply(batch: DataFrame, label: str) -> None:
-        quarantine.append(batch.where(~has_id()), label)
         stamped = batch.where(has_id()).withColumn("commit_dt", F.current_timestamp())
-        upsert_newer(table, stamped, ["id"], FETCH_ORDER, label)
+        together(
+            batch.sparkSession,
+            lambda: quarantine.append(batch.where(~has_id()), label),
+            lambda: upsert_newer(table, stamped, ["id"], FETCH_ORDER, label),
+        )
 
     return drain_batches(records, apply, "upsert_documents", checkpoint_of(destination))
 
@@ -86,16 +91,22 @@ class LandingIngest:
 
         def apply(files: DataFrame, label: str) -> None:
             with cached(landing.entries(files.where(landing.is_snapshot_file()))) as parsed:
-                documents = parsed.where(landing.is_document())
-                self.history.append(as_columns(documents, schema, declared, keep=["file_name"]), label, retype=True)
-                self._account_for(files, parsed, schema, label)
+                documents = as_columns(parsed.where(landing.is_document()), schema, declared, keep=["file_name"])
+                together(
+                    files.sparkSession,
+                    lambda: self.history.append(documents, label, retype=True),
+                    lambda: self.quarantine.append(landing.invalid_files(parsed), label),
+                    lambda: self.log.append(_log_entries(files, parsed, schema), label),
+                )
 
         report = drain_batches(self.source.stream(self._files_per_batch), apply, "ingest_landing", self._checkpoint)
         # Whatever was there before the run and is still not in the log is a file that streams pass over.
         with cached(self._unlogged(listed).withColumn("content", F.lit(""))) as empty:
             if not (self.log.exists() and empty.isEmpty()):
                 label = f"skipped-{self.log.next_version()}"
-                self._account_for(empty, landing.entries(empty.where(landing.is_snapshot_file())), schema, label)
+                parsed = landing.entries(empty.where(landing.is_snapshot_file()))
+                self.quarantine.append(landing.invalid_files(parsed), label)
+                self.log.append(_log_entries(empty, parsed, schema), label)
         return report
 
     def run_widening(self, hints: StructType = DOCUMENT_SCHEMA) -> RunReport:
@@ -114,9 +125,9 @@ class LandingIngest:
     def _unlogged(self, listing: DataFrame) -> DataFrame:
         return listing.join(self.log.read(), "file_name", "left_anti") if self.log.exists() else listing
 
-    def _account_for(self, files: DataFrame, parsed: DataFrame, schema: StructType, label: str) -> None:
-        self.quarantine.append(landing.invalid_files(parsed), label)
-        status = F.when(F.col("valid"), "loaded").when(~F.col("valid"), "quarantined").otherwise("ignored")
-        report = files.select("file_name").join(landing.file_report(parsed, schema.names), "file_name", "left")
-        entries = report.select("file_name", status.alias("status"), "documents", "without_id", "unknown_fields")
-        self.log.append(entries.fillna({"documents": 0, "without_id": 0, "unknown_fields": ""}), label)
+
+def _log_entries(files: DataFrame, parsed: DataFrame, schema: StructType) -> DataFrame:
+    status = F.when(F.col("valid"), "loaded").when(~F.col("valid"), "quarantined").otherwise("ignored")
+    report = files.select("file_name").join(landing.file_report(parsed, schema.names), "file_name", "left")
+    entries = report.select("file_name", status.alias("status"), "documents", "without_id", "unknown_fields")
+    return entries.fillna({"documents": 0, "without_id": 0, "unknown_fields": ""})

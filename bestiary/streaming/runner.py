@@ -3,16 +3,18 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from bestiary.operators.evolution import conform
 from bestiary.operators.keyed import latest_per_key, newer_than
+from bestiary.session import setting
 from bestiary.sources.table import Table
 from bestiary.sources.workspace import cached
 
 _POLL_SECONDS = 5
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 @dataclass(frozen=True)
@@ -25,17 +27,19 @@ class RunReport:
     duration_ms: int
 
 
-def drain(writer: DataStreamWriter, name: str, checkpoint: str) -> RunReport:
+def drain(spark: SparkSession, writer: DataStreamWriter, name: str, checkpoint: str) -> RunReport:
     """Process all input that is waiting, then stop."""
-    query = writer.queryName(name).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     batches, finished = {}, False
-    try:
-        # Spark keeps only the latest progress reports, so a long run's are gathered as it goes.
-        while not finished:
-            finished = query.awaitTermination(_POLL_SECONDS)
-            batches.update({step.batchId: step for step in query.recentProgress if "addBatch" in step.durationMs})
-    finally:
-        query.stop()
+    # By default Spark starts a task for every file of a batch just to look up its size.
+    with setting(spark, _LISTING_TASKS, str(spark.sparkContext.defaultParallelism)):
+        query = writer.queryName(name).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        try:
+            # Spark keeps only the latest progress reports, so a long run's are gathered as it goes.
+            while not finished:
+                finished = query.awaitTermination(_POLL_SECONDS)
+                batches.update({step.batchId: step for step in query.recentProgress if "addBatch" in step.durationMs})
+        finally:
+            query.stop()
     steps = batches.values()
     return RunReport(name, len(steps), sum(s.numInputRows for s in steps), sum(s.batchDuration for s in steps))
 
@@ -53,7 +57,7 @@ def drain_batches(stream: DataFrame, apply: Callable[[DataFrame, str], object],
         with cached(batch):
             apply(batch, f"{stream_id}-{number}")
 
-    return drain(stream.writeStream.foreachBatch(run), name, checkpoint)
+    return drain(stream.sparkSession, stream.writeStream.foreachBatch(run), name, checkpoint)
 
 
 def checkpoint_of(destination: str) -> str:

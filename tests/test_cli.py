@@ -29,6 +29,9 @@ def test_from_the_service_to_a_lookup(run, tmp_path):
         card = json.loads(run("lookup", table, "Pebblit", "--game", "x"))
         assert (card["id"], card["primary_type"], card["bmi"]) == (2, "fern", 14.08)
     assert json.loads(run("lookup", clean, "Nobody")) is None
+    assert json.loads(run("suggest", clean, " peblit")) == {"suggestion": "Pebblit"}
+    assert json.loads(run("restore", stored, 0)) == {"version": 1}
+    assert "table_rows" in run("history", stored)
 
 
 def test_the_landing_commands(run, tmp_path):
@@ -42,6 +45,7 @@ def test_the_landing_commands(run, tmp_path):
 
 
 def test_a_plan_prints_or_writes_its_report(spark, run, tmp_path, odd_dir):
+    assert "game_facets: The games on offer" in run("plans")
     assert "creature_count" in run("plan", "game_facets", odd_dir)
     run("plan", "game_facets", odd_dir, "--output", tmp_path / "report")
     assert spark.read.parquet(str(tmp_path / "report")).count() == 8

@@ -1,6 +1,7 @@
 """Sketches against exact answers, similarity against all pairs, and models against held-out rows."""
 
 from collections import Counter, defaultdict
+from fractions import Fraction
 from itertools import combinations
 from math import ceil, floor
 from random import Random
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from bestiary.jobs.maintenance import update_game_sketches
 from bestiary.learning import builds, experience, next_change, primary_type
 from bestiary.model import STAT_NAMES
-from bestiary.operators import sketches
+from bestiary.operators import similarity, sketches
 from bestiary.operators.nested import stats_wide
 from bestiary.operators.similarity import similar_pairs
 from bestiary.plans import catalogue, estimates, with_shared_parts
@@ -137,6 +138,14 @@ def test_similarity_among_copies_near_copies_and_a_shared_core(spark):
     assert set(found) <= truth
 
 
+def test_a_shared_core_alone_makes_no_candidates(spark):
+    core = [f"core {number}" for number in range(14)]
+    sets = [(id, [*core, f"own {id}", f"also {id}"]) for id in range(1_500)] + [(-1, [*core, "own 7"])]
+    candidates = rows(similarity._candidates(small_frame(spark, sets, "set long, moves array<string>"), Fraction(4, 5), 64))
+    assert (-1, 7) in candidates
+    assert len(candidates) < 5 * len(sets)
+
+
 def test_imputed_experience_beats_the_mean_on_held_out_rows(spark, sample_dir):
     found = estimates.impute_base_experience(spark, sample_dir).toPandas()
     train, test = (found[found.split == name] for name in ("train", "test"))

@@ -10,6 +10,7 @@ from bestiary.model import LINEAGE
 from bestiary.operators import feed
 from bestiary.operators.evolution import SchemaMismatch
 from bestiary.operators.history import harvest_epochs
+from bestiary.operators.landing import snapshot_files
 from bestiary.operators.merge import Policy
 from bestiary.sources.dataset import read_input
 from bestiary.sources.filesystem import Folder
@@ -78,6 +79,50 @@ def test_the_schema_widens_only_on_request(spark, table):
     assert state(table, "weight", "sprites.alt", "written") == [(1, 69, "alt.png", 20), (2, 69, None, 10), (3, None, None, 20)]
 
 
+def test_a_rewritten_row_does_not_inherit_where_the_old_one_came_from(spark, table):
+    load.load_harvest(records(spark, record(7, 10, 1), record(8, 10, 2)), 10, table)
+    table.load(documents(spark, document(1, "renamed"), document(2)), from_epoch(20))
+    assert state(table, "name", "record_id") == [(1, "renamed", None), (2, "mossling", 8)]
+
+
+def test_a_restore_undoes_inserts_updates_deletes_and_new_fields(spark, table):
+    table.load(documents(spark, document(1), document(2), document(3)), from_epoch(10))
+    later = documents(spark, document(1, "renamed"), document(3), document(4))
+    later = later.withColumn("catch_rate", F.when(F.col("id") == 3, 45))
+    table.load(later, from_epoch(20), policy=Policy.MIRROR, evolve=True)
+    with pytest.raises(FileNotFoundError, match="no version 2"):
+        table.restore(2, from_epoch(30))
+    table.restore(0, from_epoch(30))
+    assert rows(table.read(), "id", "hash", "catch_rate") == [(*row, None) for row in rows(table.read(0), "id", "hash")]
+    counts = ("_commit_version", "inserts", "updates", "deletes", "table_rows")
+    assert rows(table.history(), *counts) == [(0, 3, 0, 0, 3), (1, 1, 2, 1, 3), (2, 1, 2, 1, 3)]
+
+
+@pytest.mark.parametrize("policy", [Policy.CHANGED, Policy.ALWAYS])
+def test_landed_snapshots_merge_in_one_pass_as_they_would_one_by_one(spark, tmp_path, odd_dir, policy):
+    files = read_input(spark, odd_dir, "landing_files")
+    labels = {epoch: f"landing-{epoch}" for epoch in harvest_epochs(snapshot_files(files))}
+    together, apart = StoredTable(spark, tmp_path / "together"), StoredTable(spark, tmp_path / "apart")
+    load.load_files(files, labels, together, evolve=True, policy=policy)
+    for epoch, label in labels.items():
+        load.load_files(files, {epoch: label}, apart, evolve=True, policy=policy)
+    shown = ("id", "hash", "commit_dt", *LINEAGE)
+    assert dict(together.read().dtypes) == dict(apart.read().dtypes)
+    assert rows(together.changes(), *shown) == rows(apart.changes(), *shown)
+    assert rows(together.quarantine.read()) == rows(apart.quarantine.read())
+
+
+def test_landed_fields_must_match_unless_the_schema_may_evolve(spark, tmp_path, table):
+    folder = tmp_path / "landing"
+    land(folder, "1_1.json", [{"id": 1, "name": "a", "weight": 5}])
+    load.load_latest_snapshot(spark, folder, table.folder.path, evolve=False)
+    land(folder, "2_1.json", [{"id": 1, "name": "b", "catch_rate": 45}])
+    with pytest.raises(SchemaMismatch, match="catch_rate.*weight"):
+        load.load_latest_snapshot(spark, folder, table.folder.path, evolve=False)
+    load.load_latest_snapshot(spark, folder, table.folder.path)
+    assert state(table, "name", "weight", "catch_rate") == [(1, "b", 5, 45)]
+
+
 def test_catching_up_in_one_pass_equals_loading_one_by_one(spark, tmp_path, odd_dir):
     harvests = read_input(spark, odd_dir, "harvest_docs")
     together, apart = StoredTable(spark, tmp_path / "together"), StoredTable(spark, tmp_path / "apart")
