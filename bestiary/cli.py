@@ -16,6 +16,7 @@ from bestiary.model import DOCUMENT_SCHEMA
 from bestiary.operators.evolution import SchemaMismatch
 from bestiary.plans import all_plans
 from bestiary.session import open_session
+from bestiary.sources.landing import newest_json
 from bestiary.sources.service import LiveService
 from bestiary.sources.snapshots import SnapshotFolder
 from bestiary.sources.stored import StoredTable
@@ -26,7 +27,8 @@ from bestiary.streaming.ingest import LandingIngest, ingest_json
 
 def _harvest(spark: SparkSession, args: argparse.Namespace) -> object:
     service = LiveService(args.base_url, args.concurrency, args.timeout, args.tries)
-    answers = harvest.harvest(spark, service, args.snapshots, harvest.id_range(spark, args.first, args.last, args.epoch))
+    ranges = harvest.id_range(spark, args.first, args.last, args.epoch)
+    answers = harvest.harvest(spark, service, args.snapshots, ranges)
     return answers.groupBy("snapshot_epoch", "status", "verdict").agg(F.count("*").alias("ids"))
 
 
@@ -42,7 +44,8 @@ def _load_landing(spark: SparkSession, args: argparse.Namespace) -> object:
 
 
 def _load_json(spark: SparkSession, args: argparse.Namespace) -> object:
-    write = load.load_json(spark, args.files, args.stored, evolve=args.evolve, multi_line=args.multi_line)
+    files = [newest_json(spark, folder) for folder in args.files] if args.newest else args.files
+    write = load.load_json(spark, files, args.stored, evolve=args.evolve, multi_line=args.multi_line)
     return {"version": write.version}
 
 
@@ -139,6 +142,7 @@ def parser() -> argparse.ArgumentParser:
 
     sub = command(_load_json, "merge JSON files of any name into the stored table", "stored")
     sub.add_argument("files", nargs="+")
+    sub.add_argument("--newest", action="store_true", help="given a folder of <epoch>.json files, take the newest")
     sub.add_argument("--evolve", action="store_true", help="accept new and missing fields")
     sub.add_argument("--multi-line", action="store_true", help="each file is one pretty-printed value")
 

@@ -33,6 +33,11 @@ def parse_whole(text: str) -> Column:
     )
 
 
+def parse_once(text: str) -> Column:
+    """`parse_whole` as a generator of one row, which the optimiser does not copy into each filter and column."""
+    return F.explode_outer(F.array(parse_whole(text)))
+
+
 def is_object(value: Column | str) -> Column:
     """Whether a variant is a JSON object; false for null."""
     return F.try_variant_get(value, "$", "struct<id:variant>").isNotNull()

@@ -44,7 +44,8 @@ def validate(records: DataFrame, destination: str) -> Table:
     """
     spark = records.sparkSession
     sorted_out, findings = Table(spark, f"{destination}/records"), Table(spark, f"{destination}/findings")
-    sorted_out.replace(with_findings(records).withColumn("sound", F.array_size("findings") == 0), partition_by=["sound"])
+    judged = with_findings(records).withColumn("sound", F.array_size("findings") == 0)
+    sorted_out.replace(judged, partition_by=["sound"])
     flawed = sorted_out.read().where(~F.col("sound"))
     findings.replace(flawed.select("record_id", F.explode("findings").alias("rule"), "id"))
     return findings

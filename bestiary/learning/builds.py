@@ -75,8 +75,10 @@ def _lloyd_pass(profiles: DataFrame, centres: np.ndarray, earlier: np.ndarray) -
 
 
 def _squared_distances(centres: np.ndarray) -> Column:
-    distances = (" + ".join(f"pow({name} - {at!r}D, 2)" for name, at in zip(STAT_NAMES, centre)) for centre in centres.tolist())
-    return F.expr(f"array({', '.join(distances)})")
+    def distance_to(centre: list[float]) -> str:
+        return " + ".join(f"pow({name} - {at!r}D, 2)" for name, at in zip(STAT_NAMES, centre))
+
+    return F.expr(f"array({', '.join(map(distance_to, centres.tolist()))})")
 
 
 def _nearest(centres: np.ndarray) -> Column:
@@ -105,4 +107,5 @@ def _seeds(points: np.ndarray, weights: np.ndarray, clusters: int) -> np.ndarray
                 centres[number] = np.average(points[nearest == number], axis=0, weights=weights[nearest == number])
         return centres
 
-    return min((one_try() for _ in range(SEED_TRIES)), key=lambda centres: squared_distances(centres).min(axis=1) @ weights)
+    tries = [one_try() for _ in range(SEED_TRIES)]
+    return min(tries, key=lambda centres: squared_distances(centres).min(axis=1) @ weights)

@@ -40,7 +40,8 @@ def _fit(training: DataFrame) -> list[float]:
     terms = [*_FEATURES, _bounded("base_experience")]
     places = list(combinations_with_replacement(range(len(terms)), 2))
     values = training.selectExpr(*(f"CAST({term} AS bigint) AS x{place}" for place, term in enumerate(terms)))
-    products = values.selectExpr(f"posexplode(array({', '.join(f'x{i} * x{j}' for i, j in places)})) AS (place, product)")
+    pairs = ", ".join(f"x{i} * x{j}" for i, j in places)
+    products = values.selectExpr(f"posexplode(array({pairs})) AS (place, product)")
     sums = products.groupBy("place").agg(F.sum(F.col("product").cast("decimal(28,0)")))
     moments = np.zeros((len(terms), len(terms)))
     for place, total in sums.collect():

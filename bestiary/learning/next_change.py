@@ -26,8 +26,8 @@ def score(base: DataFrame, changes: DataFrame, known_until: int) -> DataFrame:
             last["_change_type"].eqNullSafe(DELETE).cast("int").alias("gone"),
         )
 
-    timeline = base.select("id").join(events, "id", "left")
-    pasts = materialize(timeline.groupBy("id").agg(past_until(cut).alias("then"), past_until(known_until).alias("now")), "pasts")
+    timelines = base.select("id").join(events, "id", "left").groupBy("id")
+    pasts = materialize(timelines.agg(past_until(cut).alias("then"), past_until(known_until).alias("now")), "pasts")
     # An id has at most one update per commit, so there are at most two of these rows per commit.
     outcomes = pasts.groupBy("then.updates", "then.gone").agg(
         F.count("*"), F.count_if(F.col("now.updates") > F.col("then.updates"))

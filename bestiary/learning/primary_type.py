@@ -52,4 +52,5 @@ def predict(documents: DataFrame, is_training: Column) -> DataFrame:
         .agg(F.expr(f"array({scores})").alias("scores"))
     )
     best = F.array_position("scores", F.array_max("scores")).cast("int")
-    return scored.select("id", "primary_type", F.element_at(F.lit([name for name, _, _ in classes]), best).alias("predicted"))
+    names = F.lit([name for name, _, _ in classes])
+    return scored.select("id", "primary_type", F.element_at(names, best).alias("predicted"))

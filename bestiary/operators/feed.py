@@ -86,9 +86,8 @@ def images_by_commit(changes: DataFrame, image: Column, kinds: Mapping[str, str]
     `image` must not be null itself.
     """
     rows = changes.where(is_change(*kinds.values())).select("id", *CHANGE_ORDER, image.alias("image"))
-    return rows.groupBy("id", "_commit_version").agg(
-        *(F.first(F.when(is_change(kind), F.col("image")), ignorenulls=True).alias(name) for name, kind in kinds.items())
-    )
+    images = {name: F.first(F.when(is_change(kind), F.col("image")), ignorenulls=True) for name, kind in kinds.items()}
+    return rows.groupBy("id", "_commit_version").agg(*(image.alias(name) for name, image in images.items()))
 
 
 def updates(changes: DataFrame, image: Column) -> DataFrame:

@@ -124,9 +124,8 @@ def frequent_sets(cleaned: DataFrame, min_share: Fraction) -> DataFrame:
         )
     one_game_less = F.transform("games", lambda game: F.array_remove("games", game))
     contained = frequent.select(F.explode(one_game_less).alias("games")).distinct().withColumn("contained", F.lit(True))
-    return frequent.join(contained, "games", "left").select(
-        "games", F.array_size("games").alias("set_size"), "creature_count", F.col("contained").isNull().alias("is_maximal")
-    )
+    size, is_maximal = F.array_size("games").alias("set_size"), F.col("contained").isNull().alias("is_maximal")
+    return frequent.join(contained, "games", "left").select("games", size, "creature_count", is_maximal)
 
 
 def greedy_cover(cleaned: DataFrame) -> DataFrame:
@@ -172,4 +171,5 @@ def _gains_by_step(sets: DataFrame, settled: Sequence[str], guess: Sequence[str]
 def _cover_rows(cleaned: DataFrame, chosen: Sequence[tuple[str, int]]) -> DataFrame:
     totals = accumulate(gain for _, gain in chosen)
     rows = [(step, game, gain, total) for step, ((game, gain), total) in enumerate(zip(chosen, totals), 1)]
-    return small_frame(cleaned.sparkSession, rows, "step int, game_name string, newly_covered bigint, total_covered bigint")
+    schema = "step int, game_name string, newly_covered bigint, total_covered bigint"
+    return small_frame(cleaned.sparkSession, rows, schema)

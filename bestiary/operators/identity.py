@@ -38,7 +38,8 @@ def identity_groups(sightings: DataFrame) -> DataFrame:
     usable = F.when(~name.isin(*PLACEHOLDER_NAMES), name).alias("name")
     held = materialize(sightings.where(F.col("id").isNotNull()).select("id", usable).distinct(), "names")
     # Each holder of a name links to its least holder only, never to all the others.
-    owners = held.where(F.col("name").isNotNull()).groupBy("name").agg(F.min("id").alias("low"), F.count("*").alias("holders"))
+    named = held.where(F.col("name").isNotNull())
+    owners = named.groupBy("name").agg(F.min("id").alias("low"), F.count("*").alias("holders"))
     links = salted_join(held, owners.where(F.col("holders") > 1), ["name"], ["id"])
     groups = connected_components(links.where(F.col("id") != F.col("low")).select(F.col("id").alias("high"), "low"))
 

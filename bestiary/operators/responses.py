@@ -52,10 +52,10 @@ def with_verdict(responses: DataFrame) -> DataFrame:
     The verdict is the first that applies of empty, malformed, not_object, no_id, wrong_id (another
     than the `id` asked for), mistyped (a measure that is no integer) and ok.
     """
-    # A generator keeps the optimiser from copying the parse into every filter and column that uses it.
-    parsed = responses.withColumn("document", F.explode_outer(F.array(js.parse_whole("body"))))
+    parsed = responses.withColumn("document", js.parse_once("body"))
     body_id = js.integer_at("document", "$.id")
-    mistyped = [js.is_given("document", f"$.{name}") & js.integer_at("document", f"$.{name}").isNull() for name in INTEGER_FIELDS]
+    paths = [f"$.{name}" for name in INTEGER_FIELDS]
+    mistyped = [js.is_given("document", path) & js.integer_at("document", path).isNull() for path in paths]
     verdict = (
         F.when(F.coalesce("body", F.lit("")).rlike(JSON_WHITE_SPACE), "empty")
         .when(F.col("document").isNull(), "malformed")
@@ -87,13 +87,14 @@ def refetch_ranges(answers: DataFrame) -> DataFrame:
     """
     outcome = http.fetch_outcome()
     reason = F.when(outcome != "ok", outcome).when(~holds_requested_document(), "unusable")
-    block = F.shiftright("id", BLOCK_BITS).alias("block")
-    missed = answers.select("snapshot_epoch", "id", block, reason.alias("reason")).where(F.col("reason").isin(*_RETRIED))
+    judged = answers.select("snapshot_epoch", "id", reason.alias("reason"))
+    missed = judged.where(F.col("reason").isin(*_RETRIED)).withColumn("block", F.shiftright("id", BLOCK_BITS))
     # Consecutive ids are all equally far ahead of their row numbers.
-    run = F.pmod("id", F.lit(2**BLOCK_BITS)) - F.row_number().over(Window.partitionBy("snapshot_epoch", "block").orderBy("id"))
+    in_block = Window.partitionBy("snapshot_epoch", "block").orderBy("id")
+    runs = missed.withColumn("run", F.pmod("id", F.lit(2**BLOCK_BITS)) - F.row_number().over(in_block))
     counts = [F.count_if(F.col("reason") == name).alias(name) for name in _RETRIED]
-    runs = missed.withColumn("run", run).groupBy("snapshot_epoch", "block", "run")
-    return runs.agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"), *counts).drop("block", "run")
+    ends = F.min("id").alias("first_id"), F.max("id").alias("last_id")
+    return runs.groupBy("snapshot_epoch", "block", "run").agg(*ends, *counts).drop("block", "run")
 
 
 def health(responses: DataFrame, percents: Sequence[int] = (50, 95)) -> DataFrame:

@@ -31,8 +31,8 @@ def similar_pairs(
     size = F.array_size("moves")
     members = documents.select("id", move_names().alias("moves")).where(size >= min_moves)
     sets = materialize(members.groupBy("moves").agg(F.min("id").alias("set"), F.count("*").alias("holders")), "sets")
-    repeated = sets.where(F.col("holders") > 1)
-    copies = materialize(salted_join(members, repeated, ["moves"], ["id"]).select("set", size, "id").toDF("set", "size", "id"), "copies")
+    repeated = salted_join(members, sets.where(F.col("holders") > 1), ["moves"], ["id"])
+    copies = materialize(repeated.select("set", size.alias("size"), "id"), "copies")
 
     moves = sets.select("set", "moves")
     pairs = _candidates(moves, threshold, tile_size)
@@ -84,18 +84,19 @@ def _rarest_moves(buckets: DataFrame, sets: DataFrame, threshold: Fraction) -> D
     bucket has in common comes last and so pairs nobody. This is the prefix filter of Xiao et al.,
     "Efficient Similarity Joins for Near Duplicate Detection" (2008).
     """
-    held = buckets.join(sets, F.col("member.set") == F.col("set")).select("bucket", "member", F.explode("moves").alias("move"))
-    counts = held.groupBy("bucket", "move").count()
+    with_moves = buckets.join(sets, F.col("member.set") == F.col("set"))
+    held = with_moves.select("bucket", "member", F.explode("moves").alias("move"))
+    counted = salted_join(held, held.groupBy("bucket", "move").count(), ["bucket", "move"], ["member"])
     rarest_first = Window.partitionBy("bucket", "member").orderBy("count", "move")
-    ranked = salted_join(held, counts, ["bucket", "move"], ["member"]).withColumn("place", F.row_number().over(rarest_first))
+    ranked = counted.withColumn("place", F.row_number().over(rarest_first))
 
     def leaves_room_for(share: Fraction) -> Column:
         size = F.col("member.size")
         return (size - F.col("place") + 1) * share.denominator >= size * share.numerator
 
-    return ranked.where(leaves_room_for(threshold) & (F.col("count") > 1)).select(
-        F.struct("bucket", "move").alias("key"), "member", leaves_room_for(2 * threshold / (1 + threshold)).alias("among_first")
-    )
+    among_first = leaves_room_for(2 * threshold / (1 + threshold)).alias("among_first")
+    rare = ranked.where(leaves_room_for(threshold) & (F.col("count") > 1))
+    return rare.select(F.struct("bucket", "move").alias("key"), "member", among_first)
 
 
 def _band_keys(tokens: Column, bands: int) -> Column:

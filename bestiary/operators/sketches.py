@@ -50,7 +50,7 @@ def bmi_quantiles(documents: DataFrame, percents: Sequence[int]) -> DataFrame:
         F.percentile_approx("bmi", [percent / 100 for percent in percents], RANK_ACCURACY).alias("values"),
     )
     by_percent = F.explode(F.map_from_arrays(F.lit(list(percents)), "values")).alias("percent", "bmi")
-    return summaries.select("primary_type", "documents", by_percent).select("primary_type", "percent", "documents", "bmi")
+    return summaries.select("*", by_percent).select("primary_type", "percent", "documents", "bmi")
 
 
 def frequent_names(requests: DataFrame, min_share: float) -> DataFrame:

@@ -57,12 +57,14 @@ def unnest_inner(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per written change, type and game, with the change's lineage."""
     written = read_input(spark, data_dir, "creature_changes").where(has_new_values())
     once = written.select("id", *LINEAGE, *_LISTS).dropDuplicates(["id", *CHANGE_ORDER])
-    return nested.extract(nested.unnest(once, _LISTS, keep_empty=False), ["id", *LINEAGE], {**_TYPE_FIELDS, **_GAME_NAME})
+    flat = nested.unnest(once, _LISTS, keep_empty=False)
+    return nested.extract(flat, ["id", *LINEAGE], {**_TYPE_FIELDS, **_GAME_NAME})
 
 
 def unpack_child_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one child table per nested list, and report the name and amount of every entry."""
-    tables = unpack_lists(read_input(spark, data_dir, "creatures"), new_workspace(spark, "children"), list(_ENTRY_COLUMNS))
+    documents = read_input(spark, data_dir, "creatures")
+    tables = unpack_lists(documents, new_workspace(spark, "children"), list(_ENTRY_COLUMNS))
     parts = [
         tables[list_name]
         .read()

@@ -19,7 +19,9 @@ def creatures_in_all_games(
     return with_type_columns(chosen).select("id", "name", "primary_type", "secondary_type", "bmi")
 
 
-def candidate_names(spark: SparkSession, data_dir: str, selection: Sequence[str] = ("étoilune", "windlorn")) -> DataFrame:
+def candidate_names(
+    spark: SparkSession, data_dir: str, selection: Sequence[str] = ("étoilune", "windlorn")
+) -> DataFrame:
     """The names that the picker offers once these games are ticked."""
     return lookup.candidate_names(served_creatures(spark, data_dir), selection)
 

@@ -70,8 +70,8 @@ def predict_next_change(spark: SparkSession, data_dir: str, known_until: int = 4
     changes = read_input(spark, data_dir, "creature_changes")
     scores = next_change.score(read_input(spark, data_dir, "creatures"), changes, known_until)
     later = changes.where(is_change(POSTIMAGE) & (F.col("_commit_version") > known_until)).select("id").distinct()
-    outcomes = scores.join(later.withColumn("changed_later", F.lit(True)), "id", "left").fillna({"changed_later": False})
-    return outcomes.select("id", "past_updates", "changed_later", "score")
+    outcomes = scores.join(later.withColumn("changed_later", F.lit(True)), "id", "left")
+    return outcomes.fillna({"changed_later": False}).select("id", "past_updates", "changed_later", "score")
 
 
 def _is_held_out() -> Column:

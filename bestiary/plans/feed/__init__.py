@@ -19,7 +19,8 @@ def table_as_of_version(spark: SparkSession, data_dir: str, version: int = 30) -
     """Restore the stored table as it stood after a commit, and report it."""
     restored = Table(spark, new_workspace(spark, "restored"))
     restored.create(feed.as_of_version(*_base_and_changes(spark, data_dir), version))
-    return restored.read().select("id", F.col("_commit_version").alias("version"), *MEASURES, "commit_dt", game_entries())
+    written_in = F.col("_commit_version").alias("version")
+    return restored.read().select("id", written_in, *MEASURES, "commit_dt", game_entries())
 
 
 def net_changes(spark: SparkSession, data_dir: str, from_version: int = 20, to_version: int = 40) -> DataFrame:

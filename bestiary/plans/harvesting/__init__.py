@@ -82,8 +82,7 @@ def harvest_to_serving(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = harvest_load_clean(spark, log.select("snapshot_epoch", "id").distinct(), RecordedService(log), lake)
 
     # An id that came in unchanged left no trace in the stored table, so the snapshots are asked.
-    harvested = SnapshotFolder(spark, lake.snapshots).documents().select("id").distinct().withColumn("harvested", F.lit(True))
-    rows = with_type_columns(for_serving(cleaned.read())).join(harvested, "id", "left").fillna({"harvested": False})
-    return rows.select(
-        "id", "harvested", "name", "weight", "height", "bmi", "primary_type", doc.joined("game_names").alias("game_names")
-    )
+    came_in = SnapshotFolder(spark, lake.snapshots).documents().select("id", F.lit(True).alias("harvested")).distinct()
+    rows = with_type_columns(for_serving(cleaned.read())).join(came_in, "id", "left").fillna({"harvested": False})
+    games = doc.joined("game_names").alias("game_names")
+    return rows.select("id", "harvested", "name", "weight", "height", "bmi", "primary_type", games)

@@ -44,10 +44,11 @@ def stream_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ingest stream after each harvest arrives and once more; report what each run read."""
     workspace = new_workspace(spark, "ingest-runs")
     replay = Replay(read_input(spark, data_dir, "harvest_docs"), F.col("snapshot_epoch"), workspace, "json")
+    history = f"{workspace}/history"
 
     def run(epoch: int | None) -> tuple[int | None, int, int]:
-        report = ingest.ingest_json(spark, replay.inbox, replay.schema, f"{workspace}/history", f"{workspace}/checkpoint")
-        return epoch, report.input_rows, spark.read.schema(replay.schema).parquet(f"{workspace}/history").count()
+        report = ingest.ingest_json(spark, replay.inbox, replay.schema, history, f"{workspace}/checkpoint")
+        return epoch, report.input_rows, spark.read.schema(replay.schema).parquet(history).count()
 
     runs = [*map(run, replay.deliveries()), run(None)]
     numbered = [(number, *figures) for number, figures in enumerate(runs, 1)]
@@ -106,7 +107,7 @@ def stream_clean_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_game_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the games' creature counts from the change feed; report them and how far they have moved."""
     counts = Table(spark, f"{_feed_replayed(spark, data_dir, clean.count_games)}/counts").read()
-    at_start = games.facets(served_creatures(spark, data_dir)).select("game_name", F.col("creature_count").alias("start"))
+    at_start = games.facets(served_creatures(spark, data_dir)).withColumnRenamed("creature_count", "start")
     change = (F.col("creature_count") - F.coalesce("start", F.lit(0))).alias("change_since_start")
     current = counts.where(F.col("creature_count") > 0)
     return current.join(at_start, "game_name", "left").select("game_name", "creature_count", change)

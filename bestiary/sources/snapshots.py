@@ -60,8 +60,7 @@ class SnapshotFolder:
 
     def documents(self, epochs: Iterable[int] | None = None) -> DataFrame:
         """Each line's `text`, its `document` as a variant, its integer `id` and its `snapshot_epoch`."""
-        # A generator keeps the optimiser from copying the parse into every filter and column that uses it.
-        parsed = self._lines(epochs, "documents").withColumn("document", F.explode_outer(F.array(js.parse_whole("text"))))
+        parsed = self._lines(epochs, "documents").withColumn("document", js.parse_once("text"))
         return parsed.withColumn("id", js.integer_at("document", "$.id"))
 
     def quarantined(self, epochs: Iterable[int] | None = None) -> DataFrame:

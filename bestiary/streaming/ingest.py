@@ -90,7 +90,7 @@ class LandingIngest:
         listed = self.source.listing()
 
         def apply(files: DataFrame, label: str) -> None:
-            with cached(landing.entries(files.where(landing.is_snapshot_file()))) as parsed:
+            with cached(landing.entries(files)) as parsed:
                 documents = as_columns(parsed.where(landing.is_document()), schema, declared, keep=["file_name"])
                 together(
                     files.sparkSession,
@@ -100,7 +100,7 @@ class LandingIngest:
                 )
 
         report = drain_batches(self.source.stream(self._files_per_batch), apply, "ingest_landing", self._checkpoint)
-        # Whatever was there before the run and is still not in the log is a file that streams pass over.
+        # Whatever was there before the run and is still not in the log is empty or no snapshot file.
         with cached(self._unlogged(listed).withColumn("content", F.lit(""))) as empty:
             if not (self.log.exists() and empty.isEmpty()):
                 label = f"skipped-{self.log.next_version()}"

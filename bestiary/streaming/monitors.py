@@ -17,7 +17,9 @@ from bestiary.sources.workspace import cached
 from bestiary.streaming.runner import RunReport, add_totals, append_unseen, checkpoint_of, drain_batches, touched
 
 
-def watch_failures(responses: DataFrame, destination: str, length: str = "1 hour", slide: str = "15 minutes") -> RunReport:
+def watch_failures(
+    responses: DataFrame, destination: str, length: str = "1 hour", slide: str = "15 minutes"
+) -> RunReport:
     """Keep `<destination>/periods`: responses, failures and the longest wait per sliding period."""
     spark = responses.sparkSession
     seen, periods = Table(spark, f"{destination}/seen"), Table(spark, f"{destination}/periods")

@@ -44,7 +44,9 @@ def drain(spark: SparkSession, writer: DataStreamWriter, name: str, checkpoint:
     return RunReport(name, len(steps), sum(s.numInputRows for s in steps), sum(s.batchDuration for s in steps))
 
 
-def drain_batches(stream: DataFrame, apply: Callable[[DataFrame, str], object], name: str, checkpoint: str) -> RunReport:
+def drain_batches(
+    stream: DataFrame, apply: Callable[[DataFrame, str], object], name: str, checkpoint: str
+) -> RunReport:
     """`drain`, handing each micro-batch to `apply` with a label for its writes.
 
     The label holds the id that the checkpoint gave the stream, so batches of a stream that starts

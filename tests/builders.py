@@ -53,7 +53,9 @@ def document(id: int | None, name: str | None = "mossling", **fields) -> dict:
     return {"id": id, "name": name, **sound, **fields}
 
 
-def record(record_id: int, epoch: int, id: int | None, name: str | None = "mossling", second: float = 0, **fields) -> dict:
+def record(
+    record_id: int, epoch: int, id: int | None, name: str | None = "mossling", second: float = 0, **fields
+) -> dict:
     fetch = {"record_id": record_id, "snapshot_epoch": epoch, "fetched_at": at(second), "landed_at": at(second + 1)}
     return {**document(id, name), **fetch, **fields}
 

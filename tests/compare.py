@@ -25,16 +25,20 @@ def assert_matches_sql(actual: DataFrame | pa.Table, sql: str, data_dir: str) ->
     theirs = connect(data_dir).sql(sql).to_arrow_table()
     assert _columns(ours) == _columns(theirs)
     our_rows, their_rows = _rows(ours), _rows(theirs)
-    only_ours, only_theirs = (sorted((a - b).elements(), key=repr) for a, b in ((our_rows, their_rows), (their_rows, our_rows)))
+    only_ours = sorted((our_rows - their_rows).elements(), key=repr)
+    only_theirs = sorted((their_rows - our_rows).elements(), key=repr)
     # Sums of doubles depend on their order, so what is left may still agree closely.
     assert len(only_ours) == len(only_theirs) and all(map(_close, only_ours, only_theirs)), (
-        f"{len(only_ours)} rows only in Spark, such as {only_ours[:3]}; {len(only_theirs)} only in SQL, such as {only_theirs[:3]}"
+        f"{len(only_ours)} rows only in Spark, such as {only_ours[:3]}; "
+        f"{len(only_theirs)} only in SQL, such as {only_theirs[:3]}"
     )
     return ours.num_rows
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    return [
+        (field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema
+    ]
 
 
 def _rows(table: pa.Table) -> Counter:

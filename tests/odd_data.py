@@ -34,11 +34,21 @@ def write_odd_tables(folder: Path, seed: int) -> str:
         "creature_changes": (maker.changes(), [*document, ("commit_dt", _TIME), *lineage]),
         "harvest_docs": (maker.records(), [*fetch, *document]),
         "landing_files": (maker.files(), [("file_name", _TEXT), ("landed_at", _TIME), ("content", _TEXT)]),
-        "harvest_ranges": (maker.ranges(), [(name, _LONG) for name in ("range_id", "snapshot_epoch", "first_id", "last_id")]),
-        "api_responses": (maker.responses(), [*request, ("status", pa.int32()), ("elapsed_ms", _LONG), ("body", _TEXT)]),
+        "harvest_ranges": (
+            maker.ranges(), [(name, _LONG) for name in ("range_id", "snapshot_epoch", "first_id", "last_id")]
+        ),
+        "api_responses": (
+            maker.responses(), [*request, ("status", pa.int32()), ("elapsed_ms", _LONG), ("body", _TEXT)]
+        ),
         "lookup_requests": (
             maker.requests(),
-            [("request_id", _LONG), ("session_id", _LONG), ("requested_at", _TIME), ("games", pa.list_(_TEXT)), ("name", _TEXT)],
+            [
+                ("request_id", _LONG),
+                ("session_id", _LONG),
+                ("requested_at", _TIME),
+                ("games", pa.list_(_TEXT)),
+                ("name", _TEXT),
+            ],
         ),
     }
     for name, (rows, fields) in tables.items():
@@ -60,7 +70,9 @@ class _Maker:
         rows = []
         for version in range(1, 51):
             for id in {HOT_ID, *self.random.sample(IDS, 12)}:
-                kinds = self.pick([[PREIMAGE, POSTIMAGE]] * 6 + [[INSERT], [DELETE], [PREIMAGE], [POSTIMAGE], [DELETE, INSERT]])
+                kinds = self.pick(
+                    [[PREIMAGE, POSTIMAGE]] * 6 + [[INSERT], [DELETE], [PREIMAGE], [POSTIMAGE], [DELETE, INSERT]]
+                )
                 # Commit times do not always rise with versions.
                 moment = at(3_600 * (version + self.pick([0, 0, 0, -5])))
                 lineage = {"commit_dt": moment, "_commit_version": version, "_commit_timestamp": moment}
@@ -73,21 +85,38 @@ class _Maker:
             epoch = self.pick(EPOCHS)
             fetched = at(epoch - EPOCHS[0] + self.random.randrange(40) + self.pick([0, 0, 0.000_001]))
             delay = timedelta(seconds=self.pick([0.5, 1, 60, WEEK, 2 * WEEK]))
-            fetch = {"record_id": record_id, "snapshot_epoch": epoch, "fetched_at": fetched, "landed_at": fetched + delay}
+            fetch = {
+                "record_id": record_id,
+                "snapshot_epoch": epoch,
+                "fetched_at": fetched,
+                "landed_at": fetched + delay,
+            }
             rows.append({**self._version_of(self._id() if self._often() else None), **fetch})
         # A harvest in which no record has an id.
         rows.append({"record_id": -1, "snapshot_epoch": EPOCHS[1] + 5, "fetched_at": START, "landed_at": START})
         return self._with_copies(rows)
 
     def files(self) -> list[dict]:
-        files = {"notes_1.txt": "not JSON", f"{EPOCHS[3]}_1.json.tmp": "[]", "12_x.json": "{}", "5_1.json": "", "5_2.json": "[]"}
+        files = {
+            **dict.fromkeys(["notes_1.txt", "my notes.txt", "100%.txt", "[1]_{2}.json", "1_1 (2).json"], "not JSON"),
+            **dict.fromkeys([".hidden", "_SUCCESS", "1_1.json._COPYING_", "12:00.txt", "1_1.JSON"], "[]"),
+            f"{EPOCHS[3]}_1.json.tmp": "[]",
+            "12_x.json": "{}",
+            "5_1.json": "",
+            "5_2.json": "[]",
+        }
         for number, epoch in enumerate([99, *EPOCHS[:3]]):
             for part in range(8, 20):
                 listed = [self._landed(number) for _ in range(self.random.randrange(7))]
-                value = listed[0] if len(listed) == 1 else listed + self.pick([[], [], [None, 3, [1], {"detail": "gone"}]])
+                strays = [[], [], [None, 3, [1], {"detail": "gone"}]]
+                value = listed[0] if len(listed) == 1 else listed + self.pick(strays)
                 text = json.dumps(value, indent=self.pick([None, None, 2]))
-                files[f"{epoch}_{part}.json"] = text if self._often() else self.pick([text[:-1], text + "]", "", "7", "null"])
-        return [{"file_name": name, "landed_at": at(self.random.randrange(999)), "content": text} for name, text in files.items()]
+                broken = [text[:-1], text + "]", "", "7", "null"]
+                files[f"{epoch}_{part}.json"] = text if self._often() else self.pick(broken)
+        return [
+            {"file_name": name, "landed_at": at(self.random.randrange(999)), "content": text}
+            for name, text in files.items()
+        ]
 
     def ranges(self) -> list[dict]:
         spans = [(first, first + self.random.randrange(-3, 25)) for first in self.random.choices(range(-9, 150), k=30)]
@@ -106,7 +135,15 @@ class _Maker:
                 "elapsed_ms": self.pick([None, 0, 5, 5, 20_000, self.random.randrange(99_999)]),
                 "fetched_at": at(self.random.randrange(-8, 20) * 450),
             }
-            rows.append({"response_id": response_id, "snapshot_epoch": self.pick(EPOCHS[:3]), "id": id, "body": self._body(id), **answer})
+            rows.append(
+                {
+                    "response_id": response_id,
+                    "snapshot_epoch": self.pick(EPOCHS[:3]),
+                    "id": id,
+                    "body": self._body(id),
+                    **answer,
+                }
+            )
         return self._with_copies(rows)
 
     def requests(self) -> list[dict]:
@@ -164,11 +201,17 @@ class _Maker:
             "forms": self._list(lambda: self._named(["", "common"]), 1),
             "game_indices": self._list(lambda: {"game_index": number(1, 2), "version": self._named(GAMES)}, 12),
             "held_items": self._list(lambda: {"item": self._named("cd"), "rarity": number(5, 50)}, 1),
-            "moves": self._list(lambda: {"learn_level": number(1, 9), "learn_method": "growth", "move": self._named("efghij")}, 5),
+            "moves": self._list(
+                lambda: {"learn_level": number(1, 9), "learn_method": "growth", "move": self._named("efghij")}, 5
+            ),
             "past_types": self._list(lambda: {"era": self._named(["old"]), "types": types()}, 1),
             "species": self._named("klm"),
-            "sprites": self._or_null({"back_default": None, "front_default": self._or_null(self.pick(["", f"img/{id}.png"]))}),
-            "stats": self._list(lambda: {"base_stat": number(5, 50, 90), "effort": 0, "stat": self._named([*STAT_NAMES, "luck"])}, 30),
+            "sprites": self._or_null(
+                {"back_default": None, "front_default": self._or_null(self.pick(["", f"img/{id}.png"]))}
+            ),
+            "stats": self._list(
+                lambda: {"base_stat": number(5, 50, 90), "effort": 0, "stat": self._named([*STAT_NAMES, "luck"])}, 30
+            ),
             "types": types(),
         }
 
@@ -176,19 +219,26 @@ class _Maker:
         """A document of the n-th landed snapshot; the fields come and go."""
         landed = dict(self._version_of(self._id()))
         if snapshot == 1:
-            landed.update(self.pick([{}, {"catch_rate": "high"}, {"catch_rate": 4.5}, {"name": 12}, {"id": "7"}, {"id": 7.0}]))
+            landed.update(
+                self.pick([{}, {"catch_rate": "high"}, {"catch_rate": 4.5}, {"name": 12}, {"id": "7"}, {"id": 7.0}])
+            )
         if snapshot in (1, 3):
             del landed["base_experience"]
         if snapshot >= 1 and not self._often():
-            landed.update(calls={"seconds": 2 if snapshot == 1 else 2.5}, habitat=self.pick([3, "fen"]), tags=[], notes=None)
+            landed.update(
+                calls={"seconds": 2 if snapshot == 1 else 2.5}, habitat=self.pick([3, "fen"]), tags=[], notes=None
+            )
         if snapshot == 2:
             landed.update(self.pick([{}, {"catch_rate": 45}, {"sprites": {"front_alt": "img/alt.png"}}]))
         return landed
 
     def _body(self, id: int) -> str | None:
-        flaw = self.pick([{}] * 6 + [{"id": id + 1}, {"id": None}, {"id": str(id)}, {"weight": "69"}, {"height": 7.0}, {"name": 5}])
+        flaw = self.pick(
+            [{}] * 6 + [{"id": id + 1}, {"id": None}, {"id": str(id)}, {"weight": "69"}, {"height": 7.0}, {"name": 5}]
+        )
         text = json.dumps({**self._version_of(id), **flaw}, ensure_ascii=False, indent=self.pick([None, None, 1]))
-        return text if self._often() else self.pick([None, " \n", text[:-1], f"{text} x", f"{text}{text}", "[]", "<html>", "null"])
+        broken = [None, " \n", text[:-1], f"{text} x", f"{text}{text}", "[]", "<html>", "null"]
+        return text if self._often() else self.pick(broken)
 
     def _with_copies(self, rows: list[dict]) -> list[dict]:
         rows = rows + self.random.choices(rows, k=len(rows) // 10) + [self.pick(rows)] * 50

@@ -77,7 +77,9 @@ def test_pooling_and_plain_cleaning_agree_on_unique_ids(spark, odd_dir):
 
 def test_unnest_keeps_or_drops_empty_lists(spark):
     source = documents(spark, document(1), document(2, types=[]), document(3, game_indices=[None]))
-    counts = [rows(unnest(source, ["types", "game_indices"], keep_empty=keep).groupBy("id").count()) for keep in (True, False)]
+    counts = [
+        rows(unnest(source, ["types", "game_indices"], keep_empty=keep).groupBy("id").count()) for keep in (True, False)
+    ]
     assert counts == [[(1, 4), (2, 2), (3, 2)], [(1, 4), (3, 2)]]
 
 

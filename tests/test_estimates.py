@@ -48,7 +48,10 @@ def test_creatures_per_game_are_within_five_percent(spark, data_dir):
            FROM (SELECT snapshot_epoch, id, unnest(${game_set}) AS game FROM harvest_docs WHERE id IS NOT NULL)
            GROUP BY GROUPING SETS ((game, snapshot_epoch), (game))""",
     )
-    found = {(game, scope): estimate for game, scope, estimate in estimates.approx_creatures_per_game(spark, data_dir).collect()}
+    found = {
+        (game, scope): estimate
+        for game, scope, estimate in estimates.approx_creatures_per_game(spark, data_dir).collect()
+    }
     assert found.keys() == {(game, scope) for game, scope, _ in truth}
     assert all(abs(found[game, scope] - ids) <= max(0.05 * ids, 2) for game, scope, ids in truth)
 
@@ -70,7 +73,9 @@ def test_bmi_quantiles_are_within_one_percent_of_the_ranks(spark, data_dir):
         )
     )
     found = rows(estimates.approx_bmi_quantiles(spark, data_dir))
-    assert [row[:3] for row in found] == [(kind, p, len(truth[kind])) for kind in sorted(truth) for p in estimates.PERCENTS]
+    assert [row[:3] for row in found] == [
+        (kind, p, len(truth[kind])) for kind in sorted(truth) for p in estimates.PERCENTS
+    ]
     for kind, percent, count, value in found:
         rank = count * percent / 100
         low, high = max(floor(rank - 0.01 * count), 1), min(ceil(rank + 0.01 * count) + 1, count)
@@ -101,7 +106,8 @@ def test_selection_sizes_of_a_small_table_are_exact(spark, data_dir):
         data_dir,
         """WITH ${flat_creatures}, ${asked}
            SELECT coalesce(array_to_string(wanted, ','), ''), count(id)
-           FROM (SELECT DISTINCT selection AS wanted FROM asked) LEFT JOIN flat ON list_has_all(games, wanted) GROUP BY wanted""",
+           FROM (SELECT DISTINCT selection AS wanted FROM asked) LEFT JOIN flat ON list_has_all(games, wanted)
+           GROUP BY wanted""",
     )
     assert rows(estimates.approx_selection_sizes(spark, data_dir)) == sorted(truth)
 
@@ -119,7 +125,10 @@ def test_selection_sizes_of_a_large_table_come_from_a_bounded_summary(spark):
 
 
 def test_similar_creatures_are_true_and_nearly_all_found(spark, sample_dir):
-    listed = exact(sample_dir, "SELECT id, list_distinct([entry.move.name FOR entry IN moves]) FROM creatures WHERE moves IS NOT NULL")
+    listed = exact(
+        sample_dir,
+        "SELECT id, list_distinct([entry.move.name FOR entry IN moves]) FROM creatures WHERE moves IS NOT NULL",
+    )
     truth = all_similar_pairs({id: set(names) for id, names in listed})
     found = rows(catalogue.similar_creatures(spark, sample_dir))
     assert len(set(found)) == len(found) >= floor(0.95 * len(truth)) > 0
@@ -129,9 +138,13 @@ def test_similar_creatures_are_true_and_nearly_all_found(spark, sample_dir):
 def test_similarity_among_copies_near_copies_and_a_shared_core(spark):
     random = Random(4)
     core = [f"core {number}" for number in range(12)]
-    lists = [core] * 25 + [core + random.sample("abcdefghijklmnopqrstuvwxyz", random.randrange(1, 6)) for _ in range(120)]
+    lists = [core] * 25 + [
+        core + random.sample("abcdefghijklmnopqrstuvwxyz", random.randrange(1, 6)) for _ in range(120)
+    ]
     lists += [core[:9] * 2, [*core[:9], None], [*reversed(core), None, core[0]], []]
-    creatures = documents(spark, document(-1, moves=None), *(document(id, moves=moves(*names)) for id, names in enumerate(lists)))
+    creatures = documents(
+        spark, document(-1, moves=None), *(document(id, moves=moves(*names)) for id, names in enumerate(lists))
+    )
     truth = all_similar_pairs({id: set(names) - {None} for id, names in enumerate(lists)})
     found = rows(similar_pairs(creatures, tile_size=10))
     assert len(set(found)) == len(found) >= 0.99 * len(truth)
@@ -141,7 +154,9 @@ def test_similarity_among_copies_near_copies_and_a_shared_core(spark):
 def test_a_shared_core_alone_makes_no_candidates(spark):
     core = [f"core {number}" for number in range(14)]
     sets = [(id, [*core, f"own {id}", f"also {id}"]) for id in range(1_500)] + [(-1, [*core, "own 7"])]
-    candidates = rows(similarity._candidates(small_frame(spark, sets, "set long, moves array<string>"), Fraction(4, 5), 64))
+    candidates = rows(
+        similarity._candidates(small_frame(spark, sets, "set long, moves array<string>"), Fraction(4, 5), 64)
+    )
     assert (-1, 7) in candidates
     assert len(candidates) < 5 * len(sets)
 
@@ -149,7 +164,10 @@ def test_a_shared_core_alone_makes_no_candidates(spark):
 def test_imputed_experience_beats_the_mean_on_held_out_rows(spark, sample_dir):
     found = estimates.impute_base_experience(spark, sample_dir).toPandas()
     train, test = (found[found.split == name] for name in ("train", "test"))
-    errors = [np.sqrt(((test.base_experience - guess) ** 2).mean()) for guess in (test.predicted, train.base_experience.mean())]
+    errors = [
+        np.sqrt(((test.base_experience - guess) ** 2).mean())
+        for guess in (test.predicted, train.base_experience.mean())
+    ]
     assert len(test) >= 100 and errors[0] <= errors[1] / 2
     assert np.isfinite(found.predicted).all()
     assert found.filled.equals(found.base_experience.fillna(found.predicted))
@@ -158,15 +176,21 @@ def test_imputed_experience_beats_the_mean_on_held_out_rows(spark, sample_dir):
 def test_a_stat_that_training_never_lacks_is_taken_at_its_mean(spark):
     random = Random(5)
     profiles = [{name: random.randrange(40, 120) for name in STAT_NAMES} for _ in range(60)]
-    known = [document(id, base_experience=sum(profile.values()), stats=stats(**profile)) for id, profile in enumerate(profiles)]
+    known = [
+        document(id, base_experience=sum(profile.values()), stats=stats(**profile))
+        for id, profile in enumerate(profiles)
+    ]
     found = experience.impute(documents(spark, *known, document(99, base_experience=None, stats=None)), F.lit(True))
-    assert found.where("id = 99").first().filled == pytest.approx(np.mean([row["base_experience"] for row in known]), abs=1)
+    assert found.where("id = 99").first().filled == pytest.approx(
+        np.mean([row["base_experience"] for row in known]), abs=1
+    )
 
 
 def test_predicted_types_beat_the_commonest_on_held_out_rows(spark, sample_dir):
     found = estimates.predict_primary_type(spark, sample_dir).toPandas()
     train, test = (found[found.split == name] for name in ("train", "test"))
-    assert (test.predicted == test.primary_type).mean() >= (test.primary_type == train.primary_type.mode()[0]).mean() + 0.3
+    commonest = train.primary_type.mode()[0]
+    assert (test.predicted == test.primary_type).mean() >= (test.primary_type == commonest).mean() + 0.3
     assert found.predicted.isin(train.primary_type).all()
 
 
@@ -227,7 +251,6 @@ def test_change_scores_ignore_later_commits(spark, odd_dir):
     base, changes = (read_input(spark, odd_dir, name) for name in ("creatures", "creature_changes"))
     scores = rows(next_change.score(base, changes, 40))
     assert scores == rows(next_change.score(base, changes.where("_commit_version <= 40").repartition(5), 40))
-    updates = Counter(
-        id for id, _ in rows(changes.where("_change_type = 'update_postimage' AND _commit_version <= 40").select("id", "_commit_version").distinct())
-    )
+    known = changes.where("_change_type = 'update_postimage' AND _commit_version <= 40")
+    updates = Counter(id for id, _ in set(rows(known, "id", "_commit_version")))
     assert [row[:2] for row in scores] == [(id, updates[id]) for (id,) in rows(base, "id")]

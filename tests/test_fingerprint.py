@@ -14,7 +14,8 @@ def test_the_delimited_hash_joins_values_in_name_order(spark):
     source = frame(
         spark,
         [{"id": 1, "weight": 3, "name": "é", "species": {"name": None}, "forms": [None], "is_default": True}],
-        "id long, weight long, name string, height long, species struct<name:string>, forms array<string>, is_default boolean",
+        "id long, weight long, name string, height long, species struct<name:string>, "
+        "forms array<string>, is_default boolean",
     )
     assert source.select(delimited_hash(source)).first()[0] == sha256("[null]|true|é|{}|3".encode()).hexdigest()
 
@@ -44,4 +45,5 @@ def test_added_fields_count_only_once_they_hold_a_value(spark):
 
 
 def test_microseconds_count(spark):
-    assert distinct_hashes(frame(spark, [{"seen": at(0)}, {"seen": at(0.000_001)}], "seen timestamp"), content_hash) == 2
+    instants = frame(spark, [{"seen": at(0)}, {"seen": at(0.000_001)}], "seen timestamp")
+    assert distinct_hashes(instants, content_hash) == 2

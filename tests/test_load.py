@@ -14,7 +14,7 @@ from bestiary.operators.landing import snapshot_files
 from bestiary.operators.merge import Policy
 from bestiary.sources.dataset import read_input
 from bestiary.sources.filesystem import Folder
-from bestiary.sources.landing import NoSnapshot, read_json
+from bestiary.sources.landing import NoSnapshot, newest_json, read_json
 from bestiary.sources.stored import StoredTable
 from bestiary.sources.table import Table
 from tests.builders import document, documents, land, record, records, rows, stored
@@ -26,7 +26,9 @@ def table(spark, tmp_path):
 
 
 def state(table, *columns):
-    return rows(table.read().withColumn("written", F.unix_seconds("commit_dt")), "id", *(columns or ("name", "written")))
+    return rows(
+        table.read().withColumn("written", F.unix_seconds("commit_dt")), "id", *(columns or ("name", "written"))
+    )
 
 
 def feed_of(table, version):
@@ -37,7 +39,11 @@ def test_a_load_inserts_updates_and_leaves_the_rest(spark, table):
     table.load(documents(spark, document(1), document(2, "pebblit"), document(3, "kept")), from_epoch(10))
     table.load(documents(spark, document(1, "Mossling"), document(2, "pebblit"), document(4, "new")), from_epoch(20))
     assert state(table) == [(1, "Mossling", 20), (2, "pebblit", 10), (3, "kept", 10), (4, "new", 20)]
-    assert feed_of(table, 1) == [(1, "update_postimage", "Mossling"), (1, "update_preimage", "mossling"), (4, "insert", "new")]
+    assert feed_of(table, 1) == [
+        (1, "update_postimage", "Mossling"),
+        (1, "update_preimage", "mossling"),
+        (4, "insert", "new"),
+    ]
 
 
 @pytest.mark.parametrize("partial", [False, True])
@@ -57,7 +63,11 @@ def test_an_unconditional_load_rewrites_equal_rows(spark, table):
 def test_a_mirror_deletes_once_and_lets_an_id_return(spark, table):
     for epoch, ids in enumerate([(1, 2), (1,), (1,), (1, 2)]):
         table.load(documents(spark, *map(document, ids)), from_epoch(epoch), policy=Policy.MIRROR)
-    assert [feed_of(table, version) for version in (1, 2, 3)] == [[(2, "delete", "mossling")], [], [(2, "insert", "mossling")]]
+    assert [feed_of(table, version) for version in (1, 2, 3)] == [
+        [(2, "delete", "mossling")],
+        [],
+        [(2, "insert", "mossling")],
+    ]
     assert rows(table.read(version=2), "id") == [(1,)]
 
 
@@ -76,7 +86,11 @@ def test_the_schema_widens_only_on_request(spark, table):
     with pytest.raises(SchemaMismatch, match=r"sprites.alt.*weight"):
         table.load(wider, from_epoch(20))
     table.load(wider, from_epoch(20), evolve=True)
-    assert state(table, "weight", "sprites.alt", "written") == [(1, 69, "alt.png", 20), (2, 69, None, 10), (3, None, None, 20)]
+    assert state(table, "weight", "sprites.alt", "written") == [
+        (1, 69, "alt.png", 20),
+        (2, 69, None, 10),
+        (3, None, None, 20),
+    ]
 
 
 def test_a_rewritten_row_does_not_inherit_where_the_old_one_came_from(spark, table):
@@ -214,6 +228,13 @@ def test_json_files_of_any_name_load_one_after_the_other(spark, tmp_path, table)
     assert state(table, "name", "held_items.rarity") == [(1, "Mossling", [5]), (2, "pebblit", [])]
 
 
+def test_the_newest_single_file_is_chosen_by_number(spark, tmp_path):
+    with pytest.raises(NoSnapshot):
+        newest_json(spark, tmp_path)
+    paths = [land(tmp_path, name, []) for name in ("10.json", "9.json", "11.json.tmp", "notes.json")]
+    assert newest_json(spark, tmp_path) == paths[0]
+
+
 def test_a_one_line_list_gives_a_row_per_element(spark, tmp_path):
     assert rows(read_json(spark, land(tmp_path, "all.json", [{"id": 1}, {"id": 2}]))) == [(1,), (2,)]
 
@@ -228,7 +249,9 @@ def test_conversion_keeps_every_field_and_refuses_an_existing_table(spark, tmp_p
     ]
     source = paths if as_list else str(folder)
     expected = [(None, "fen", None, []), (1, "3", 2.0, None), (2, None, 2.5, None)]
-    assert rows(load.files_to_table(spark, source, destination).read(), "id", "habitat", "calls.seconds", "tags") == expected
+    assert rows(
+        load.files_to_table(spark, source, destination).read(), "id", "habitat", "calls.seconds", "tags"
+    ) == expected
     assert rows(Table(spark, destination / "quarantine").read()) == [("1_3.json", "")]
     with pytest.raises(FileExistsError):
         load.files_to_table(spark, source, destination)
@@ -245,5 +268,9 @@ def test_compacting_a_compacted_history_keeps_its_documents(spark, tmp_path):
 
 def test_validation_sets_sound_records_apart(spark, tmp_path):
     harvest = records(spark, record(1, 10, 1), *[record(2, 10, 1)] * 2, record(3, 10, 2, "", height=0))
-    assert rows(validate(harvest, tmp_path).read()) == [(1, "superseded", 1), (3, "bad_size", 2), (3, "missing_name", 2)]
+    assert rows(validate(harvest, tmp_path).read()) == [
+        (1, "superseded", 1),
+        (3, "bad_size", 2),
+        (3, "missing_name", 2),
+    ]
     assert rows(Table(spark, tmp_path / "records").read().where("sound"), "record_id", "name") == [(2, "mossling")]

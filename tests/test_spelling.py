@@ -37,13 +37,17 @@ def test_every_kind_of_slip_among_dense_names(spark):
 
     known = [*enumerate(word().capitalize() for _ in range(150)), (-1, None), (500, "Long" * 200)]
     asked = {None, "", "long" * 200 + "x", *(word() for _ in range(400))}
-    found = suggestions(small_frame(spark, zip(asked), "name string"), small_frame(spark, known, "id long, name string"))
+    found = suggestions(
+        small_frame(spark, zip(asked), "name string"), small_frame(spark, known, "id long, name string")
+    )
     assert rows(found) == expected(asked, known)
     assert {distance for *_, distance in rows(found)} == {0, 1, None}
 
 
 def test_suggestions_for_a_data_folder(spark, sample_dir):
-    demand = dict(connect(sample_dir).sql("SELECT name, count(DISTINCT request_id) FROM lookup_requests GROUP BY name").fetchall())
+    demand = dict(
+        connect(sample_dir).sql("SELECT name, count(DISTINCT request_id) FROM lookup_requests GROUP BY name").fetchall()
+    )
     found = dashboard.suggest_names(spark, sample_dir)
     known = rows(served_creatures(spark, sample_dir), "id", "name")
     assert rows(found, "name", "suggestion", "id", "edits") == expected(set(demand), known)

@@ -56,12 +56,16 @@ def crash(monkeypatch):
 
 def requests(spark, *values):
     names = ("request_id", "session_id", "requested_at", "name", "games")
-    return frame(spark, [dict(zip(names, (id, session, at(second), *rest))) for id, session, second, *rest in values], REQUESTS)
+    return frame(
+        spark, [dict(zip(names, (id, session, at(second), *rest))) for id, session, second, *rest in values], REQUESTS
+    )
 
 
 def test_json_ingest_takes_each_file_once_and_reports_all_batches(spark, tmp_path, out):
     def run():
-        report = ingest.ingest_json(spark, str(tmp_path / "in"), DOCUMENT_SCHEMA, out, f"{out}-state", name="nightly", files_per_batch=1)
+        report = ingest.ingest_json(
+            spark, str(tmp_path / "in"), DOCUMENT_SCHEMA, out, f"{out}-state", name="nightly", files_per_batch=1
+        )
         return report.name, report.batches, report.input_rows
 
     land(tmp_path / "in", "a.json", [document(1), document(2)])
@@ -71,7 +75,12 @@ def test_json_ingest_takes_each_file_once_and_reports_all_batches(spark, tmp_pat
     os.utime(land(tmp_path / "in", "c.json", [document(1, "Mossling")]), (86_400, 86_400))
     assert run() == ("nightly", 1, 1)
     assert run() == ("nightly", 0, 0)
-    assert rows(spark.read.parquet(out), "id", "name") == [(None, "mossling"), (1, "Mossling"), (1, "mossling"), (2, "mossling")]
+    assert rows(spark.read.parquet(out), "id", "name") == [
+        (None, "mossling"),
+        (1, "Mossling"),
+        (1, "mossling"),
+        (2, "mossling"),
+    ]
 
 
 def test_a_record_is_appended_once_across_runs_and_crashes(spark, inbox, out, crash):
@@ -143,21 +152,31 @@ def test_a_rename_reaches_the_incremental_clean_table(spark, tmp_path, out):
 
 
 def test_the_incremental_cleaner_skips_old_versions_deletes_and_empty_lists(spark, inbox, out):
-    clean_streams.follow_feed(inbox.deliver(changes(spark, change(2, POSTIMAGE, 1, "two"), change(1, INSERT, 2), change(1, INSERT, 3))), out)
-    later = changes(spark, change(1, INSERT, 1, "one"), change(3, DELETE, 2), change(3, POSTIMAGE, 3, "bare", game_indices=[]))
+    clean_streams.follow_feed(
+        inbox.deliver(changes(spark, change(2, POSTIMAGE, 1, "two"), change(1, INSERT, 2), change(1, INSERT, 3))), out
+    )
+    later = changes(
+        spark, change(1, INSERT, 1, "one"), change(3, DELETE, 2), change(3, POSTIMAGE, 3, "bare", game_indices=[])
+    )
     clean_streams.follow_feed(inbox.deliver(later), out)
     assert rows(Table(spark, out).read(), "id", "name") == [(1, "Two"), (2, "Mossling"), (3, "Mossling")]
 
 
 def test_a_late_change_cannot_undo_a_delete(spark, inbox, out):
-    for delivery in ([change(5, DELETE, 1), change(5, DELETE, 2)], [change(4, POSTIMAGE, 1), change(6, INSERT, 2, types=None)]):
+    for delivery in (
+        [change(5, DELETE, 1), change(5, DELETE, 2)], [change(4, POSTIMAGE, 1), change(6, INSERT, 2, types=None)]
+    ):
         clean_streams.mirror_feed(inbox.deliver(changes(spark, *delivery)), out)
     assert rows(Table(spark, out).read(), "id", "_commit_version") == [(2, 6)]
 
 
 def test_the_mirror_equals_a_rebuild_when_it_starts_late(spark, tmp_path, out):
     source = StoredTable(spark, tmp_path / "stored")
-    snapshots = [[document(1), document(2)], [document(1, game_indices=[]), document(3)], [document(1, "b"), document(2)]]
+    snapshots = [
+        [document(1), document(2)],
+        [document(1, game_indices=[]), document(3)],
+        [document(1, "b"), document(2)],
+    ]
     for epoch, snapshot in enumerate(snapshots):
         source.load(documents(spark, *snapshot), from_epoch(epoch), policy=Policy.MIRROR)
     source.compact()
@@ -167,15 +186,22 @@ def test_the_mirror_equals_a_rebuild_when_it_starts_late(spark, tmp_path, out):
 
 
 def test_a_stop_between_load_and_refresh_loses_nothing(spark, tmp_path):
-    harvests, lake = records(spark, record(1, 10, 1), record(2, 20, 1, "b"), record(3, 20, 2)), Lake.under(str(tmp_path))
+    harvests, lake = records(spark, record(1, 10, 1), record(2, 20, 1, "b"), record(3, 20, 2)), Lake.under(
+        str(tmp_path)
+    )
     load_harvest(harvests, 10, StoredTable(spark, lake.stored))
-    assert rows(load_and_refresh(harvests, lake).read(), "id", "name", "_commit_version") == [(1, "B", 1), (2, "Mossling", 1)]
+    assert rows(load_and_refresh(harvests, lake).read(), "id", "name", "_commit_version") == [
+        (1, "B", 1),
+        (2, "Mossling", 1),
+    ]
 
 
 @pytest.mark.parametrize("after", [False, True])
 def test_games_are_counted_once_despite_a_crash(spark, inbox, out, crash, after):
     clean_streams.count_games(inbox.deliver(changes(spark, change(0, INSERT, 1), change(0, INSERT, 2))), out)
-    stream = inbox.deliver(changes(spark, change(2, POSTIMAGE, 1, game_indices=games("ashvane", "x")), change(2, DELETE, 2)))
+    stream = inbox.deliver(
+        changes(spark, change(2, POSTIMAGE, 1, game_indices=games("ashvane", "x")), change(2, DELETE, 2))
+    )
     with crash("counts", after=after):
         clean_streams.count_games(stream, out)
     clean_streams.count_games(inbox.deliver(changes(spark, change(1, POSTIMAGE, 2, game_indices=games("late")))), out)
@@ -206,7 +232,9 @@ def test_a_response_counts_once_in_each_of_four_periods(spark, inbox, out, crash
 def test_a_request_is_counted_once_for_the_creature_it_found(spark, inbox, out):
     served = for_serving(clean(documents(spark, document(1), document(2, game_indices=games("x")))))
     first = (1, None, 0, "Mossling", None)
-    for delivery in ([first], [first, (2, 1, 5, "Mossling", []), (3, 1, 5, "Mossling", ["x", None]), (4, 1, 5, "Nobody", [])]):
+    for delivery in (
+        [first], [first, (2, 1, 5, "Mossling", []), (3, 1, 5, "Mossling", ["x", None]), (4, 1, 5, "Nobody", [])]
+    ):
         monitors.count_lookups(inbox.deliver(requests(spark, *delivery)), served, out)
     assert rows(Table(spark, f"{out}/demand").read(), "id", "lookups") == [(1, 2), (2, 1)]
 
@@ -215,7 +243,9 @@ def test_a_late_request_joins_two_visits(spark, inbox, out):
     def visits():
         return rows(Table(spark, f"{out}/visits").read(), "session_id", "requests", "names", "max_games")
 
-    early = requests(spark, (1, 1, 0, "A", ["x", "x"]), (2, 1, 3_600, "A", None), (3, 2, 0, None, []), (4, 2, 1_800.001, "B", []))
+    early = requests(
+        spark, (1, 1, 0, "A", ["x", "x"]), (2, 1, 3_600, "A", None), (3, 2, 0, None, []), (4, 2, 1_800.001, "B", [])
+    )
     monitors.track_visits(inbox.deliver(early), out)
     assert visits() == [(1, 1, 1, 0), (1, 1, 1, 1), (2, 1, 0, 0), (2, 1, 1, 0)]
     monitors.track_visits(inbox.deliver(requests(spark, (5, 1, 1_800, "B", []), (6, None, 0, "A", []))), out)

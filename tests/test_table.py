@@ -58,7 +58,10 @@ def test_a_labelled_write_happens_once(table, pairs):
 def test_appends_widen_the_schema_and_never_narrow_it(spark, table):
     table.append(frame(spark, [{"n": 1, "s": {"x": 1}, "old": "kept"}], "n long, s struct<x:long>, old string"))
     table.append(frame(spark, [{"n": 2.5, "s": {"y": 2}}], "n double, s struct<y:long>"))
-    assert rows(Table(spark, table.folder.path).read(), "n", "s.x", "s.y", "old") == [(1.0, 1, None, "kept"), (2.5, None, 2, None)]
+    assert rows(Table(spark, table.folder.path).read(), "n", "s.x", "s.y", "old") == [
+        (1.0, 1, None, "kept"),
+        (2.5, None, 2, None),
+    ]
 
 
 def test_an_upsert_writes_only_its_own_rows(table, pairs):
@@ -74,7 +77,13 @@ def test_compaction_keeps_rows_tombstones_and_labels(table, pairs, monkeypatch):
     monkeypatch.setattr(table_module, "COMPACT_AFTER_WRITES", 2)
     for number, (key, kind) in enumerate([(1, "insert"), (2, "insert"), (1, "delete"), (2, "update_postimage")]):
         table.upsert(pairs((key, str(number))).withColumn("_change_type", F.lit(kind)), ["k"], f"step-{number}")
-    assert [(write.version, write.kind) for write in table.writes()] == [(0, ADDED), (1, ADDED), (2, ADDED), (2, WHOLE), (3, ADDED)]
+    assert [(write.version, write.kind) for write in table.writes()] == [
+        (0, ADDED),
+        (1, ADDED),
+        (2, ADDED),
+        (2, WHOLE),
+        (3, ADDED),
+    ]
     assert rows(table.read(), "k", "v") == [(2, "3")]
     assert rows(table.read(tombstones=True), "k", "v") == [(1, "2"), (2, "3")]
     assert table.find("step-0").version == 0
