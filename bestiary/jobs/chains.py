@@ -1,5 +1,6 @@
 """The two ways from the service to the dashboard, each as one job that can be restarted."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,14 +44,16 @@ def harvest_load_clean(spark: SparkSession, requests: DataFrame, service: Servic
     return rebuild_clean(spark, lake.stored, lake.clean, label=f"from-{stored.next_version() - 1}")
 
 
-def load_and_refresh(records: DataFrame, lake: Lake, loads_per_refresh: int = 1) -> Table:
-    """Load harvests oldest first, streaming their changes into the incremental clean table in between.
+def load_and_refresh(
+    records: DataFrame, lake: Lake, epochs: Sequence[int] | None = None, loads_per_refresh: int = 1
+) -> Table:
+    """Load harvests, by default all, oldest first, and stream their changes into the incremental clean table.
 
     The stream's checkpoint knows which changes it has seen, so a stop after a load loses nothing.
     """
     spark = records.sparkSession
     stored = StoredTable(spark, lake.stored)
-    epochs = harvest_epochs(records)
+    epochs = harvest_epochs(records) if epochs is None else sorted(epochs)
     for start in range(0, len(epochs), loads_per_refresh):
         load_harvests(records, stored, epochs[start : start + loads_per_refresh])
         refresh_clean(spark, lake.stored, lake.clean)

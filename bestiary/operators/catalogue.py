@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bestiary.functions import documents as doc
+from bestiary.session import small_frame
 
 ALL_TYPES = "(all)"
 
@@ -22,8 +23,16 @@ def type_profile(documents: DataFrame) -> DataFrame:
         F.coalesce(F.col("ordered")[1], F.lit(doc.NO_TYPE)).alias("secondary"),
         *(value.alias(name) for name, value in measures.items()),
     )
+    # A rollup of no rows has no grand total, so a row that counts for nothing is always there.
+    blank = small_frame(documents.sparkSession, [(doc.NO_TYPE, doc.NO_TYPE)], "primary string, secondary string")
     means = [F.avg(name).alias(f"avg_{name}") for name in measures]
-    groups = typed.rollup("primary", "secondary").agg(F.count("*").alias("creature_count"), *means)
+    groups = (
+        typed.withColumn("counts", F.lit(True))
+        .unionByName(blank, allowMissingColumns=True)
+        .rollup("primary", "secondary")
+        .agg(F.count("counts").alias("creature_count"), *means)
+        .where((F.col("creature_count") > 0) | F.col("primary").isNull())
+    )
     level = F.when(F.col("primary").isNull(), "total").when(F.col("secondary").isNull(), "primary").otherwise("pair")
     return groups.select(
         level.alias("level"),

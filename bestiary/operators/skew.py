@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SALTS = 1024
+SALTS_PER_TASK = 4
 TILE_SIZE = 512
 
 
@@ -27,9 +27,10 @@ def salted_join(
     """An inner or left join of `rows` to a `lookup` that has few rows per key.
 
     Rows are salted by `spread_by`, which should vary within a key. A lookup row is copied only for
-    the salts that its key uses: once for a rare key, up to `SALTS` times for a hot one.
+    the salts that its key uses: once for a rare key, and for a hot one a few times per shuffle task.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)))
+    salts = SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
     copies = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 

@@ -9,6 +9,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType
 from bestiary.model import DOCUMENT_SCHEMA, struct_of
 from bestiary.operators.clean import clean, for_serving
 from bestiary.operators.evolution import conform, extended
+from bestiary.operators.history import harvest_epochs
 from bestiary.sources.dataset import read_input, read_spread
 from bestiary.sources.stored import StoredTable
 
@@ -31,6 +32,11 @@ def adopted_creatures(spark: SparkSession, data_dir: str, path: str) -> StoredTa
     return StoredTable(spark, path).adopt(read_spread(spark, data_dir, "creatures"))
 
 
+def epochs_to_run(rows: DataFrame) -> list[int]:
+    """The harvests, oldest first. If there is none, an empty one stands in, so that a plan's tables are still made."""
+    return harvest_epochs(rows) or [0]
+
+
 def with_announced_fields(documents: DataFrame) -> DataFrame:
     """Documents with every announced field; one that no file has shown yet is null."""
     return conform(documents, extended(documents.schema, ANNOUNCED_SCHEMA))

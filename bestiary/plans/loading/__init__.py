@@ -9,12 +9,13 @@ from bestiary.jobs.chains import Lake, load_and_refresh
 from bestiary.jobs.load import load_harvest, load_harvests
 from bestiary.operators import history, merge
 from bestiary.operators.feed import has_new_values
-from bestiary.plans.common import MEASURES, adopted_creatures, game_entries
+from bestiary.plans.common import MEASURES, adopted_creatures, epochs_to_run, game_entries
 from bestiary.sources.dataset import read_input
 from bestiary.sources.stored import StoredTable
 from bestiary.sources.workspace import new_workspace
 
-LOADS_PER_REFRESH = 3
+# The incremental chain stops its loads for a refresh at least this often, if it has that many.
+REFRESHES = 2
 
 
 def row_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +33,7 @@ def load_snapshots_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the stored table from the first harvest, then catch up with the rest; report each row's writes."""
     table = StoredTable(spark, new_workspace(spark, "load"))
     records = read_input(spark, data_dir, "harvest_docs")
-    epochs = history.harvest_epochs(records)
+    epochs = epochs_to_run(records)
     load_harvest(records, epochs[0], table)
     load_harvests(records, table, epochs)
     writes = table.changes().where(has_new_values()).groupBy("id").agg(F.count("*").alias("writes"))
@@ -63,7 +64,8 @@ def sync_with_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
 def undo_last_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every harvest, take the last one back, and report the changes that this publishes."""
     table = adopted_creatures(spark, data_dir, new_workspace(spark, "undo"))
-    last = load_harvests(read_input(spark, data_dir, "harvest_docs"), table)[-1]
+    records = read_input(spark, data_dir, "harvest_docs")
+    last = load_harvests(records, table, epochs_to_run(records))[-1]
     undone = table.restore(last.version - 1, F.current_timestamp())
     return table.changes(undone.version).select("id", "_commit_version", "_change_type", *MEASURES)
 
@@ -71,7 +73,9 @@ def undo_last_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_and_refresh_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the incremental chain from harvests through the change feed, and report the clean table."""
     lake = Lake.under(new_workspace(spark, "incremental-chain"))
-    cleaned = load_and_refresh(read_input(spark, data_dir, "harvest_docs"), lake, LOADS_PER_REFRESH)
+    records = read_input(spark, data_dir, "harvest_docs")
+    epochs = epochs_to_run(records)
+    cleaned = load_and_refresh(records, lake, epochs, loads_per_refresh=max(len(epochs) // REFRESHES, 1))
     games = doc.joined("game_names").alias("game_names")
     return cleaned.read().select("id", "_change_type", "_commit_version", "name", "weight", "height", games)
 
@@ -79,6 +83,6 @@ def load_and_refresh_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 def _merge_newest(spark: SparkSession, data_dir: str, policy: merge.Policy) -> DataFrame:
     records = read_input(spark, data_dir, "harvest_docs")
     table = adopted_creatures(spark, data_dir, new_workspace(spark, "merge"))
-    epoch = history.harvest_epochs(records)[-1]
+    epoch = epochs_to_run(records)[-1]
     write = load_harvest(records, epoch, table, policy)
     return merge.actions(table.read(tombstones=True), write.version, records.where(F.col("snapshot_epoch") == epoch))

@@ -10,11 +10,11 @@ from bestiary.model import LINEAGE
 from bestiary.operators import games, landing
 from bestiary.operators.clean import CLEANER_INPUT, as_text
 from bestiary.operators.feed import whole_feed
-from bestiary.operators.history import harvest_epochs
 from bestiary.plans.common import (
     ANNOUNCED_SCHEMA,
     MEASURES,
     announced_values,
+    epochs_to_run,
     game_entries,
     move_entries,
     served_creatures,
@@ -22,7 +22,7 @@ from bestiary.plans.common import (
 )
 from bestiary.session import small_frame
 from bestiary.sources.dataset import read_input
-from bestiary.sources.replay import Replay, land_files, scattered
+from bestiary.sources.replay import HALVES, Replay, land_files, scattered
 from bestiary.sources.table import Table
 from bestiary.sources.workspace import new_workspace
 from bestiary.streaming import clean, ingest, monitors
@@ -34,7 +34,7 @@ def stream_ingest_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the records, arriving as JSON files, into an append-only history table, and report it."""
     workspace = new_workspace(spark, "ingest")
     replay = Replay(read_input(spark, data_dir, "harvest_docs"), scattered("record_id"), workspace, "json")
-    for _ in replay.deliveries():
+    for _ in replay.deliveries(HALVES):
         ingest.ingest_json(spark, replay.inbox, replay.schema, f"{workspace}/history", f"{workspace}/checkpoint")
     history = spark.read.schema(replay.schema).parquet(f"{workspace}/history")
     return history.select(*_FETCH, *MEASURES, doc.sprite().alias("sprite"), game_entries(), move_entries())
@@ -75,7 +75,7 @@ def stream_ingest_landing_files(spark: SparkSession, data_dir: str) -> DataFrame
     workspace = new_workspace(spark, "ingest-landing")
     files = read_input(spark, data_dir, "landing_files")
     job = ingest.LandingIngest(spark, f"{workspace}/landing", f"{workspace}/tables")
-    for delivery in (0, 1):
+    for delivery in HALVES:
         land_files(files.where(scattered("file_name") == delivery), f"{workspace}/landing")
         job.run()
     return job.log.read()
@@ -86,7 +86,7 @@ def stream_ingest_widening_schema(spark: SparkSession, data_dir: str) -> DataFra
     workspace = new_workspace(spark, "ingest-widening")
     files = landing.snapshot_files(read_input(spark, data_dir, "landing_files"))
     job = ingest.LandingIngest(spark, f"{workspace}/landing", f"{workspace}/tables")
-    for epoch in harvest_epochs(files):
+    for epoch in epochs_to_run(files):
         land_files(files.where(F.col("snapshot_epoch") == epoch), f"{workspace}/landing")
         job.run_widening(ANNOUNCED_SCHEMA)
     epoch = landing.snapshot_epoch().alias("snapshot_epoch")
@@ -151,7 +151,7 @@ def _replayed(
     workspace = new_workspace(rows.sparkSession, "replay")
     destination = destination or f"{workspace}/output"
     replay = Replay(rows, delivery, workspace)
-    for _ in replay.deliveries():
+    for _ in replay.deliveries(HALVES):
         job(replay.stream(), destination)
     return destination
 

@@ -15,6 +15,9 @@ from bestiary.functions.fingerprint import JSON_OPTIONS
 from bestiary.sources.filesystem import Folder
 from bestiary.sources.table import stream_options
 
+# The numbers that `scattered` gives.
+HALVES = (0, 1)
+
 _DELIVERY = "delivery"
 
 
@@ -30,18 +33,22 @@ class Replay:
         self.spark, self.schema, self.file_format = rows.sparkSession, rows.schema, file_format
         self._held = Folder(self.spark, f"{folder}/held")
         self._inbox = Folder(self.spark, f"{folder}/inbox").make()
+        self._nothing = rows.limit(0)
         self.inbox = f"{self._inbox.path}/*"
         writer = rows.withColumn(_DELIVERY, delivery).write.partitionBy(_DELIVERY)
         writer.options(**(JSON_OPTIONS if file_format == "json" else {})).save(self._held.path, file_format)
 
-    def deliveries(self, numbers: Sequence[int] | None = None) -> Iterator[int]:
+    def deliveries(self, numbers: Sequence[int] = ()) -> Iterator[int]:
         """Release the deliveries in ascending order, yielding each number once its files are there.
 
-        Given `numbers`, there is a turn for each of them, also for one without rows.
+        Each of `numbers` gets a turn even if it has no rows; it then brings a file without any.
         """
         held = [int(name.partition("=")[2]) for name in self._held.names() if name.startswith(f"{_DELIVERY}=")]
-        for number in sorted({*held, *(numbers or ())}):
-            (self._held / f"{_DELIVERY}={number}").make().publish_as(self._inbox / number)
+        for number in sorted({*held, *numbers}):
+            files = self._held / f"{_DELIVERY}={number}"
+            if number not in held:
+                self._nothing.write.save(files.path, self.file_format)
+            files.publish_as(self._inbox / number)
             yield number
 
     def stream(self) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from bestiary.jobs.load import document_columns
 from bestiary.model import DOCUMENT_SCHEMA, FETCH_ORDER
 from bestiary.operators import landing
-from bestiary.operators.evolution import as_columns, covering, infer_schema
+from bestiary.operators.evolution import as_columns, conform, covering, infer_schema
 from bestiary.operators.history import harvest_epochs, has_id
 from bestiary.session import together
 from bestiary.sources.landing import LandingFolder, SchemaLog
@@ -86,7 +86,6 @@ class LandingIngest:
 
     def run(self, schema: StructType = DOCUMENT_SCHEMA, declared: StructType | None = None) -> RunReport:
         """Ingest the waiting files under a schema. The log names the top-level fields that it lacks."""
-        declared = schema if declared is None else declared
         listed = self.source.listing()
 
         def apply(files: DataFrame, label: str) -> None:
@@ -96,17 +95,13 @@ class LandingIngest:
                     files.sparkSession,
                     lambda: self.history.append(documents, label, retype=True),
                     lambda: self.quarantine.append(landing.invalid_files(parsed), label),
-                    lambda: self.log.append(_log_entries(files, parsed, schema), label),
+                    lambda: self.log.append(_log_entries(landing.file_report(parsed, schema.names)), label),
                 )
 
         report = drain_batches(self.source.stream(self._files_per_batch), apply, "ingest_landing", self._checkpoint)
-        # Whatever was there before the run and is still not in the log is empty or no snapshot file.
-        with cached(self._unlogged(listed).withColumn("content", F.lit(""))) as empty:
-            if not (self.log.exists() and empty.isEmpty()):
-                label = f"skipped-{self.log.next_version()}"
-                parsed = landing.entries(empty.where(landing.is_snapshot_file()))
-                self.quarantine.append(landing.invalid_files(parsed), label)
-                self.log.append(_log_entries(empty, parsed, schema), label)
+        self._log_passed_over(listed)
+        if not self.history.exists():
+            self.history.append(conform(listed.limit(0), StructType([*listed.schema, *schema])))
         return report
 
     def run_widening(self, hints: StructType = DOCUMENT_SCHEMA) -> RunReport:
@@ -125,9 +120,19 @@ class LandingIngest:
     def _unlogged(self, listing: DataFrame) -> DataFrame:
         return listing.join(self.log.read(), "file_name", "left_anti") if self.log.exists() else listing
 
+    def _log_passed_over(self, listed: DataFrame) -> None:
+        """What was there before a run and is still not in the log is empty or is no snapshot file."""
+        with cached(self._unlogged(listed)) as files:
+            is_snapshot = landing.is_snapshot_file()
+            kinds = {row[0] for row in files.select(is_snapshot).distinct().collect()}
+            if True in kinds or not self.quarantine.exists():
+                append_unseen(self.quarantine, files.where(is_snapshot).withColumn("content", F.lit("")), ["file_name"])
+            if kinds or not self.log.exists():
+                none = F.lit(0).cast("long")
+                report = {"valid": F.when(is_snapshot, False), "documents": none, "without_id": none}
+                self.log.append(_log_entries(files.withColumns({**report, "unknown_fields": F.lit("")})))
 
-def _log_entries(files: DataFrame, parsed: DataFrame, schema: StructType) -> DataFrame:
+
+def _log_entries(report: DataFrame) -> DataFrame:
     status = F.when(F.col("valid"), "loaded").when(~F.col("valid"), "quarantined").otherwise("ignored")
-    report = files.select("file_name").join(landing.file_report(parsed, schema.names), "file_name", "left")
-    entries = report.select("file_name", status.alias("status"), "documents", "without_id", "unknown_fields")
-    return entries.fillna({"documents": 0, "without_id": 0, "unknown_fields": ""})
+    return report.select("file_name", status.alias("status"), "documents", "without_id", "unknown_fields")

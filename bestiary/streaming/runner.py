@@ -67,10 +67,10 @@ def checkpoint_of(destination: str) -> str:
     return f"{destination}/_checkpoint"
 
 
-def append_unseen(table: Table, batch: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
+def append_unseen(table: Table, batch: DataFrame, keys: Sequence[str], label: str = "") -> DataFrame:
     """Append the rows whose keys the table lacks, each once, and return them.
 
-    A replay returns the same rows, so that the steps after this one can be completed.
+    A replay under the same label returns the same rows, so that the steps after this one can be completed.
     """
     write = table.find(label)
     if write is None:

@@ -1,5 +1,7 @@
 import os
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from bestiary.session import open_session
@@ -34,3 +36,12 @@ def sample_dir():
 def odd_dir(tmp_path_factory):
     """A small data folder full of nulls, copies, ties and hot keys."""
     return write_odd_tables(tmp_path_factory.mktemp("odd"), seed=1)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory, odd_dir):
+    """A data folder whose tables have no rows."""
+    folder = tmp_path_factory.mktemp("empty")
+    for path in Path(odd_dir).iterdir():
+        pq.write_table(pq.read_schema(path).empty_table(), folder / path.name)
+    return str(folder)
