@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bestiary.functions.documents import contains_all
-from bestiary.operators.skew import spread
+from bestiary.operators.skew import salted_join, spread
 
 # Up to this many game sets under one key, comparing a selection with each is cheaper than indexing them.
 CROWDED = 32
@@ -29,7 +29,8 @@ def containing(selections: DataFrame, holders: DataFrame, on: Sequence[str] = ()
     anchor, anchors = F.slice("selection", 1, 2), F.expr(_SUBSETS_UP_TO_TWO)
     if on:
         busy = holders.groupBy(*on).count().where(F.col("count") > crowded).select(*on, F.lit(True).alias("_crowded"))
-        selections, holders = (side.join(busy, list(on), "left") for side in (selections, holders))
+        selections = salted_join(selections, busy, on, ["selection"], "left")
+        holders = salted_join(holders, busy, on, ["game_names"], "left")
         anchor = F.when(F.col("_crowded"), anchor).otherwise(F.array())
         anchors = F.when(F.col("_crowded"), anchors).otherwise(F.array(F.array()))
     asking = selections.withColumn("_anchor", anchor).drop("_crowded")

@@ -66,7 +66,7 @@ def net_changes(
     version = F.col("_commit_version")
     earlier, later = sorted((from_version, to_version))
     touched = changes.where(sets_state() & (version > earlier) & (version <= later)).select("id").distinct()
-    rows = whole_feed(base, changes).where(sets_state() & (version <= later)).join(touched, "id", "left_semi")
+    rows = whole_feed(base.join(touched, "id", "left_semi"), changes).where(sets_state() & (version <= later))
     state = F.when(~is_change(DELETE), F.struct(content_digest(rows).alias("digest"), *show))
     states = rows.select("id", *CHANGE_ORDER, state.alias("state"))
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from bestiary.functions import documents as doc
 from bestiary.operators.containment import containing
+from bestiary.operators.skew import salted_join
 from bestiary.session import small_frame
 from bestiary.sources.workspace import cached, materialize
 
@@ -55,7 +56,7 @@ def selection_candidates(requests: DataFrame, documents: DataFrame) -> DataFrame
     )
     spanning = named.groupBy("name").count().where(F.col("count") > 1).select("name", F.col("name").alias("shared"))
     holders = (
-        named.join(spanning, "name", "left")
+        salted_join(named, spanning, ["name"], ["game_names"], "left")
         .groupBy("game_names", "shared")
         .agg(
             F.sum("creatures").alias("creatures"),

@@ -118,7 +118,8 @@ def by_requested_name(requests: DataFrame, served: DataFrame) -> DataFrame:
 def miss_reasons(requests: DataFrame, served: DataFrame, stored_names: DataFrame) -> DataFrame:
     """Requests per UTC day by outcome: found, or why not.
 
-    `stored_names` holds the names before cleaning. Requests are counted per day and question first.
+    `stored_names` holds the names before cleaning. Requests are counted per day and question first, and
+    then per day and name, so each join meets a popular name only a few times per day.
     """
     daily = asked(requests, "requested_at").groupBy(utc_date("requested_at").alias("request_date"), *_QUESTION).count()
     holders = served.select("name", "game_names").distinct()
@@ -132,8 +133,10 @@ def miss_reasons(requests: DataFrame, served: DataFrame, stored_names: DataFrame
         .otherwise("unknown_name")
     )
     return (
-        daily.withColumn("loose_name", doc.loose_name())
-        .join(found.withColumn("found", F.lit(True)), list(_QUESTION), "left")
+        daily.join(found.withColumn("found", F.lit(True)), list(_QUESTION), "left")
+        .groupBy("request_date", "name", "found")
+        .agg(F.sum("count").alias("count"))
+        .withColumn("loose_name", doc.loose_name())
         .join(holders.select("name").distinct().withColumn("shown", F.lit(True)), "name", "left")
         .join(near.withColumn("near", F.lit(True)), "loose_name", "left")
         .groupBy("request_date", outcome.alias("outcome"))

@@ -11,10 +11,11 @@ from bestiary.functions import documents as doc
 from bestiary.functions import http
 from bestiary.functions.instants import utc_date
 from bestiary.operators import lookup
+from bestiary.operators.skew import salted_join
 from bestiary.operators.visits import PAUSE_SECONDS, visits
 from bestiary.sources.table import Table
 from bestiary.sources.workspace import cached
-from bestiary.streaming.runner import RunReport, add_totals, append_unseen, checkpoint_of, drain_batches, touched
+from bestiary.streaming.runner import RunReport, add_totals, append_unseen, checkpoint_of, drain_batches
 
 
 def watch_failures(
@@ -71,8 +72,9 @@ def track_visits(requests: DataFrame, destination: str, pause_seconds: int = PAU
     seen, table = Table(spark, f"{destination}/seen"), Table(spark, f"{destination}/visits")
 
     def apply(batch: DataFrame, label: str) -> None:
-        fresh = append_unseen(seen, batch, ["request_id"], label)
-        table.upsert(visits(touched(seen.read(), fresh, ["session_id"]), pause_seconds), ["session_id"], label)
+        sessions = append_unseen(seen, batch, ["request_id"], label).select("session_id").distinct()
+        with cached(salted_join(seen.read(), sessions, ["session_id"], ["request_id"])) as affected:
+            table.upsert(visits(affected, pause_seconds), ["session_id"], label)
 
     game_count = F.array_size(doc.text_set("games")).alias("game_count")
     known = requests.where(F.col("session_id").isNotNull())

@@ -106,5 +106,8 @@ def add_totals(table: Table, added: DataFrame, keys: Sequence[str], combine: dic
 
 
 def touched(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows with a key that the batch has. Spark filters a large table in place if the batch is small."""
+    """The rows with a key that the batch has, for a table with few rows per key.
+
+    Spark filters a large table in place if the batch is small.
+    """
     return rows.join(batch.select(*keys).distinct(), list(keys), "left_semi")
