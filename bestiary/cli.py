@@ -16,6 +16,7 @@ from bestiary.model import DOCUMENT_SCHEMA
 from bestiary.operators.evolution import SchemaMismatch
 from bestiary.plans import all_plans
 from bestiary.session import open_session
+from bestiary.sources.fetcher import Fetcher
 from bestiary.sources.landing import newest_json
 from bestiary.sources.service import LiveService
 from bestiary.sources.snapshots import SnapshotFolder
@@ -26,7 +27,7 @@ from bestiary.streaming.ingest import LandingIngest, ingest_json
 
 
 def _harvest(spark: SparkSession, args: argparse.Namespace) -> object:
-    service = LiveService(args.base_url, args.concurrency, args.timeout, args.tries)
+    service = LiveService(args.base_url, args.concurrency, Fetcher(args.timeout, args.tries))
     ranges = harvest.id_range(spark, args.first, args.last, args.epoch)
     answers = harvest.harvest(spark, service, args.snapshots, ranges)
     return answers.groupBy("snapshot_epoch", "status", "verdict").agg(F.count("*").alias("ids"))
@@ -131,8 +132,8 @@ def parser() -> argparse.ArgumentParser:
     sub.add_argument("--last", type=int, default=harvest.LAST_ID)
     sub.add_argument("--epoch", type=int, help="the snapshot to write or replace; by default the present time")
     sub.add_argument("--concurrency", type=int, default=LiveService.concurrency, help="open requests in all")
-    sub.add_argument("--timeout", type=float, default=LiveService.timeout_seconds, help="seconds per request")
-    sub.add_argument("--tries", type=int, default=LiveService.max_tries)
+    sub.add_argument("--timeout", type=float, default=Fetcher.timeout_seconds, help="seconds per request")
+    sub.add_argument("--tries", type=int, default=Fetcher.max_tries)
 
     sub = command(_load, "merge the newest harvested snapshot into the stored table", "snapshots", "stored")
     sub.add_argument("--all", action="store_true", help="merge every snapshot that is not loaded yet, oldest first")

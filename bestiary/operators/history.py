@@ -69,7 +69,8 @@ def versions(records: DataFrame, chunks: int | None = None) -> DataFrame:
         F.col("next.fetched_at").alias("valid_to"),
         (F.coalesce("next.position", F.col("records") + 1) - F.col("position")).alias("observations"),
     )
-    return keyed.dropDuplicates(["record_id"]).join(runs, "record_id")
+    # Joined first, so only the starts are regrouped, and adaptive execution is free to split a record with many copies.
+    return keyed.join(runs, "record_id").dropDuplicates(["id", "version"])
 
 
 def harvest_differences(records: DataFrame) -> DataFrame:

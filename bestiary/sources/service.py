@@ -4,30 +4,22 @@ Both take requests (`snapshot_epoch`, `id`) and return one row for each, with th
 and the `status` and `body` of the last. A failure is tried again, up to `max_tries` in all.
 """
 
-import sys
-import time
-import urllib.error
-import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from http.client import HTTPException
-from typing import NamedTuple, Protocol
+from typing import Protocol
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bestiary.functions import http
-from bestiary.functions.http import OK, SERVER_ERRORS, THROTTLED
-
-# Tasks receive this module's code with their work, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from bestiary.sources.fetcher import Fetcher
 
 _REQUEST = ["snapshot_epoch", "id"]
-_READ_BYTES = 1 << 16
 _ANSWER = pa.schema({"tries": pa.int32(), "status": pa.int32(), "body": pa.string(), "error": pa.string()})
+# Spark hands a task 10,000 requests at a time, whose bodies could take gigabytes.
+_BODIES_PER_THREAD = 64
 
 
 class Service(Protocol):
@@ -62,31 +54,6 @@ class RecordedService:
         return requests.join(final, _REQUEST, "left").select(*_REQUEST, "final.*").fillna(0, ["tries"])
 
 
-class Reply(NamedTuple):
-    status: int
-    body: str | None = None
-    retry_after: float = 0.0
-
-
-def http_get(url: str, timeout: float) -> Reply:
-    """One GET. `timeout` limits each wait for the server and also the download as a whole."""
-    deadline = time.monotonic() + timeout
-    request = urllib.request.Request(url, headers={"Accept": "application/json", "User-Agent": "bestiary"})
-    try:
-        with urllib.request.urlopen(request, timeout=timeout) as response:
-            body = bytearray()
-            while chunk := response.read1(_READ_BYTES):
-                if time.monotonic() > deadline:
-                    raise TimeoutError(f"no complete answer within {timeout} seconds")
-                body += chunk
-            # A mirror behind a file: address has no status.
-            return Reply(response.status or OK, body.decode(errors="replace"))
-    except urllib.error.HTTPError as refusal:
-        with refusal:
-            wait = refusal.headers.get("Retry-After", "")
-            return Reply(refusal.code, None, float(wait) if wait.isdecimal() else 0.0)
-
-
 @dataclass(frozen=True)
 class LiveService:
     """Fetches `base_url` followed by the id, with at most `concurrency` requests open on the whole cluster.
@@ -96,43 +63,28 @@ class LiveService:
 
     base_url: str
     concurrency: int = 8
-    timeout_seconds: float = 10.0
-    max_tries: int = 3
-    first_wait_seconds: float = 1.0
-    longest_wait_seconds: float = 60.0
-    transport: Callable[[str, float], Reply] = http_get
+    fetcher: Fetcher = Fetcher()
 
     def __post_init__(self) -> None:
-        if self.concurrency < 1 or self.max_tries < 1:
-            raise ValueError("concurrency and max_tries must be at least 1")
+        if self.concurrency < 1:
+            raise ValueError("concurrency must be at least 1")
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """A request that got no answer has a null `status` and the reason in `error`."""
         tasks = min(self.concurrency, requests.sparkSession.sparkContext.defaultParallelism)
-        threads = self.concurrency // tasks
+        threads, fetch = self.concurrency // tasks, self.fetcher.fetch
+        step = threads * _BODIES_PER_THREAD
 
         def fetch_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             with ThreadPoolExecutor(threads) as pool:
                 for batch in batches:
-                    answers = pa.RecordBatch.from_pylist(list(pool.map(self.fetch, batch["url"].to_pylist())), _ANSWER)
-                    yield pa.RecordBatch.from_arrays(
-                        [*batch.select(_REQUEST).columns, *answers.columns], [*_REQUEST, *_ANSWER.names]
-                    )
+                    for start in range(0, batch.num_rows, step):
+                        asked = batch.slice(start, step)
+                        answers = pa.RecordBatch.from_pylist(list(pool.map(fetch, asked["url"].to_pylist())), _ANSWER)
+                        columns = [*asked.select(_REQUEST).columns, *answers.columns]
+                        yield pa.RecordBatch.from_arrays(columns, [*_REQUEST, *_ANSWER.names])
 
         addressed = requests.repartition(tasks, *_REQUEST).select(*_REQUEST, http.address(self.base_url).alias("url"))
         return addressed.mapInArrow(
             fetch_all, "snapshot_epoch long, id long, tries int, status int, body string, error string"
         )
-
-    def fetch(self, url: str) -> dict:
-        """Fetch one address, waiting twice as long after each failure, or as long as the service asks."""
-        for tries in range(1, self.max_tries + 1):
-            try:
-                (status, body, asked_wait), error = self.transport(url, self.timeout_seconds), None
-            except (OSError, HTTPException) as failure:
-                status, body, asked_wait, error = None, None, 0.0, f"{type(failure).__name__}: {failure}"
-            failed = status is None or status == THROTTLED or status in SERVER_ERRORS
-            if not failed or tries == self.max_tries:
-                break
-            time.sleep(min(max(self.first_wait_seconds * 2 ** (tries - 1), asked_wait), self.longest_wait_seconds))
-        return {"tries": tries, "status": status, "body": body, "error": error}

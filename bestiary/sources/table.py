@@ -8,7 +8,7 @@ none, a failed job leaves the table as it was, and nothing is ever overwritten:
 
 An upsert writes only its own rows; reading hides the rows that they replace. The label names the
 unit of work, such as a snapshot or a micro-batch, so that repeating it changes nothing.
-A table has one writer at a time.
+A table has one writer at a time; a write that another has overtaken fails instead of being published.
 """
 
 import json
@@ -158,6 +158,7 @@ class Table:
             rows.write.parquet(pending.path)
         else:
             rows.withColumn("_place", place).write.partitionBy("_place").parquet(pending.path)
+        self._require_unchanged(earlier)
         for number, (write, target) in enumerate(zip(writes, targets)):
             files = pending if len(writes) == 1 else pending / f"_place={number}"
             self._publish(files, target, write, _Description(rows.schema, schema, list(keys)))
@@ -217,11 +218,16 @@ class Table:
         return self._descriptions[write]
 
     def _write_whole(self, rows: DataFrame, write: Write, keys: list[str], partition_by: Sequence[str] = ()) -> Write:
-        pending, target = self.folder.pending(), self.folder / write.path
+        earlier, pending, target = self.writes(), self.folder.pending(), self.folder / write.path
         rows.write.partitionBy(*partition_by).parquet(pending.path)
+        self._require_unchanged(earlier)
         self._publish(pending, target, write, _Description(rows.schema, rows.schema, keys))
         return write
 
+    def _require_unchanged(self, earlier: list[Write]) -> None:
+        if self.writes() != earlier:
+            raise FileExistsError(f"another job wrote to {self.folder.path} meanwhile; run this one again")
+
     def _publish(self, files: Folder, target: Folder, write: Write, description: _Description) -> None:
         files.write_text(_DESCRIPTION, json.dumps(description._asdict(), default=StructType.jsonValue))
         files.publish_as(target)

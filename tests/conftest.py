@@ -1,4 +1,5 @@
 import os
+from contextlib import chdir
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -20,7 +21,9 @@ def spark(tmp_path_factory):
         # The tests' jobs are too short for the optimising compiler to pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
-    session = open_session("tests", "local[*]", settings)
+    # Started elsewhere, so that Python workers cannot import the package, as on a cluster.
+    with chdir(scratch):
+        session = open_session("tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -1,9 +1,11 @@
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from bestiary.session import setting
 from bestiary.sources import table as table_module
 from bestiary.sources.table import ADDED, WHOLE, Table
-from bestiary.sources.workspace import materialize, new_workspace
+from bestiary.sources.workspace import cached, materialize, new_workspace
 from tests.builders import frame, rows
 
 
@@ -40,6 +42,21 @@ def test_a_failed_write_leaves_the_table_as_it_was(table, pairs):
     assert table.next_version() == 1
 
 
+@pytest.mark.parametrize("write", [Table.append, Table.replace])
+def test_a_write_that_was_overtaken_is_not_published(spark, table, pairs, monkeypatch, write):
+    parquet = DataFrameWriter.parquet
+
+    def overtaken(writer, path):
+        monkeypatch.undo()
+        Table(spark, table.folder.path).append(pairs((1, "faster")), "faster")
+        parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", overtaken)
+    with pytest.raises(FileExistsError, match="another job"):
+        write(table, pairs((2, "slower")), "slower")
+    assert rows(table.read()) == [(1, "faster")]
+
+
 def test_a_table_can_be_replaced_by_a_function_of_itself(table, pairs):
     table.replace(pairs((1, "a")))
     table.replace(table.read().withColumn("v", F.upper("v")))
@@ -96,6 +113,13 @@ def test_one_partition_is_read_without_the_others(table, pairs):
     assert "PartitionFilters: [isnotnull(k" in one._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_small_cached_result_is_not_spread_over_every_shuffle_partition(spark, table):
+    shuffled = spark.range(500).groupBy((F.col("id") % 100).alias("key")).count()
+    with setting(spark, "spark.sql.shuffle.partitions", "50"), cached(shuffled) as counts:
+        table.append(counts)
+    assert len(table.read().inputFiles()) == 1
+
+
 def test_intermediate_results_go_below_the_shared_folder(spark, pairs):
     root = spark.conf.get("spark.checkpoint.dir")
     assert new_workspace(spark, "x").startswith(root) and new_workspace(spark, "x") != new_workspace(spark, "x")
