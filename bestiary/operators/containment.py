@@ -36,5 +36,6 @@ def containing(selections: DataFrame, holders: DataFrame, on: Sequence[str] = ()
     asking = selections.withColumn("_anchor", anchor).drop("_crowded")
     listed = holders.withColumn("_anchor", F.explode(anchors)).drop("_crowded")
     if not on:
-        asking, listed = spread(asking, "_anchor"), spread(listed, "_anchor")
+        # The hint keeps Spark, which sizes the listing as if it were not exploded, from broadcasting it.
+        asking, listed = spread(asking, "_anchor").hint("shuffle_hash"), spread(listed, "_anchor")
     return asking.join(listed, [*on, "_anchor"]).where(contains_all("game_names", "selection")).drop("_anchor")

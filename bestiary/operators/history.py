@@ -57,7 +57,7 @@ def versions(records: DataFrame, chunks: int | None = None) -> DataFrame:
     The scans move only keys and hashes; documents are joined to the records that start a version.
     """
     keyed = records.where(has_id())
-    marks = materialize(keyed.select("id", *FETCH_ORDER, content_digest(records).alias("digest")).distinct(), "marks")
+    marks = keyed.select("id", *FETCH_ORDER, content_digest(records).alias("digest")).distinct()
     walked = scan(in_chunks(marks, ["id", *FETCH_ORDER], chunks), ["id"], FETCH_ORDER, ["digest"])
     starts = walked.where(~F.col("digest").eqNullSafe(F.col("previous.digest"))).select(
         "id", *FETCH_ORDER, CHUNK, F.col("running").alias("position"), F.col("total").alias("records")
@@ -69,8 +69,9 @@ def versions(records: DataFrame, chunks: int | None = None) -> DataFrame:
         F.col("next.fetched_at").alias("valid_to"),
         (F.coalesce("next.position", F.col("records") + 1) - F.col("position")).alias("observations"),
     )
-    # Joined first, so only the starts are regrouped, and adaptive execution is free to split a record with many copies.
-    return keyed.join(runs, "record_id").dropDuplicates(["id", "version"])
+    # Written, so that the planner knows their size. Copies are folded after the join, so only the starts
+    # are regrouped and adaptive execution is free to split a record that has very many.
+    return keyed.join(materialize(runs, "versions"), "record_id").dropDuplicates(["id", "version"])
 
 
 def harvest_differences(records: DataFrame) -> DataFrame:

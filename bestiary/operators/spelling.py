@@ -5,19 +5,11 @@ name looks up the patterns that one slip could have come from. Each pattern keep
 name, so names are never compared with each other, and the work grows with their total length.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bestiary.functions.documents import loose_name
-
-# A pattern is hashed as the texts before and after its blank, and a whole name as one text.
-_PLACES = "slice(sequence(0, length(loose)), 2, length(loose))"
-_BLANKED = f"transform({_PLACES}, at -> xxhash64(left(loose, at - 1), substr(loose, at + 1)))"
-_WITH_ONE_MORE = "transform(sequence(0, length(loose)), at -> xxhash64(left(loose, at), substr(loose, at + 1)))"
-_WITH_ONE_LESS = f"transform({_PLACES}, at -> xxhash64(left(loose, at - 1) || substr(loose, at + 1)))"
-_SWAPPED = f"""transform({_PLACES}, at ->
-    xxhash64(left(loose, at - 1) || reverse(substr(loose, at, 2)) || substr(loose, at + 2)))"""
-_ITSELF = "array(xxhash64(loose))"
+from bestiary.operators.skew import salted_join
 
 
 def suggestions(names: DataFrame, served: DataFrame) -> DataFrame:
@@ -28,17 +20,38 @@ def suggestions(names: DataFrame, served: DataFrame) -> DataFrame:
     that close. Other columns of `names` are kept.
     """
     shown = served.where(F.col("name").isNotNull()).groupBy("name").agg(F.min("id").alias("id"))
-    unknown = names.where(F.col("name").isNotNull()).join(shown, "name", "left_anti").withColumn("loose", loose_name())
-
-    listed = shown.withColumn("loose", loose_name()).withColumn("key", F.expr(f"explode({_ITSELF} || {_BLANKED})"))
-    best = listed.groupBy("key").agg(F.min("id").alias("id"))
-    slips = " || ".join([_BLANKED, _WITH_ONE_MORE, _WITH_ONE_LESS, _SWAPPED])
-    tried = unknown.select("name", F.expr(f"posexplode({_ITSELF} || {slips})").alias("place", "key"))
+    unknown = names.where(F.col("name").isNotNull()).join(shown, "name", "left_anti")
+
+    # A pattern is hashed as the texts before and after its blank, and a whole name as one text.
+    before, rest = F.left(F.col("loose"), F.col("at")), _from(1)
+    at_end = rest == ""
+    itself_or_blanked = F.when(at_end, F.xxhash64("loose")).otherwise(F.xxhash64(before, _from(2)))
+    with_one_more = F.xxhash64(before, rest)
+    with_one_less = F.xxhash64(F.concat(before, _from(2)))
+    swapped = F.xxhash64(F.concat(before, F.reverse(F.left(rest, F.lit(2))), _from(3)))
+
+    best = _at_each_place(shown).groupBy(itself_or_blanked.alias("key")).agg(F.min("id").alias("id"))
+    slips = F.posexplode(F.array(itself_or_blanked, with_one_more, with_one_less, swapped)).alias("slip", "key")
+    tried = _at_each_place(unknown).select("name", at_end.alias("at_end"), slips)
+    is_same = F.col("at_end") & (F.col("slip") == 0)
+    # Spark sizes both sides as if they were not exploded, and might take one for small enough to broadcast.
     nearest = (
-        tried.join(best, "key")
+        tried.hint("merge")
+        .join(best, "key")
         .groupBy("name")
-        .agg(F.min(F.when(F.col("place") == 0, F.col("id"))).alias("same"), F.min("id").alias("near"))
+        .agg(F.min(F.when(is_same, F.col("id"))).alias("same"), F.min("id").alias("near"))
         .select("name", F.coalesce("same", "near").alias("id"), F.col("same").isNull().cast("int").alias("edits"))
     )
-    found = nearest.join(shown.withColumnRenamed("name", "suggestion"), "id")
+    found = salted_join(nearest, shown.withColumnRenamed("name", "suggestion"), ["id"], ["name"])
     return unknown.join(found, "name", "left").select(*names.columns, "suggestion", "id", "edits")
+
+
+def _at_each_place(named: DataFrame) -> DataFrame:
+    """One row for each number `at` of characters that can come before a slip in the `loose` name."""
+    loose = named.withColumn("loose", loose_name())
+    return loose.withColumn("at", F.explode(F.sequence(F.lit(0), F.length("loose"))))
+
+
+def _from(place: int) -> Column:
+    """The loose name from its `place`-th character after the first `at`."""
+    return F.substr(F.col("loose"), F.col("at") + place)
