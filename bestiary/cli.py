@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from bestiary.jobs import clean, harvest, load
 from bestiary.jobs.dashboard import Dashboard
 from bestiary.model import DOCUMENT_SCHEMA
-from bestiary.operators.evolution import SchemaMismatch
+from bestiary.operators.evolution import SchemaMismatch, extended
 from bestiary.plans import all_plans
 from bestiary.session import open_session
 from bestiary.sources.fetcher import Fetcher
-from bestiary.sources.landing import newest_json
+from bestiary.sources.landing import newest_json, read_json
 from bestiary.sources.service import LiveService
 from bestiary.sources.snapshots import SnapshotFolder
 from bestiary.sources.stored import StoredTable
@@ -36,7 +36,7 @@ def _harvest(spark: SparkSession, args: argparse.Namespace) -> object:
 def _load(spark: SparkSession, args: argparse.Namespace) -> object:
     snapshots = SnapshotFolder(spark, args.snapshots)
     epochs = snapshots.epochs() if args.all else [snapshots.newest()]
-    writes = load.load_snapshots(snapshots, StoredTable(spark, args.stored), epochs)
+    writes = load.load_snapshots(snapshots, StoredTable(spark, args.stored), epochs, evolve=not args.fixed_schema)
     return [{"epoch": epoch, "version": write.version} for epoch, write in zip(epochs, writes)]
 
 
@@ -55,7 +55,10 @@ def _convert(spark: SparkSession, args: argparse.Namespace) -> object:
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> object:
-    return asdict(ingest_json(spark, args.source, DOCUMENT_SCHEMA, args.history, args.checkpoint))
+    schema = DOCUMENT_SCHEMA
+    if args.schema_from:
+        schema = extended(schema, read_json(spark, args.schema_from).schema)
+    return asdict(ingest_json(spark, args.source, schema, args.history, args.checkpoint))
 
 
 def _ingest_landing(spark: SparkSession, args: argparse.Namespace) -> object:
@@ -137,6 +140,7 @@ def parser() -> argparse.ArgumentParser:
 
     sub = command(_load, "merge the newest harvested snapshot into the stored table", "snapshots", "stored")
     sub.add_argument("--all", action="store_true", help="merge every snapshot that is not loaded yet, oldest first")
+    sub.add_argument("--fixed-schema", action="store_true", help="fail on new fields")
 
     sub = command(_load_landing, "merge a landing folder's newest snapshot into the stored table", "landing", "stored")
     sub.add_argument("--fixed-schema", action="store_true", help="fail on new or missing fields")
@@ -148,7 +152,9 @@ def parser() -> argparse.ArgumentParser:
     sub.add_argument("--multi-line", action="store_true", help="each file is one pretty-printed value")
 
     command(_convert, "turn a landing folder into a new table", "landing", "table")
-    command(_ingest, "append waiting JSON files to a history table", "source", "history", "checkpoint")
+
+    sub = command(_ingest, "append waiting JSON files to a history table", "source", "history", "checkpoint")
+    sub.add_argument("--schema-from", metavar="FILES", help="also keep the further fields that these JSON files have")
 
     sub = command(_ingest_landing, "stream a landing folder into history, quarantine and log", "landing", "destination")
     sub.add_argument("--widen", action="store_true", help="add the fields that new files bring")

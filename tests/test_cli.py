@@ -34,13 +34,17 @@ def test_from_the_service_to_a_lookup(run, tmp_path):
     assert "table_rows" in run("history", stored)
 
 
-def test_the_landing_commands(run, tmp_path):
+def test_the_landing_commands(spark, run, tmp_path):
     path = land(tmp_path / "landing", "7_1.json", [document(1, catch_rate=45)])
     assert json.loads(run("load-landing", tmp_path / "landing", tmp_path / "stored")) == {"epoch": 7, "version": 0}
     assert json.loads(run("load-json", tmp_path / "stored", path)) == {"version": 1}
     assert json.loads(run("compact", tmp_path / "stored")) == {"version": 1}
     assert "catch_rate" in json.loads(run("convert", tmp_path / "landing", tmp_path / "table"))["columns"]
-    assert json.loads(run("ingest", tmp_path / "landing", tmp_path / "history", tmp_path / "state"))["input_rows"] == 1
+    report = run("ingest", tmp_path / "landing", tmp_path / "history", tmp_path / "state", "--schema-from", path)
+    assert json.loads(report)["input_rows"] == 1
+    assert spark.read.parquet(str(tmp_path / "history")).first().catch_rate == 45
+    land(tmp_path / "harvests", "10.json", [document(2, catch_rate=3)])
+    assert json.loads(run("load-json", tmp_path / "stored", tmp_path / "harvests", "--newest")) == {"version": 2}
     assert json.loads(run("ingest-landing", tmp_path / "landing", tmp_path / "tables", "--widen"))["batches"] == 1
 
 
