@@ -105,10 +105,6 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> object:
     return {"version": table.next_version() - 1}
 
 
-def _plans(spark: SparkSession, args: argparse.Namespace) -> object:
-    return "\n".join(f"{name}: {plan.__doc__.splitlines()[0]}" for name, plan in all_plans().items())
-
-
 def _plan(spark: SparkSession, args: argparse.Namespace) -> object:
     report = all_plans()[args.name](spark, args.data_dir)
     if args.output is None:
@@ -179,7 +175,7 @@ def parser() -> argparse.ArgumentParser:
     sub.add_argument("version", type=int)
     command(_compact, "fold a table's recent writes into one", "table")
 
-    command(_plans, "list the ready-made plans")
+    commands.add_parser("plans", help="list the ready-made plans").set_defaults(run=None)
     sub = command(_plan, "run a ready-made plan over a data folder")
     sub.add_argument("name", choices=sorted(all_plans()), metavar="name")
     sub.add_argument("data_dir")
@@ -190,6 +186,10 @@ def parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. Reports are printed as tables, and everything else as one line of JSON."""
     args = parser().parse_args(argv)
+    if args.run is None:
+        for name, plan in all_plans().items():
+            print(f"{name}: {plan.__doc__}")
+        return 0
     try:
         result = args.run(open_session(master=args.master), args)
     except (FileExistsError, FileNotFoundError, SchemaMismatch) as problem:
@@ -197,8 +197,6 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 1
     if isinstance(result, DataFrame):
         result.show(args.rows, truncate=60)
-    elif isinstance(result, str):
-        print(result)
     else:
         print(json.dumps(result, default=str, ensure_ascii=False))
     return 0

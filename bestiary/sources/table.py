@@ -245,4 +245,4 @@ def stream_options(files_per_batch: int | None = None) -> dict[str, str]:
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of a `Table`, or of a plain Parquet folder that something else wrote."""
     table = Table(spark, path)
-    return table.read() if table.exists() else spark.read.parquet(str(path))
+    return spark.read.parquet(str(path)) if table.folder.exists() and not table.exists() else table.read()

@@ -124,10 +124,10 @@ class LandingIngest:
         """What was there before a run and is still not in the log is empty or is no snapshot file."""
         with cached(self._unlogged(listed)) as files:
             is_snapshot = landing.is_snapshot_file()
-            kinds = {row[0] for row in files.select(is_snapshot).distinct().collect()}
-            if True in kinds or not self.quarantine.exists():
+            passed_over, empty = files.agg(F.count("*"), F.count_if(is_snapshot)).first()
+            if empty or not self.quarantine.exists():
                 append_unseen(self.quarantine, files.where(is_snapshot).withColumn("content", F.lit("")), ["file_name"])
-            if kinds or not self.log.exists():
+            if passed_over or not self.log.exists():
                 none = F.lit(0).cast("long")
                 report = {"valid": F.when(is_snapshot, False), "documents": none, "without_id": none}
                 self.log.append(_log_entries(files.withColumns({**report, "unknown_fields": F.lit("")})))

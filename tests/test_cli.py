@@ -55,6 +55,8 @@ def test_a_plan_prints_or_writes_its_report(spark, run, tmp_path, odd_dir):
     assert spark.read.parquet(str(tmp_path / "report")).count() == 8
 
 
-def test_a_missing_snapshot_is_reported_in_one_line(spark, capsys, tmp_path):
+def test_a_missing_snapshot_or_table_is_reported_in_one_line(spark, capsys, tmp_path):
     assert main(["load", str(tmp_path), str(tmp_path / "stored")]) == 1
     assert capsys.readouterr().err.startswith("bestiary: no finished snapshot")
+    assert main(["games", str(tmp_path / "clean")]) == 1
+    assert capsys.readouterr().err.startswith("bestiary: no table at")
