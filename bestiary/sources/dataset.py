@@ -2,8 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bestiary.sources.filesystem import Folder
-
 # Up to this size per core, an input gets too few scan tasks to keep the cluster busy.
 SMALL_BYTES_PER_CORE = 16 << 20
 
@@ -18,11 +16,12 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table, for work that is expensive per row, such as parsing or hashing.
-
-    A small table is dealt out to all cores. A large one has enough splits and is not shuffled.
-    """
-    rows = read_input(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    small = Folder(spark, input_path(data_dir, name)).size() <= cores * SMALL_BYTES_PER_CORE
-    return rows.repartition(cores) if small else rows
+    """One table, for work that is expensive per row, such as parsing or hashing."""
+    return spread(read_input(spark, data_dir, name))
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a small table out to all cores. A large one has enough splits and is not shuffled."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return rows.repartition(cores) if size <= cores * SMALL_BYTES_PER_CORE else rows
