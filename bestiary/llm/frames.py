@@ -1,6 +1,6 @@
 """DataFrame helpers that the operators share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -43,6 +43,13 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 
 
+def with_working_columns(rows: DataFrame, names: Collection[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Run a step that adds the named columns for its own use, and return the columns that came in, so named or not."""
+    aside = {column: unused_name(rows, f"own_{column.lower()}") for column in rows.columns if column.lower() in names}
+    result = step(rows.withColumnsRenamed(aside)).drop(*names)
+    return result.withColumnsRenamed({name: column for column, name in aside.items()})
+
+
 def uniform(*keys: Column | str, seed: int = 0) -> Column:
     """A number in [0, 1) that depends on the keys alone, so that a task which runs again draws the same."""
     return F.shiftrightunsigned(F.xxhash64(*keys, F.lit(seed)), 11) / float(1 << 53)

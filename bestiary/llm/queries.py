@@ -7,8 +7,8 @@ The folder holds `documents` (doc_id, text, lang, source, n_chars), `pages` (pag
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bestiary.llm import extraction, language, mixing, packing
-from bestiary.sources.dataset import read_spread
+from bestiary.llm import embedding_dedup, extraction, jaccard, language, mixing, packing, quality, repeats, secret_scan
+from bestiary.sources.dataset import read_input, read_spread
 
 MIXTURE_TARGETS = {"source": mixing.Flattened(), "lang": mixing.Flattened(), "topic": mixing.Flattened()}
 MIXTURE_TOKEN_SHARE = 0.5
@@ -41,6 +41,53 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return drawn.select("doc_id", "source", "lang", "topic", "n_tokens", "probability", "sampled")
 
 
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's secrets as `kind:start:end`, with counts and a digest of those that the rules find."""
+    documents = read_spread(spark, data_dir, "documents")
+    scanned = secret_scan.scan_secrets(documents, secret_scan.fit_secret_model(secret_scan.rule_findings(documents)))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return scanned.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.BASE_RULES),
+        F.sha2(listed(of_kinds(*secret_scan.BASE_RULES)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's links and component among the vectors of its label, at a cosine of 0.93."""
+    return embedding_dedup.link_embeddings(read_input(spark, data_dir, "embeddings"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score and verdict, by a model that is trained without labels."""
+    documents = read_spread(spark, data_dir, "documents")
+    return quality.score_quality(documents, quality.fit_quality(documents)).select("doc_id", "quality_score", "keep")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every later occurrence of a 100-byte string goes, and a digest of the rest."""
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return repeats.remove_repeats(read_spread(spark, data_dir, "documents")).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of five-word shingles, and its component at a Jaccard similarity of 0.8."""
+    return jaccard.jaccard_components(read_spread(spark, data_dir, "documents")).drop("text_hash")
+
+
 def with_mixture_columns(documents: DataFrame) -> DataFrame:
     """Add the `topic` and `n_tokens` that the documents table lacks."""
     return documents.withColumns({"topic": mixing.keyword_topic("text"), "n_tokens": mixing.word_count("text")})
