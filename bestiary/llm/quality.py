@@ -26,6 +26,9 @@ LABELLERS = (
 GOOD, ABSTAIN, BAD = 1, 0, -1
 # On fewer words than this, shares say too little and the labellers abstain.
 MIN_WORDS = 20
+# Each labeller sees only some kinds of junk. Without this cap, the commonest kind would define the bad class,
+# and passing its labellers would clear every other kind.
+MAX_ACCURACY_ON_BAD = 0.4
 BUCKETS = 1 << 18
 # One task trains on about this much text.
 SHARD_BYTES = 6 << 20
@@ -147,7 +150,7 @@ def estimate_accuracies(votes: np.ndarray, counts: np.ndarray, rounds: int = 200
         model = LabelModel(
             (as_good.sum() + 3) / (counts.sum() + 4),
             (as_good @ (votes == GOOD) + 9) / (as_good @ (votes != ABSTAIN) + 10),
-            (as_bad @ (votes == BAD) + 1) / (as_bad @ (votes != ABSTAIN) + 2),
+            np.minimum((as_bad @ (votes == BAD) + 1) / (as_bad @ (votes != ABSTAIN) + 2), MAX_ACCURACY_ON_BAD),
         )
         good, before = model.posterior(votes), good
         if np.abs(good - before).max(initial=0) < 1e-6:
