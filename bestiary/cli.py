@@ -17,7 +17,7 @@ from bestiary.operators.evolution import SchemaMismatch, extended
 from bestiary.plans import all_plans
 from bestiary.session import open_session
 from bestiary.sources.fetcher import Fetcher
-from bestiary.sources.landing import newest_json, read_json
+from bestiary.sources.landing import read_json
 from bestiary.sources.service import LiveService
 from bestiary.sources.snapshots import SnapshotFolder
 from bestiary.sources.stored import StoredTable
@@ -45,8 +45,10 @@ def _load_landing(spark: SparkSession, args: argparse.Namespace) -> object:
 
 
 def _load_json(spark: SparkSession, args: argparse.Namespace) -> object:
-    files = [newest_json(spark, folder) for folder in args.files] if args.newest else args.files
-    write = load.load_json(spark, files, args.stored, evolve=args.evolve, multi_line=args.multi_line)
+    if args.newest:
+        loads = [load.load_newest_harvest(spark, folder, args.stored, evolve=args.evolve) for folder in args.files]
+        return {"version": loads[-1].version}
+    write = load.load_json(spark, args.files, args.stored, evolve=args.evolve, multi_line=args.multi_line)
     return {"version": write.version}
 
 

@@ -4,11 +4,19 @@
 Here a text counts only if it is valid as a whole, and a value only if it has the expected JSON type.
 """
 
-from pyspark.sql import Column
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, LongType, StringType, StructType
 
 from bestiary.functions.quoting import literal, quoted, struct_sql, type_sql
+from bestiary.model import json_key
+
+# A variant holds 128 MB. A text up to this size cannot overflow one, however it is encoded.
+SURELY_FITS_BYTES = 16 << 20
+
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 # How schema_of_variant describes the JSON values that each column type accepts.
 _ACCEPTS = {
@@ -19,23 +27,65 @@ _ACCEPTS = {
 }
 
 
-def parse_whole(text: str) -> Column:
-    """A text column as a variant; null unless the whole text is exactly one JSON value.
+def with_parsed(rows: DataFrame, name: str, text: str) -> DataFrame:
+    """Add a text column as a variant, which is null unless the whole text is exactly one JSON value.
+
+    A valid text that is too large for a variant fails the job.
+    """
+    parsed = f"coalesce({_whole(text)}, CASE WHEN {_is_large(text)} THEN {_unless_valid(text, 'variant')} END)"
+    return _with_computed_once(rows, name, parsed)
+
+
+def with_parsed_list(rows: DataFrame, name: str, text: str) -> DataFrame:
+    """Add the elements of a JSON list, or a lone object, as an array of variants; null for any other text.
 
-    The parser stops after the first value. So the text is parsed inside a list, followed by its
-    own checksum, which is the second element only if nothing else stood in between.
+    A large list is parsed element by element, so that only each of them has to fit a variant. One that
+    does not fails the job.
+    """
+    at_once = f"""transform(array({_whole(text)}), value -> CASE
+        WHEN try_variant_get(value, '$', 'struct<id:variant>') IS NOT NULL THEN array(value)
+        ELSE try_variant_get(value, '$', 'array<variant>') END)[0]"""
+    one_by_one = f"""transform(array({_framed(text, 'value array<variant>, checksum bigint')}),
+        framed -> CASE WHEN framed.checksum = xxhash64({quoted(text)}) THEN framed.value END)[0]"""
+    opens_with = f"regexp_extract({quoted(text)}, '^[ \\t\\r\\n]*+(.)')"
+    large = f"""CASE {opens_with}
+        WHEN '[' THEN coalesce({one_by_one}, {_unless_valid(text, 'array<variant>')})
+        WHEN '{{' THEN coalesce({at_once}, {_unless_valid(text, 'array<variant>')}) END"""
+    return _with_computed_once(rows, name, f"CASE WHEN {_is_large(text)} THEN {large} ELSE {at_once} END")
+
+
+def _with_computed_once(rows: DataFrame, name: str, parsing: str) -> DataFrame:
+    # A key that occurs twice in an object is valid JSON. Spark reads this setting when it plans the query,
+    # so it has to stay on in the rows' session.
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # A generator of one row keeps the optimiser from copying the parsing into each filter and column.
+    return rows.withColumn(name, F.explode_outer(F.array(F.expr(parsing))))
+
+
+def _whole(text: str) -> str:
+    """The parser stops after the first value. So the text is parsed inside a list, followed by its own
+    checksum, which is the second element only if nothing else stood in between.
     """
-    return F.expr(
-        f"""transform(
-                array(try_parse_json(concat('[', {quoted(text)}, ',', xxhash64({quoted(text)}), ']'))),
-                pair -> CASE WHEN try_variant_get(pair, '$[1]', 'bigint') = xxhash64({quoted(text)})
-                             THEN try_variant_get(pair, '$[0]', 'variant') END)[0]"""
-    )
+    return f"""transform(
+        array(try_parse_json(concat('[', {quoted(text)}, ',', xxhash64({quoted(text)}), ']'))),
+        pair -> CASE WHEN try_variant_get(pair, '$[1]', 'bigint') = xxhash64({quoted(text)})
+                     THEN try_variant_get(pair, '$[0]', 'variant') END)[0]"""
+
+
+def _is_large(text: str) -> str:
+    return f"octet_length({quoted(text)}) > {SURELY_FITS_BYTES}"
+
+
+def _framed(text: str, fields: str) -> str:
+    """The text and its checksum as the fields of an object, read by the streaming parser."""
+    frame = f"""concat('{{"value":', {quoted(text)}, ',"checksum":', xxhash64({quoted(text)}), '}}')"""
+    return f"from_json({frame}, '{fields}', {_STRICT})"
 
 
-def parse_once(text: str) -> Column:
-    """`parse_whole` as a generator of one row, which the optimiser does not copy into each filter and column."""
-    return F.explode_outer(F.array(parse_whole(text)))
+def _unless_valid(text: str, null_type: str) -> str:
+    """Null for a text that the parser rejected, and an error if only its size can have been the reason."""
+    return f"""CASE WHEN {_framed(text, 'checksum bigint')}.checksum = xxhash64({quoted(text)})
+        THEN raise_error('a valid JSON document is too large to be parsed') ELSE CAST(NULL AS {null_type}) END"""
 
 
 def is_object(value: Column | str) -> Column:
@@ -55,7 +105,8 @@ def elements(value: Column | str, path: str = "$") -> Column:
 
 def is_given(value: Column | str, path: str) -> Column:
     """Whether `path` exists and holds something other than null."""
-    return F.coalesce(~F.is_variant_null(F.try_variant_get(value, path, "variant")), F.lit(False))
+    found = F.try_variant_get(value, path, "variant")
+    return found.isNotNull() & ~F.is_variant_null(found)
 
 
 def integer_at(value: str, path: str) -> Column:
@@ -74,17 +125,20 @@ def typed(value: str, schema: StructType, declared: StructType | None = None) ->
     A text field that `declared` lacks was only inferred to be text, perhaps from mixed values.
     It takes any JSON value, as its text. By default all of `schema` counts as declared.
     """
-    shaped = f"try_variant_get({quoted(value)}, '$', {literal(_outline(schema))})"
+    by_key, by_column = _outline(schema, json_key), _outline(schema, str)
+    shaped = f"try_variant_get({quoted(value)}, '$', {literal(by_key)})"
+    if by_key != by_column:
+        shaped = f"CAST({shaped} AS {by_column})"
     checked = _checked("root", schema, schema if declared is None else declared, 0)
     return F.expr(f"transform(array({shaped}), root -> {checked})[0]")
 
 
-def _outline(data_type: DataType) -> str:
+def _outline(data_type: DataType, named: Callable[[str], str]) -> str:
     """The type with variants for leaves. Casting to it checks the containers and nothing else."""
     if isinstance(data_type, StructType):
-        return "struct<" + ",".join(f"{quoted(field.name)}:{_outline(field.dataType)}" for field in data_type) + ">"
+        return "struct<" + ",".join(f"{quoted(named(f.name))}:{_outline(f.dataType, named)}" for f in data_type) + ">"
     if isinstance(data_type, ArrayType):
-        return f"array<{_outline(data_type.elementType)}>"
+        return f"array<{_outline(data_type.elementType, named)}>"
     return "variant"
 
 

@@ -1,5 +1,8 @@
 """The shape of a creature document, and the names that all tables share."""
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, BooleanType, DataType, LongType, StringType, StructField, StructType
 
@@ -52,6 +55,20 @@ BOOKKEEPING = frozenset(
 )
 
 
+# A document's field whose name is taken, by bookkeeping or by another spelling, gets a column that starts with this.
+ESCAPE = "~"
+
+
+def escaped(key: str) -> str:
+    """A column name for a JSON key that differs from all others in more than case: `~hash`, or `~%4eame` for `Name`."""
+    return ESCAPE + re.sub("[^a-z0-9_]", lambda match: "%" + match[0].encode().hex("%"), key)
+
+
+def json_key(column: str) -> str:
+    """The JSON key whose values a column holds."""
+    return unquote(column[1:]) if column.startswith(ESCAPE) else column
+
+
 def without_bookkeeping(schema: StructType) -> StructType:
     """The fields that a document itself has: its `id` and its content."""
     return StructType([field for field in schema if field.name == "id" or field.name.lower() not in BOOKKEEPING])

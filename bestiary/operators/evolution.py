@@ -1,8 +1,7 @@
 """Schemas that change: inferring them from JSON, combining them, and bringing rows up to date."""
 
-import logging
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,10 +20,9 @@ from pyspark.sql.types import (
 
 from bestiary.functions import json_values as js
 from bestiary.functions.quoting import quoted, struct_sql, type_sql
+from bestiary.model import BOOKKEEPING, DOCUMENT_SCHEMA, ESCAPE, escaped, json_key, without_bookkeeping
 from bestiary.session import setting
 
-log = logging.getLogger(__name__)
-
 _QUOTED_NAME_OR_OBJECT = re.compile(r"(`(?:[^`]|``)*`)|OBJECT<")
 _NESTED = (ArrayType, MapType, StructType)
 
@@ -37,7 +35,7 @@ def infer_schema(documents: DataFrame) -> StructType:
     """The one schema that fits all JSON objects in the variant column `document`, in one aggregation.
 
     Numbers are long or double, a mix of kinds is string, and a field that is always null is void,
-    so that a later snapshot can still give it a type. Use `storable` before writing.
+    so that a later snapshot can still give it a type. Use `as_column_names` and `storable` before writing.
     """
     return infer_schemas(documents, F.lit(True)).get(True, StructType())
 
@@ -77,19 +75,35 @@ def pinned(inferred: DataType, declared: DataType) -> DataType:
     return declared
 
 
-def storable(data_type: DataType) -> DataType:
-    """A type that Parquet can hold: what was never seen with a value becomes text.
+def as_column_names(inferred: StructType, known: StructType) -> StructType:
+    """A schema of JSON keys as one of columns. No field is lost, and those of `known` keep their names.
 
-    Spark cannot tell apart column names that differ only in case, so only the first is kept.
+    Spark cannot tell apart names that differ only in case, and tables have columns of their own, such as
+    `hash`. A key that clashes with either is `escaped`.
     """
+
+    def named(data_type: DataType, held: DataType | None, reserved: Collection[str] = ()) -> DataType:
+        if isinstance(data_type, ArrayType):
+            return ArrayType(named(data_type.elementType, held.elementType if isinstance(held, ArrayType) else None))
+        if not isinstance(data_type, StructType):
+            return data_type
+        types = _types(held) if isinstance(held, StructType) else {}
+        columns = {json_key(name): name for name in types}
+        taken = {*reserved, *(name.lower() for name in types)}
+        for key in (key for key in data_type.names if key not in columns):
+            columns[key] = escaped(key) if key.lower() in taken or key.startswith(ESCAPE) else key
+            taken.add(key.lower())
+        return _struct({columns[f.name]: named(f.dataType, types.get(columns[f.name])) for f in data_type})
+
+    return named(inferred, extended(without_bookkeeping(known), DOCUMENT_SCHEMA), BOOKKEEPING)
+
+
+def storable(data_type: DataType) -> DataType:
+    """A type that Parquet can hold: what was never seen with a value becomes text."""
     if isinstance(data_type, ArrayType):
         return ArrayType(storable(data_type.elementType))
     if isinstance(data_type, StructType) and data_type.fields:
-        spellings: dict[str, str] = {}
-        for name in data_type.names:
-            if spellings.setdefault(name.lower(), name) != name:
-                log.warning("field %r is not stored: it differs from another only in case", name)
-        return _struct({name: storable(data_type[name].dataType) for name in spellings.values()})
+        return _struct({field.name: storable(field.dataType) for field in data_type})
     return StringType() if isinstance(data_type, (NullType, StructType)) else data_type
 
 

@@ -52,7 +52,7 @@ def with_verdict(responses: DataFrame) -> DataFrame:
     The verdict is the first that applies of empty, malformed, not_object, no_id, wrong_id (another
     than the `id` asked for), mistyped (a measure that is no integer) and ok.
     """
-    parsed = responses.withColumn("document", js.parse_once("body"))
+    parsed = js.with_parsed(responses, "document", "body")
     body_id = js.integer_at("document", "$.id")
     paths = [f"$.{name}" for name in INTEGER_FIELDS]
     mistyped = [js.is_given("document", path) & js.integer_at("document", path).isNull() for path in paths]
@@ -83,7 +83,7 @@ def refetch_ranges(answers: DataFrame) -> DataFrame:
 
     `answers` has a row per request with its `tries`, `status` and `verdict`. An id is `unanswered`,
     or the harvester `gave_up` on it, or its body is `unusable` as that id's document. A refusal such
-    as 404 is final. Runs are cut at the borders of blocks, so no outage is too long for one task.
+    as 404 is final. Runs are found within blocks of ids, and those that touch at a border are then joined.
     """
     outcome = http.fetch_outcome()
     reason = F.when(outcome != "ok", outcome).when(~holds_requested_document(), "unusable")
@@ -94,7 +94,20 @@ def refetch_ranges(answers: DataFrame) -> DataFrame:
     runs = missed.withColumn("run", F.pmod("id", F.lit(2**BLOCK_BITS)) - F.row_number().over(in_block))
     counts = [F.count_if(F.col("reason") == name).alias(name) for name in _RETRIED]
     ends = F.min("id").alias("first_id"), F.max("id").alias("last_id")
-    return runs.groupBy("snapshot_epoch", "block", "run").agg(*ends, *counts).drop("block", "run")
+    pieces = runs.groupBy("snapshot_epoch", "block", "run").agg(*ends, *counts)
+
+    # At most two pieces of a block reach its borders; only those are lined up across blocks.
+    last_place = 2**BLOCK_BITS - 1
+    inside = (F.col("first_id").bitwiseAND(last_place) > 0) & (F.col("last_id").bitwiseAND(last_place) < last_place)
+    along = Window.partitionBy("snapshot_epoch", "inner_block").orderBy("first_id")
+    continues = F.try_subtract("first_id", F.lag("last_id").over(along)).eqNullSafe(1)
+    opened = pieces.withColumn("inner_block", F.when(inside, F.col("block"))).withColumn(
+        "opened_at", F.when(~continues, F.col("first_id"))
+    )
+    joined = opened.withColumn("opened_at", F.max("opened_at").over(along))
+    totals = [F.max("last_id").alias("last_id"), *(F.sum(name).alias(name) for name in _RETRIED)]
+    whole_runs = joined.groupBy("snapshot_epoch", "inner_block", F.col("opened_at").alias("first_id")).agg(*totals)
+    return whole_runs.drop("inner_block")
 
 
 def health(responses: DataFrame, percents: Sequence[int] = (50, 95)) -> DataFrame:

@@ -26,7 +26,7 @@ def harvest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     service = RecordedService(read_input(spark, data_dir, "api_responses"))
     ranges = read_input(spark, data_dir, "harvest_ranges")
     answers = harvest.harvest(spark, service, new_workspace(spark, "snapshots"), ranges)
-    kept = answers.where(responses.holds_object()).withColumn("document", F.try_parse_json("body"))
+    kept = js.with_parsed(answers.where(responses.holds_object()), "document", "body")
     return kept.select(
         "snapshot_epoch",
         F.col("id").alias("requested_id"),

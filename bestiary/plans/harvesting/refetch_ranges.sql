@@ -19,4 +19,4 @@ SELECT snapshot_epoch, min(id) AS first_id, max(id) AS last_id,
        count(*) FILTER (reason = 'gave_up') AS gave_up,
        count(*) FILTER (reason = 'unusable') AS unusable
 FROM runs
-GROUP BY snapshot_epoch, run, id >> 12
+GROUP BY snapshot_epoch, run

@@ -15,8 +15,6 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The default, INT96, carries no statistics, so filters on time could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A key that occurs twice in an object is valid JSON; the last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A load of nested documents generates more classes than the default cache of 100 holds.

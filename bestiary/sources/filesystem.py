@@ -6,7 +6,8 @@ Nothing here deletes or overwrites.
 import uuid
 from functools import cached_property
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _NAME_SEPARATOR = "\0"
 
@@ -33,14 +34,22 @@ class Folder:
         return self._system.makeQualified(self._location).toUri().toString()
 
     def names(self) -> list[str]:
-        """The names of the entries, sorted; none if the folder is missing."""
+        """The names of the entries, sorted; none if the folder is missing. See `listing` for one that can grow."""
         if not self.exists():
             return []
         # Joined in the JVM, because fetching entries one by one costs several calls into it for each.
-        paths = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(self._location))
-        listing = self._class("scala.Predef").genericWrapArray(paths).mkString(_NAME_SEPARATOR)
+        listing = self._class("scala.Predef").genericWrapArray(self._paths()).mkString(_NAME_SEPARATOR)
         return sorted(path.rpartition("/")[2] for path in listing.split(_NAME_SEPARATOR) if path)
 
+    def listing(self) -> DataFrame:
+        """The `name` of each entry. Like Spark's own index of files, the names never leave the JVM."""
+        if not self.exists():
+            return self.spark.range(0).select(F.lit("").alias("name"))
+        texts = self._class("org.apache.commons.lang3.ArrayUtils").toStringArray(self._as_list(self._paths()).toArray())
+        strings = self._class("org.apache.spark.sql.Encoders").STRING()
+        paths = self.spark._jsparkSession.createDataset(self._as_list(texts), strings)
+        return DataFrame(paths.toDF(), self.spark).select(F.substring_index("value", "/", -1).alias("name"))
+
     def size(self) -> int:
         """The bytes in all files at or below this path."""
         return self._system.getContentSummary(self._location).getLength()
@@ -71,6 +80,13 @@ class Folder:
         if target.exists() or not self._system.rename(self._location, target._location):
             raise FileExistsError(f"cannot publish {target.path}; is another job writing there?")
 
+    def _as_list(self, array):
+        wrapped = self._class("scala.Predef").genericWrapArray(array)
+        return self._class("scala.collection.JavaConverters").seqAsJavaList(wrapped)
+
+    def _paths(self):
+        return self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(self._location))
+
     @cached_property
     def _location(self):
         return self._class("org.apache.hadoop.fs.Path")(self.path)

@@ -60,7 +60,7 @@ class SnapshotFolder:
 
     def documents(self, epochs: Iterable[int] | None = None) -> DataFrame:
         """Each line's `text`, its `document` as a variant, its integer `id` and its `snapshot_epoch`."""
-        parsed = self._lines(epochs, "documents").withColumn("document", js.parse_once("text"))
+        parsed = js.with_parsed(self._lines(epochs, "documents"), "document", "text")
         return parsed.withColumn("id", js.integer_at("document", "$.id"))
 
     def quarantined(self, epochs: Iterable[int] | None = None) -> DataFrame:
