@@ -50,11 +50,20 @@ def asked(requests: DataFrame, *keep: str) -> DataFrame:
 
 def answer(questions: DataFrame, served: DataFrame, show: Sequence[str] = CARD) -> DataFrame:
     """Add to each row of `asked` its number of `matches` and the `show` columns of the lowest id."""
-    holders = (
+    return answer_from(questions, name_holders(served, show))
+
+
+def name_holders(served: DataFrame, show: Sequence[str] = CARD) -> DataFrame:
+    """The creatures that are alike in name and games, as their number and the card of the lowest id."""
+    return (
         with_type_columns(served)
         .groupBy("name", "game_names")
         .agg(F.count("*").alias("matches"), F.min("id").alias("least"), F.min_by(F.struct(*show), "id").alias("card"))
     )
+
+
+def answer_from(questions: DataFrame, holders: DataFrame) -> DataFrame:
+    """`answer`, for a caller that keeps the `name_holders` between batches of questions."""
     answers = (
         containing(questions.select(*_QUESTION).distinct(), holders, ["name"])
         .groupBy(*_QUESTION)

@@ -13,6 +13,7 @@ from bestiary.operators.feed import whole_feed
 from bestiary.plans.common import (
     ANNOUNCED_SCHEMA,
     MEASURES,
+    adopted_creatures,
     announced_values,
     epochs_to_run,
     game_entries,
@@ -22,7 +23,7 @@ from bestiary.plans.common import (
 )
 from bestiary.session import small_frame
 from bestiary.sources.dataset import read_input
-from bestiary.sources.replay import HALVES, Replay, land_files, scattered
+from bestiary.sources.replay import HALVES, Replay, copies_apart, land_files, scattered
 from bestiary.sources.table import Table
 from bestiary.sources.workspace import new_workspace
 from bestiary.streaming import clean, ingest, monitors
@@ -57,16 +58,15 @@ def stream_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedup_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each streamed record to the history table once, however often it is delivered."""
-    destination = _replayed(read_input(spark, data_dir, "harvest_docs"), scattered("record_id"), ingest.ingest_once)
+    destination = _replayed(read_input(spark, data_dir, "harvest_docs"), copies_apart("record_id"), ingest.ingest_once)
     return Table(spark, destination).read().select(*_FETCH, "name", "weight", move_entries())
 
 
 def stream_upsert_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the stored table current straight from the stream of fetched records, and report it."""
-    table = Table(spark, new_workspace(spark, "stored"))
-    table.create(read_input(spark, data_dir, "creatures"))
+    table = adopted_creatures(spark, data_dir, new_workspace(spark, "stored"))
     records = read_input(spark, data_dir, "harvest_docs")
-    _replayed(records, scattered("record_id"), ingest.upsert_documents, table.folder.path)
+    _replayed(records, copies_apart("record_id"), ingest.upsert_documents, table.folder.path)
     return table.read().select("id", "record_id", "fetched_at", *MEASURES, game_entries())
 
 
@@ -116,13 +116,13 @@ def stream_game_facets(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_rename_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair the images of each update, whichever run brings them, and publish the renames."""
     changes = read_input(spark, data_dir, "creature_changes").select("id", "name", *LINEAGE)
-    return Table(spark, f"{_replayed(changes, scattered('id', *LINEAGE), clean.publish_renames)}/renames").read()
+    return Table(spark, f"{_replayed(changes, copies_apart('id', *LINEAGE), clean.publish_renames)}/renames").read()
 
 
 def stream_fetch_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The harvester's failure rate over an hour that slides by a quarter."""
     responses = read_input(spark, data_dir, "api_responses").drop("body")
-    periods = Table(spark, f"{_replayed(responses, scattered('response_id'), monitors.watch_failures)}/periods")
+    periods = Table(spark, f"{_replayed(responses, copies_apart('response_id'), monitors.watch_failures)}/periods")
     rate = (F.col("failures") / F.col("responses")).alias("failure_rate")
     return periods.read().select("period_start", "responses", "failures", rate, "max_elapsed_ms")
 
@@ -132,7 +132,7 @@ def stream_lookup_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     served = served_creatures(spark, data_dir)
     destination = _replayed(
         read_input(spark, data_dir, "lookup_requests"),
-        scattered("request_id"),
+        copies_apart("request_id"),
         lambda requests, path: monitors.count_lookups(requests, served, path),
     )
     return Table(spark, f"{destination}/demand").read()
@@ -141,7 +141,7 @@ def stream_lookup_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_lookup_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each session's requests into visits at pauses of more than half an hour."""
     requests = read_input(spark, data_dir, "lookup_requests")
-    return Table(spark, f"{_replayed(requests, scattered('request_id'), monitors.track_visits)}/visits").read()
+    return Table(spark, f"{_replayed(requests, copies_apart('request_id'), monitors.track_visits)}/visits").read()
 
 
 def _replayed(

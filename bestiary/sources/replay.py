@@ -8,7 +8,7 @@ from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bestiary.functions.fingerprint import JSON_OPTIONS
@@ -26,6 +26,11 @@ def scattered(*keys: str) -> Column:
     return (F.xxhash64(*keys) < 0).cast("int")
 
 
+def copies_apart(*keys: str) -> Column:
+    """As `scattered`, but the copies of a row alternate between the deliveries, so that a later run meets repeats."""
+    return (scattered(*keys) + F.row_number().over(Window.partitionBy(*keys).orderBy(*keys))) % 2
+
+
 class Replay:
     """Writes rows once, held back in numbered deliveries, and releases those to `inbox` one by one."""
 

@@ -199,7 +199,8 @@ class Table:
             replaced.append(F.coalesce(f"old.{_WRITTEN_IN}", F.lit(-1)) < F.col(f"new.{_WRITTEN_IN}"))
             rows = rows.alias("old").join(newest.alias("new"), replaced, "left_anti")
         if "_change_type" in schema.names:
-            rows = rows.where(~F.col("_change_type").isin([PREIMAGE] if tombstones else [PREIMAGE, DELETE]))
+            hidden = F.col("_change_type").isin([PREIMAGE] if tombstones else [PREIMAGE, DELETE])
+            rows = rows.where(F.col("_change_type").isNull() | ~hidden)
         return rows
 
     def _scan(self, writes: Sequence[Write], schema: StructType) -> DataFrame:

@@ -10,15 +10,11 @@ from bestiary.operators.clean import CLEANER_INPUT, clean, has_types_and_games
 from bestiary.operators.keyed import latest_per_key, newer_than
 from bestiary.sources.stored import StoredTable
 from bestiary.sources.table import Table
-from bestiary.streaming.runner import (
-    RunReport,
-    add_totals,
-    append_unseen,
-    checkpoint_of,
-    drain_batches,
-    touched,
-    upsert_newer,
-)
+from bestiary.streaming.runner import RunReport, add_totals, checkpoint_of, drain_batches, touched, upsert_newer
+from bestiary.streaming.seen import SeenRows
+
+# The images of this many consecutive commits are kept together.
+COMMITS_PER_PERIOD = 16
 
 
 def refresh_clean(spark: SparkSession, source: str, destination: str, *, mirror: bool = False) -> RunReport:
@@ -91,11 +87,14 @@ def publish_renames(changes: DataFrame, destination: str) -> RunReport:
     `<destination>/images` holds the names of all images so far, paired or still waiting.
     """
     spark = changes.sparkSession
-    images, renames = Table(spark, f"{destination}/images"), Table(spark, f"{destination}/renames")
+    period = F.floor(F.col("_commit_version") / COMMITS_PER_PERIOD)
+    images = SeenRows(spark, f"{destination}/images", ["id", *CHANGE_ORDER], period)
+    renames = Table(spark, f"{destination}/renames")
 
     def apply(batch: DataFrame, label: str) -> None:
-        fresh = append_unseen(images, batch, ["id", *CHANGE_ORDER], label)
-        renames.append(feed.renames(touched(images.read(), fresh, ["id", "_commit_version"])), label)
+        fresh = images.add(batch, label)
+        nearby = images.read(images.periods_of(batch), batch)
+        renames.append(feed.renames(touched(nearby, fresh, ["id", "_commit_version"])), label)
 
     names = changes.where(feed.is_change(PREIMAGE, POSTIMAGE)).select("id", "name", *LINEAGE)
     return drain_batches(names, apply, "publish_renames", checkpoint_of(destination))

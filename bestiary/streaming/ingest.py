@@ -1,19 +1,25 @@
 """Streams of documents into the history table and the stored table."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bestiary.jobs.load import document_columns
+from bestiary.jobs.load import document_columns, quarantined
 from bestiary.model import DOCUMENT_SCHEMA, FETCH_ORDER
 from bestiary.operators import landing
-from bestiary.operators.evolution import as_columns, conform, covering, infer_schema
+from bestiary.operators.evolution import as_columns, conform, covering, extended, infer_schema
 from bestiary.operators.history import harvest_epochs, has_id
+from bestiary.operators.keyed import latest_per_key, newer_than
+from bestiary.operators.merge import Policy
 from bestiary.session import together
 from bestiary.sources.landing import LandingFolder, SchemaLog
+from bestiary.sources.stored import StoredTable
 from bestiary.sources.table import Table, stream_options
 from bestiary.sources.workspace import cached
-from bestiary.streaming.runner import RunReport, append_unseen, checkpoint_of, drain, drain_batches, upsert_newer
+from bestiary.streaming.runner import RunReport, checkpoint_of, drain, drain_batches, touched
+from bestiary.streaming.seen import SeenRows
 
 
 def ingest_json(
@@ -39,30 +45,43 @@ def ingest_json(
 
 
 def ingest_once(records: DataFrame, destination: str) -> RunReport:
-    """Append streamed records to a history table the first time that their `record_id` is seen."""
+    """Append streamed records to a history table the first time that their `record_id` is seen.
+
+    Copies of a record name the same harvest, so a batch is compared only with the ids of its own harvests.
+    """
     history = Table(records.sparkSession, destination)
+    seen = SeenRows(records.sparkSession, f"{destination}/_seen", ["record_id"], F.col("snapshot_epoch"))
 
     def apply(batch: DataFrame, label: str) -> None:
-        append_unseen(history, batch, ["record_id"], label)
+        fresh = seen.add(batch.select("record_id", "snapshot_epoch"), label).select("record_id")
+        history.append(batch.dropDuplicates(["record_id"]).join(fresh, "record_id", "left_semi"), label)
 
     return drain_batches(records, apply, "ingest_once", checkpoint_of(destination))
 
 
 def upsert_documents(records: DataFrame, destination: str) -> RunReport:
-    """Keep each id's last fetched record in a table; a late one never replaces a newer one.
+    """Keep each id's last fetched record in the stored table; a late one never replaces a newer one.
 
-    Rows that the table started with have no fetch time and count as older than any record.
-    Records without id go to `<destination>/quarantine`.
+    Each batch is a load, so it is hashed and shows in the change feed like any other. Rows without a
+    fetch time count as older than any record. Records without id go to the table's quarantine.
     """
-    spark = records.sparkSession
-    table, quarantine = Table(spark, destination), Table(spark, f"{destination}/quarantine")
+    table = StoredTable(records.sparkSession, destination)
+
+    def merge(batch: DataFrame, label: str) -> None:
+        if table.find(label):
+            return
+        latest = latest_per_key(batch, ["id"], FETCH_ORDER)
+        if table.exists():
+            held = conform(table.read(), batch.select("id", *FETCH_ORDER).schema)
+            latest = newer_than(latest, touched(held, batch, ["id"]), ["id"], FETCH_ORDER)
+        with cached(conform(latest, extended(table.document_schema(), latest.schema))) as whole:
+            table.load(whole, F.lit(datetime.now(UTC)), label=label, policy=Policy.ALWAYS, evolve=True, partial=True)
 
     def apply(batch: DataFrame, label: str) -> None:
-        stamped = batch.where(has_id()).withColumn("commit_dt", F.current_timestamp())
         together(
             batch.sparkSession,
-            lambda: quarantine.append(batch.where(~has_id()), label),
-            lambda: upsert_newer(table, stamped, ["id"], FETCH_ORDER, label),
+            lambda: table.quarantine.append(quarantined(batch.where(~has_id()), F.struct("*")), label),
+            lambda: merge(batch.where(has_id()), label),
         )
 
     return drain_batches(records, apply, "upsert_documents", checkpoint_of(destination))
@@ -126,7 +145,8 @@ class LandingIngest:
             is_snapshot = landing.is_snapshot_file()
             passed_over, empty = files.agg(F.count("*"), F.count_if(is_snapshot)).first()
             if empty or not self.quarantine.exists():
-                append_unseen(self.quarantine, files.where(is_snapshot).withColumn("content", F.lit("")), ["file_name"])
+                lost = files.where(is_snapshot).withColumn("content", F.lit(""))
+                self.quarantine.append(lost.join(self.quarantine.read_or(lost), "file_name", "left_anti"))
             if passed_over or not self.log.exists():
                 none = F.lit(0).cast("long")
                 report = {"valid": F.when(is_snapshot, False), "documents": none, "without_id": none}

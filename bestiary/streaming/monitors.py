@@ -1,7 +1,7 @@
 """Running figures about the harvester and the dashboard's visitors.
 
-Each job first adds a batch's new rows to `<destination>/seen`, which drops repeats across runs,
-and then updates only the figures that those rows touch.
+Each job first adds a batch's new rows to `<destination>/seen`, which drops repeats across runs and
+is read only in the weeks that the batch touches. It then updates only the figures of those rows.
 """
 
 from pyspark.sql import DataFrame
@@ -15,7 +15,8 @@ from bestiary.operators.skew import salted_join
 from bestiary.operators.visits import PAUSE_SECONDS, visits
 from bestiary.sources.table import Table
 from bestiary.sources.workspace import cached
-from bestiary.streaming.runner import RunReport, add_totals, append_unseen, checkpoint_of, drain_batches
+from bestiary.streaming.runner import RunReport, add_totals, checkpoint_of, drain_batches, touched
+from bestiary.streaming.seen import SeenRows, week_of
 
 
 def watch_failures(
@@ -23,11 +24,12 @@ def watch_failures(
 ) -> RunReport:
     """Keep `<destination>/periods`: responses, failures and the longest wait per sliding period."""
     spark = responses.sparkSession
-    seen, periods = Table(spark, f"{destination}/seen"), Table(spark, f"{destination}/periods")
+    seen = SeenRows(spark, f"{destination}/seen", ["response_id"], week_of("fetched_at"))
+    periods = Table(spark, f"{destination}/periods")
 
     def apply(batch: DataFrame, label: str) -> None:
         added = (
-            append_unseen(seen, batch, ["response_id"], label)
+            seen.add(batch, label)
             .groupBy(F.window("fetched_at", length, slide)["start"].alias("period_start"))
             .agg(
                 F.count("*").alias("responses"),
@@ -45,12 +47,12 @@ def watch_failures(
 def count_lookups(requests: DataFrame, served: DataFrame, destination: str) -> RunReport:
     """Keep `<destination>/demand`: per UTC day, how often each creature of `served` was the answer."""
     spark = requests.sparkSession
-    seen, demand = Table(spark, f"{destination}/seen"), Table(spark, f"{destination}/demand")
+    seen = SeenRows(spark, f"{destination}/seen", ["request_id"], week_of("requested_at"))
+    demand = Table(spark, f"{destination}/demand")
 
     def apply(batch: DataFrame, label: str) -> None:
-        fresh = append_unseen(seen, batch, ["request_id"], label)
         added = (
-            lookup.answer(fresh, served, show=["id"])
+            lookup.answer_from(seen.add(batch, label), holders)
             .where(F.col("id").isNotNull())
             .groupBy(utc_date("requested_at").alias("request_date"), "id")
             .agg(F.count("*").alias("lookups"), F.max("requested_at").alias("last_requested_at"))
@@ -60,7 +62,8 @@ def count_lookups(requests: DataFrame, served: DataFrame, destination: str) -> R
 
     named = requests.where(F.col("name").isNotNull())
     questions = named.select("request_id", "requested_at", "name", doc.text_set("games").alias("selection"))
-    return drain_batches(questions, apply, "count_lookups", checkpoint_of(destination))
+    with cached(lookup.name_holders(served, show=["id"])) as holders:
+        return drain_batches(questions, apply, "count_lookups", checkpoint_of(destination))
 
 
 def track_visits(requests: DataFrame, destination: str, pause_seconds: int = PAUSE_SECONDS) -> RunReport:
@@ -69,11 +72,17 @@ def track_visits(requests: DataFrame, destination: str, pause_seconds: int = PAU
     A late request can join two visits, so all visits of a session with a new request are replaced.
     """
     spark = requests.sparkSession
-    seen, table = Table(spark, f"{destination}/seen"), Table(spark, f"{destination}/visits")
+    seen = SeenRows(spark, f"{destination}/seen", ["request_id"], week_of("requested_at"))
+    table = Table(spark, f"{destination}/visits")
 
     def apply(batch: DataFrame, label: str) -> None:
-        sessions = append_unseen(seen, batch, ["request_id"], label).select("session_id").distinct()
-        with cached(salted_join(seen.read(), sessions, ["session_id"], ["request_id"])) as affected:
+        sessions, weeks = seen.add(batch, label).select("session_id").distinct(), set(seen.periods_of(batch))
+        if table.exists():
+            # The sessions' earlier visits tell in which other weeks they have requests.
+            spanned = F.explode(F.sequence(week_of("started_at"), week_of("ended_at")))
+            earlier = touched(table.read(), batch, ["session_id"])
+            weeks.update(week for (week,) in earlier.select(spanned).distinct().collect())
+        with cached(salted_join(seen.read(sorted(weeks), batch), sessions, ["session_id"], ["request_id"])) as affected:
             table.upsert(visits(affected, pause_seconds), ["session_id"], label)
 
     game_count = F.array_size(doc.text_set("games")).alias("game_count")

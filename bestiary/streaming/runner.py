@@ -1,5 +1,6 @@
 """Running a stream until its input is drained, and the steps that micro-batches share."""
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -19,12 +20,13 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 @dataclass(frozen=True)
 class RunReport:
-    """What one run of a named stream did, over all its batches."""
+    """What one run of a named stream did: totals, and Spark's `progress` of each batch with offsets and rates."""
 
     name: str
     batches: int
     input_rows: int
     duration_ms: int
+    progress: list[dict]
 
 
 def drain(spark: SparkSession, writer: DataStreamWriter, name: str, checkpoint: str) -> RunReport:
@@ -41,7 +43,8 @@ def drain(spark: SparkSession, writer: DataStreamWriter, name: str, checkpoint:
         finally:
             query.stop()
     steps = batches.values()
-    return RunReport(name, len(steps), sum(s.numInputRows for s in steps), sum(s.batchDuration for s in steps))
+    input_rows, duration_ms = sum(step.numInputRows for step in steps), sum(step.batchDuration for step in steps)
+    return RunReport(name, len(steps), input_rows, duration_ms, [json.loads(step.json) for step in steps])
 
 
 def drain_batches(
@@ -67,20 +70,6 @@ def checkpoint_of(destination: str) -> str:
     return f"{destination}/_checkpoint"
 
 
-def append_unseen(table: Table, batch: DataFrame, keys: Sequence[str], label: str = "") -> DataFrame:
-    """Append the rows whose keys the table lacks, each once, and return them.
-
-    A replay under the same label returns the same rows, so that the steps after this one can be completed.
-    """
-    write = table.find(label)
-    if write is None:
-        fresh = batch.dropDuplicates(list(keys))
-        if table.exists():
-            fresh = fresh.join(touched(table.read().select(*keys), batch, keys), list(keys), "left_anti")
-        write = table.append(fresh.select(*batch.columns), label)
-    return table.rows_of([write])
-
-
 def upsert_newer(table: Table, batch: DataFrame, keys: Sequence[str], order: Sequence[str], label: str) -> None:
     """Upsert each key's latest row, unless the table holds a later one or a later tombstone."""
     if table.find(label):

@@ -16,6 +16,7 @@ from bestiary.sources.stored import StoredTable
 from bestiary.sources.table import Table
 from bestiary.streaming import clean as clean_streams
 from bestiary.streaming import ingest, monitors
+from bestiary.streaming.seen import WEEK_SECONDS, SeenRows, week_of
 from tests.builders import Inbox, at, change, changes, document, documents, frame, games, land, record, records, rows
 
 REQUESTS = "request_id long, session_id long, requested_at timestamp, games array<string>, name string"
@@ -97,7 +98,8 @@ def test_a_late_record_never_replaces_a_newer_one(spark, inbox, out):
     late = records(spark, record(7, 10, 1, "late", 8), record(8, 10, 2, "tie"), record(9, 10, None))
     assert ingest.upsert_documents(inbox.deliver(late), out).input_rows == 3
     assert rows(Table(spark, out).read(), "id", "name") == [(1, "new"), (2, "tie")]
-    assert rows(Table(spark, f"{out}/quarantine").read(), "record_id") == [(9,)]
+    (set_aside,) = StoredTable(spark, out).quarantine.read().collect()
+    assert (set_aside.reason, json.loads(set_aside.content)["record_id"]) == ("no_id", 9)
 
 
 def test_every_landed_file_is_accounted_for_once(spark, tmp_path, out, crash):
@@ -250,3 +252,41 @@ def test_a_late_request_joins_two_visits(spark, inbox, out):
     assert visits() == [(1, 1, 1, 0), (1, 1, 1, 1), (2, 1, 0, 0), (2, 1, 1, 0)]
     monitors.track_visits(inbox.deliver(requests(spark, (5, 1, 1_800, "B", []), (6, None, 0, "A", []))), out)
     assert visits() == [(1, 3, 2, 1), (2, 1, 0, 0), (2, 1, 1, 0)]
+
+
+def test_streamed_and_batch_loads_share_one_stored_table(spark, inbox, tmp_path, out):
+    table = StoredTable(spark, tmp_path / "stored")
+    table.load(documents(spark, document(1), document(2), document(3)), from_epoch(1))
+    streamed = records(spark, record(1, 10, 2, "streamed"), record(2, 10, 4, "new"))
+    ingest.upsert_documents(inbox.deliver(streamed), table.folder.path)
+    table.load(documents(spark, document(3, "renamed"), document(4, "new")), from_epoch(20))
+    clean_streams.refresh_clean(spark, table.folder.path, out)
+    assert rows(Table(spark, out).read(), "id", "name", "_commit_version") == [
+        (1, "Mossling", 0),
+        (2, "Streamed", 1),
+        (3, "Renamed", 2),
+        (4, "New", 1),
+    ]
+    assert table.read().count() == 4
+
+
+def test_a_batch_reads_only_the_weeks_that_it_touches(spark, tmp_path):
+    seen = SeenRows(spark, tmp_path, ["response_id"], week_of("fetched_at"))
+
+    def add(label: str, *ids: int) -> list[int]:
+        batch = frame(spark, [{"response_id": id, "fetched_at": at(id // 10 * WEEK_SECONDS)} for id in ids], RESPONSES)
+        return [id for (id,) in rows(seen.add(batch, label), "response_id")]
+
+    for week in range(6):
+        assert add(f"week-{week}", 10 * week, 10 * week) == [10 * week]
+    # Files of the weeks in between are corrupted on purpose; reading one would fail.
+    for path in tmp_path.glob("*/week-[1234]/*.parquet"):
+        path.write_text("not to be read")
+    assert add("late", 0, 1, 50, 51) == add("late", 0, 1, 50, 51) == [1, 51]
+
+
+def test_a_visit_is_found_again_across_weeks(spark, inbox, out):
+    for number, second in enumerate([0, 3 * WEEK_SECONDS, 60]):
+        report = monitors.track_visits(inbox.deliver(requests(spark, (number, 1, second, "A", []))), out)
+    assert rows(Table(spark, f"{out}/visits").read(), "requests") == [(1,), (2,)]
+    assert [step["sources"][0]["endOffset"] for step in report.progress] == [{"logOffset": 2}]
