@@ -1,5 +1,6 @@
 """Groups of creatures with like stats, by k-means."""
 
+import logging
 from typing import NamedTuple
 
 import numpy as np
@@ -11,48 +12,82 @@ from bestiary.operators.nested import stats_wide
 from bestiary.session import small_frame
 from bestiary.sources.workspace import cached
 
-# Starting points are the best of several tries on this many profiles; all rows then refine them.
-SEED_PROFILES = 4_096
+# Each round draws this many candidates from all profiles; the starting points are the best of several tries on them.
+SEED_ROUNDS = 3
+SEED_PROFILES = 96
 SEED_TRIES = 10
 SEED_STEPS = 40
 # Refining stops once a pass moves at most this share of the creatures.
 SETTLED_SHARE = 0.005
 MAX_PASSES = 100
 
+log = logging.getLogger(__name__)
+
 
 class Builds(NamedTuple):
-    """`members` has `id`, `total`, `cluster` and `distance` to its mean; `means` has a row per cluster."""
+    """`members` has `id`, `total`, `cluster` and `distance` to its mean; `means` has a row per cluster.
+
+    `settled` is false if the clusters were still moving after the last pass.
+    """
 
     members: DataFrame
     means: DataFrame
+    settled: bool
 
 
 def cluster(documents: DataFrame, clusters: int) -> Builds:
     """Cluster the creatures that have all six stats. Equal profiles always share a cluster."""
     complete = stats_wide(documents).where(F.col("total").isNotNull())
     with cached(complete.groupBy(*STAT_NAMES).count()) as profiles:
-        sample = profiles.orderBy(F.xxhash64(*STAT_NAMES), *STAT_NAMES).limit(SEED_PROFILES).collect()
+        points, weights = _candidates(profiles)
         centres = means = np.zeros((1, len(STAT_NAMES)))
-        if sample:
-            points = np.array(sample, float)
-            centres, means = _refined(profiles, _seeds(points[:, :-1], points[:, -1], min(clusters, len(points))))
+        settled = True
+        if len(points):
+            centres, means, settled = _refined(profiles, _seeds(points, weights, min(clusters, len(points))))
     members = complete.withColumn("cluster", _nearest(centres)).select(
         "id", "total", "cluster", F.sqrt(F.get(_squared_distances(means), "cluster")).alias("distance")
     )
     schema = "cluster int, " + ", ".join(f"{name} double" for name in STAT_NAMES)
-    rows = [(number, *mean) for number, mean in enumerate(means.tolist())] if sample else []
-    return Builds(members, small_frame(documents.sparkSession, rows, schema))
-
-
-def _refined(profiles: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Lloyd's passes over all rows. Returns the centres that assign the clusters, and those clusters' means."""
+    rows = [(number, *mean) for number, mean in enumerate(means.tolist())] if len(points) else []
+    return Builds(members, small_frame(documents.sparkSession, rows, schema), settled)
+
+
+def _candidates(profiles: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Points that stand for all profiles, and how many creatures each stands for (Bahmani et al., "k-means||").
+
+    A profile's chance grows with its squared distance from the candidates so far, so a rare, distant build
+    gets one. The draws are hashes, which makes them repeatable.
+    """
+    drawn: list[list[float]] = []
+
+    def distances() -> Column:
+        squares = " + ".join(f"pow({name} - point[{place}], 2)" for place, name in enumerate(STAT_NAMES))
+        return F.expr(f"transform(from_json('{drawn}', 'array<array<double>>'), point -> {squares})")
+
+    for number in range(SEED_ROUNDS):
+        pull = F.col("count") * (F.array_min(distances()) if drawn else 1)
+        draw = (F.shiftrightunsigned(F.xxhash64(*STAT_NAMES, F.lit(number)), 11) + 0.5) / 2.0**53
+        raced = profiles.withColumn("time", F.try_divide(-F.log(draw), pull))
+        first = raced.orderBy(F.asc_nulls_last("time"), *STAT_NAMES).limit(SEED_PROFILES).collect()
+        drawn += [[float(row[name]) for name in STAT_NAMES] for row in first if row["time"] is not None]
+    if not drawn:
+        return np.zeros((0, len(STAT_NAMES))), np.zeros(0)
+    measured = profiles.withColumn("distances", distances())
+    nearest = measured.groupBy(F.array_position("distances", F.array_min("distances")))
+    places, weights = np.array(sorted(nearest.agg(F.sum("count")).collect())).T
+    return np.array(drawn)[places - 1], weights.astype(float)
+
+
+def _refined(profiles: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, bool]:
+    """Lloyd's passes over all rows: the centres that assign the clusters, their means, and whether they settled."""
     means, _ = _lloyd_pass(profiles, centres, centres)
     for _ in range(MAX_PASSES):
         next_means, moved_share = _lloyd_pass(profiles, means, centres)
         if moved_share <= SETTLED_SHARE:
-            break
+            return centres, means, True
         centres, means = means, next_means
-    return centres, means
+    log.warning("the clusters were still moving after %d passes", MAX_PASSES)
+    return centres, means, False
 
 
 def _lloyd_pass(profiles: DataFrame, centres: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, float]:

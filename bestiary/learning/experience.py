@@ -11,18 +11,11 @@ from bestiary.operators.nested import stats_wide
 
 # A slight pull towards zero, which keeps the fit defined when a feature never varies.
 RIDGE = 1e-3
-# Values are held within this, so that sums of their products fit a decimal at any row count.
-LARGEST_VALUE = 10**9
 
 _MISSING = [f"CAST({name} IS NULL AS int)" for name in STAT_NAMES]
 
-
-def _bounded(name: str) -> str:
-    return f"greatest(least(coalesce({name}, 0), {LARGEST_VALUE}), -{LARGEST_VALUE})"
-
-
 # A missing stat counts as 0 and raises a flag, whose weight learns what such a stat is usually worth.
-_FEATURES = ["1L", *map(_bounded, STAT_NAMES), *_MISSING, " * ".join(_MISSING)]
+_FEATURES = ["1L", *(f"coalesce({name}, 0)" for name in STAT_NAMES), *_MISSING, " * ".join(_MISSING)]
 
 
 def impute(documents: DataFrame, is_training: Column) -> DataFrame:
@@ -37,19 +30,22 @@ def impute(documents: DataFrame, is_training: Column) -> DataFrame:
 
 def _fit(training: DataFrame) -> list[float]:
     """Solve the normal equations from the sums of products of all features and the target."""
-    terms = [*_FEATURES, _bounded("base_experience")]
+    terms = [*_FEATURES, "base_experience"]
     places = list(combinations_with_replacement(range(len(terms)), 2))
-    values = training.selectExpr(*(f"CAST({term} AS bigint) AS x{place}" for place, term in enumerate(terms)))
+    values = training.selectExpr(*(f"CAST({term} AS double) AS x{place}" for place, term in enumerate(terms)))
     pairs = ", ".join(f"x{i} * x{j}" for i, j in places)
     products = values.selectExpr(f"posexplode(array({pairs})) AS (place, product)")
-    sums = products.groupBy("place").agg(F.sum(F.col("product").cast("decimal(28,0)")))
+    sums = products.groupBy("place").agg(F.sum("product"))
     moments = np.zeros((len(terms), len(terms)))
     for place, total in sums.collect():
-        moments[places[place]] = moments[places[place][::-1]] = float(total)
+        moments[places[place]] = moments[places[place][::-1]] = total
     gram, target = moments[:-1, :-1], moments[:-1, -1]
 
+    # Scaled to a unit diagonal, so that one absurd value does not drown the other features in rounding.
+    scale = np.sqrt(np.diag(gram) + RIDGE)
+    weights = np.linalg.lstsq((gram + RIDGE * np.eye(len(gram))) / np.outer(scale, scale), target / scale)[0] / scale
+
     # For a stat that training never lacks, its mean stands in.
-    weights = np.linalg.solve(gram + RIDGE * np.eye(len(gram)), target)
     stats = slice(1, 1 + len(STAT_NAMES))
     flags = slice(stats.stop, stats.stop + len(STAT_NAMES))
     typical = weights[stats] * gram[0, stats] / max(gram[0, 0], 1)

@@ -35,7 +35,14 @@ def containing(selections: DataFrame, holders: DataFrame, on: Sequence[str] = ()
         anchors = F.when(F.col("_crowded"), anchors).otherwise(F.array(F.array()))
     asking = selections.withColumn("_anchor", anchor).drop("_crowded")
     listed = holders.withColumn("_anchor", F.explode(anchors)).drop("_crowded")
-    if not on:
-        # The hint keeps Spark, which sizes the listing as if it were not exploded, from broadcasting it.
-        asking, listed = spread(asking, "_anchor").hint("shuffle_hash"), spread(listed, "_anchor")
-    return asking.join(listed, [*on, "_anchor"]).where(contains_all("game_names", "selection")).drop("_anchor")
+    matches = contains_all("game_names", "selection")
+    if on:
+        return asking.join(listed, [*on, "_anchor"]).where(matches).drop("_anchor")
+    # Few anchors share all holders, and the empty one has every holder. So each is split by holder, and
+    # a selection goes to all of its anchor's parts.
+    parts = asking.sparkSession.sparkContext.defaultParallelism
+    asking = asking.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    listed = listed.withColumn("_part", F.pmod(F.hash("game_names"), F.lit(parts)))
+    # The hint keeps Spark, which sizes the listing as if it were not exploded, from broadcasting it.
+    asking, listed = spread(asking, "_anchor", "_part").hint("shuffle_hash"), spread(listed, "_anchor", "_part")
+    return asking.join(listed, ["_anchor", "_part"]).where(matches).drop("_anchor", "_part")

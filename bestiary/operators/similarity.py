@@ -32,7 +32,8 @@ def similar_pairs(
     members = documents.select("id", move_names().alias("moves")).where(size >= min_moves)
     sets = materialize(members.groupBy("moves").agg(F.min("id").alias("set"), F.count("*").alias("holders")), "sets")
     repeated = salted_join(members, sets.where(F.col("holders") > 1), ["moves"], ["id"])
-    copies = materialize(repeated.select("set", size.alias("size"), "id"), "copies")
+    strip = F.pmod(F.xxhash64("id"), F.ceil(F.col("holders") / tile_size)).alias("strip")
+    copies = materialize(repeated.select("set", size.alias("size"), strip, "id"), "copies")
 
     moves = sets.select("set", "moves")
     pairs = _candidates(moves, threshold, tile_size)
@@ -47,15 +48,25 @@ def similar_pairs(
 
     across = materialize(near, "near-sets")
     for side, other in (("left", "right"), ("right", "left")):
-        holders = copies.select(F.col("set").alias(side), F.col("id").alias("holder"))
-        across = salted_join(across, holders, [side], [other], "left")
-        across = across.withColumn(side, F.coalesce("holder", side)).drop("holder")
+        across = with_holders(across, copies, side, other)
     identical = copies.select(F.struct("set", "size").alias("set"), "id")
     within = tiled_self_join(identical, "set", "id", tile_size).select("left", "right", "set.size", F.lit(1.0))
     ids = F.least("left", "right").alias("id_a"), F.greatest("left", "right").alias("id_b")
     return across.select(*ids, "shared", "jaccard").union(within)
 
 
+def with_holders(pairs: DataFrame, copies: DataFrame, side: str, other: str) -> DataFrame:
+    """Repeat each pair for every `id` that holds the `set` on one side; a set without copies stands for itself.
+
+    A pair is first dealt to the set's strips of holders, so a popular set is expanded by many tasks.
+    """
+    strips = copies.select(F.col("set").alias(side), "strip").distinct()
+    dealt = salted_join(pairs, strips, [side], [other], "left").fillna(0, "strip")
+    holders = copies.select(F.col("set").alias(side), "strip", F.col("id").alias("holder"))
+    expanded = salted_join(dealt, holders, [side, "strip"], [other], "left")
+    return expanded.withColumn(side, F.coalesce("holder", side)).drop("strip", "holder")
+
+
 def _candidates(sets: DataFrame, threshold: Fraction, tile_size: int) -> DataFrame:
     """The distinct pairs of sets, `left` and `right`, that agree in a band and may reach the threshold."""
     bands = ceil(log(MISS_RATE) / log(1 - float(threshold) ** HASHES_PER_BAND)) if threshold < 1 else 1

@@ -254,3 +254,17 @@ def test_change_scores_ignore_later_commits(spark, odd_dir):
     known = changes.where("_change_type = 'update_postimage' AND _commit_version <= 40")
     updates = Counter(id for id, _ in set(rows(known, "id", "_commit_version")))
     assert [row[:2] for row in scores] == [(id, updates[id]) for (id,) in rows(base, "id")]
+
+
+def test_a_rare_distant_build_among_many_profiles_gets_its_own_cluster(spark):
+    def profile(id: int) -> dict:
+        return {name: 5_000 if id == 0 else 50 + id // 5**place % 5 for place, name in enumerate(STAT_NAMES)}
+
+    found = builds.cluster(documents(spark, *(document(id, stats=stats(**profile(id))) for id in range(6_000))), 3)
+    assert found.settled and rows(found.members.groupBy("cluster").count(), "count")[0] == (1,)
+
+
+def test_an_unsettled_fit_says_so(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(builds, "MAX_PASSES", 1)
+    monkeypatch.setattr(builds, "SETTLED_SHARE", -1)
+    assert not builds.cluster(read_input(spark, sample_dir, "creatures"), 8).settled
