@@ -40,6 +40,8 @@ def main_text(page: str, window: int = WINDOW_LINES, surge: int = SURGE_CHARS) -
     """The article of one page."""
     lines, elements = strip_markup(page)
     lengths, articles = _lengths(lines, elements)
+    headlines = {number for number, line in enumerate(lines) if line.block.name == "h1" and lengths[number]}
+    lengths = _within_articles(lengths, [articles[line.block] is not None for line in lines], headlines)
     # The distribution: the lines' lengths, with blank lines where the markup moves to another container.
     profile: list[int] = []
     numbers: list[int | None] = []
@@ -63,13 +65,17 @@ def main_text(page: str, window: int = WINDOW_LINES, surge: int = SURGE_CHARS) -
     if not stretches:
         return ""
     sums = [0, *accumulate(length or 0 for length in lengths)]
-    headlines = {number for number, line in enumerate(lines) if line.block.name == "h1" and lengths[number]}
     # Text under a headline beats somewhat longer text, such as unmarked comments.
     best = max(stretches, key=lambda s: (sums[s[-1] + 1] - sums[s[0]]) * (1 if headlines.isdisjoint(s) else 4))
     home = articles[lines[best[0]].block] or _home(best, lines, sums, headlines)
     # A list of links can interrupt an article, so every surge within its element counts.
     kept = best if home.name in ("html", "body") else [number for stretch in stretches for number in stretch]
-    return "\n".join(lines[number].text for number in kept if home.first <= number < home.last)
+    inside = {number for part in _parts(home, elements) for number in range(part.first, part.last)}
+    kept = [number for number in kept if number in inside]
+    # A headline may stand just before the article's element.
+    if kept and headlines.isdisjoint(kept) and kept[0] - 1 in headlines:
+        kept.insert(0, kept[0] - 1)
+    return "\n".join(lines[number].text for number in kept)
 
 
 def surges(lengths: Sequence[int], window: int, surge: int) -> Iterator[tuple[int, int]]:
@@ -111,14 +117,22 @@ def _lengths(lines: list[Line], elements: list[Element]) -> tuple[list[int | Non
             return None if inside else 0
         return len(line.text)
 
-    lengths = [length(line) for line in lines]
-    if any(length and articles[line.block] for line, length in zip(lines, lengths)):
-        marked = sum(length for line, length in zip(lines, lengths) if length and articles[line.block])
-        headed = any(line.block.name == "h1" and articles[line.block] for line in lines)
-        # Articles are believed unless they are mere teasers beside the real text.
-        if headed or 3 * marked >= sum(filter(None, lengths)):
-            lengths = [length if articles[line.block] else None for line, length in zip(lines, lengths)]
-    return lengths, articles
+    return [length(line) for line in lines], articles
+
+
+def _within_articles(lengths: list[int | None], marked: list[bool], headlines: set[int]) -> list[int | None]:
+    """Leave out the lines that no article element holds, unless those elements are mere teasers beside the text."""
+    held = sum(length for length, inside in zip(lengths, marked) if length and inside)
+    if held and (any(marked[number] for number in headlines) or 3 * held >= sum(filter(None, lengths))):
+        return [length if inside else None for length, inside in zip(lengths, marked)]
+    return lengths
+
+
+def _parts(home: Element, elements: list[Element]) -> list[Element]:
+    """An element and its siblings of the same classes, among which adverts often divide an article."""
+    if home.article or not home.classes:
+        return [home]
+    return [other for other in elements if (other.parent, other.classes) == (home.parent, home.classes)]
 
 
 def _container(block: Element) -> Element:

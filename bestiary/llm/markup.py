@@ -46,6 +46,7 @@ class Element:
     parent: "Element | None"
     first: int
     last: int = 0
+    classes: str = ""
     furniture: bool = False
     hidden: bool = False
     article: bool = False
@@ -63,7 +64,8 @@ class Line:
 def _described(element: Element, attributes: str) -> Element:
     found = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)} if attributes else {}
     role = found.get("role", "").lower()
-    words = {word.lower() for word in _NAME_PART.findall(f"{found.get('class', '')} {found.get('id', '')}")}
+    element.classes = found.get("class", "")
+    words = {word.lower() for word in _NAME_PART.findall(f"{element.classes} {found.get('id', '')}")}
     element.article = element.name == "article" or role == "article" or found.get("itemprop") == "articleBody"
     element.hidden = "hidden" in found or found.get("aria-hidden") == "true" or bool(
         _INVISIBLE.search(found.get("style", ""))
