@@ -19,7 +19,7 @@ Example = tuple[str, str, str]
 Weights = dict[str, np.ndarray]
 
 
-def train(examples: Sequence[Example], labels: np.ndarray, steps: int = 500, seed: int = 0) -> Weights:
+def train(examples: Sequence[Example], labels: np.ndarray, steps: int = 800, seed: int = 0) -> Weights:
     """Fit the network to (before, string, after) examples by Adam on batches of 48."""
     random = np.random.default_rng(seed)
     weights = {
