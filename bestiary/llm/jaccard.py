@@ -63,9 +63,8 @@ def jaccard_components(
 
     roots = _join(sets, percent, tile_rows)
     components = with_component_ids(nodes.select("node", "digest", "first_id"), roots).select("digest", "component_id")
-    return members.join(components, "digest", "left").select(
-        "doc_id", "text_hash", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
-    )
+    joined = members.join(components, "digest", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    return joined.select("doc_id", "text_hash", F.col("size").alias("n_shingles"), "component_id")
 
 
 def drop_near_duplicates(documents: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
@@ -159,9 +158,9 @@ def _open_lists(early: DataFrame, roots: DataFrame, percent: int, tile_rows: int
     One node of such a link lies outside the list's largest component, and for one the shingle is so early
     that a set of its own size could link. Whichever of the two kinds is rarer goes to the left of the tiles.
     """
-    listed = early.join(roots, "node", "left").withColumns(
-        {"root": F.coalesce("root", "node"), "very_early": (100 + percent) * F.col("rest") >= 2 * percent * F.col("size")}
-    )
+    very_early = (100 + percent) * F.col("rest") >= 2 * percent * F.col("size")
+    rooted = early.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    listed = rooted.withColumn("very_early", very_early)
     per_root = listed.groupBy("gram", "root").agg(F.count("*").alias("n"), F.count_if("very_early").alias("n_early"))
     lists = per_root.groupBy("gram").agg(
         F.sum("n").alias("n_all"), F.sum("n_early").alias("n_early"), F.max(F.struct("n", "root")).alias("largest")

@@ -57,7 +57,7 @@ class LatticeHash:
 
     @classmethod
     def for_corpus(cls, vectors: int, threshold: float, recall: float, probes: int = 3) -> "LatticeHash":
-        """Enough blocks to keep cells small among `vectors`, and enough tables to find `recall` of the borderline pairs."""
+        """Enough blocks to keep cells small among `vectors`, and enough tables for `recall` at the threshold."""
         unrelated = _meeting_chance(_REACH / math.sqrt(max(1 - threshold, 0.01)), 1, 0)
         blocks = max(1, math.ceil(math.log(max(vectors, 1) / _STRANGERS) / -math.log(max(unrelated, 0.002))))
         tables = math.ceil(math.log(1 - recall) / math.log(1 - _meeting_chance(_REACH, blocks, probes)))

@@ -69,9 +69,8 @@ def remove_repeats(documents: DataFrame, least: int = LEAST_REPEAT, crowded: int
             key, variant, start = (spans[name].to_numpy()[found.string] for name in (*_DOCUMENT, "start"))
             start = start + found.offset
             later = np.delete(np.lexsort((start, variant, key, found.repeat)), run_starts(found.repeat))
-            yield pa.record_batch(
-                {"key": key[later], "variant": variant[later], "start": start[later], "end": (start + found.length)[later]}
-            )
+            cuts = pa.record_batch({"key": key, "variant": variant, "start": start, "end": start + found.length})
+            yield cuts.take(later)
 
     schema = "key long, variant long, start long, end long"
     within = _by_anchor(index.distinct).mapInArrow(later_occurrences, schema)
@@ -84,7 +83,8 @@ def remove_repeats(documents: DataFrame, least: int = LEAST_REPEAT, crowded: int
         .select(*_DOCUMENT, "start", F.col("start") + F.col("size"))
     )
     copies = index.documents.where(~F.col("original")).select(*_DOCUMENT, F.lit(0), "size")
-    cuts = within.union(again).union(copies).groupBy(*_DOCUMENT).agg(F.collect_list(F.struct("start", "end")).alias("cuts"))
+    by_document = within.union(again).union(copies).groupBy(*_DOCUMENT)
+    cuts = by_document.agg(F.collect_list(F.struct("start", "end")).alias("cuts"))
     merge = F.arrow_udf(_merged, "array<struct<start: long, end: long>>")
     key, variant, runs_name = (unused_name(documents, name) for name in (*_DOCUMENT, "runs"))
     removed = stored(cuts.select(*_DOCUMENT, merge("cuts")).toDF(key, variant, runs_name), "removed-runs")
@@ -148,7 +148,7 @@ def _digest(content: Column) -> Column:
 def _index(documents: DataFrame, least: int, crowded: int) -> _Index:
     texts = documents.select("doc_id", _key().alias("key"), _variant().alias("variant"), _bytes().alias("text"))
     texts = texts.where(F.length("text") >= least)
-    described = texts.select("doc_id", *_DOCUMENT, _digest(F.col("text")).alias("digest"), F.length("text").alias("size"))
+    described = texts.withColumns({"digest": _digest(F.col("text")), "size": F.length("text")}).drop("text")
     described = stored(described.distinct(), "documents")
     originals = described.groupBy("digest").agg(F.min(F.struct(*_DOCUMENT)).alias("first"))
     members = described.join(originals, "digest").withColumn("original", F.struct(*_DOCUMENT) == F.col("first"))
@@ -191,15 +191,14 @@ def _uncrowded(spans: DataFrame, least: int, crowded: int) -> DataFrame:
     windows = (
         spans.join(hot, "anchor", "left_semi")
         .withColumn("shift", F.explode(F.sequence(F.lit(0), F.col("size") - least)))
-        .withColumns(
-            {"span": window, "anchor": F.xxhash64(window), "starts": F.transform("starts", lambda s: s + F.col("shift"))}
-        )
+        .withColumns({"span": window, "anchor": F.xxhash64(window)})
+        .withColumn("starts", F.transform("starts", lambda start: start + F.col("shift")))
     )
     return spans.join(hot, "anchor", "left_anti").unionByName(_with_hash(windows.drop("shift")))
 
 
 def _spans(texts: pa.Array, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The text, start, end and anchor of each span, in texts of `least` bytes or more. Places count from the first text."""
+    """Each span's text, start, end and anchor. Texts have `least` bytes or more; places count from the first."""
     data, borders = bytes_of(texts)
     anchor_bytes = max(1, least * 2 // 5)
     hashes = span_hashes(data, slice(0, len(data) - anchor_bytes + 1), slice(anchor_bytes, len(data) + 1))
