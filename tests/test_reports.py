@@ -5,8 +5,8 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from bestiary.plans import catalogue, dashboard, feed, harvesting, history, landing
 from bestiary.model import DELETE, INSERT, POSTIMAGE, PREIMAGE
+from bestiary.plans import catalogue, dashboard, feed, harvesting, history, landing
 from bestiary.session import small_frame
 from tests.builders import START, at, change, changes, document, games, record, records, rows, stored, types
 
@@ -91,7 +91,9 @@ def data_dir(spark, tmp_path_factory):
             spark, answers, "response_id long, id long, status int, elapsed_ms long, body string"
         ).withColumns({"snapshot_epoch": F.lit(10).cast("long"), "fetched_at": F.lit(START)}),
         "harvest_ranges": small_frame(
-            spark, [(1, 10, 4090, 4100), (2, 10, 4095, 4096)], "range_id long, snapshot_epoch long, first_id long, last_id long"
+            spark,
+            [(1, 10, 4090, 4100), (2, 10, 4095, 4096)],
+            "range_id long, snapshot_epoch long, first_id long, last_id long",
         ),
         "landing_files": small_frame(spark, files, "file_name string, landed_at timestamp, content string"),
     }
@@ -131,7 +133,12 @@ EXPECTED = {
     ),
     feed.clean_table_drift: (
         "",
-        [(1, "stale", 45, 21), (4, "never_streamed", 35, None), (5, "never_streamed", 25, None), (6, "not_deleted", None, 26)],
+        [
+            (1, "stale", 45, 21),
+            (4, "never_streamed", 35, None),
+            (5, "never_streamed", 25, None),
+            (6, "not_deleted", None, 26),
+        ],
     ),
     history.snapshot_diff_summary: ("", [(E1, None, 3, 0, 0, 0), (E2, E1, 1, 1, 1, 1), (E3, E2, 1, 1, 2, 0)]),
     history.stale_copies: ("id snapshot_epoch", [(9, E3)]),
@@ -189,11 +196,23 @@ EXPECTED = {
     ),
     dashboard.selection_candidates: (
         "",
-        [("", 3, 4, 2, 1), ("ashvane", 1, 3, 2, 1), ("ashvane,x", 1, 1, 1, 3), ("nope", 1, 0, 0, None), ("tidelorn", 1, 2, 1, 1)],
+        [
+            ("", 3, 4, 2, 1),
+            ("ashvane", 1, 3, 2, 1),
+            ("ashvane,x", 1, 1, 1, 3),
+            ("nope", 1, 0, 0, None),
+            ("tidelorn", 1, 2, 1, 1),
+        ],
     ),
     dashboard.lookup_as_of_request: (
         "request_id id version base_experience",
-        [(1, 2, 0, None), (2, 1, 0, 64), *((n, None, None, None) for n in (3, 4, 5)), (6, 3, 0, 10), (7, None, None, None)],
+        [
+            (1, 2, 0, None),
+            (2, 1, 0, 64),
+            *((n, None, None, None) for n in (3, 4, 5)),
+            (6, 3, 0, 10),
+            (7, None, None, None),
+        ],
     ),
     dashboard.lookup_miss_reasons: (
         "",
@@ -231,7 +250,13 @@ EXPECTED = {
     ),
     landing.schema_drift_report: (
         "",
-        [(9, "a", 2, 1, "first"), (9, "id", 2, 2, "first"), (10, "B", 1, 1, "added"), (10, "a", 0, 0, "dropped"), (10, "id", 1, 1, "kept")],
+        [
+            (9, "a", 2, 1, "first"),
+            (9, "id", 2, 2, "first"),
+            (10, "B", 1, 1, "added"),
+            (10, "a", 0, 0, "dropped"),
+            (10, "id", 1, 1, "kept"),
+        ],
     ),
 }
 

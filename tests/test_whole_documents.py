@@ -15,7 +15,8 @@ from bestiary.sources.stored import StoredTable
 from bestiary.streaming.ingest import LandingIngest
 from tests.builders import document, land, rows
 
-CLASHING = {"id": 1, "Name": "UP", "name": "a", "hash": "abc", "fetched_at": "x", "record_id": 7, "e": [{"K": 1, "k": 2}]}
+CLASHING = {"id": 1, "Name": "UP", "name": "a", "hash": "abc", "fetched_at": "x", "record_id": 7}
+CLASHING["e"] = [{"K": 1, "k": 2}]
 COLUMNS = ("name", "`~%4eame`", "`~hash`", "`~fetched_at`", "`~record_id`", "e.K", "e.`~k`")
 VALUES = ("a", "UP", "abc", "x", 7, [1], [2])
 
@@ -31,7 +32,8 @@ def test_a_file_above_the_size_of_a_variant_is_loaded_unless_it_is_cut_off(spark
 
 
 def test_a_single_document_that_is_too_large_fails_the_job(spark):
-    content = F.concat(F.lit('[{"id":1,"parts":['), F.repeat(F.lit(f'"{"x" * 10**5}",'), F.col("id").cast("int")), F.lit("0]}]"))
+    parts = F.repeat(F.lit(json.dumps("x" * 10**5) + ","), F.col("id").cast("int"))
+    content = F.concat(F.lit('[{"id":1,"parts":['), parts, F.lit("0]}]"))
     files = spark.range(1_400, 1_401, numPartitions=1).select(content.alias("content"))
     with pytest.raises(PySparkException, match="too large|VARIANT_SIZE_LIMIT"):
         landing.entries(files).select("id").collect()
@@ -40,8 +42,9 @@ def test_a_single_document_that_is_too_large_fails_the_job(spark):
 def test_large_and_small_files_are_judged_alike(spark, monkeypatch):
     # Most of these are broken on purpose.
     contents = [
-        ' \n[{"id":1,"a":[1.50,"é"],"a":2}, null, 3, "{}", [{}]] ', '{"id":2}', "[]", "", "3", "null", '"[]"', "[{}] x",
-        "[{}],[{}]", "[{},]", "[{'id':1}]", "[NaN]", "[01]", '["\t"]', "[{}", '{"id":2} {}', '[{}],"checksum":1}',
+        ' \n[{"id":1,"a":[1.50,"é"],"a":2}, null, 3, "{}", [{}]] ', '{"id":2}', "[]", "", "3", "null", '"[]"',
+        "[{}] x", "[{}],[{}]", "[{},]", "[{'id':1}]", "[NaN]", "[01]", '["\t"]', "[{}",
+        '{"id":2} {}', '[{}],"checksum":1}',
     ]
     files = small_frame(spark, enumerate(contents), "file_name long, content string")
 
@@ -87,4 +90,5 @@ def test_the_newest_whole_harvest_is_loaded_once(spark, tmp_path):
     land(tmp_path / "harvests", "10.json", [document(1), document(None)])
     table = StoredTable(spark, tmp_path / "stored")
     assert [load_newest_harvest(spark, tmp_path / "harvests", table.folder.path) for _ in range(2)] == [(10, 0)] * 2
-    assert (rows(table.read(), "id", "name"), rows(table.quarantine.read(), "reason")) == ([(1, "mossling")], [("no_id",)])
+    assert rows(table.read(), "id", "name") == [(1, "mossling")]
+    assert rows(table.quarantine.read(), "reason") == [("no_id",)]
