@@ -1,66 +1,116 @@
 """Find, among the hashes of all texts, the few that occur more than once.
 
-The range of hashes is cut into fragments. A text's hashes in one fragment travel as one packed segment,
-about nine bytes to a hash, and one task sorts each fragment. A hash that a slice of texts already repeats
-is known to be shared and sends a single witness, so a hot one does not swell its fragment.
+The range of hashes is cut into fragments, and one task sorts each. What a slice of texts has in one
+fragment travels as a single packed row, about ten bytes to a hash. A hash that the slice already repeats
+is known to be shared and sends one witness, so a hot one does not swell its fragment.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from bestiary.llm.arrays import binaries, borders_of, bytes_of, lists, owners, run_starts, slices
+from bestiary.llm.arrays import binaries, borders_of, bytes_of, lists, owners, ranges, run_starts, slices
 
 FRAGMENT_HASHES = 3_000_000
 
-# Gives each text a key that its copies share, its hashes in ascending order end to end, and their number.
+# Gives each text a 16-byte digest that its copies share, its hashes in ascending order end to end, and their number.
 Hasher = Callable[[pa.Array], tuple[list[bytes], np.ndarray, np.ndarray]]
 
+_PACKED = "part int, known boolean, digests binary, counts binary, hashes binary"
 
-def shared_hashes(texts: DataFrame, hasher: Hasher, expected_hashes: int) -> DataFrame:
-    """Per `digest`, the key of a text: `shared`, the distinct hashes that it repeats or has in common with another.
 
-    Copies do not count as other texts. `texts` has the column `text` without nulls.
-    """
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_fragments = max(tasks, -(-expected_hashes // FRAGMENT_HASHES))
-
-    def segments(keys: pa.Array, owner: np.ndarray, hashes: np.ndarray, known: bool) -> pa.RecordBatch:
-        if known:
-            fragment = np.array([int.from_bytes(key[:4]) % n_fragments for key in keys.to_pylist()], np.int64)[owner]
-        else:
-            fragment = ((hashes >> 32) + (1 << 31)) * n_fragments >> 32
-        first = run_starts(owner, fragment)
+class _Segments(NamedTuple):
+    """Runs of hashes end to end. Each has a count and its text's digest as two words; zeros mark witnesses."""
+
+    digests: np.ndarray
+    counts: np.ndarray
+    hashes: np.ndarray
+
+    @classmethod
+    def read(cls, batches: list[pa.RecordBatch]) -> "_Segments":
+        def joined(column: str, kind: type) -> np.ndarray:
+            parts = (bytes_of(batch[column])[0] for batch in batches)
+            return np.concatenate([np.zeros(0, np.uint8), *parts]).view(kind)
+
+        return cls(joined("digests", np.int64).reshape(-1, 2), joined("counts", np.int32), joined("hashes", np.int64))
+
+    def where(self, kept: np.ndarray) -> "_Segments":
+        """Only some hashes, and the segments that still have any."""
+        counts = np.diff(borders_of(kept)[borders_of(self.counts)])
+        return _Segments(self.digests[counts > 0], counts[counts > 0], self.hashes[kept])
+
+    def texts(self) -> pa.DictionaryArray:
+        """The segments' digests, numbered."""
+        return binaries(self.digests.ravel(), 2 * np.arange(len(self.counts) + 1)).dictionary_encode()
+
+    def by_fragment(self, parts: int) -> pa.RecordBatch:
+        """Packed for the tasks that sort the fragments."""
+        fragment, segment = ((self.hashes >> 32) + (1 << 31)) * parts >> 32, owners(self.counts)
+        first = run_starts(segment, fragment)
+        cut = _Segments(self.digests[segment[first]], np.diff(first, append=len(segment)), self.hashes)
+        return cut._packed(fragment[first], known=False)
+
+    def by_text(self, parts: int) -> pa.RecordBatch:
+        """Packed, as shared hashes, for the tasks that gather each text's."""
+        return self._packed(self.digests[:, 0] % parts, known=True)
+
+    def _packed(self, part: np.ndarray, known: bool) -> pa.RecordBatch:
+        order = np.argsort(part)
+        counts, rows = self.counts[order], np.append(run_starts(part[order]), len(part))
+        hashes = self.hashes[ranges(borders_of(self.counts)[order], counts)]
         return pa.record_batch(
             {
-                "fragment": fragment[first].astype(np.int32),
-                "known": np.full(len(first), known),
-                "digest": keys.take(owner[first]),
-                "hashes": binaries(hashes, np.append(first, len(hashes))),
+                "part": part[order[rows[:-1]]].astype(np.int32),
+                "known": np.full(len(rows) - 1, known),
+                "digests": binaries(self.digests[order].ravel(), 2 * rows),
+                "counts": binaries(counts.astype(np.int32), rows),
+                "hashes": binaries(hashes, borders_of(counts)[rows]),
             }
         )
 
+
+def shared_hashes(texts: DataFrame, hasher: Hasher, expected_hashes: int) -> DataFrame:
+    """Per `digest` of a text: `shared`, the distinct hashes that it repeats or has in common with another.
+
+    Copies do not count as other texts. `texts` has the column `text` without nulls.
+    """
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(tasks, -(-expected_hashes // FRAGMENT_HASHES))
+
     def scatter(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[bytes] = set()
         for batch in batches:
             for part in slices(batch["text"]):
-                keys, hashes, counts = hasher(batch["text"][part])
-                fresh = np.array([key not in seen and not seen.add(key) for key in keys])
-                hashes, owner = hashes[np.repeat(fresh, counts)], owners(counts * fresh)
-                repeated = _repeated(hashes)
-                known, keys = pd.Index(hashes).isin(repeated), pa.array(keys, pa.binary())
-                yield segments(keys, owner[~known], hashes[~known], False)
-                yield segments(keys, owner[known], hashes[known], True)
-                yield segments(pa.nulls(1, pa.binary()), np.zeros(len(repeated), np.int64), repeated, False)
+                digests, hashes, counts = hasher(batch["text"][part])
+                fresh = np.array([digest not in seen and not seen.add(digest) for digest in digests])
+                own = _Segments(np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2), counts, hashes)
+                own = own.where(np.repeat(fresh, counts))
+                repeated = _repeated(own.hashes)
+                known = pd.Index(own.hashes).isin(repeated)
+                yield own.where(~known).by_fragment(parts)
+                yield own.where(known).by_text(parts)
+                yield _Segments(np.zeros((1, 2), np.int64), np.array([len(repeated)]), repeated).by_fragment(parts)
+
+    def sift(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            known = batch["known"].to_numpy(zero_copy_only=False)
+            held.append(batch.filter(~known))
+            yield batch.filter(known)
+        segments = _Segments.read(held)
+        held.clear()
+        # Copies of a text that were read by different tasks count once.
+        once = ~segments.digests.any(1) | ~pd.Index(segments.texts().indices.to_numpy()).duplicated()
+        segments = segments.where(np.repeat(once, segments.counts))
+        shared = pd.Index(segments.hashes).isin(_repeated(segments.hashes))
+        yield segments.where(shared & np.repeat(segments.digests.any(1), segments.counts)).by_text(parts)
 
-    scattered = texts.select("text").mapInArrow(scatter, "fragment int, known boolean, digest binary, hashes binary")
-    found = scattered.repartitionById(n_fragments, "fragment").mapInArrow(_sift, "digest binary, hashes array<long>")
-    return found.groupBy("digest").agg(F.array_distinct(F.flatten(F.collect_set("hashes"))).alias("shared"))
+    sifted = texts.select("text").mapInArrow(scatter, _PACKED).repartitionById(parts, "part").mapInArrow(sift, _PACKED)
+    return sifted.repartitionById(parts, "part").mapInArrow(_gather, "digest binary, shared array<long>")
 
 
 def _repeated(hashes: np.ndarray) -> np.ndarray:
@@ -69,26 +119,11 @@ def _repeated(hashes: np.ndarray) -> np.ndarray:
     return again[run_starts(again)]
 
 
-def _unpacked(segments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    data, borders = bytes_of(segments)
-    return data.view(np.int64), np.diff(borders) // 8
-
-
-def _sift(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reduce the segments of one fragment to their shared hashes."""
-    held = []
-    for batch in batches:
-        known = batch.filter(batch["known"])
-        yield pa.record_batch({"digest": known["digest"], "hashes": lists(*_unpacked(known["hashes"]))})
-        held.append(batch.select(["digest", "hashes"]).filter(pc.invert(batch["known"])))
-    if not held:
-        return
-    segments = pa.concat_batches(held)
-    held.clear()
-    text = segments["digest"].dictionary_encode().indices.fill_null(-1).to_numpy()
-    segments = segments.filter((text < 0) | ~pd.Index(text).duplicated())
-    hashes, counts = _unpacked(segments["hashes"])
-    shared = pd.Index(hashes).isin(_repeated(hashes))
-    counts = np.diff(borders_of(shared)[borders_of(counts)])
-    found = pa.record_batch({"digest": segments["digest"], "hashes": lists(hashes[shared], counts)})
-    yield found.filter(pc.and_(counts > 0, found["digest"].is_valid()))
+def _gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    segments = _Segments.read(list(batches))
+    texts = segments.texts()
+    text = np.repeat(texts.indices.to_numpy(), segments.counts)
+    order = np.lexsort((segments.hashes, text))
+    order = order[run_starts(text[order], segments.hashes[order])]
+    counts = np.bincount(text[order], minlength=len(texts.dictionary))
+    yield pa.record_batch({"digest": texts.dictionary, "shared": lists(segments.hashes[order], counts)})
