@@ -47,11 +47,11 @@ def with_parsed_list(rows: DataFrame, name: str, text: str) -> DataFrame:
         ELSE try_variant_get(value, '$', 'array<variant>') END)[0]"""
     one_by_one = f"""transform(array({_framed(text, 'value array<variant>, checksum bigint')}),
         framed -> CASE WHEN framed.checksum = xxhash64({quoted(text)}) THEN framed.value END)[0]"""
-    opens_with = f"regexp_extract({quoted(text)}, '^[ \\t\\r\\n]*+(.)')"
-    large = f"""CASE {opens_with}
-        WHEN '[' THEN coalesce({one_by_one}, {_unless_valid(text, 'array<variant>')})
-        WHEN '{{' THEN coalesce({at_once}, {_unless_valid(text, 'array<variant>')}) END"""
-    return _with_computed_once(rows, name, f"CASE WHEN {_is_large(text)} THEN {large} ELSE {at_once} END")
+    opens_with = f"CASE WHEN {_is_large(text)} THEN regexp_extract({quoted(text)}, '^[ \\t\\r\\n]*+(.)') END"
+    parsed = f"""coalesce(
+        CASE WHEN {opens_with} = '[' THEN {one_by_one} ELSE {at_once} END,
+        CASE WHEN {opens_with} IN ('[', '{{') THEN {_unless_valid(text, 'array<variant>')} END)"""
+    return _with_computed_once(rows, name, parsed)
 
 
 def _with_computed_once(rows: DataFrame, name: str, parsing: str) -> DataFrame:
