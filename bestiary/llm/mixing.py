@@ -21,9 +21,9 @@ MAX_CELLS = 2_000_000
 MAX_ROUNDS = 1000
 TOLERANCE = 1e-3
 
-# Telltale strings in lower case, for corpora that come without topics.
+# Telltale strings, for corpora that come without topics. Case counts, which spares a lower-case copy of every text.
 TOPIC_KEYWORDS = {
-    "legal": ("copyright", "license", "rights reserved"),
+    "legal": ("Copyright", "License", "license"),
     "technical": ("token =", "http", "</", "();"),
     "tabular": (" | ", "\t"),
     "contact": ("@",),
@@ -68,7 +68,7 @@ def word_count(text: Column | str) -> Column:
 def keyword_topic(text: Column | str, keywords: Mapping[str, Sequence[str]] = TOPIC_KEYWORDS) -> Column:
     """The first topic one of whose strings is in the text, and `general` if there is none or the text is null."""
     return F.coalesce(
-        *(F.when(F.lower(text).contains(word), topic) for topic, words in keywords.items() for word in words),
+        *(F.when(F.contains(text, F.lit(word)), topic) for topic, words in keywords.items() for word in words),
         F.lit("general"),
     )
 
