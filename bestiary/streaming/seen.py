@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from bestiary.functions.instants import slot_number
 from bestiary.sources.filesystem import Folder
