@@ -1,6 +1,7 @@
 """DataFrame helpers that the operators share."""
 
 from collections.abc import Callable, Collection
+from contextlib import ExitStack
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -8,8 +9,25 @@ from pyspark.sql import functions as F
 
 from bestiary.llm.arrays import SLICE_BYTES, slices
 from bestiary.session import setting
+from bestiary.sources.dataset import spread
 from bestiary.sources.workspace import materialize
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
+_WHILE_STORING = (
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled",
+)
+
+
+def for_kernels(texts: DataFrame) -> DataFrame:
+    """Ready a job's table of texts for work in Python: spread over the cores, and sent in small batches.
+
+    The JVM and every Python worker keep buffers for the largest batch that they have met, outside the heap.
+    The size is a setting of the session, so it stays in force. The operators work without it.
+    """
+    texts.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    return spread(texts)
+
 
 def text_or_empty(text: Column | str) -> Column:
     """A text that Python can decode: null becomes empty, and a broken byte becomes U+FFFD."""
@@ -57,5 +75,7 @@ def uniform(*keys: Column | str, seed: int = 0) -> Column:
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Write rows to the shared folder and read them back, releasing the shuffle files that made them."""
-    with setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+    with ExitStack() as settings:
+        for key in _WHILE_STORING:
+            settings.enter_context(setting(rows.sparkSession, key, "true"))
         return materialize(rows, purpose)

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bestiary.llm import embedding_dedup, extraction, jaccard, language, mixing, packing, quality, repeats, secret_scan
-from bestiary.sources.dataset import read_input, read_spread
+from bestiary.llm.frames import for_kernels
+from bestiary.sources.dataset import read_input
 
 MIXTURE_TARGETS = {"source": mixing.Flattened(), "lang": mixing.Flattened(), "topic": mixing.Flattened()}
 MIXTURE_TOKEN_SHARE = 0.5
@@ -16,26 +17,26 @@ MIXTURE_TOKEN_SHARE = 0.5
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page, and its length in code points."""
-    pages = extraction.extract_main_text(read_spread(spark, data_dir, "pages"))
+    pages = extraction.extract_main_text(_texts(spark, data_dir, "pages"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document goes in sequences of 2048 tokens, with a checksum of its ids."""
-    pieces = packing.cut_into_pieces(read_spread(spark, data_dir, "documents"))
+    pieces = packing.cut_into_pieces(_texts(spark, data_dir, "documents"))
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language and spans, by a model that has not seen the held-out quarter."""
-    documents = read_spread(spark, data_dir, "documents").withColumn("held_out", _held_out("doc_id"))
+    documents = _texts(spark, data_dir, "documents").withColumn("held_out", _held_out("doc_id"))
     model = language.fit_languages(documents.where(~F.col("held_out")))
     return language.identify_languages(documents, model).select("doc_id", "held_out", "lang_pred", "score", "spans")
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's chance and draw in a sample of half the tokens, flatter by source, language and topic."""
-    documents = with_mixture_columns(read_spread(spark, data_dir, "documents"))
+    documents = with_mixture_columns(_texts(spark, data_dir, "documents"))
     mixture = mixing.fit_mixture(documents, MIXTURE_TARGETS, MIXTURE_TOKEN_SHARE)
     drawn = mixing.sample_mixture(documents, mixture)
     return drawn.select("doc_id", "source", "lang", "topic", "n_tokens", "probability", "sampled")
@@ -43,7 +44,7 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's secrets as `kind:start:end`, with counts and a digest of those that the rules find."""
-    documents = read_spread(spark, data_dir, "documents")
+    documents = _texts(spark, data_dir, "documents")
     scanned = secret_scan.scan_secrets(documents, secret_scan.fit_secret_model(secret_scan.rule_findings(documents)))
 
     def of_kinds(*kinds: str) -> Column:
@@ -67,14 +68,14 @@ def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score and verdict, by a model that is trained without labels."""
-    documents = read_spread(spark, data_dir, "documents")
+    documents = _texts(spark, data_dir, "documents")
     return quality.score_quality(documents, quality.fit_quality(documents)).select("doc_id", "quality_score", "keep")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when every later occurrence of a 100-byte string goes, and a digest of the rest."""
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-    return repeats.remove_repeats(read_spread(spark, data_dir, "documents")).select(
+    return repeats.remove_repeats(_texts(spark, data_dir, "documents")).select(
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.length("kept")).alias("n_removed"),
@@ -85,7 +86,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of five-word shingles, and its component at a Jaccard similarity of 0.8."""
-    return jaccard.jaccard_components(read_spread(spark, data_dir, "documents")).drop("text_hash")
+    return jaccard.jaccard_components(_texts(spark, data_dir, "documents")).drop("text_hash")
 
 
 def with_mixture_columns(documents: DataFrame) -> DataFrame:
@@ -93,5 +94,9 @@ def with_mixture_columns(documents: DataFrame) -> DataFrame:
     return documents.withColumns({"topic": mixing.keyword_topic("text"), "n_tokens": mixing.word_count("text")})
 
 
+def _texts(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return for_kernels(read_input(spark, data_dir, table))
+
+
 def _held_out(key: str) -> Column:
     return (F.crc32(F.col(key).cast("string")) % 4).eqNullSafe(2)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from bestiary.llm.arrays import binaries, borders_of, bytes_of, lists, owners, ranges, run_starts, slices
 
-FRAGMENT_HASHES = 3_000_000
+FRAGMENT_HASHES = 1_500_000
 
 # Gives each text a 16-byte digest that its copies share, its hashes in ascending order end to end, and their number.
 Hasher = Callable[[pa.Array], tuple[list[bytes], np.ndarray, np.ndarray]]
