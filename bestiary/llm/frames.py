@@ -16,6 +16,10 @@ _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 4 << 20
 _WHILE_STORING = (
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled",
+    # What a kernel sends can depend on the order of its input. If a task that is run again sends something
+    # else, Spark must not mix the two attempts.
+    "spark.sql.shuffle.orderIndependentChecksum.enabled",
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch",
 )
 
 
