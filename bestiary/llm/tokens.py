@@ -15,6 +15,7 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # The words whose ids one worker remembers; about 150 bytes each.
 REMEMBERED_WORDS = 600_000
 _WORDS_PER_CALL = 4096
+_PRINTED = (np.arange(256) > 0x20) & (np.arange(256) < 0x7F)
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -25,8 +26,8 @@ def read_tokenizer(path: str | None = None) -> str:
 class Encoder:
     """Gives the tokenizer's ids, but asks it only once for each word.
 
-    A byte-level tokenizer starts a new token at a space that has no white space on one side, so texts can
-    be cut there. Any other kind of tokenizer is given whole texts.
+    A byte-level tokenizer never joins a letter to what follows a word, or anything printed to white space
+    after it, so texts can be cut there. Any other kind of tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -35,13 +36,16 @@ class Encoder:
         self._tokenizer.no_padding()
         parts = json.loads(definition)
         splitter = parts.get("pre_tokenizer") or {}
-        self._by_word = (
+        added = parts.get("added_tokens", ())
+        by_word = (
             splitter.get("type") == "ByteLevel"
             and splitter.get("use_regex", True)
             and not splitter.get("add_prefix_space")
             and not parts.get("normalizer")
-            and not any(token["rstrip"] or " " in token["content"] for token in parts.get("added_tokens", ()))
+            and not any(token["rstrip"] or token["single_word"] for token in added)
+            and all(token["content"].split() == [token["content"]] for token in added)
         )
+        self._safe = _safe_cuts([token["content"].encode() for token in added]) if by_word else None
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -57,11 +61,15 @@ class Encoder:
 
     def _cuts(self, data: np.ndarray, borders: np.ndarray) -> np.ndarray:
         cut = np.zeros(len(data) + 1, bool)
-        if self._by_word and len(data) > 2:
-            printable = data[:-2] - np.uint8(0x21) < 0x5E
-            letter = (data[2:] | np.uint8(0x20)) - np.uint8(ord("a")) < 26
-            letter[borders[(borders > 1) & (borders < len(data))] - 2] = False
-            cut[1:-2] = (data[1:-1] == 0x20) & (printable | letter)
+        if self._safe is not None and len(data) > 2:
+            pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
+            cut[1:-1] = self._safe.take(pairs)
+            # A space after a longer character, which could be white space too, starts a token if a letter follows.
+            spaces = np.flatnonzero((pairs[:-1] & 0x80FF) == 0x8020) + 1
+            cut[spaces] |= ((data[spaces + 1] | 0x20) - np.uint8(ord("a")) < 26) & ~np.isin(spaces + 1, borders)
+            # A line feed between printed characters is a token of its own.
+            feeds = np.flatnonzero(data[1:-1] == 0x0A) + 1
+            cut[feeds + 1] |= _PRINTED[data[feeds - 1]] & _PRINTED[data[feeds + 1]]
         cut[borders] = True
         return np.flatnonzero(cut)
 
@@ -80,3 +88,13 @@ class Encoder:
                 if len(self._known) < REMEMBERED_WORDS and len(words[place]) <= 32:
                     self._known[words[place]] = encoded[place]
         return encoded
+
+
+def _safe_cuts(added_tokens: list[bytes]) -> np.ndarray:
+    """For each pair of bytes, whether a token always ends between them."""
+    letter = np.array([bytes([byte]).isalpha() for byte in range(256)])
+    space = np.array([bytes([byte]).isspace() for byte in range(256)])
+    safe = np.outer(_PRINTED, space) | np.outer(letter, _PRINTED & ~letter)
+    for token in added_tokens:
+        safe[list(token[:-1]), list(token[1:])] = False
+    return safe.ravel()
