@@ -167,11 +167,16 @@ class Table:
         return writes
 
     def compact(self) -> None:
-        """Fold the writes since the last whole into a new one. No row and no version changes."""
+        """Fold the writes since the last whole into a new one. No row and no version changes.
+
+        Upserted rows are clustered by their first key, so that a filter on it can skip row groups.
+        """
         writes = self._in_effect()
         if len(writes) > 1:
-            rows = self._current(writes, tombstones=True).hint("rebalance")
-            self._write_whole(rows, Write(writes[-1].version, WHOLE, ""), self._describe(writes[-1]).keys)
+            keys = self._describe(writes[-1]).keys
+            rows = self._current(writes, tombstones=True).hint("rebalance", *keys[:1])
+            rows = rows.sortWithinPartitions(keys[0]) if keys else rows
+            self._write_whole(rows, Write(writes[-1].version, WHOLE, ""), keys)
 
     def _compaction_pays(self) -> bool:
         base, *later = self._in_effect()

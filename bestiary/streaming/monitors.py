@@ -1,7 +1,8 @@
 """Running figures about the harvester and the dashboard's visitors.
 
 Each job first adds a batch's new rows to `<destination>/seen`, which drops repeats across runs and
-is read only in the weeks that the batch touches. It then updates only the figures of those rows.
+is read only in the weeks that the batch touches. It then updates only the figures of those rows, and
+finds them by a filter on the first key, for which Parquet skips the row groups of other days or sessions.
 """
 
 from pyspark.sql import DataFrame
@@ -36,9 +37,10 @@ def watch_failures(
                 F.count_if(http.is_failure()).alias("failures"),
                 F.max("elapsed_ms").alias("max_elapsed_ms"),
             )
+            .withColumn("period_date", utc_date("period_start"))
         )
         combine = {"responses": F.sum, "failures": F.sum, "max_elapsed_ms": F.max}
-        add_totals(periods, added, ["period_start"], combine, label)
+        add_totals(periods, added, ["period_date", "period_start"], combine, label, dated=True)
 
     tries = responses.select("response_id", "fetched_at", "status", "elapsed_ms")
     return drain_batches(tries, apply, "watch_failures", checkpoint_of(destination))
@@ -57,8 +59,8 @@ def count_lookups(requests: DataFrame, served: DataFrame, destination: str) -> R
             .groupBy(utc_date("requested_at").alias("request_date"), "id")
             .agg(F.count("*").alias("lookups"), F.max("requested_at").alias("last_requested_at"))
         )
-        with cached(added):
-            add_totals(demand, added, ["request_date", "id"], {"lookups": F.sum, "last_requested_at": F.max}, label)
+        combine = {"lookups": F.sum, "last_requested_at": F.max}
+        add_totals(demand, added, ["request_date", "id"], combine, label, dated=True)
 
     named = requests.where(F.col("name").isNotNull())
     questions = named.select("request_id", "requested_at", "name", doc.text_set("games").alias("selection"))
@@ -70,6 +72,7 @@ def track_visits(requests: DataFrame, destination: str, pause_seconds: int = PAU
     """Keep `<destination>/visits`, open ones included.
 
     A late request can join two visits, so all visits of a session with a new request are replaced.
+    They are sought within the batch's range of session ids, which is narrow if ids rise with time.
     """
     spark = requests.sparkSession
     seen = SeenRows(spark, f"{destination}/seen", ["request_id"], week_of("requested_at"))
@@ -80,7 +83,8 @@ def track_visits(requests: DataFrame, destination: str, pause_seconds: int = PAU
         if table.exists():
             # The sessions' earlier visits tell in which other weeks they have requests.
             spanned = F.explode(F.sequence(week_of("started_at"), week_of("ended_at")))
-            earlier = touched(table.read(), batch, ["session_id"])
+            in_range = F.col("session_id").between(*batch.agg(F.min("session_id"), F.max("session_id")).first())
+            earlier = touched(table.read().where(in_range), batch, ["session_id"])
             weeks.update(week for (week,) in earlier.select(spanned).distinct().collect())
         with cached(salted_join(seen.read(sorted(weeks), batch), sessions, ["session_id"], ["request_id"])) as affected:
             table.upsert(visits(affected, pause_seconds), ["session_id"], label)

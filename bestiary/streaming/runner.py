@@ -81,17 +81,32 @@ def upsert_newer(table: Table, batch: DataFrame, keys: Sequence[str], order: Seq
     table.upsert(latest, keys, label)
 
 
-def add_totals(table: Table, added: DataFrame, keys: Sequence[str], combine: dict[str, Callable], label: str) -> None:
+def add_totals(
+    table: Table,
+    added: DataFrame,
+    keys: Sequence[str],
+    combine: dict[str, Callable],
+    label: str,
+    *,
+    dated: bool = False,
+) -> None:
     """Fold partial aggregates into a table of totals, rewriting only their keys.
 
     `combine` maps each value column to the aggregate function that joins two partial values.
+    If the table is `dated`, its first key is a date, and the scan skips the days that `added` lacks.
     """
     if table.find(label):
         return
-    if table.exists():
-        both = touched(table.read(), added, keys).unionByName(added)
-        added = both.groupBy(*keys).agg(*(function(F.col(name)).alias(name) for name, function in combine.items()))
-    table.upsert(added, keys, label)
+    if not table.exists():
+        table.upsert(added, keys, label)
+        return
+    with cached(added):
+        held = table.read()
+        if dated:
+            held = held.where(F.col(keys[0]).isin([day for (day,) in added.select(keys[0]).distinct().collect()]))
+        both = touched(held, added, keys).unionByName(added)
+        totals = both.groupBy(*keys).agg(*(function(F.col(name)).alias(name) for name, function in combine.items()))
+        table.upsert(totals, keys, label)
 
 
 def touched(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,6 +1,7 @@
 import json
 import os
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -227,7 +228,7 @@ def test_a_response_counts_once_in_each_of_four_periods(spark, inbox, out, crash
     with crash("periods", after=True):
         monitors.watch_failures(stream, out)
     monitors.watch_failures(stream, out)
-    figures = [row[1:] for row in rows(Table(spark, f"{out}/periods").read())]
+    figures = [row[1:] for row in rows(Table(spark, f"{out}/periods").read().drop("period_date"))]
     assert figures == [(1, 0, 5), (2, 1, 5), (2, 1, 5), (2, 1, 5), (1, 1, None)]
 
 
@@ -285,6 +286,43 @@ def test_a_batch_reads_only_the_weeks_that_it_touches(spark, tmp_path):
     assert add("late", 0, 1, 50, 51) == add("late", 0, 1, 50, 51) == [1, 51]
 
 
+@contextmanager
+def unreadable(paths):
+    """Corrupt the rows of some Parquet files on purpose, but not their footers, so that only skipping them works."""
+    originals = {path: path.read_bytes() for path in paths}
+    assert originals
+    for path, content in originals.items():
+        footer = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
+        path.write_bytes(content[:4] + bytes(footer - 4) + content[footer:])
+        path.with_name(f".{path.name}.crc").unlink()
+    yield
+    for path, content in originals.items():
+        path.write_bytes(content)
+
+
+@pytest.mark.parametrize("figures, total", [("periods", "responses"), ("demand", "lookups"), ("visits", "requests")])
+def test_a_batch_skips_the_figures_that_it_does_not_touch(spark, inbox, out, figures, total):
+    served = for_serving(clean(documents(spark, document(1))))
+
+    def run(number: int, week: int) -> None:
+        second = week * WEEK_SECONDS + 7_200
+        if figures == "periods":
+            answers = frame(spark, [{"response_id": number, "fetched_at": at(second)}], RESPONSES)
+            monitors.watch_failures(inbox.deliver(answers), out, slide="1 hour")
+            return
+        stream = inbox.deliver(requests(spark, (number, week, second, "Mossling", [])))
+        monitors.count_lookups(stream, served, out) if figures == "demand" else monitors.track_visits(stream, out)
+
+    for week in range(3):
+        run(week, week)
+    table = Table(spark, f"{out}/{figures}")
+    with unreadable(Path(out, figures).glob("added/*[12]_*/*.parquet")):
+        with pytest.raises(Exception, match="FAILED_READ_FILE"):
+            table.read().collect()
+        run(3, 0)
+    assert rows(table.read(), total) == [(1,), (1,), (2,)]
+
+
 def test_a_visit_is_found_again_across_weeks(spark, inbox, out):
     for number, second in enumerate([0, 3 * WEEK_SECONDS, 60]):
         report = monitors.track_visits(inbox.deliver(requests(spark, (number, 1, second, "A", []))), out)
