@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,8 +21,12 @@ def shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="bestiary-"))
-    return context.getCheckpointDir()
+    return _local_root()
+
+
+@cache
+def _local_root() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='bestiary-')}"
 
 
 def new_workspace(spark: SparkSession, purpose: str) -> str:
