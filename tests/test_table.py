@@ -1,3 +1,4 @@
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -124,3 +125,13 @@ def test_intermediate_results_go_below_the_shared_folder(spark, pairs):
     root = spark.conf.get("spark.checkpoint.dir")
     assert new_workspace(spark, "x").startswith(root) and new_workspace(spark, "x") != new_workspace(spark, "x")
     assert all(root in path for path in materialize(pairs((1, "a")), "x").inputFiles())
+
+
+def test_compaction_orders_each_file_by_the_first_key(spark, tmp_path):
+    table = Table(spark, tmp_path)
+    for first in (0, 50):
+        table.upsert(spark.range(first, first + 100).selectExpr("id % 7 AS day", "id"), ["day", "id"])
+    table.compact()
+    days = [pq.read_table(path)["day"].to_pylist() for path in tmp_path.glob("whole/*/*.parquet")]
+    assert sum(map(len, days)) == 150
+    assert all(in_file == sorted(in_file) for in_file in days)
