@@ -31,6 +31,8 @@ class Encoder:
     """
 
     def __init__(self, definition: str) -> None:
+        # A task has one core. The tokenizer would start a thread for each of the machine's, with its own cache.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
