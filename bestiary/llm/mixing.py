@@ -1,13 +1,15 @@
 """Sample a corpus so that its tokens meet target shares by source, language and topic at once.
 
-Spark sums the tokens of each combination of values. Iterative proportional fitting rakes that small
-table to the targets, which gives each combination a probability, and every document is then drawn
-with the probability of its own. The documents themselves are never shuffled.
+Spark sums the tokens of each combination of values. Iterative proportional fitting rakes that table
+to the targets, which gives each combination a probability, and every document is then drawn with the
+probability of its own. A small table is raked in memory and broadcast, so no document is shuffled.
+A large one goes through the same steps as aggregations and joins.
 """
 
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,11 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bestiary.llm.frames import stored, uniform, unused_name
+from bestiary.session import small_frame
 
-# The table of combinations is collected and broadcast, so the targets must keep it within this size.
-MAX_CELLS = 2_000_000
+# A table of combinations is collected and broadcast only if it is measured to be within this size.
+LOCAL_BYTES = 32 << 20
 MAX_ROUNDS = 1000
 TOLERANCE = 1e-3
+_MAX_RATE = 1e9
 
 # Telltale strings, for corpora that come without topics. Case counts, which spares a lower-case copy of every text.
 TOPIC_KEYWORDS = {
@@ -36,11 +40,12 @@ _log = logging.getLogger(__name__)
 class Flattened:
     """A target that raises the corpus's own shares to `exponent`: 1 keeps them and 0 makes them equal.
 
-    The `values` largest values get a share each. Null and all smaller ones have one share together.
+    Every value gets a share, and so does null. A caller who sets `values` asks for a catch-all instead:
+    null and all but that many largest values then count as one value.
     """
 
     exponent: float = 0.7
-    values: int = 100
+    values: int | None = None
 
 
 Target = Mapping[str, float] | Flattened
@@ -48,15 +53,13 @@ Target = Mapping[str, float] | Flattened
 
 @dataclass(frozen=True)
 class Mixture:
-    """The raked table. `cells` has a row per combination, and in each dimension the number of its value.
+    """The raked table. `cells` has a row per combination: its value of each of the `keys`, then its probability.
 
-    `values` lists the named values of each dimension; the number after the last stands for all others.
     `miss` is the largest relative distance of a marginal from its target.
     """
 
-    values: dict[str, list[str]]
-    cells: np.ndarray
-    probabilities: np.ndarray
+    keys: list[Column]
+    cells: DataFrame
     miss: float
 
 
@@ -74,35 +77,31 @@ def keyword_topic(text: Column | str, keywords: Mapping[str, Sequence[str]] = TO
 
 
 def fit_mixture(
-    documents: DataFrame, targets: Mapping[str, Target], token_share: float, tokens: str = "n_tokens"
+    documents: DataFrame,
+    targets: Mapping[str, Target],
+    token_share: float,
+    tokens: str = "n_tokens",
+    local_bytes: int = LOCAL_BYTES,
 ) -> Mixture:
     """Find probabilities that keep `token_share` of the tokens and meet a target for each named column.
 
     Explicit weights are normalised; values that they do not name, null included, get none. No document is
     drawn twice, so a value with too few tokens is taken whole and the others share the rest. Targets that
     contradict each other are logged and show in `miss`. A null or negative token count is 0.
+    `local_bytes` decides where the table is raked, and changes the result by rounding only.
     """
-    names = [f"d{number}" for number in range(len(targets))]
-    keys = [F.col(column).cast("string").alias(name) for column, name in zip(targets, names)]
-    sized = documents.select(*keys, F.greatest(tokens, F.lit(0)).cast("double").alias("n"))
-    totals = stored(sized.groupBy(*names).agg(F.sum("n").alias("n")), "mixture-totals")
-    values = {column: _named_values(totals, name, targets[column]) for column, name in zip(targets, names)}
-    if np.prod([len(named) + 1.0 for named in values.values()]) > MAX_CELLS:
-        raise ValueError(f"the targets allow more than {MAX_CELLS} combinations; name fewer values")
-    numbered = [_value_number(F.col(name), named).alias(name) for name, named in zip(names, values.values())]
-    table = totals.groupBy(*numbered).agg(F.sum("n").alias("n")).toArrow().sort_by([(n, "ascending") for n in names])
-    cells, available = np.stack([table[name].to_numpy() for name in names], axis=1), table["n"].to_numpy()
-
-    marginals = []
-    for cell_values, (column, target) in zip(cells.T, targets.items()):
-        supply = np.bincount(cell_values, available, len(values[column]) + 1)
-        flattened = isinstance(target, Flattened)
-        weights = supply**target.exponent if flattened else np.array([*map(target.get, values[column]), 0.0])
-        marginals.append(_share_out(token_share * available.sum(), weights, supply))
-    probabilities, miss = rake(cells, available, marginals)
+    size = F.greatest(tokens, F.lit(0)).cast("double")
+    keys = [_key(documents, column, target, size) for column, target in targets.items()]
+    dimensions = {f"d{number}": target for number, target in enumerate(targets.values())}
+    sized = documents.select(*keys, size).toDF(*dimensions, "n")
+    totals = stored(sized.groupBy(*dimensions).agg(F.sum("n").alias("n")), "mixture-totals")
+    width = sum((F.coalesce(F.octet_length(name), F.lit(0)) + 8 for name in dimensions), F.lit(8))
+    n_bytes, n_tokens = (total or 0 for total in totals.agg(F.sum(width), F.sum("n")).first())
+    fit = _fit_in_memory if n_bytes <= local_bytes else _fit_by_joins
+    cells, miss = fit(totals, dimensions, token_share * n_tokens)
     if miss > 10 * TOLERANCE:
         _log.warning("the mixture's targets cannot all be met; one is missed by %.1f%%", 100 * miss)
-    return Mixture(values, cells, probabilities, miss)
+    return Mixture(keys, cells, miss)
 
 
 def rake(cells: np.ndarray, available: np.ndarray, marginals: Sequence[np.ndarray]) -> tuple[np.ndarray, float]:
@@ -112,8 +111,9 @@ def rake(cells: np.ndarray, available: np.ndarray, marginals: Sequence[np.ndarra
         miss = 0.0
         for cell_values, wanted in zip(cells.T, marginals):
             got = np.bincount(cell_values, available * np.minimum(rates, 1), len(wanted))
-            miss = max(miss, (np.abs(got - wanted) / np.maximum(wanted, 1)).max())
-            rates = np.minimum(rates * np.divide(wanted, got, out=np.zeros(len(got)), where=got > 0)[cell_values], 1e9)
+            miss = max(miss, (np.abs(got - wanted) / np.maximum(wanted, 1)).max(initial=0))
+            factors = np.divide(wanted, got, out=np.zeros(len(got)), where=got > 0)
+            rates = np.minimum(rates * factors[cell_values], _MAX_RATE)
         if miss <= TOLERANCE:
             break
     return np.minimum(rates, 1), float(miss)
@@ -126,28 +126,85 @@ def sample_mixture(documents: DataFrame, mixture: Mixture, key: str = "doc_id",
     the same number. A combination that the mixture has not seen gets probability 0. An empty table stays
     empty. Other columns are kept; the two named ones are replaced.
     """
-    cell, rate = unused_name(documents, "cell"), unused_name(documents, "rate")
-    shape = [len(named) + 1 for named in mixture.values.values()]
-    table = pa.table({cell: np.ravel_multi_index(mixture.cells.T, shape), rate: mixture.probabilities})
-    number = F.lit(0).cast("long")
-    for (column, named), size in zip(mixture.values.items(), shape):
-        number = number * size + _value_number(F.col(column).cast("string"), named)
-    rates = F.broadcast(documents.sparkSession.createDataFrame(table))
+    *names, rate = (unused_name(documents, name) for name in mixture.cells.columns)
+    same = [value.eqNullSafe(F.col(name)) for value, name in zip(mixture.keys, names)]
     probability = F.coalesce(rate, F.lit(0.0))
     drawn = {"probability": probability, "sampled": uniform(key, seed=seed) < probability}
-    return documents.withColumn(cell, number).join(rates, cell, "left").withColumns(drawn).drop(cell, rate)
+    return documents.join(mixture.cells.toDF(*names, rate), same, "left").withColumns(drawn).drop(*names, rate)
 
 
-def _named_values(totals: DataFrame, column: str, target: Target) -> list[str]:
+def _key(documents: DataFrame, column: str, target: Target, size: Column) -> Column:
+    """A document's value in one dimension. If the target names values, all others count as null."""
+    value = F.col(column).cast("string")
     if not isinstance(target, Flattened):
-        return sorted(target)
-    sums = totals.where(F.col(column).isNotNull()).groupBy(column).agg(F.sum("n").alias("n"))
-    return sorted(row[column] for row in sums.orderBy(F.desc("n"), column).limit(target.values).collect())
-
-
-def _value_number(value: Column, named: list[str]) -> Column:
-    place = F.array_position(F.lit(named).cast("array<string>"), value)
-    return F.when(place > 0, place - 1).otherwise(len(named))
+        return F.when(value.isin(list(target)), value)
+    if target.values is None:
+        return value
+    sums = documents.where(value.isNotNull()).groupBy(value.alias("value")).agg(F.sum(size).alias("n"))
+    largest = sums.orderBy(F.desc("n"), "value").limit(target.values).collect()
+    return F.when(value.isin([row["value"] for row in largest]), value)
+
+
+def _fit_in_memory(totals: DataFrame, dimensions: Mapping[str, Target], budget: float) -> tuple[DataFrame, float]:
+    table = totals.toArrow().sort_by([(name, "ascending") for name in dimensions])
+    available, numbers, marginals = table["n"].to_numpy(), [], []
+    for name, target in dimensions.items():
+        coded = table[name].combine_chunks().dictionary_encode(null_encoding="encode")
+        numbers.append(coded.indices.to_numpy())
+        supply = np.bincount(numbers[-1], available, len(coded.dictionary))
+        if isinstance(target, Flattened):
+            weights = supply**target.exponent
+        else:
+            weights = np.array([target.get(value, 0.0) for value in coded.dictionary.to_pylist()])
+        marginals.append(_share_out(budget, weights, supply))
+    rates, miss = rake(np.stack(numbers, axis=1), available, marginals)
+    cells = table.select(list(dimensions)).append_column("rate", pa.array(rates))
+    return F.broadcast(totals.sparkSession.createDataFrame(cells)), miss
+
+
+def _fit_by_joins(totals: DataFrame, dimensions: Mapping[str, Target], budget: float) -> tuple[DataFrame, float]:
+    """The steps of `rake` on a table of any size. Only single numbers are collected."""
+    marginals = {name: _marginal(totals, name, target, budget) for name, target in dimensions.items()}
+    cells, capped = totals.withColumn("rate", F.lit(1.0)), F.least("rate", F.lit(1.0))
+    got, wanted = F.col("got"), F.col("wanted")
+    factor = F.when(got > 0, wanted / got).otherwise(0.0).alias("factor")
+    distance = (F.abs(got - wanted) / F.greatest(wanted, F.lit(1.0))).alias("miss")
+    for _ in range(MAX_ROUNDS):
+        misses = []
+        for name, marginal in marginals.items():
+            same = F.col(name).eqNullSafe(F.col("value"))
+            sums = cells.groupBy(name).agg(F.sum(F.col("n") * capped).alias("got"))
+            factors = stored(sums.join(marginal, same).select("value", factor, distance), "mixture-factors")
+            rate = F.least(F.col("rate") * F.col("factor"), F.lit(_MAX_RATE))
+            cells = cells.join(factors, same).select(*dimensions, "n", rate.alias("rate"))
+            misses.append(factors.select("miss"))
+        cells = stored(cells, "mixture-rates")
+        miss = reduce(lambda a, b: a.union(b), misses).agg(F.max("miss")).first()[0]
+        if miss <= TOLERANCE:
+            break
+    return cells.select(*dimensions, capped.alias("rate")), miss
+
+
+def _marginal(totals: DataFrame, name: str, target: Target, budget: float) -> DataFrame:
+    """The tokens `wanted` of each `value` of a dimension, divided as by `_share_out`."""
+    supply, weight = F.col("supply"), F.col("weight")
+    values = totals.groupBy(F.col(name).alias("value")).agg(F.sum("n").alias("supply"))
+    if isinstance(target, Flattened):
+        values = values.withColumn("weight", supply**target.exponent)
+    else:
+        named = [(value, float(share)) for value, share in target.items()]
+        values = values.join(small_frame(totals.sparkSession, named, "value string, weight double"), "value", "left")
+    values, usable = stored(values, "mixture-values"), (weight > 0) & (supply > 0)
+    # The tokens per unit of weight rise until no further value runs short.
+    level, n_open = 0.0, None
+    while True:
+        short = weight * level > supply
+        sums = F.count_if(~short), F.sum(F.when(short, supply).otherwise(0.0)), F.sum(F.when(~short, weight))
+        still_open, taken, open_weight = values.where(usable).agg(*sums).first()
+        if still_open in (0, n_open):
+            break
+        level, n_open = max(level, (budget - taken) / open_weight), still_open
+    return values.select("value", F.when(usable, F.least(supply, weight * level)).otherwise(0.0).alias("wanted"))
 
 
 def _share_out(budget: float, weights: np.ndarray, supply: np.ndarray) -> np.ndarray:

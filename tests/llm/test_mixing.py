@@ -52,6 +52,33 @@ def test_a_value_with_too_few_tokens_is_taken_whole_and_small_values_share(corpu
     assert shares(pooled, "source", F.col("probability"))["hot"] == pytest.approx(0.5, abs=1e-3)
 
 
+@pytest.mark.parametrize("options", [{}, {"local_bytes": 0}])
+def test_every_source_of_a_long_tail_gets_its_own_share(spark, options):
+    frame = spark.range(1500).selectExpr(
+        "id AS doc_id",
+        "CASE WHEN id >= 1000 THEN 'hot' WHEN id > 0 THEN concat('s', id) END AS source",
+        "10 AS n_tokens",
+    )
+    drawn = sample_mixture(frame, fit_mixture(frame, {"source": Flattened()}, 0.5, **options))
+    small = 750 / (500**0.7 + 1000)
+    expected = [small] * 1000 + [small * 500**0.7 / 500] * 500
+    assert [chance for _, chance in rows(drawn, "doc_id", "probability")] == pytest.approx(expected)
+
+
+@pytest.mark.parametrize(
+    "targets, token_share",
+    [
+        ({"source": Flattened(), "lang": {"aa": 1, "bb": 1, "absent": 1}, "topic": Flattened(0)}, 0.2),
+        ({"source": Flattened(0)}, 0.5),
+        ({"source": {"hot": 1, "s1": 2}}, 0.9),
+    ],
+)
+def test_raking_by_joins_equals_raking_in_memory(corpus, many_tasks, targets, token_share):
+    local, joined = fit_mixture(corpus, targets, token_share), fit_mixture(corpus, targets, token_share, local_bytes=0)
+    expected, found = (dict(rows(sample_mixture(corpus, fit), "doc_id", "probability")) for fit in (local, joined))
+    assert found == pytest.approx(expected, rel=1e-9) and joined.miss == pytest.approx(local.miss, abs=1e-9)
+
+
 def test_odd_rows(spark):
     values = [(1, None, None), (None, "a", 5), (None, "a", 5), (2, "a", -1), (3, None, 10)]
     frame = small_frame(spark, values, "doc_id long, source string, n_tokens long")
