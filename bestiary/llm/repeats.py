@@ -35,7 +35,7 @@ from bestiary.llm.shared_hashes import shared_hashes
 from bestiary.llm.suffix_array import maximal_repeats
 
 LEAST_REPEAT = 100
-# An anchor with more distinct spans than this is partitioned further, by whole windows.
+# An anchor with more distinct spans than this is too large for one suffix array, and is spread over tasks.
 CROWDED_SPANS = 1000
 _SPANS_AT_ONCE = 2000
 # A document is known by its id, with null last, and by a hash of its text in case ids repeat.
@@ -101,9 +101,12 @@ def remove_repeats(documents: DataFrame, least: int = LEAST_REPEAT, crowded: int
 def repeat_groups(documents: DataFrame, least: int = LEAST_REPEAT, crowded: int = CROWDED_SPANS) -> DataFrame:
     """Every occurrence of every maximal repeat: `repeat_id` (a digest of its bytes), `length`, `doc_id` and `start`.
 
-    A text that several documents have is one repeat as a whole. Odd rows are treated as in `remove_repeats`.
+    A text that several documents have is one repeat as a whole. Any other repeat that crosses the border of a span
+    comes as a chain of overlapping ones. `crowded` decides how an anchor's repeats are found, and does not change
+    them. Odd rows are treated as in `remove_repeats`.
     """
-    index = _index(documents, least, crowded)
+    index = _index(documents, least)
+    hot = _crowded_anchors(index.distinct, crowded)
 
     def occurrences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for spans in _partitions(batches, lone_spans=True):
@@ -117,8 +120,10 @@ def repeat_groups(documents: DataFrame, least: int = LEAST_REPEAT, crowded: int
             )
 
     schema = "anchor long, span_hash long, span binary, offset long, length long"
-    repeated = F.substring("span", F.col("offset").cast("int") + 1, F.col("length").cast("int"))
-    found = _by_anchor(index.distinct).mapInArrow(occurrences, schema).withColumn("repeat_id", _digest(repeated))
+    found = _by_anchor(index.distinct.join(hot, "anchor", "left_anti")).mapInArrow(occurrences, schema)
+    found = found.withColumn("repeat_id", _repeat_id())
+    if not hot.isEmpty():
+        found = found.unionByName(_crowded_occurrences(index.distinct.join(hot, "anchor", "left_semi"), least))
     placed = found.drop("span").join(index.spans.select(*_SPAN, *_DOCUMENT, "starts"), list(_SPAN))
     placed = placed.join(index.documents.select(*_DOCUMENT, "digest"), list(_DOCUMENT)).withColumn(
         "start", F.explode("starts")
@@ -145,7 +150,11 @@ def _digest(content: Column) -> Column:
     return F.unhex(F.left(F.sha2(content, 256), F.lit(32)))
 
 
-def _index(documents: DataFrame, least: int, crowded: int) -> _Index:
+def _repeat_id() -> Column:
+    return _digest(F.substring("span", F.col("offset").cast("int") + 1, F.col("length").cast("int")))
+
+
+def _index(documents: DataFrame, least: int, crowded: int | None = None) -> _Index:
     texts = documents.select("doc_id", _key().alias("key"), _variant().alias("variant"), _bytes().alias("text"))
     texts = texts.where(F.length("text") >= least)
     described = texts.withColumns({"digest": _digest(F.col("text")), "size": F.length("text")}).drop("text")
@@ -167,7 +176,9 @@ def _index(documents: DataFrame, least: int, crowded: int) -> _Index:
     shared = shared_hashes(texts, hasher, expected).join(originals, "digest").select("first.*", "shared")
     schema = "key long, variant long, anchor long, span binary, starts array<long>"
     spans = texts.drop("doc_id").join(stored(shared, "anchors"), list(_DOCUMENT)).mapInArrow(cut_out, schema)
-    spans = _uncrowded(stored(_with_hash(spans), "spans"), least, crowded)
+    spans = stored(_with_hash(spans), "spans")
+    if crowded is not None:
+        spans = _uncrowded(spans, least, crowded)
     distinct = spans.groupBy(*_SPAN).agg(
         F.min(F.struct(*_DOCUMENT, F.col("starts")[0].alias("start"))).alias("first"),
         F.max(F.struct(*_DOCUMENT, F.array_max("starts").alias("start"))).alias("last"),
@@ -181,10 +192,36 @@ def _with_hash(spans: DataFrame) -> DataFrame:
     return spans.withColumns({"span_hash": F.xxhash64("span"), "size": F.length("span")})
 
 
+def _crowded_anchors(spans: DataFrame, crowded: int) -> DataFrame:
+    sizes = spans.select(*_SPAN).distinct().groupBy("anchor").count()
+    return stored(sizes.where(F.col("count") > crowded).select("anchor"), "crowded-anchors")
+
+
+def _crowded_occurrences(distinct: DataFrame, least: int) -> DataFrame:
+    """What the interval scan would find in these spans, by aggregations, so that no task holds a whole anchor."""
+    offset, size = F.col("offset"), F.length("span")
+    # Both are empty at the edge of a span, which differs from everything.
+    before = F.substring("span", offset, (offset > 0).cast("int"))
+    after = F.substring("span", offset + F.col("length") + 1, 1)
+
+    def repeated(parts: DataFrame, *neighbours: Column) -> DataFrame:
+        """The parts that occur more than once, and not always beside the same neighbour."""
+        parts, wanted = parts.withColumn("repeat_id", _repeat_id()), F.sum(F.col("recurs").cast("int") + 1) > 1
+        for byte in neighbours:
+            wanted &= (F.min(byte) != F.max(byte)) | (F.min(F.length(byte)) == 0)
+        repeats = parts.groupBy("repeat_id").agg(wanted.alias("wanted")).where("wanted")
+        return parts.join(repeats, "repeat_id", "left_semi")
+
+    # A maximal repeat starts with a window that cannot be extended to the left, so only those are lengthened.
+    windows = distinct.withColumn("offset", F.explode(F.sequence(F.lit(0), size - least)))
+    starts = stored(repeated(windows.withColumn("length", F.lit(least)), before), "repeat-starts")
+    parts = starts.withColumn("length", F.explode(F.sequence(F.lit(least), size - offset)))
+    return repeated(parts, before, after).select(*_SPAN, "span", "offset", "length", "repeat_id")
+
+
 def _uncrowded(spans: DataFrame, least: int, crowded: int) -> DataFrame:
     """Cut the spans of crowded anchors into single windows, each anchored at its own hash."""
-    sizes = spans.select(*_SPAN).distinct().groupBy("anchor").count()
-    hot = stored(sizes.where(F.col("count") > crowded).select("anchor"), "crowded-anchors")
+    hot = _crowded_anchors(spans, crowded)
     if hot.isEmpty():
         return spans
     window = F.substring("span", F.col("shift") + 1, least)
