@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 SALTS_PER_TASK = 4
 TILE_SIZE = 512
+# Rows of a few numbers each; this many take some tens of MB.
+BROADCAST_ROWS = 500_000
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -35,6 +37,30 @@ def salted_join(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def frequency_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    frequency: str,
+    how: str = "inner",
+    broadcast_rows: int = BROADCAST_ROWS,
+) -> DataFrame:
+    """An inner or left join of `rows` to a written `lookup` that says how frequent each key is among them.
+
+    `lookup` has one row of fixed width per key. Its most frequent keys, never more than `broadcast_rows`, are
+    broadcast, so their rows stay where they are. Only the rows of the other keys are shuffled, and none of
+    those keys has more than one in `broadcast_rows` of the total.
+    """
+    keys = list(keys)
+    n_keys, total = lookup.agg(F.count("*"), F.sum(frequency)).first()
+    if n_keys <= broadcast_rows:
+        return rows.join(F.broadcast(lookup), keys, how)
+    is_frequent = F.col(frequency) > total // broadcast_rows
+    frequent = F.broadcast(lookup.where(is_frequent))
+    others = rows.join(frequent, keys, "left_anti").join(lookup.where(~is_frequent), keys, how)
+    return rows.join(frequent, keys).unionByName(others)
+
+
 def tiled_self_join(
     rows: DataFrame, key: str, member: str, tile_size: int = TILE_SIZE, may_be_left: Column | None = None
 ) -> DataFrame:
