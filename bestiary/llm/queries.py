@@ -1,15 +1,28 @@
 """The corpus operators applied to a data folder with production settings, each a function of `(spark, data_dir)`.
 
-The folder holds `documents` (doc_id, text, lang, source, n_chars), `pages` (page_id, url, html) and
-`embeddings` (vec_id, embedding, label) as Parquet.
+The folder holds `documents` (doc_id, text, lang, source, n_chars), `pages` (page_id, url, html),
+`embeddings` (vec_id, embedding, label) and `benchmark` (item_id, text) as Parquet.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bestiary.llm import embedding_dedup, extraction, jaccard, language, mixing, packing, quality, repeats, secret_scan
-from bestiary.llm.frames import for_kernels
-from bestiary.sources.dataset import read_input
+from bestiary.llm import (
+    alignment,
+    embedding_dedup,
+    extraction,
+    host_rules,
+    jaccard,
+    language,
+    mixing,
+    packing,
+    quality,
+    repeats,
+    search,
+    secret_scan,
+)
+from bestiary.llm.frames import for_kernels, stored
+from bestiary.sources.dataset import read_input, read_spread
 
 MIXTURE_TARGETS = {"source": mixing.Flattened(), "lang": mixing.Flattened(), "topic": mixing.Flattened()}
 MIXTURE_TOKEN_SHARE = 0.5
@@ -89,6 +102,30 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard.jaccard_components(_texts(spark, data_dir, "documents")).drop("text_hash")
 
 
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, which shows where test items have leaked."""
+    return search.search(_texts(spark, data_dir, "documents"), read_input(spark, data_dir, "benchmark"))
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's tokens line up under two tokenizers, and how usual its pairs of tokens are."""
+    aligned = alignment.align_tokens(_texts(spark, data_dir, "documents").select("doc_id", "text"))
+    sizes = ("n_a", "n_b", "n_groups", "n_links")
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    scored = alignment.with_link_counts(aligned.select("doc_id", *sizes, digest, "links"))
+    return scored.select("doc_id", *sizes, "n_best", "count_sum", "groups_sha256")
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's measures and failed rules, the verdict on its source, and whether it stays."""
+    documents = read_spread(spark, data_dir, "documents").select("doc_id", F.col("source").alias("host"), "text")
+    measured = stored(host_rules.apply_rules(documents).drop("text"), "rule-measures")
+    judged = host_rules.apply_host_verdicts(measured, host_rules.judge_hosts(measured))
+    measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    failed = F.array_join("failed_rules", ",").alias("failed_rules")
+    return judged.select("doc_id", *measures, "base_failed", "kept", failed, "host", "host_junk_rate", "host_verdict")
+
+
 def with_mixture_columns(documents: DataFrame) -> DataFrame:
     """Add the `topic` and `n_tokens` that the documents table lacks."""
     return documents.withColumns({"topic": mixing.keyword_topic("text"), "n_tokens": mixing.word_count("text")})

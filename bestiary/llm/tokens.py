@@ -1,17 +1,22 @@
-"""Token ids of whole texts, from a byte-level BPE file of the `tokenizers` library."""
+"""Token ids of whole texts, from a byte-level BPE file of the `tokenizers` library or a SentencePiece model."""
 
 import json
 import os
+from abc import ABC, abstractmethod
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from bestiary.llm.arrays import binaries, borders_of, bytes_of, ranges
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
+DEFAULT_PIECE_MODEL = "piece_bpe_32k.model"
+# What SentencePiece writes for a space.
+SPACE_MARK = "\u2581"
 # The words whose ids one worker remembers; about 150 bytes each.
 REMEMBERED_WORDS = 600_000
 _WORDS_PER_CALL = 4096
@@ -23,14 +28,68 @@ def read_tokenizer(path: str | None = None) -> str:
     return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text(encoding="utf-8")
 
 
-class Encoder:
+def read_piece_model(path: str | None = None) -> bytes:
+    """The content of a SentencePiece model; by default `piece_bpe_32k.model` in the folder TOKENIZER_DIR."""
+    return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_PIECE_MODEL)).read_bytes()
+
+
+def without_special_tokens(definition: str) -> str:
+    """A tokenizer that reads the strings of its special tokens as plain text."""
+    parts = json.loads(definition)
+    return json.dumps({**parts, "added_tokens": [token for token in parts["added_tokens"] if not token["special"]]})
+
+
+class _ByWord(ABC):
+    """Cuts texts where a token must end, and remembers the ids of the first `remembered` words."""
+
+    def __init__(self, remembered: int) -> None:
+        self._remembered = remembered
+        self._known: dict[bytes, bytes] = {}
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, end to end, and how many each has."""
+        data, borders = bytes_of(texts)
+        cuts = self._cuts(data, borders)
+        words = binaries(data, cuts).dictionary_encode()
+        encoded = self._look_up(words.dictionary.to_pylist())
+        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
+        which = words.indices.to_numpy()
+        ids = np.frombuffer(b"".join(encoded), "<u4")[ranges(borders_of(sizes)[which], sizes[which])]
+        return ids, np.diff(borders_of(sizes[which])[np.searchsorted(cuts, borders)])
+
+    @abstractmethod
+    def _cuts(self, data: np.ndarray, borders: np.ndarray) -> np.ndarray:
+        """The borders of the texts and of the words in them, ascending."""
+
+    @abstractmethod
+    def _ids(self, words: list[bytes]) -> list[list[int]]:
+        """What the tokenizer makes of each word."""
+
+    def _look_up(self, words: list[bytes]) -> list[bytes]:
+        encoded = list(map(self._known.get, words))
+        missing = [place for place, ids in enumerate(encoded) if ids is None]
+        for start in range(0, len(missing), _WORDS_PER_CALL):
+            places = missing[start : start + _WORDS_PER_CALL]
+            id_lists = self._ids([words[place] for place in places])
+            packed = np.fromiter(chain.from_iterable(id_lists), "<u4").tobytes()
+            at = 0
+            for place, ids in zip(places, id_lists):
+                encoded[place] = packed[at : (at := at + 4 * len(ids))]
+                # Frequent words come early, so a full memory is kept as it is.
+                if len(self._known) < self._remembered and len(words[place]) <= 32:
+                    self._known[words[place]] = encoded[place]
+        return encoded
+
+
+class Encoder(_ByWord):
     """Gives the tokenizer's ids, but asks it only once for each word.
 
     A byte-level tokenizer never joins a letter to what follows a word, or anything printed to white space
     after it, so texts can be cut there. Any other kind of tokenizer is given whole texts.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, remembered: int = REMEMBERED_WORDS) -> None:
+        super().__init__(remembered)
         # A task has one core. The tokenizer would start a thread for each of the machine's, with its own cache.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
@@ -48,18 +107,15 @@ class Encoder:
             and all(token["content"].split() == [token["content"]] for token in added)
         )
         self._safe = _safe_cuts([token["content"].encode() for token in added]) if by_word else None
-        self._known: dict[bytes, bytes] = {}
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, end to end, and how many each has."""
-        data, borders = bytes_of(texts)
-        cuts = self._cuts(data, borders)
-        words = binaries(data, cuts).dictionary_encode()
-        encoded = self._look_up(words.dictionary.to_pylist())
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-        which = words.indices.to_numpy()
-        ids = np.frombuffer(b"".join(encoded), "<u4")[ranges(borders_of(sizes)[which], sizes[which])]
-        return ids, np.diff(borders_of(sizes[which])[np.searchsorted(cuts, borders)])
+    def token_bytes(self) -> list[bytes]:
+        """What each id of a byte-level vocabulary stands for."""
+        # Printable bytes stand for themselves, and the others for the code points from 256 on, in order.
+        shown = {chr(byte): byte for byte in range(0x21, 0x100) if chr(byte).isprintable()}
+        hidden = (byte for byte in range(0x100) if chr(byte) not in shown)
+        byte_of = shown | {chr(code): byte for code, byte in enumerate(hidden, 0x100)}
+        entries = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+        return [bytes(map(byte_of.__getitem__, entry)) for entry in entries]
 
     def _cuts(self, data: np.ndarray, borders: np.ndarray) -> np.ndarray:
         cut = np.zeros(len(data) + 1, bool)
@@ -75,21 +131,42 @@ class Encoder:
         cut[borders] = True
         return np.flatnonzero(cut)
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        encoded = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[start : start + _WORDS_PER_CALL]
-            found = self._tokenizer.encode_batch_fast([words[place].decode() for place in places], False, False)
-            id_lists = [encoding.ids for encoding in found]
-            packed = np.fromiter(chain.from_iterable(id_lists), "<u4").tobytes()
-            at = 0
-            for place, ids in zip(places, id_lists):
-                encoded[place] = packed[at : (at := at + 4 * len(ids))]
-                # Frequent words come early, so a full memory is kept as it is.
-                if len(self._known) < REMEMBERED_WORDS and len(words[place]) <= 32:
-                    self._known[words[place]] = encoded[place]
-        return encoded
+    def _ids(self, words: list[bytes]) -> list[list[int]]:
+        found = self._tokenizer.encode_batch_fast([word.decode() for word in words], False, False)
+        return [encoding.ids for encoding in found]
+
+
+class PieceEncoder(_ByWord):
+    """Gives a SentencePiece model's ids. Each text comes with the space that the model puts before it.
+
+    Unless the model has pieces that span words, it is asked only once for each word.
+    """
+
+    def __init__(self, model: bytes, remembered: int = REMEMBERED_WORDS) -> None:
+        super().__init__(remembered)
+        self._model = SentencePieceProcessor(model_proto=model)
+        self._pieces = self._model.id_to_piece(list(range(len(self._model))))
+        self._by_word = not any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in self._pieces)
+
+    def token_bytes(self) -> list[bytes]:
+        """What each id stands for: its piece with spaces restored, or the byte HH for `<0xHH>`."""
+        return [
+            bytes.fromhex(piece[3:5]) if self._model.is_byte(id) else piece.replace(SPACE_MARK, " ").encode()
+            for id, piece in enumerate(self._pieces)
+        ]
+
+    def _cuts(self, data: np.ndarray, borders: np.ndarray) -> np.ndarray:
+        cut = np.zeros(len(data) + 1, bool)
+        if self._by_word:
+            # A space joins those before it, and the mark itself counts as one.
+            cut[1:-1] = (data[1:] == 0x20) & (data[:-1] != 0x20) & (data[:-1] != SPACE_MARK.encode()[-1])
+            # The model gives nothing for a word that is only its space.
+            cut[borders[1:] - 1] = False
+        cut[borders] = True
+        return np.flatnonzero(cut)
+
+    def _ids(self, words: list[bytes]) -> list[list[int]]:
+        return self._model.encode([word[1:].decode() for word in words], num_threads=1)
 
 
 def _safe_cuts(added_tokens: list[bytes]) -> np.ndarray:
