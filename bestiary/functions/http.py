@@ -3,17 +3,33 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from bestiary.functions.instants import MICROS_PER_SECOND
+
 OK = 200
 NOT_FOUND = 404
 THROTTLED = 429
 SERVER_ERRORS = range(500, 600)
 
+# The two forms of a Retry-After header (RFC 9110), with the blanks that may stand around any header's value.
+MONTHS = "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec".split()
+_WHOLE_SECONDS = r"\A[ \t]*([0-9]+)[ \t]*\z"
+_DATE = r"\A[ \t]*(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun), (\d\d) (\w{3}) (\d{4}) (\d\d):(\d\d):([0-5]\d) GMT[ \t]*\z"
+
 
 def address(base_url: str) -> Column:
     """The address of the document for the `id` column."""
     return F.concat(F.lit(base_url), F.col("id").cast("string"))
 
 
+def asked_seconds(retry_after: Column, answered_at: Column) -> Column:
+    """The wait that a Retry-After header asks for: 0 for a date that has passed, and null for any other form."""
+    day, month, year, *time = (F.regexp_extract(retry_after, _DATE, group) for group in range(1, 7))
+    parts = (part.try_cast("int") for part in (year, F.array_position(F.lit(MONTHS), month), day, *time))
+    until = (F.unix_micros(F.try_make_timestamp(*parts, F.lit("UTC"))) - F.unix_micros(answered_at)) / MICROS_PER_SECOND
+    given = F.regexp_extract(retry_after, _WHOLE_SECONDS, 1).try_cast("long")
+    return F.coalesce(given.cast("double"), F.when(until < 0, 0.0).otherwise(until))
+
+
 def is_server_error() -> Column:
     return F.col("status").between(SERVER_ERRORS[0], SERVER_ERRORS[-1])
 

@@ -9,7 +9,7 @@ from bestiary.functions import json_values as js
 from bestiary.jobs import harvest
 from bestiary.jobs.chains import Lake, harvest_load_clean
 from bestiary.model import DOCUMENT_SCHEMA
-from bestiary.operators import responses
+from bestiary.operators import responses, throttling
 from bestiary.operators.clean import for_serving, with_type_columns
 from bestiary.plans.common import adopted_creatures
 from bestiary.sources.dataset import read_input
@@ -74,6 +74,11 @@ def harvest_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.health(read_input(spark, data_dir, "api_responses"))
 
 
+def retry_after_waits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each wait that the service asked for, and whether the harvester tried again too early; for choosing a rate."""
+    return throttling.asked_waits(*(read_input(spark, data_dir, name) for name in ("api_responses", "response_headers")))
+
+
 def harvest_to_serving(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the batch chain from the service's answers to the clean table, and report that table."""
     log = read_input(spark, data_dir, "api_responses")

@@ -1,15 +1,17 @@
-"""Fetching one address, with time limits and retries. This is what runs inside the harvester's tasks.
+"""Fetching one address, with time limits, retries and a pace. This runs inside the harvester's tasks.
 
 Tasks receive this module's code with their work, so executors need no copy of the package.
 It must therefore take nothing but plain values from other modules of the package.
 """
 
 import sys
+import threading
 import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable
 from dataclasses import dataclass
+from email.utils import parsedate_to_datetime
 from http.client import HTTPException
 from typing import NamedTuple
 
@@ -20,6 +22,8 @@ from bestiary.functions.http import OK, SERVER_ERRORS, THROTTLED
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _READ_BYTES = 1 << 16
+# A bucket never slows below this share of its rate, and regains as much with every answer that is no refusal.
+_RATE_STEP = 1 / 64
 
 
 class Reply(NamedTuple):
@@ -28,6 +32,65 @@ class Reply(NamedTuple):
     retry_after: float = 0.0
 
 
+class Clock:
+    """The passing of time, which a test can replace."""
+
+    def now(self) -> float:
+        return time.monotonic()
+
+    def sleep(self, seconds: float) -> None:
+        time.sleep(seconds)
+
+
+class TokenBucket:
+    """Paces the threads of one task: at most `burst` requests at once, and `rate` a second over time.
+
+    A 429 halves the rate and holds all threads back for as long as the service asks. Other answers raise it
+    again in small steps, so the task settles near what the service allows.
+    """
+
+    def __init__(self, rate: float, burst: int = 1, clock: Clock = Clock()):
+        self.rate = self._full_rate = rate
+        self._tokens = self._burst = burst
+        self._clock, self._lock = clock, threading.Lock()
+        self._counted_at = clock.now()
+
+    def take(self) -> None:
+        """Wait until a request may be sent."""
+        while wait := self._time_to_token():
+            self._clock.sleep(wait)
+
+    def slow_down(self, pause_seconds: float) -> None:
+        with self._lock:
+            self.rate = max(self.rate / 2, self._full_rate * _RATE_STEP)
+            self._tokens, self._counted_at = 0, max(self._counted_at, self._clock.now() + pause_seconds)
+
+    def speed_up(self) -> None:
+        with self._lock:
+            self.rate = min(self.rate + self._full_rate * _RATE_STEP, self._full_rate)
+
+    def _time_to_token(self) -> float:
+        """Take a token and return 0, or say when there may be one."""
+        with self._lock:
+            now = self._clock.now()
+            tokens = min(self._tokens + (now - self._counted_at) * self.rate, self._burst)
+            if round(tokens, 6) < 1:
+                return (1 - tokens) / self.rate
+            self._tokens, self._counted_at = tokens - 1, now
+            return 0.0
+
+
+def asked_wait(retry_after: str, now: float) -> float:
+    """The seconds that a Retry-After header asks for at the epoch time `now`; 0 if it cannot be read."""
+    text = retry_after.strip(" \t")
+    if text.isascii() and text.isdecimal():
+        return float(text)
+    try:
+        return max(parsedate_to_datetime(text).timestamp() - now, 0.0) if text.endswith(" GMT") else 0.0
+    except ValueError:
+        return 0.0
+
+
 def http_get(url: str, timeout: float) -> Reply:
     """One GET. `timeout` limits each wait for the server and also the download as a whole."""
     deadline = time.monotonic() + timeout
@@ -43,8 +106,7 @@ def http_get(url: str, timeout: float) -> Reply:
             return Reply(response.status or OK, body.decode(errors="replace"))
     except urllib.error.HTTPError as refusal:
         with refusal:
-            wait = refusal.headers.get("Retry-After", "")
-            return Reply(refusal.code, None, float(wait) if wait.isdecimal() else 0.0)
+            return Reply(refusal.code, None, asked_wait(refusal.headers.get("Retry-After", ""), time.time()))
 
 
 @dataclass(frozen=True)
@@ -56,20 +118,30 @@ class Fetcher:
     first_wait_seconds: float = 1.0
     longest_wait_seconds: float = 60.0
     transport: Callable[[str, float], Reply] = http_get
+    clock: Clock = Clock()
 
     def __post_init__(self) -> None:
         if self.max_tries < 1:
             raise ValueError("max_tries must be at least 1")
 
-    def fetch(self, url: str) -> dict:
-        """Fetch one address, waiting twice as long after each failure, or as long as the service asks."""
+    def fetch(self, url: str, bucket: TokenBucket | None = None) -> dict:
+        """Fetch one address, waiting twice as long after each failure, or as long as the service asks.
+
+        With a `bucket`, every try waits for its turn too, and tells the bucket how it was received.
+        """
         for tries in range(1, self.max_tries + 1):
+            if bucket:
+                bucket.take()
             try:
-                (status, body, asked_wait), error = self.transport(url, self.timeout_seconds), None
+                (status, body, asked), error = self.transport(url, self.timeout_seconds), None
             except (OSError, HTTPException) as failure:
-                status, body, asked_wait, error = None, None, 0.0, f"{type(failure).__name__}: {failure}"
+                status, body, asked, error = None, None, 0.0, f"{type(failure).__name__}: {failure}"
             failed = status is None or status == THROTTLED or status in SERVER_ERRORS
+            if bucket and status == THROTTLED:
+                bucket.slow_down(min(asked, self.longest_wait_seconds))
+            elif bucket and not failed:
+                bucket.speed_up()
             if not failed or tries == self.max_tries:
                 break
-            time.sleep(min(max(self.first_wait_seconds * 2 ** (tries - 1), asked_wait), self.longest_wait_seconds))
+            self.clock.sleep(min(max(self.first_wait_seconds * 2 ** (tries - 1), asked), self.longest_wait_seconds))
         return {"tries": tries, "status": status, "body": body, "error": error}

@@ -7,6 +7,7 @@ and the `status` and `body` of the last. A failure is tried again, up to `max_tr
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 from typing import Protocol
 
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bestiary.functions import http
-from bestiary.sources.fetcher import Fetcher
+from bestiary.sources.fetcher import Fetcher, TokenBucket
 
 _REQUEST = ["snapshot_epoch", "id"]
 _ANSWER = pa.schema({"tries": pa.int32(), "status": pa.int32(), "body": pa.string(), "error": pa.string()})
@@ -58,24 +59,29 @@ class RecordedService:
 class LiveService:
     """Fetches `base_url` followed by the id, with at most `concurrency` requests open on the whole cluster.
 
+    With `requests_per_second`, each task gets an equal share of that rate, and lowers it when the service answers 429.
     A task that runs again fetches again, so write the answers before using them twice.
     """
 
     base_url: str
     concurrency: int = 8
     fetcher: Fetcher = Fetcher()
+    requests_per_second: float | None = None
 
     def __post_init__(self) -> None:
         if self.concurrency < 1:
             raise ValueError("concurrency must be at least 1")
+        if self.requests_per_second is not None and self.requests_per_second <= 0:
+            raise ValueError("requests_per_second must be positive")
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """A request that got no answer has a null `status` and the reason in `error`."""
         tasks = min(self.concurrency, requests.sparkSession.sparkContext.defaultParallelism)
-        threads, fetch = self.concurrency // tasks, self.fetcher.fetch
+        threads, fetcher, rate = self.concurrency // tasks, self.fetcher, self.requests_per_second
         step = threads * _BODIES_PER_THREAD
 
         def fetch_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            fetch = partial(fetcher.fetch, bucket=rate and TokenBucket(rate / tasks, clock=fetcher.clock))
             with ThreadPoolExecutor(threads) as pool:
                 for batch in batches:
                     for start in range(0, batch.num_rows, step):

@@ -50,6 +50,7 @@ def write_odd_tables(folder: Path, seed: int) -> str:
                 ("name", _TEXT),
             ],
         ),
+        "response_headers": (maker.headers(), [("response_id", _LONG), ("retry_after", _TEXT)]),
     }
     for name, (rows, fields) in tables.items():
         pq.write_table(pa.Table.from_pylist(rows, pa.schema(fields)), folder / f"{name}.parquet")
@@ -162,6 +163,11 @@ class _Maker:
             )
         return self._with_copies(rows)
 
+    def headers(self) -> list[dict]:
+        dates = ["Mon, 01 Jan 2024 01:00:07 GMT", "Sun, 31 Dec 2023 00:00:00 GMT", "Fri, 30 Feb 2024 00:00:00 GMT"]
+        values = [None, "", "0", "007", " 900\t", "450", "-5", "+5", "1.5", "9" * 20, "٣", "soon", "2024-01-01", *dates]
+        return self._with_copies([{"response_id": id, "retry_after": self.pick(values)} for id in range(0, 10_000, 3)])
+
     def _often(self) -> bool:
         return self.random.random() < 0.88
 
