@@ -27,9 +27,9 @@ def served_creatures(spark: SparkSession, data_dir: str) -> DataFrame:
     return for_serving(clean(read_input(spark, data_dir, "creatures")))
 
 
-def adopted_creatures(spark: SparkSession, data_dir: str, path: str) -> StoredTable:
+def adopted_creatures(spark: SparkSession, data_dir: str, path: str, *, by_id_range: bool = False) -> StoredTable:
     """A stored table that starts as the data folder's."""
-    return StoredTable(spark, path).adopt(read_spread(spark, data_dir, "creatures"))
+    return StoredTable(spark, path, by_id_range=by_id_range).adopt(read_spread(spark, data_dir, "creatures"))
 
 
 def epochs_to_run(rows: DataFrame) -> list[int]:

@@ -9,6 +9,9 @@ none, a failed job leaves the table as it was, and nothing is ever overwritten:
 An upsert writes only its own rows; reading hides the rows that they replace. The label names the
 unit of work, such as a snapshot or a micro-batch, so that repeating it changes nothing.
 A table has one writer at a time; a write that another has overtaken fails instead of being published.
+
+A table that gets many small upserts can be partitioned by ranges of ids inside each write. Spark then
+prunes the partitions that a batch does not touch.
 """
 
 import json
@@ -33,8 +36,12 @@ WHOLE, ADDED = "whole", "added"
 COMPACT_AFTER_WRITES = 16
 COMPACT_AT_SHARE = 0.25
 
+# Runs of 2 ** ID_RANGE_BITS consecutive ids are dealt in turn to this many partitions.
+ID_RANGE_BITS = 16
+ID_PARTITIONS = 1024
+
 _DESCRIPTION = "_table.json"
-_WRITTEN_IN = "_table_version"
+_WRITTEN_IN, _ID_RANGE = _HIDDEN = "_table_version", "_id_range"
 _LABEL = re.compile(r"[A-Za-z0-9-]*")
 
 
@@ -59,10 +66,11 @@ class _Description(NamedTuple):
 
 
 class Table:
-    """A table at a path; the first write creates it as version 0."""
+    """A table at a path; the first write creates it as version 0. Once upserted `by_id_range`, it stays so."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, *, by_id_range: bool = False):
         self.spark = spark
+        self._by_id_range = by_id_range
         self.folder = Folder(spark, path)
         self._kinds = {kind: self.folder / kind for kind in (ADDED, WHOLE)}
         self._descriptions: dict[Write, _Description] = {}
@@ -86,35 +94,38 @@ class Table:
     def schema(self) -> StructType:
         """The columns as of the newest write."""
         schema = self._describe(self._in_effect()[-1]).table_schema
-        return StructType([field for field in schema if field.name != _WRITTEN_IN])
+        return StructType([field for field in schema if field.name not in _HIDDEN])
 
-    def read(self, version: int | None = None, *, tombstones: bool = False) -> DataFrame:
+    def read(self, version: int | None = None, *, tombstones: bool = False, near: DataFrame | None = None) -> DataFrame:
         """The rows as of a version, by default the newest, under the schema of that version.
 
         Where upserted rows have a `_change_type`, preimages are never current and a delete is a
         tombstone, which hides its key and is itself shown only on request.
+        With `near`, partitions that hold none of its ids are left out; other ids may still be there.
         """
-        return self._current(self._in_effect(version), tombstones).drop(_WRITTEN_IN)
+        writes = self._in_effect(version)
+        return self._current(writes, tombstones, self._partitions(writes, near)).drop(*_HIDDEN)
 
-    def read_or(self, like: DataFrame, *, tombstones: bool = False) -> DataFrame:
+    def read_or(self, like: DataFrame, *, tombstones: bool = False, near: DataFrame | None = None) -> DataFrame:
         """The current rows, or no rows with the columns of `like` before the first write."""
-        return self.read(tombstones=tombstones) if self.exists() else like.limit(0)
+        return self.read(tombstones=tombstones, near=near) if self.exists() else like.limit(0)
 
-    def recent_rows(self) -> DataFrame:
+    def recent_rows(self, near: DataFrame | None = None) -> DataFrame:
         """The current rows and those replaced since the last compaction, in a plain scan.
 
         For jobs that group by key anyway and can tell a key's latest row themselves.
         """
-        return self.rows_of(self._in_effect())
+        return self.rows_of(self._in_effect(), near)
 
-    def rows_of(self, writes: Sequence[Write]) -> DataFrame:
+    def rows_of(self, writes: Sequence[Write], near: DataFrame | None = None) -> DataFrame:
         """The rows that these writes brought, replaced since or not."""
-        return self._scan(writes, self._describe(writes[-1]).table_schema).drop(_WRITTEN_IN)
+        rows = self._scan(writes, self._describe(writes[-1]).table_schema)
+        return rows.where(self._partitions(writes, near)).drop(*_HIDDEN)
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """All appended or upserted rows, past and future, as a stream under the current schema."""
         reader = self.spark.readStream.schema(self.schema()).options(**stream_options(files_per_batch))
-        return reader.parquet(f"{self.folder.path}/{ADDED}/*")
+        return reader.parquet(f"{self.folder.path}/{ADDED}/*", recursiveFileLookup=True)
 
     def require_absent(self) -> None:
         """Fail if the path holds a table or any other data."""
@@ -148,6 +159,7 @@ class Table:
         targets = [self.folder / write.path for write in writes]
         if keys:
             rows = rows.withColumn(_WRITTEN_IN, (place + first).cast("long"))
+        rows, partition_by = self._laid_out(rows, earlier) if keys else (rows, [])
         schema = rows.schema
         if earlier:
             before = self._describe(earlier[-1]).table_schema
@@ -155,9 +167,9 @@ class Table:
 
         pending = self.folder.pending()
         if len(writes) == 1:
-            rows.write.parquet(pending.path)
+            rows.write.partitionBy(*partition_by).parquet(pending.path)
         else:
-            rows.withColumn("_place", place).write.partitionBy("_place").parquet(pending.path)
+            rows.withColumn("_place", place).write.partitionBy("_place", *partition_by).parquet(pending.path)
         self._require_unchanged(earlier)
         for number, (write, target) in enumerate(zip(writes, targets)):
             files = pending if len(writes) == 1 else pending / f"_place={number}"
@@ -174,9 +186,25 @@ class Table:
         writes = self._in_effect()
         if len(writes) > 1:
             keys = self._describe(writes[-1]).keys
-            rows = self._current(writes, tombstones=True).hint("rebalance", *keys[:1])
-            rows = rows.sortWithinPartitions(keys[0]) if keys else rows
-            self._write_whole(rows, Write(writes[-1].version, WHOLE, ""), keys)
+            rows, partition_by = self._laid_out(self._current(writes, True, F.lit(True)), writes)
+            rows = rows if partition_by else rows.hint("rebalance", *keys[:1])
+            rows = rows.sortWithinPartitions(*partition_by, keys[0]) if keys else rows
+            self._write_whole(rows, Write(writes[-1].version, WHOLE, ""), keys, partition_by)
+
+    def _has_id_ranges(self, writes: Sequence[Write]) -> bool:
+        return bool(writes) and _ID_RANGE in self._describe(writes[-1]).table_schema.names
+
+    def _laid_out(self, rows: DataFrame, earlier: Sequence[Write]) -> tuple[DataFrame, list[str]]:
+        """Rows ready to be written, and the columns to partition them by."""
+        if self._by_id_range or self._has_id_ranges(earlier):
+            return rows.withColumn(_ID_RANGE, _id_range()).hint("rebalance", _ID_RANGE), [_ID_RANGE]
+        return rows, []
+
+    def _partitions(self, writes: Sequence[Write], near: DataFrame | None) -> Column:
+        """Whether a row's partition can hold an id of `near`. Rows from before the table had any always can."""
+        if near is None or not self._has_id_ranges(writes):
+            return F.lit(True)
+        return F.col(_ID_RANGE).isNull() | F.col(_ID_RANGE).isin(near.agg(F.collect_set(_id_range())).first()[0])
 
     def _compaction_pays(self) -> bool:
         base, *later = self._in_effect()
@@ -192,14 +220,15 @@ class Table:
         start = max((place for place, write in enumerate(writes) if write.kind == WHOLE), default=0)
         return writes[start:]
 
-    def _current(self, writes: list[Write], tombstones: bool) -> DataFrame:
+    def _current(self, writes: list[Write], tombstones: bool, partitions: Column) -> DataFrame:
         _, schema, keys = self._describe(writes[-1])
-        rows = self._scan(writes, schema)
+        rows = self._scan(writes, schema).where(partitions)
         if not keys:
             return rows
         if len(writes) > 1:
             # Only the keys of later writes are gathered; whole rows are filtered, never regrouped.
-            newest = self._scan(writes[1:], schema).groupBy(*keys).agg(F.max(_WRITTEN_IN).alias(_WRITTEN_IN))
+            later = self._scan(writes[1:], schema).where(partitions)
+            newest = later.groupBy(*keys).agg(F.max(_WRITTEN_IN).alias(_WRITTEN_IN))
             replaced = [F.col(f"old.{key}") == F.col(f"new.{key}") for key in keys]
             replaced.append(F.coalesce(f"old.{_WRITTEN_IN}", F.lit(-1)) < F.col(f"new.{_WRITTEN_IN}"))
             rows = rows.alias("old").join(newest.alias("new"), replaced, "left_anti")
@@ -212,7 +241,9 @@ class Table:
         parts = []
         for _, group in groupby(writes, lambda write: (write.kind, type_sql(self._describe(write).file_schema))):
             alike = list(group)
-            reader = self.spark.read.schema(self._describe(alike[0]).file_schema)
+            # Each write is a root of partitions, which Spark would otherwise take for a mistake.
+            reader = self.spark.read.option("ignoreInvalidPartitionPaths", True)
+            reader = reader.schema(self._describe(alike[0]).file_schema)
             parts.append(conform(reader.parquet(*((self.folder / write.path).path for write in alike)), schema))
         return reduce(DataFrame.union, parts)
 
@@ -240,6 +271,10 @@ class Table:
         self._descriptions[write] = description
 
 
+def _id_range() -> Column:
+    return F.pmod(F.shiftright("id", ID_RANGE_BITS), F.lit(ID_PARTITIONS)).cast("int")
+
+
 def stream_options(files_per_batch: int | None = None) -> dict[str, str]:
     """Options for file streams. By default Spark would skip files a week older than the newest."""
     options = {"maxFileAge": "36500d"}
