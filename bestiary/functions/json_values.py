@@ -8,7 +8,19 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, LongType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DoubleType,
+    FractionalType,
+    IntegralType,
+    LongType,
+    MapType,
+    StringType,
+    StructType,
+    VariantType,
+)
 
 from bestiary.functions.quoting import literal, quoted, struct_sql, type_sql
 from bestiary.model import json_key
@@ -18,12 +30,12 @@ SURELY_FITS_BYTES = 16 << 20
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
-# How schema_of_variant describes the JSON values that each column type accepts.
+# How schema_of_variant describes the JSON values that each kind of column accepts. All others take text.
 _ACCEPTS = {
-    LongType(): "= 'BIGINT'",
-    DoubleType(): "RLIKE '^(BIGINT|DOUBLE|DECIMAL)'",
-    BooleanType(): "= 'BOOLEAN'",
-    StringType(): "= 'STRING'",
+    IntegralType: "= 'BIGINT'",
+    FractionalType: "RLIKE '^(BIGINT|DOUBLE|DECIMAL)'",
+    BooleanType: "= 'BOOLEAN'",
+    VariantType: "<> 'VOID'",
 }
 
 
@@ -120,7 +132,7 @@ def text_at(value: str, path: str) -> Column:
 
 
 def typed(value: str, schema: StructType, declared: StructType | None = None) -> Column:
-    """A variant column as a struct of `schema`; absent and mistyped values are null at any depth.
+    """A variant column as a struct of `schema`; values that are absent, mistyped or out of range are null.
 
     A text field that `declared` lacks was only inferred to be text, perhaps from mixed values.
     It takes any JSON value, as its text. By default all of `schema` counts as declared.
@@ -139,24 +151,43 @@ def _outline(data_type: DataType, named: Callable[[str], str]) -> str:
         return "struct<" + ",".join(f"{quoted(named(f.name))}:{_outline(f.dataType, named)}" for f in data_type) + ">"
     if isinstance(data_type, ArrayType):
         return f"array<{_outline(data_type.elementType, named)}>"
+    if isinstance(data_type, MapType):
+        return f"map<string,{_outline(data_type.valueType, named)}>"
     return "variant"
 
 
+def declared_part(declared: DataType | None, field: str | None = None) -> DataType | None:
+    """The type that a declared struct gives a `field`, or that a declared list or map gives its values."""
+    if isinstance(declared, StructType):
+        return declared[field].dataType if field in declared.names else None
+    if field is None and isinstance(declared, (ArrayType, MapType)):
+        return declared.elementType if isinstance(declared, ArrayType) else declared.valueType
+    return None
+
+
+def scalar_sql(value: str, data_type: DataType, declared: DataType | None) -> str:
+    """SQL for a variant as a value of a type without parts, which is null if it does not fit."""
+    return f"try_cast({value} AS string)" if data_type == StringType() and not declared else _scalar(value, data_type)
+
+
 def _checked(value: str, data_type: DataType, declared: DataType | None, depth: int) -> str:
     if isinstance(data_type, StructType):
-        known = {field.name: field.dataType for field in declared} if isinstance(declared, StructType) else {}
-        return struct_sql(
-            value,
-            {f.name: _checked(f"{value}.{quoted(f.name)}", f.dataType, known.get(f.name), depth) for f in data_type},
-        )
+        parts = ((f.name, f"{value}.{quoted(f.name)}", f.dataType, declared_part(declared, f.name)) for f in data_type)
+        return struct_sql(value, {name: _checked(*part, depth) for name, *part in parts})
+    item, known = f"item{depth}", declared_part(declared)
     if isinstance(data_type, ArrayType):
-        known = declared.elementType if isinstance(declared, ArrayType) else None
-        item = f"item{depth}"
         return f"transform({value}, {item} -> {_checked(item, data_type.elementType, known, depth + 1)})"
-    if data_type not in _ACCEPTS or (data_type == StringType() and declared is None):
-        return f"try_cast({value} AS {type_sql(data_type)})"
-    return _scalar(value, data_type)
+    if isinstance(data_type, MapType):
+        each = _checked(item, data_type.valueType, known, depth + 1)
+        return f"transform_values({value}, (key{depth}, {item}) -> {each})"
+    return scalar_sql(value, data_type, declared)
 
 
 def _scalar(value: str, data_type: DataType) -> str:
-    return f"CASE WHEN schema_of_variant({value}) {_ACCEPTS[data_type]} THEN CAST({value} AS {type_sql(data_type)}) END"
+    accepts = next((test for kind, test in _ACCEPTS.items() if isinstance(data_type, kind)), "= 'STRING'")
+    fits, converted = f"schema_of_variant({value}) {accepts}", f"try_cast({value} AS {type_sql(data_type)})"
+    if data_type == DoubleType():
+        fits += f" AND abs({converted}) < double('Infinity')"
+    elif isinstance(data_type, FractionalType):
+        fits += f" AND double(string({converted})) = try_cast({value} AS double)"
+    return f"CASE WHEN {fits} THEN {converted} END"

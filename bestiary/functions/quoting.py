@@ -1,5 +1,7 @@
 """Safe SQL text for field names and types that come from data."""
 
+from collections.abc import Callable
+
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 
@@ -13,14 +15,14 @@ def literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def type_sql(data_type: DataType) -> str:
-    """A type as SQL, without nullability. Types with equal text hold the same values."""
+def type_sql(data_type: DataType, named: Callable[[str], str] = str) -> str:
+    """A type as SQL, without nullability and with its fields `named` anew. Equal texts hold the same values."""
     if isinstance(data_type, StructType):
-        return "struct<" + ",".join(f"{quoted(field.name)}:{type_sql(field.dataType)}" for field in data_type) + ">"
+        return "struct<" + ",".join(f"{quoted(named(f.name))}:{type_sql(f.dataType, named)}" for f in data_type) + ">"
     if isinstance(data_type, ArrayType):
-        return f"array<{type_sql(data_type.elementType)}>"
+        return f"array<{type_sql(data_type.elementType, named)}>"
     if isinstance(data_type, MapType):
-        return f"map<{type_sql(data_type.keyType)},{type_sql(data_type.valueType)}>"
+        return f"map<{type_sql(data_type.keyType)},{type_sql(data_type.valueType, named)}>"
     return data_type.simpleString()
 
 

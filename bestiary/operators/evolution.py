@@ -79,7 +79,7 @@ def as_column_names(inferred: StructType, known: StructType) -> StructType:
     """A schema of JSON keys as one of columns. No field is lost, and those of `known` keep their names.
 
     Spark cannot tell apart names that differ only in case, and tables have columns of their own, such as
-    `hash`. A key that clashes with either is `escaped`.
+    `hash` and those that start with an underscore. A key that could clash with either is `escaped`.
     """
 
     def named(data_type: DataType, held: DataType | None, reserved: Collection[str] = ()) -> DataType:
@@ -91,7 +91,8 @@ def as_column_names(inferred: StructType, known: StructType) -> StructType:
         columns = {json_key(name): name for name in types}
         taken = {*reserved, *(name.lower() for name in types)}
         for key in (key for key in data_type.names if key not in columns):
-            columns[key] = escaped(key) if key.lower() in taken or key.startswith(ESCAPE) else key
+            clashes = key.lower() in taken or key.startswith((ESCAPE, "_") if reserved else ESCAPE)
+            columns[key] = escaped(key) if clashes or not key else key
             taken.add(key.lower())
         return _struct({columns[f.name]: named(f.dataType, types.get(columns[f.name])) for f in data_type})
 
