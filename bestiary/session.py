@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -41,6 +41,12 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
         spark.conf.set(key, before)
 
 
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """For reading many files by name. By default Spark starts a task for each just to look up its size."""
+    cores = spark.sparkContext.defaultParallelism
+    return setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", str(cores))
+
+
 def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent actions at the same time, so that a small write does not hold up the cluster.
 

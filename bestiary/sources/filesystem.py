@@ -4,7 +4,10 @@ Nothing here deletes or overwrites.
 """
 
 import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import closing
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +15,11 @@ from pyspark.sql import functions as F
 _NAME_SEPARATOR = "\0"
 
 
+class File(NamedTuple):
+    name: str
+    size: int
+
+
 class Folder:
     """A path on a Hadoop file system; it need not exist yet."""
 
@@ -22,6 +30,9 @@ class Folder:
     def __truediv__(self, name: str | int) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def parent(self) -> "Folder":
+        return Folder(self.spark, self._system.makeQualified(self._location).getParent().toString())
+
     def pending(self) -> "Folder":
         """A fresh place inside this folder that Spark's readers do not look into."""
         return self / f"_pending-{uuid.uuid4().hex}"
@@ -34,13 +45,22 @@ class Folder:
         return self._system.makeQualified(self._location).toUri().toString()
 
     def names(self) -> list[str]:
-        """The names of the entries, sorted; none if the folder is missing. See `listing` for one that can grow."""
+        """The names of the entries, sorted; none if the folder is missing. See `files` for one that can grow."""
         if not self.exists():
             return []
         # Joined in the JVM, because fetching entries one by one costs several calls into it for each.
         listing = self._class("scala.Predef").genericWrapArray(self._paths()).mkString(_NAME_SEPARATOR)
         return sorted(path.rpartition("/")[2] for path in listing.split(_NAME_SEPARATOR) if path)
 
+    def files(self, is_wanted: Callable[[str], object]) -> Iterator[File]:
+        """The files with a wanted name, in any order. The listing comes in pages, so only what is kept takes memory."""
+        if self.exists():
+            statuses = self._system.listStatusIterator(self._location)
+            while statuses.hasNext():
+                status = statuses.next()
+                if is_wanted(name := status.getPath().getName()) and status.isFile():
+                    yield File(name, status.getLen())
+
     def listing(self) -> DataFrame:
         """The `name` of each entry. Like Spark's own index of files, the names never leave the JVM."""
         if not self.exists():
@@ -74,8 +94,30 @@ class Folder:
         finally:
             stream.close()
 
+    def copy_from(self, sources: Sequence[tuple["Folder", int]], before: str = "", after: str = "") -> None:
+        """Create a file at this path from so many bytes of each source, between two ASCII texts."""
+        copy = self._class("org.apache.commons.io.IOUtils").copyLarge
+        with closing(self._system.create(self._location, False)) as target:
+            target.writeBytes(before)
+            for source, size in sources:
+                with closing(source._system.open(source._location)) as stream:
+                    if copy(stream, target, 0, size) != size:
+                        raise EOFError(f"{source.path} has fewer than {size} bytes")
+            target.writeBytes(after)
+
+    def can_concatenate(self) -> bool:
+        return self._system.hasPathCapability(self._location, "fs.capability.paths.concat")
+
+    def concatenate(self, parts: Sequence["Folder"]) -> None:
+        """Create a file at this path out of parts beside it, which the file system may use up."""
+        paths = self.spark.sparkContext._gateway.new_array(self._class("org.apache.hadoop.fs.Path"), len(parts))
+        for number, part in enumerate(parts):
+            paths[number] = part._location
+        self._system.create(self._location, False).close()
+        self._system.concat(self._location, paths)
+
     def publish_as(self, target: "Folder") -> None:
-        """Rename this finished folder to `target`, so that all of it appears at once."""
+        """Rename this finished folder or file to `target`, so that all of it appears at once."""
         self._system.mkdirs(target._location.getParent())
         if target.exists() or not self._system.rename(self._location, target._location):
             raise FileExistsError(f"cannot publish {target.path}; is another job writing there?")

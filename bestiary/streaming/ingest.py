@@ -15,6 +15,7 @@ from bestiary.operators.keyed import latest_per_key, newer_than
 from bestiary.operators.merge import Policy
 from bestiary.session import together
 from bestiary.sources.landing import LandingFolder, SchemaLog
+from bestiary.sources.ranges import JsonFiles
 from bestiary.sources.stored import StoredTable
 from bestiary.sources.table import Table, stream_options
 from bestiary.sources.workspace import cached
@@ -65,14 +66,14 @@ def upsert_documents(records: DataFrame, destination: str) -> RunReport:
     Each batch is a load, so it is hashed and shows in the change feed like any other. Rows without a
     fetch time count as older than any record. Records without id go to the table's quarantine.
     """
-    table = StoredTable(records.sparkSession, destination)
+    table = StoredTable(records.sparkSession, destination, by_id_range=True)
 
     def merge(batch: DataFrame, label: str) -> None:
         if table.find(label):
             return
         latest = latest_per_key(batch, ["id"], FETCH_ORDER)
         if table.exists():
-            held = conform(table.read(), batch.select("id", *FETCH_ORDER).schema)
+            held = conform(table.read(near=batch), batch.select("id", *FETCH_ORDER).schema)
             latest = newer_than(latest, touched(held, batch, ["id"]), ["id"], FETCH_ORDER)
         with cached(conform(latest, extended(table.document_schema(), latest.schema))) as whole:
             table.load(whole, F.lit(datetime.now(UTC)), label=label, policy=Policy.ALWAYS, evolve=True, partial=True)
@@ -108,7 +109,7 @@ class LandingIngest:
         listed = self.source.listing()
 
         def apply(files: DataFrame, label: str) -> None:
-            with cached(landing.entries(files)) as parsed:
+            with cached(landing.entries(JsonFiles(files).as_lists())) as parsed:
                 documents = as_columns(parsed.where(landing.is_document()), schema, declared, keep=["file_name"])
                 together(
                     files.sparkSession,
