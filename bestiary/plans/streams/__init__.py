@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bestiary.functions import documents as doc
@@ -25,9 +25,12 @@ from bestiary.session import small_frame
 from bestiary.sources.dataset import read_input
 from bestiary.sources.replay import HALVES, Replay, copies_apart, land_files, scattered
 from bestiary.sources.table import Table
-from bestiary.sources.workspace import new_workspace
+from bestiary.sources.workspace import materialize, new_workspace
 from bestiary.streaming import clean, ingest, monitors
 
+# The feed reaches the clean table this many commits at a time.
+COMMITS_PER_REFRESH = 10
+
 _FETCH = ("record_id", "snapshot_epoch", "fetched_at", "id")
 
 
@@ -64,7 +67,7 @@ def stream_dedup_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_upsert_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the stored table current straight from the stream of fetched records, and report it."""
-    table = adopted_creatures(spark, data_dir, new_workspace(spark, "stored"))
+    table = adopted_creatures(spark, data_dir, new_workspace(spark, "stored"), by_id_range=True)
     records = read_input(spark, data_dir, "harvest_docs")
     _replayed(records, copies_apart("record_id"), ingest.upsert_documents, table.folder.path)
     return table.read().select("id", "record_id", "fetched_at", *MEASURES, game_entries())
@@ -98,6 +101,36 @@ def refresh_clean_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_text(Table(spark, _feed_replayed(spark, data_dir, clean.follow_feed)).read())
 
 
+def refresh_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the clean table after every ten commits and once more; report each run's rows, offsets and rate."""
+    workspace = new_workspace(spark, "refresh-runs")
+    changes = read_input(spark, data_dir, "creature_changes").select(*CLEANER_INPUT, *LINEAGE)
+    # One row per commit.
+    turn = F.floor((F.row_number().over(Window.orderBy("_commit_version")) - 1) / COMMITS_PER_REFRESH)
+    turns = changes.select("_commit_version").distinct().withColumn("turn", turn)
+    replay = Replay(changes.join(materialize(turns, "turns"), "_commit_version"), F.col("turn"), workspace)
+
+    def run() -> tuple:
+        report = clean.follow_feed(replay.stream(), f"{workspace}/clean")
+        return (
+            report.input_rows,
+            sum(report.observed(clean.FEED_READ, "new_value_rows")),
+            min(report.observed(clean.FEED_READ, "first_version"), default=None),
+            max(report.observed(clean.FEED_READ, "last_version"), default=None),
+            report.start_offset,
+            report.end_offset,
+            report.rows_per_second,
+        )
+
+    runs = [*(run() for _ in replay.deliveries()), run()]
+    return small_frame(
+        spark,
+        [(number, *figures) for number, figures in enumerate(runs, 1)],
+        "run int, input_rows long, new_value_rows long, first_version long, last_version long, "
+        "start_offset string, end_offset string, rows_per_second double",
+    )
+
+
 def stream_clean_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a clean table equal to a full rebuild from the change feed, deletes included."""
     rows = as_text(Table(spark, _feed_replayed(spark, data_dir, clean.mirror_feed)).read())

@@ -15,6 +15,8 @@ from bestiary.streaming.seen import SeenRows
 
 # The images of this many consecutive commits are kept together.
 COMMITS_PER_PERIOD = 16
+# The name under which the cleaners report what each batch of the feed held.
+FEED_READ = "feed_read"
 
 
 def refresh_clean(spark: SparkSession, source: str, destination: str, *, mirror: bool = False) -> RunReport:
@@ -30,7 +32,7 @@ def follow_feed(changes: DataFrame, destination: str) -> RunReport:
     types or games, so their earlier rows stay.
     """
     kept = feed.has_new_values() & has_types_and_games()
-    table = Table(changes.sparkSession, destination)
+    table = Table(changes.sparkSession, destination, by_id_range=True)
 
     def apply(batch: DataFrame, label: str) -> None:
         upsert_newer(table, clean(batch.where(kept), scale_units=False, carry=LINEAGE), ["id"], CHANGE_ORDER, label)
@@ -43,7 +45,7 @@ def mirror_feed(changes: DataFrame, destination: str) -> RunReport:
 
     A delete stays as a tombstone, so that an older change that comes late cannot bring the id back.
     """
-    table = Table(changes.sparkSession, destination)
+    table = Table(changes.sparkSession, destination, by_id_range=True)
 
     def apply(batch: DataFrame, label: str) -> None:
         upsert_newer(table, clean(batch.where(feed.sets_state()), carry=LINEAGE), ["id"], CHANGE_ORDER, label)
@@ -58,13 +60,13 @@ def count_games(changes: DataFrame, destination: str) -> RunReport:
     counted before and not against its preimage, which may be lost or late.
     """
     spark = changes.sparkSession
-    members, counts = Table(spark, f"{destination}/members"), Table(spark, f"{destination}/counts")
+    members, counts = Table(spark, f"{destination}/members", by_id_range=True), Table(spark, f"{destination}/counts")
 
     def apply(batch: DataFrame, label: str) -> None:
         write = members.find(label)
         if write is None:
             latest = latest_per_key(batch, ["id"], CHANGE_ORDER)
-            before = touched(members.read_or(latest, tombstones=True), batch, ["id"])
+            before = touched(members.read_or(latest, tombstones=True, near=batch), batch, ["id"])
             counted = before.select("id", F.col("games").alias("games_before"))
             accepted = newer_than(latest, before, ["id"], CHANGE_ORDER).join(counted, "id", "left")
             write = members.upsert(accepted, ["id"], label)
@@ -102,4 +104,9 @@ def publish_renames(changes: DataFrame, destination: str) -> RunReport:
 
 def _read_by_cleaner(changes: DataFrame) -> DataFrame:
     """Columns are not pruned across a micro-batch boundary, so they are chosen before it."""
-    return changes.select(*CLEANER_INPUT, *LINEAGE)
+    return changes.select(*CLEANER_INPUT, *LINEAGE).observe(
+        FEED_READ,
+        F.count(F.when(feed.has_new_values(), True)).alias("new_value_rows"),
+        F.min("_commit_version").alias("first_version"),
+        F.max("_commit_version").alias("last_version"),
+    )

@@ -3,48 +3,98 @@
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
+from queue import SimpleQueue
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
 
 from bestiary.operators.evolution import conform
 from bestiary.operators.keyed import latest_per_key, newer_than
-from bestiary.session import setting
+from bestiary.session import few_listing_tasks
 from bestiary.sources.table import Table
 from bestiary.sources.workspace import cached
 
-_POLL_SECONDS = 5
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# How long Spark may take to deliver the next event of a run that has ended.
+_EVENT_SECONDS = 300
 
 
 @dataclass(frozen=True)
 class RunReport:
-    """What one run of a named stream did: totals, and Spark's `progress` of each batch with offsets and rates."""
+    """What one run of a named stream did: totals, and Spark's `progress` of every batch.
+
+    The offsets are the positions of the sources before and after the run, as JSON, and null before the first row.
+    A run starts where the one before it ended, and a run that finds nothing new ends there too.
+    """
 
     name: str
     batches: int
     input_rows: int
     duration_ms: int
+    rows_per_second: float
+    start_offset: str | None
+    end_offset: str | None
     progress: list[dict]
 
+    def observed(self, observation: str, metric: str) -> list:
+        """The values, other than null, that the batches had for one metric of `DataFrame.observe`."""
+        values = (step.get("observedMetrics", {}).get(observation, {}).get(metric) for step in self.progress)
+        return [value for value in values if value is not None]
+
+
+class _Recorder(StreamingQueryListener):
+    """Hears of every batch. A query itself remembers only its latest ones."""
+
+    def __init__(self) -> None:
+        self._events: SimpleQueue[tuple[str, dict | None]] = SimpleQueue()
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        self._events.put((str(event.progress.runId), json.loads(event.progress.json)))
+
+    def onQueryTerminated(self, event) -> None:
+        self._events.put((str(event.runId), None))
+
+    def progress_of(self, query: StreamingQuery) -> list[dict]:
+        """All reports of a run that has ended. Events come in order, so the one about its end is the last."""
+        reports = []
+        while (event := self._events.get(timeout=_EVENT_SECONDS)) != (query.runId, None):
+            if event[0] == query.runId:
+                reports.append(event[1])
+        return reports
+
 
 def drain(spark: SparkSession, writer: DataStreamWriter, name: str, checkpoint: str) -> RunReport:
     """Process all input that is waiting, then stop."""
-    batches, finished = {}, False
-    # By default Spark starts a task for every file of a batch just to look up its size.
-    with setting(spark, _LISTING_TASKS, str(spark.sparkContext.defaultParallelism)):
-        query = writer.queryName(name).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-        try:
-            # Spark keeps only the latest progress reports, so a long run's are gathered as it goes.
-            while not finished:
-                finished = query.awaitTermination(_POLL_SECONDS)
-                batches.update({step.batchId: step for step in query.recentProgress if "addBatch" in step.durationMs})
-        finally:
-            query.stop()
-    steps = batches.values()
-    input_rows, duration_ms = sum(step.numInputRows for step in steps), sum(step.batchDuration for step in steps)
-    return RunReport(name, len(steps), input_rows, duration_ms, [json.loads(step.json) for step in steps])
+    writer, recorder = writer.queryName(name).option("checkpointLocation", checkpoint), _Recorder()
+    spark.streams.addListener(recorder)
+    try:
+        with few_listing_tasks(spark):
+            query = writer.trigger(availableNow=True).start()
+            try:
+                query.awaitTermination()
+            finally:
+                query.stop()
+        steps = [step for step in recorder.progress_of(query) if "addBatch" in step["durationMs"]]
+    finally:
+        spark.streams.removeListener(recorder)
+    if any(later["batchId"] != earlier["batchId"] + 1 for earlier, later in pairwise(steps)):
+        raise RuntimeError(f"{name} has processed its input, but Spark dropped the report of a batch")
+
+    # Listeners are not told the position of a run that finds nothing to do.
+    last = steps[-1] if steps else query.lastProgress and json.loads(query.lastProgress.json)
+    end = _position(last, "endOffset") if last else None
+    start = _position(steps[0], "startOffset") if steps else end
+    rows, millis = (sum(step[figure] for step in steps) for figure in ("numInputRows", "batchDuration"))
+    return RunReport(name, len(steps), rows, millis, 1000 * rows / max(millis, 1), start, end, steps)
+
+
+def _position(step: dict, end: str) -> str | None:
+    offsets = [source[end] for source in step["sources"]]
+    return json.dumps(offsets) if any(offset is not None for offset in offsets) else None
 
 
 def drain_batches(
@@ -58,8 +108,9 @@ def drain_batches(
 
     def run(batch: DataFrame, number: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        # Cached, so that the source is read, and its rows are counted, once.
+        # Read once and in full, so that the figures hold whether `apply` reads it often or, in a replay, not at all.
         with cached(batch):
+            batch.write.mode("append").format("noop").save()
             apply(batch, f"{stream_id}-{number}")
 
     return drain(stream.sparkSession, stream.writeStream.foreachBatch(run), name, checkpoint)
@@ -76,7 +127,7 @@ def upsert_newer(table: Table, batch: DataFrame, keys: Sequence[str], order: Seq
         return
     latest = latest_per_key(batch, keys, order)
     if table.exists():
-        held = conform(table.read(tombstones=True), batch.select(*keys, *order).schema)
+        held = conform(table.read(tombstones=True, near=batch), batch.select(*keys, *order).schema)
         latest = newer_than(latest, touched(held, batch, keys), keys, order)
     table.upsert(latest, keys, label)
 
