@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bestiary.jobs import recovery
 from bestiary.operators import feed
 from bestiary.plans.common import MEASURES, game_entries
 from bestiary.sources.dataset import read_input
@@ -38,6 +39,13 @@ def change_feed_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.integrity_problems(*_base_and_changes(spark, data_dir))
 
 
+def repair_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild a sound feed from the flawed export; report each change and whether it was kept, added or corrected."""
+    changes = recovery.repair_feed(*_base_and_changes(spark, data_dir), new_workspace(spark, "repaired")).changes
+    repair = F.col("_repair").alias("repair")
+    return changes.select("id", "_commit_version", "_change_type", "name", "weight", "commit_dt", repair)
+
+
 def game_membership_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The games that each creature entered or left, commit by commit."""
     return feed.game_membership_changes(read_input(spark, data_dir, "creature_changes"))

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bestiary.functions import documents as doc
-from bestiary.jobs import load
+from bestiary.functions import json_values as js
+from bestiary.functions.http import OK
+from bestiary.jobs import harvest, load, recovery, rescue
 from bestiary.operators import evolution, landing, merge
 from bestiary.operators.history import harvest_epochs, has_id
 from bestiary.plans.common import (
@@ -16,10 +18,10 @@ from bestiary.plans.common import (
     with_announced_fields,
 )
 from bestiary.session import small_frame, together
-from bestiary.sources.dataset import read_input, read_spread
+from bestiary.sources.dataset import read_input, read_spread, spread
 from bestiary.sources.landing import SchemaLog
 from bestiary.sources.replay import land_files
-from bestiary.sources.workspace import new_workspace
+from bestiary.sources.workspace import materialize, new_workspace
 
 
 def snapshot_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +68,51 @@ def load_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("id", "action", "name", "base_experience", "weight", "catch_rate", "commit_dt")
 
 
+def load_single_file_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save each harvest as one file and run the loader twice after it; report the version that wrote each row."""
+    workspace = new_workspace(spark, "single-files")
+    records, folder = read_input(spark, data_dir, "harvest_docs"), f"{workspace}/harvests"
+    table = adopted_creatures(spark, data_dir, f"{workspace}/stored")
+    for epoch in harvest_epochs(records):
+        harvest.save_harvest(records, epoch, folder)
+        for _ in range(2):
+            load.load_newest_harvest(spark, folder, table.folder.path)
+    version = F.col("_commit_version").alias("version")
+    return table.read().select("id", version, "name", "base_experience", "weight", move_entries(), "commit_dt")
+
+
+def salvage_cut_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the whole documents of damaged files; report each, and whether its snapshot would lack it otherwise."""
+    workspace = new_workspace(spark, "salvage")
+    folder = land_files(read_input(spark, data_dir, "landing_files"), f"{workspace}/landing")
+    salvaged = recovery.salvage_files(spark, folder, f"{workspace}/salvaged")
+    damaged = salvaged.quarantine.read().select("file_name").distinct()
+    documents = salvaged.documents.select(
+        "file_name",
+        (F.col("position") + 1).cast("int").alias("position"),
+        "id",
+        js.text_at("document", "$.name").alias("name"),
+        js.integer_at("document", "$.weight").alias("weight"),
+        F.array_size(js.elements("document", "$.moves")).alias("move_entries"),
+        "needed",
+    )
+    documents = materialize(documents, "salvaged-documents")
+    fruitless = damaged.join(documents.select("file_name").distinct(), "file_name", "left_anti")
+    fruitless = fruitless.withColumns({"position": F.lit(0), "needed": F.lit(False)})
+    return documents.unionByName(fruitless, allowMissingColumns=True)
+
+
+def rescue_unfit_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load landed files and response bodies under the stored table's types, and report every value that did not fit."""
+    files = landing.snapshot_files(read_input(spark, data_dir, "landing_files")).select("file_name", "content")
+    answers = read_input(spark, data_dir, "api_responses").where(F.col("status") == OK).dropDuplicates(["response_id"])
+    texts = files.union(answers.select(F.col("response_id").cast("string"), "body")).toDF("source", "content")
+    schema = read_input(spark, data_dir, "creatures").drop("commit_dt").schema
+    rows = rescue.load_losslessly(spread(texts), schema, new_workspace(spark, "rescued")).read()
+    place = F.col(rescue.SOURCE).alias("source"), F.col(rescue.POSITION).cast("int").alias("position")
+    return rows.select(*place, "id", F.inline(rescue.RESCUED))
+
+
 def upsert_evolve_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge every snapshot, oldest first, widening the table and keeping what a snapshot omits."""
     files = read_spread(spark, data_dir, "landing_files")
