@@ -1,10 +1,13 @@
 """The history of harvested documents, and its quality."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from bestiary.jobs import maintenance
-from bestiary.operators import history, identity, quality
+from bestiary.jobs import maintenance, recovery
+from bestiary.jobs.patched_history import PatchedHistory
+from bestiary.operators import backfill, history, identity, quality
 from bestiary.plans.common import move_entries
+from bestiary.session import together
 from bestiary.sources.dataset import read_input
 from bestiary.sources.table import Table
 from bestiary.sources.workspace import new_workspace
@@ -19,6 +22,22 @@ def version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select("id", "version", "record_id", *_SHOWN, "valid_from", "valid_to", "observations")
 
 
+def backfill_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the versions from the records that came in time, fold the late ones in, and report what that restates."""
+    workspace, records = new_workspace(spark, "backfill"), _records(spark, data_dir)
+    versions, log = Table(spark, f"{workspace}/versions"), Table(spark, f"{workspace}/history")
+    is_late = backfill.is_late(records)
+    timely = records.where(~is_late)
+    together(spark, lambda: versions.replace(history.versions(timely)), lambda: log.append(timely))
+    return recovery.backfill_versions(versions.folder.path, log.folder.path, records.where(is_late))
+
+
+def history_to_patches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the history as first documents and patches, and report every nested value that a record changed."""
+    stored = PatchedHistory(spark, new_workspace(spark, "patched")).create(_records(spark, data_dir))
+    return stored.patches().select("id", "record_id", F.inline("patches"))
+
+
 def compact_history_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the history with one document per harvest and creature, and report it."""
     table = maintenance.compact_history(_records(spark, data_dir), new_workspace(spark, "compacted"))
