@@ -7,6 +7,7 @@ from bestiary.functions import documents as doc
 from bestiary.functions.fingerprint import delimited_hash
 from bestiary.jobs.chains import Lake, load_and_refresh
 from bestiary.jobs.load import load_harvest, load_harvests
+from bestiary.jobs.star_schema import StarSchema
 from bestiary.operators import history, merge
 from bestiary.operators.feed import has_new_values
 from bestiary.plans.common import MEASURES, adopted_creatures, epochs_to_run, game_entries
@@ -80,6 +81,14 @@ def load_and_refresh_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.read().select("id", "_change_type", "_commit_version", "name", "weight", "height", games)
 
 
+def load_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each harvest into dimension and link tables with keys that never change, and report the links."""
+    star, records = StarSchema(spark, new_workspace(spark, "star")), read_input(spark, data_dir, "harvest_docs")
+    for epoch in epochs_to_run(records):
+        star.load_harvest(records, epoch)
+    return star.named_links()
+
+
 def _merge_newest(spark: SparkSession, data_dir: str, policy: merge.Policy) -> DataFrame:
     records = read_input(spark, data_dir, "harvest_docs")
     table = adopted_creatures(spark, data_dir, new_workspace(spark, "merge"))
