@@ -10,26 +10,31 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bestiary.jobs import clean, harvest, load
+from bestiary.jobs import clean, harvest, load, recovery, rescue
 from bestiary.jobs.dashboard import Dashboard
-from bestiary.model import DOCUMENT_SCHEMA
+from bestiary.jobs.patched_history import PatchedHistory
+from bestiary.jobs.star_schema import StarSchema
+from bestiary.model import DOCUMENT_SCHEMA, without_bookkeeping
+from bestiary.operators import history
 from bestiary.operators.evolution import SchemaMismatch, extended
 from bestiary.plans import all_plans
 from bestiary.session import open_session
 from bestiary.sources.fetcher import Fetcher
-from bestiary.sources.landing import read_json
+from bestiary.sources.landing import read_files, read_json
 from bestiary.sources.service import LiveService
 from bestiary.sources.snapshots import SnapshotFolder
 from bestiary.sources.stored import StoredTable
-from bestiary.sources.table import Table
+from bestiary.sources.table import Table, read_table
 from bestiary.streaming.clean import refresh_clean
 from bestiary.streaming.ingest import LandingIngest, ingest_json
 
 
 def _harvest(spark: SparkSession, args: argparse.Namespace) -> object:
-    service = LiveService(args.base_url, args.concurrency, Fetcher(args.timeout, args.tries))
+    service = LiveService(args.base_url, args.concurrency, Fetcher(args.timeout, args.tries), args.rate)
     ranges = harvest.id_range(spark, args.first, args.last, args.epoch)
     answers = harvest.harvest(spark, service, args.snapshots, ranges)
+    if args.single_file:
+        harvest.export_snapshot(SnapshotFolder(spark, args.snapshots), ranges.first().snapshot_epoch, args.single_file)
     return answers.groupBy("snapshot_epoch", "status", "verdict").agg(F.count("*").alias("ids"))
 
 
@@ -56,6 +61,44 @@ def _convert(spark: SparkSession, args: argparse.Namespace) -> object:
     return {"columns": load.files_to_table(spark, args.landing, args.table).schema().names}
 
 
+def _load_typed(spark: SparkSession, args: argparse.Namespace) -> object:
+    texts = read_files(spark, args.landing).withColumnRenamed("file_name", "source")
+    table = rescue.load_losslessly(texts, without_bookkeeping(read_table(spark, args.like).schema), args.table)
+    return table.read().select(F.inline(rescue.RESCUED)).groupBy("path", "reason").count().orderBy(F.desc("count"))
+
+
+def _load_star(spark: SparkSession, args: argparse.Namespace) -> object:
+    star, records = StarSchema(spark, args.star), read_table(spark, args.history)
+    return [{"epoch": epoch, "version": star.load_harvest(records, epoch)} for epoch in history.harvest_epochs(records)]
+
+
+def _salvage(spark: SparkSession, args: argparse.Namespace) -> object:
+    documents = recovery.salvage_files(spark, args.landing, args.destination).documents
+    return documents.groupBy("file_name").agg(F.count("*").alias("documents"), F.count_if("needed").alias("needed"))
+
+
+def _repair_feed(spark: SparkSession, args: argparse.Namespace) -> object:
+    repaired = recovery.repair_feed(read_table(spark, args.base), read_table(spark, args.export), args.destination)
+    return dict(repaired.changes.groupBy("_repair").count().collect())
+
+
+def _versions(spark: SparkSession, args: argparse.Namespace) -> object:
+    return {"version": Table(spark, args.versions).replace(history.versions(read_table(spark, args.history))).version}
+
+
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> object:
+    return recovery.backfill_versions(args.versions, args.history, read_table(spark, args.late))
+
+
+def _to_patches(spark: SparkSession, args: argparse.Namespace) -> object:
+    stored = PatchedHistory(spark, args.patched).create(read_table(spark, args.history))
+    return {"patches": stored.patches().agg(F.sum(F.size("patches"))).first()[0] or 0}
+
+
+def _from_patches(spark: SparkSession, args: argparse.Namespace) -> object:
+    return {"version": Table(spark, args.history).create(PatchedHistory(spark, args.patched).restore()).version}
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> object:
     schema = DOCUMENT_SCHEMA
     if args.schema_from:
@@ -135,6 +178,8 @@ def parser() -> argparse.ArgumentParser:
     sub.add_argument("--concurrency", type=int, default=LiveService.concurrency, help="open requests in all")
     sub.add_argument("--timeout", type=float, default=Fetcher.timeout_seconds, help="seconds per request")
     sub.add_argument("--tries", type=int, default=Fetcher.max_tries)
+    sub.add_argument("--rate", type=float, help="requests a second in all; less while the service answers 429")
+    sub.add_argument("--single-file", metavar="FOLDER", help="also save the harvest there as one <epoch>.json")
 
     sub = command(_load, "merge the newest harvested snapshot into the stored table", "snapshots", "stored")
     sub.add_argument("--all", action="store_true", help="merge every snapshot that is not loaded yet, oldest first")
@@ -151,6 +196,17 @@ def parser() -> argparse.ArgumentParser:
 
     command(_convert, "turn a landing folder into a new table", "landing", "table")
 
+    sub = command(_load_typed, "append landed files under fixed types, keeping what does not fit", "landing", "table")
+    sub.add_argument("--like", required=True, metavar="TABLE", help="the table whose fields and types to use")
+    command(_load_star, "load a history's new harvests into dimension and link tables", "history", "star")
+
+    command(_salvage, "recover the whole documents of cut-off files", "landing", "destination")
+    command(_repair_feed, "rebuild a sound change feed from a flawed export", "base", "export", "destination")
+    command(_versions, "rebuild the table of versions with their spans of validity", "history", "versions")
+    command(_backfill, "fold late records into a table of versions", "history", "versions", "late")
+    command(_to_patches, "store a history as first documents and patches", "history", "patched")
+    command(_from_patches, "restore a patched history as a new table", "patched", "history")
+
     sub = command(_ingest, "append waiting JSON files to a history table", "source", "history", "checkpoint")
     sub.add_argument("--schema-from", metavar="FILES", help="also keep the further fields that these JSON files have")
 
