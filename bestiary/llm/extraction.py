@@ -1,23 +1,29 @@
 """The main text of web pages, by the distribution of line blocks.
 
-The markup is stripped, and menus and other furniture leave blank lines. Text lengths are then summed
-over a sliding window of lines. An article shows as a surge of that sum which lasts until it dives to
-zero, and the text between the two points is kept. Each page is handled alone, with no shuffle.
+The markup is stripped, and menus and the tags between containers leave blank lines. Text lengths are then summed
+over a sliding window of lines. An article shows as a surge of that sum which lasts until it dives to zero, and the
+text between the two points is kept. Each page is handled alone, with no shuffle.
 """
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
-from itertools import accumulate
+from itertools import accumulate, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from bestiary.llm.frames import over_texts
-from bestiary.llm.markup import CONTAINERS, Element, Line, strip_markup
+from bestiary.llm.markup import CONTAINERS, HEADINGS, Element, Line, strip_markup
 
 WINDOW_LINES = 3
 SURGE_CHARS = 80
-# A line with more than this share of link text is a menu entry.
+# So many lines in a row with more than this share of link text are a menu.
+MENU_LINES = 3
 MAX_LINK_SHARE = 0.6
+# Text under a headline or in an article element counts this many times against other text, such as comments.
+HEADLINE_WEIGHT = 4
+
+_PAGE = ("html", "body")
 
 
 def extract_main_text(
@@ -26,8 +32,9 @@ def extract_main_text(
     """Add `text`: each page's article, one block to a line, with references decoded and white space collapsed.
 
     A null or empty page, or one with nothing but furniture, gives the empty text. Broken markup is read as
-    far as it goes, and pages of any length are read whole. Repeated rows stay repeated. Of two equally long
-    candidates the first wins. Other columns are kept; one called `text` is replaced.
+    far as it goes, a reference to no character is U+FFFD, and pages of any length are read whole. Of two equally
+    long candidates the first wins. Repeated rows stay repeated, an empty table stays empty, and other columns
+    are kept; one called `text` is replaced.
     """
 
     def kernel(part: pa.Array) -> pa.Array:
@@ -38,44 +45,14 @@ def extract_main_text(
 
 def main_text(page: str, window: int = WINDOW_LINES, surge: int = SURGE_CHARS) -> str:
     """The article of one page."""
-    lines, elements = strip_markup(page)
-    lengths, articles = _lengths(lines, elements)
-    headlines = {number for number, line in enumerate(lines) if line.block.name == "h1" and lengths[number]}
-    lengths = _within_articles(lengths, [articles[line.block] is not None for line in lines], headlines)
-    # The distribution: the lines' lengths, with blank lines where the markup moves to another container.
-    profile: list[int] = []
-    numbers: list[int | None] = []
-    previous = None
-    for number, (line, length) in enumerate(zip(lines, lengths)):
-        if length is None:
-            continue
-        place = articles[line.block] or _container(line.block)
-        if previous not in (None, place):
-            blanks = window if previous.article or place.article else 1
-            profile += [0] * blanks
-            numbers += [None] * blanks
-        profile.append(length)
-        numbers.append(number)
-        previous = place
-
+    layout = _Layout(*strip_markup(page))
+    profile, numbers = layout.distribution(window, surge)
     stretches = [
-        [number for number in numbers[start:stop] if number is not None and lengths[number]]
+        stretch
         for start, stop in surges(profile, window, surge)
+        if (stretch := [number for number, length in zip(numbers[start:stop], profile[start:stop]) if length])
     ]
-    if not stretches:
-        return ""
-    sums = [0, *accumulate(length or 0 for length in lengths)]
-    # Text under a headline beats somewhat longer text, such as unmarked comments.
-    best = max(stretches, key=lambda s: (sums[s[-1] + 1] - sums[s[0]]) * (1 if headlines.isdisjoint(s) else 4))
-    home = articles[lines[best[0]].block] or _home(best, lines, sums, headlines)
-    # A list of links can interrupt an article, so every surge within its element counts.
-    kept = best if home.name in ("html", "body") else [number for stretch in stretches for number in stretch]
-    inside = {number for part in _parts(home, elements) for number in range(part.first, part.last)}
-    kept = [number for number in kept if number in inside]
-    # A headline may stand just before the article's element.
-    if kept and headlines.isdisjoint(kept) and kept[0] - 1 in headlines:
-        kept.insert(0, kept[0] - 1)
-    return "\n".join(lines[number].text for number in kept)
+    return "\n".join(layout.lines[number].text for number in layout.article(stretches)) if stretches else ""
 
 
 def surges(lengths: Sequence[int], window: int, surge: int) -> Iterator[tuple[int, int]]:
@@ -96,59 +73,136 @@ def surges(lengths: Sequence[int], window: int, surge: int) -> Iterator[tuple[in
             start, surged = line + 1, False
 
 
-def _lengths(lines: list[Line], elements: list[Element]) -> tuple[list[int | None], dict[Element, Element | None]]:
-    """What each line adds to the distribution (None: it is left out), and the article around each element."""
-    plain = [0, *accumulate(len(line.text) - line.linked for line in lines)]
-    headlines = [0, *accumulate(line.block.name == "h1" for line in lines)]
-    furniture: dict[Element | None, bool] = {None: False}
-    articles: dict[Element | None, Element | None] = {None: None}
-    for element in elements:
-        headed = headlines[element.last] > headlines[element.first]
-        # A wrapper around the headline and most of the text, or an article's own header, only sounds like furniture.
-        spared = headed and (articles[element.parent] or 2 * (plain[element.last] - plain[element.first]) > plain[-1])
-        furniture[element] = furniture[element.parent] or element.furniture and not spared
-        articles[element] = articles[element.parent] or (element if element.article else None)
-
-    def length(line: Line) -> int | None:
-        if furniture[line.block]:
-            return None
-        inside = articles[line.block] is not None
-        if line.linked > MAX_LINK_SHARE * len(line.text) and not (inside and line.block.name[0] in "ph"):
-            return None if inside else 0
-        return len(line.text)
-
-    return [length(line) for line in lines], articles
-
-
-def _within_articles(lengths: list[int | None], marked: list[bool], headlines: set[int]) -> list[int | None]:
-    """Leave out the lines that no article element holds, unless those elements are mere teasers beside the text."""
-    held = sum(length for length, inside in zip(lengths, marked) if length and inside)
-    if held and (any(marked[number] for number in headlines) or 3 * held >= sum(filter(None, lengths))):
-        return [length if inside else None for length, inside in zip(lengths, marked)]
-    return lengths
-
-
-def _parts(home: Element, elements: list[Element]) -> list[Element]:
-    """An element and its siblings of the same classes, among which adverts often divide an article."""
-    if home.article or not home.classes:
-        return [home]
-    return [other for other in elements if (other.parent, other.classes) == (home.parent, home.classes)]
-
-
-def _container(block: Element) -> Element:
-    """The container in which a block stands. Lists, quotations and the like do not count, however deep."""
-    parent = block.parent or block
-    return parent if parent.name in CONTAINERS else parent.parent or parent
-
-
-def _home(stretch: list[int], lines: list[Line], sums: list[int], headlines: set[int]) -> Element:
-    """The smallest container around the headline, or else the longest line, that holds the bulk of a stretch."""
-    headline = min(headlines.intersection(stretch), default=None)
-    anchor = max(stretch, key=lambda number: len(lines[number].text)) if headline is None else headline
-    needed = (sums[stretch[-1] + 1] - sums[stretch[0]]) * (2 / 3 if headline is None else 1 / 4)
-    home = lines[anchor].block
-    while home.parent and (
-        home.name not in CONTAINERS or home.last - home.first < 2 or sums[home.last] - sums[home.first] < needed
-    ):
-        home = home.parent
-    return home
+class _Layout:
+    """What the markup says about each line: the container that it stands in, and whether it is a menu or furniture."""
+
+    def __init__(self, lines: list[Line], elements: list[Element]) -> None:
+        self.lines, self._elements = lines, elements
+        self._plain = [0, *accumulate(len(line.text) - line.linked for line in lines)]
+        self._titles = [0, *accumulate(line.block.name == "h1" for line in lines)]
+        self._headings = [0, *accumulate(line.block.name in HEADINGS for line in lines)]
+        places, furniture = {None: elements[0]}, {None: False}
+        for element in elements:
+            around = places[element.parent]
+            places[element] = element if not around.article and self._is_place(element) else around
+            furniture[element] = furniture[element.parent] or self._is_furniture(element, around.article)
+        self._places = [places[line.block] for line in lines]
+        self._furniture = [furniture[line.block] for line in lines]
+        self._menu = list(self._menus())
+
+    def distribution(self, window: int, surge: int) -> tuple[list[int], list[int]]:
+        """The length of each line of the stripped page, blank ones included, and the line that each belongs to."""
+        profile, numbers, previous, gap = [], [], None, 0
+        for number, (line, place) in enumerate(zip(self.lines, self._places)):
+            gap += line.gap
+            if self._menu[number] or self._furniture[number]:
+                # An advert does not end an article, and neither does anything inside the article's own element.
+                lengths = [0] * (self._menu[number] and not place.article)
+            else:
+                opens = line.block.name == "h1" and not self._titles[number] and not place.article
+                blanks = window if opens else self._blanks(previous or place, place, gap, window)
+                # A headline is a surge by itself, however short the text below it.
+                lengths = [*[0] * blanks, len(line.text) + surge * self._is_headline(number)]
+                previous, gap = place, 0
+            profile += lengths
+            numbers += [number] * len(lengths)
+        return profile, numbers
+
+    def article(self, stretches: list[list[int]]) -> list[int]:
+        """The lines of the weightiest stretch and of those that continue it."""
+        best = max(stretches, key=self._weight)
+        home, size, headed = self._home(best), self._size(best), self._is_headline(best[0])
+
+        def continues(stretch: list[int]) -> bool:
+            if home.name in _PAGE:
+                substantial = HEADLINE_WEIGHT * self._size(stretch) >= size
+                return self._home(stretch) is home and substantial and (stretch[0] > best[0] or not headed)
+            return _alike(self._home(stretch), home) or home.first <= stretch[0] < best[0]
+
+        kept = {number for stretch in stretches if stretch is best or continues(stretch) for number in stretch}
+        first, last = min(kept), max(kept)
+        # What interrupts an article inside its own container belongs to it, a list of links too.
+        for part in (element for element in self._elements if _alike(element, home)):
+            between = range(max(part.first, first), min(part.last, last))
+            kept.update(n for n in between if not self._furniture[n] and (not self._menu[n] or self._is_item(n)))
+        if first and self._titles[last + 1] == self._titles[first] and self._is_title_of(first - 1, home):
+            kept.add(first - 1)
+        return sorted(kept)
+
+    @staticmethod
+    def _is_place(element: Element) -> bool:
+        """A wrapper around a single line is a paragraph, and a section is a part of what holds it."""
+        is_section = element.name == "section" and element.parent.name not in _PAGE
+        return element.article or element.name in CONTAINERS and element.last - element.first > 1 and not is_section
+
+    def _is_furniture(self, element: Element, in_article: bool) -> bool:
+        """An article's own header, or a wrapper around most of a page's prose, only sounds like furniture."""
+        is_comment = element.comment or element.article and in_article
+        if not element.furniture and not is_comment:
+            return False
+        share = _within(self._plain, element) / max(self._plain[-1], 1)
+        if _within(self._titles, element):
+            return share <= 1 / 2 and (is_comment or not in_article)
+        headed = _within(self._headings, element) > 0
+        if element.name == "header":
+            return not (in_article and headed)
+        may_wrap = not is_comment and element.name not in ("nav", "aside", "footer", "dialog", "menu")
+        return not (may_wrap and (share > 1 / 2 and headed or share == 1 and element.name == "form"))
+
+    def _menus(self) -> Iterator[bool]:
+        """A line of links is a menu if it stands bare or among others, unless it is a paragraph of an article."""
+        placed = zip(self.lines, self._places)
+        for linked, run in groupby(placed, lambda entry: entry[0].linked > MAX_LINK_SHARE * len(entry[0].text)):
+            run = list(run)
+            for line, place in run:
+                is_prose = place.article and (line.block.name == "p" or line.block.name in HEADINGS)
+                is_bare = line.block.name in CONTAINERS and line.block.name != "td"
+                yield linked and not is_prose and (is_bare or len(run) >= MENU_LINES)
+
+    def _blanks(self, previous: Element, place: Element, gap: int, window: int) -> int:
+        """Two container tags make a dive. So does one, at the edge of the page, an article or a title's text."""
+        if _alike(previous, place):
+            return 0
+        goes_deeper = previous.first <= place.first and place.last <= previous.last
+        leaves_title = _within(self._titles, previous) and not goes_deeper
+        is_border = leaves_title or any(side.article or side.name in _PAGE for side in (previous, place))
+        return window if is_border or gap > 1 else 1
+
+    def _is_headline(self, number: int) -> bool:
+        return self.lines[number].block.name in ("h1", "h2") and not self.lines[number].linked
+
+    def _is_item(self, number: int) -> bool:
+        return self.lines[number].block.name in ("li", "dd", "td", "p")
+
+    def _is_title_of(self, number: int, home: Element) -> bool:
+        """A title stands inside the article's container, or beside it without a wrapper of its own."""
+        block = self.lines[number].block
+        if block.name != "h1":
+            return False
+        is_inside = home.first <= number and home.name not in _PAGE
+        return is_inside or block.parent.last >= home.last and not self._furniture[number]
+
+    def _size(self, stretch: list[int]) -> int:
+        return sum(len(self.lines[number].text) for number in stretch)
+
+    def _weight(self, stretch: list[int]) -> int:
+        leads = self._places[stretch[0]].article or any(map(self._is_headline, stretch))
+        follows_title = stretch[0] > 0 and self.lines[stretch[0] - 1].block.name == "h1"
+        return self._size(stretch) * (HEADLINE_WEIGHT if leads or follows_title else 1)
+
+    def _home(self, stretch: list[int]) -> Element:
+        """The container in which most of a stretch stands."""
+        sizes: Counter[Element] = Counter()
+        for number in stretch:
+            sizes[self._places[number]] += len(self.lines[number].text)
+        return max(sizes, key=sizes.__getitem__)
+
+
+def _within(running: list[int], element: Element) -> int:
+    return running[element.last] - running[element.first]
+
+
+def _alike(one: Element, other: Element) -> bool:
+    """Adverts often divide an article among siblings of the same classes."""
+    are_twins = one.parent is other.parent and one.classes == other.classes != ""
+    return one is other or are_twins and not one.article

@@ -8,22 +8,31 @@ from dataclasses import dataclass
 RAW_TEXT = frozenset("script style title textarea noscript iframe xmp noembed noframes".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CONTAINERS = frozenset("html body div main article section nav aside header footer form center dialog menu td".split())
-BLOCKS = CONTAINERS | frozenset(
-    "p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table caption thead tbody tfoot tr th blockquote pre figure figcaption "
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+BLOCKS = CONTAINERS | HEADINGS | frozenset(
+    "p ul ol li dl dt dd table caption thead tbody tfoot tr th blockquote pre figure figcaption "
     "address details summary fieldset legend hgroup br hr".split()
 )
 FURNITURE = frozenset(
     "nav aside header footer form dialog menu button select label svg template object canvas audio video".split()
 )
-# Roles, and words in classes and ids, that mark what surrounds an article.
+# Roles that mark what surrounds an article.
 FURNITURE_ROLES = frozenset(
     "navigation banner contentinfo complementary search dialog alertdialog alert menu menubar form".split()
 )
-FURNITURE_WORDS = frozenset(
+# A class or id names furniture only if it is made of these words alone, as `cookie-notice` is and `social-impact`
+# is not. The words for place and shape do not suffice by themselves.
+COMMENT_WORDS = frozenset("comment comments reply replies respond disqus".split())
+FURNITURE_WORDS = COMMENT_WORDS | frozenset(
     "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar topbar header masthead footer "
     "copyright sidebar aside widget related recommended trending share sharing social notice cookie cookies consent "
     "gdpr banner popup modal newsletter subscribe signup login ad ads adsbygoogle advert adverts advertisement "
-    "advertising sponsor sponsored promo comment comments reply replies respond discussion disqus".split()
+    "sponsor sponsored promo".split()
+)
+SHAPE_WORDS = frozenset(
+    "site page main primary secondary global top bottom left right inline sticky mobile user reader post posts "
+    "articles stories area section wrap wrapper container box block bar panel slot unit list item thread form links "
+    "buttons icons body text".split()
 )
 
 _TOKEN = re.compile(
@@ -35,6 +44,8 @@ _TOKEN = re.compile(
 _RAW_END = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*+>?", re.IGNORECASE) for name in RAW_TEXT}
 _ATTRIBUTE = re.compile(r"""([^\s=/"']++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# A decimal reference with more digits than any code point. Python refuses to convert thousands of them.
+_LONG_REFERENCE = re.compile(r"&#([0-9]{8,}+);?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -48,31 +59,47 @@ class Element:
     last: int = 0
     classes: str = ""
     furniture: bool = False
+    comment: bool = False
     hidden: bool = False
     article: bool = False
 
 
 @dataclass(slots=True)
 class Line:
-    """The text of one block, and how many of its characters are links."""
+    """The text of one block, how many of its characters are links, and the container tags since the last line."""
 
     text: str
     linked: int
     block: Element
+    gap: int
+
+
+def _decoded(raw: str) -> str:
+    if "&#" in raw:
+        raw = _LONG_REFERENCE.sub(lambda match: f"&#0{match[1].lstrip('0')[:8]};", raw)
+    return html.unescape(raw)
+
+
+def _furniture_words(names: str) -> frozenset[str]:
+    """The telling words of those classes or ids that name furniture."""
+    split = ({word.lower() for word in _NAME_PART.findall(name)} - SHAPE_WORDS for name in names.split())
+    return frozenset().union(*(words for words in split if words <= FURNITURE_WORDS))
 
 
-def _described(element: Element, attributes: str) -> Element:
+def _described(element: Element, attributes: str, in_code: bool) -> Element:
     found = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)} if attributes else {}
     role = found.get("role", "").lower()
     element.classes = found.get("class", "")
-    words = {word.lower() for word in _NAME_PART.findall(f"{element.classes} {found.get('id', '')}")}
+    # Names say nothing about a heading, a phrase or a piece of code, which belong to the text around them.
+    is_part = element.name in BLOCKS and element.name not in HEADINGS and not in_code
+    words = _furniture_words(f"{element.classes} {found.get('id', '')}") if is_part and found else frozenset()
+    element.comment = not words.isdisjoint(COMMENT_WORDS)
     element.article = element.name == "article" or role == "article" or found.get("itemprop") == "articleBody"
     element.hidden = "hidden" in found or found.get("aria-hidden") == "true" or bool(
         _INVISIBLE.search(found.get("style", ""))
     )
     element.furniture = element.name in FURNITURE or (
-        element.name not in ("html", "body", "main")
-        and (role in FURNITURE_ROLES or not words.isdisjoint(FURNITURE_WORDS))
+        element.name not in ("html", "body", "main") and (role in FURNITURE_ROLES or bool(words))
     )
     return element
 
@@ -88,11 +115,11 @@ class _Stripper:
         self._depths: dict[str, int] = {}
         self._silent = 0
         self._pieces: list[str] = []
-        self._linked = 0
+        self._linked = self._gap = 0
 
     def text(self, raw: str) -> None:
         if not self._silent:
-            self._pieces.append(decoded := html.unescape(raw))
+            self._pieces.append(decoded := _decoded(raw))
             if self._depths.get("a"):
                 self._linked += len(decoded.strip())
 
@@ -105,7 +132,9 @@ class _Stripper:
             return
         if name == self._blocks[-1].name and name in ("li", "dt", "dd", "td", "th") or name == "a":
             self.end(name)
-        element = _described(Element(name, self._blocks[-1], len(self.lines)), attributes)
+        in_code = bool(self._depths.get("pre") or self._depths.get("code"))
+        element = _described(Element(name, self._blocks[-1], len(self.lines)), attributes, in_code)
+        self._gap += name in CONTAINERS
         self._open.append(element)
         self._depths[name] = self._depths.get(name, 0) + 1
         self._silent += self._silences(element)
@@ -136,12 +165,14 @@ class _Stripper:
         if element is self._blocks[-1]:
             self._end_line()
             self._blocks.pop().last = len(self.lines)
+            self._gap += element.name in CONTAINERS
         return element
 
     def _end_line(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                self.lines.append(Line(text, min(self._linked, len(text)), self._blocks[-1]))
+                self.lines.append(Line(text, min(self._linked, len(text)), self._blocks[-1], self._gap))
+                self._gap = 0
             self._pieces, self._linked = [], 0
 
 

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from bestiary.llm import extraction
 from bestiary.llm.extraction import extract_main_text, main_text, surges
 from bestiary.llm.queries import page_texts
 from bestiary.session import small_frame
@@ -46,6 +47,66 @@ def test_only_the_article_is_kept(layout):
     assert main_text(page) == ARTICLE
 
 
+UNDER_H2 = BODY.replace("h1", "h2")
+MISLEADING = {
+    "a category": f"<article class='post category-advertising'>{UNDER_H2}</article>",
+    "a wrapper": f"<div class=has-sidebar>{UNDER_H2}</div><div class=sidebar><p>{NOISE}</p></div>",
+    "a wrapper named like furniture": f"<div class=widget>{UNDER_H2}</div>",
+    "a form": f"<form>{MENU}<div>{UNDER_H2}</div></form><div>{NOISE[:99]}</div>",
+    "a tag": f"<h1>Title</h1><article class='post tag-social'><p>{A}<p>Short.<p>{B}</article>",
+    "a section": f"<article><h1>Title</h1><p>{A}</p><section id=social-impact><p>Short.<p>{B}</section></article>",
+    "a heading": f"<article><h1>Title</h1><p>{A}</p><h2 id=related-work>Short.</h2><p>{B}</p></article>",
+    "a site name": f"<div><h1>Site</h1><p>{NOISE}</p></div><div>{UNDER_H2}</div>",
+    "a site name in a header": f"<header><h1>Site</h1><p>{NOISE}</p></header><div>{UNDER_H2}</div>",
+    "a title in a header": f"<div><div class=post-header><h1>Title</h1></div><p>{A}<p>Short.<p>{B}</div>",
+    "a nested comment": f"<article>{BODY}<article><p>{NOISE}</p></article></article>",
+    "headed comments": f"<div>{UNDER_H2}</div><div id=comments><h2>Replies</h2>{f'<p>{NOISE}</p>' * 9}</div>",
+}
+# These have no class, role or telling tag, so only the distribution can find the article.
+FLAT = f"<p>{A}<p>Short.<p>{B}</p>"
+UNMARKED = {
+    "flat": f"<p>Welcome</p>{MENU}{FLAT}{MENU}<p>All rights reserved</p>",
+    "one container": f"<div><p>Log in</p>{MENU}{FLAT}{MENU}<p>Imprint<p>Contact</div>",
+    "line breaks": f"<center>Hello<br>{'<a href=x>Link</a><br>' * 4}{A}<br>Short.<br>{B}<br>{MENU}Bye</center>",
+}
+
+
+@pytest.mark.parametrize("layout", MISLEADING)
+def test_names_and_headlines_do_not_overrule_dense_prose(layout):
+    assert main_text(f"<html><body>{MISLEADING[layout]}</body></html>") == ARTICLE
+
+
+@pytest.mark.parametrize("layout", UNMARKED)
+def test_surge_and_dive_find_the_borders(layout, monkeypatch):
+    assert main_text(UNMARKED[layout]) == f"{A}\nShort.\n{B}"
+    monkeypatch.setattr(extraction, "surges", lambda lengths, *_: [(0, len(lengths))])
+    assert main_text(UNMARKED[layout]) != f"{A}\nShort.\n{B}"
+
+
+@pytest.mark.parametrize("container", ["article", "div"])
+@pytest.mark.parametrize(
+    "markup, text",
+    [
+        ("<p>see <a class=related-link>the report</a> now</p>", "see the report now"),
+        ("<pre><code>x = 1 <span class=comment># one</span></code></pre>", "x = 1 # one"),
+        ("<ul><li>plain<li><a href=x>linked</a></ul>", "plain\nlinked"),
+        (MENU, "\n".join(["Some section"] * 6)),
+        ("<div><div><p>deep<p>inside</div></div>", "deep\ninside"),
+    ],
+)
+def test_nothing_inside_the_article_is_dropped(container, markup, text):
+    page = f"{MENU}<{container}><h1>Title</h1><p>{A}</p>{markup}<p>{B}</p></{container}>{MENU}"
+    assert main_text(page) == f"Title\n{A}\n{text}\n{B}"
+
+
+def test_a_reference_of_any_length_is_decoded():
+    assert main_text(f"<p>a&#{'9' * 5_000};b&#{'0' * 5_000}65c&#x{'f' * 5_000};") == "a\ufffdbAc\ufffd"
+
+
+def test_of_two_equal_candidates_the_first_wins():
+    assert main_text(f"<div><p>{A}<p>one</div><div><p>{A}<p>two</div>") == f"{A}\none"
+
+
 def test_blocks_references_and_white_space():
     page = "<article><p> a &lt;b&gt;\n\t<i>c</i>d &amp;amp; &#233; 1 < 2 <a href=x>link</a></p>"
     assert main_text(f"{page}<ul><li>x<li>y</ul>z<br>w") == "a <b> cd &amp; é 1 < 2 link\nx\ny\nz\nw"
