@@ -1,8 +1,8 @@
 """A quality classifier that needs no labels.
 
 Overlapping heuristics vote on every document. Expectation-maximisation estimates how often each is
-right on good and on bad text from their agreement alone (Dawid and Skene, 1979). The posterior labels
-then train a linear scorer over hashed features, which also judges text on which the heuristics are silent.
+right on good text and on each kind of junk from their agreement alone (after Dawid and Skene, 1979). The posterior
+labels then train a linear scorer over hashed features, which also judges text on which the heuristics are silent.
 """
 
 import math
@@ -24,11 +24,6 @@ LABELLERS = (
     "varied_phrases", "varied_lines", "word_length",
 )
 GOOD, ABSTAIN, BAD = 1, 0, -1
-# On fewer words than this, shares say too little and the labellers abstain.
-MIN_WORDS = 20
-# Each labeller sees only some kinds of junk. Without this cap, the commonest kind would define the bad class,
-# and passing its labellers would clear every other kind.
-MAX_ACCURACY_ON_BAD = 0.4
 BUCKETS = 1 << 18
 # One task trains on about this much text.
 SHARD_BYTES = 6 << 20
@@ -43,17 +38,37 @@ _CLASSES[list(b".,;:?'\"()-")] = _PUNCTUATION
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of good documents, and each labeller's accuracy on good and on bad ones."""
+    """Classes of documents, the good one first: the `shares` of each, and how often each labeller `objects` to it.
 
-    good_share: float
-    on_good: np.ndarray
-    on_bad: np.ndarray
+    Each labeller sees only some kinds of junk, so passing most of them does not clear a document.
+    """
+
+    shares: np.ndarray
+    objects: np.ndarray
+
+    @property
+    def good_share(self) -> float:
+        return self.shares[0]
+
+    @property
+    def on_good(self) -> np.ndarray:
+        """Each labeller's accuracy on good documents."""
+        return 1 - self.objects[0]
+
+    @property
+    def on_bad(self) -> np.ndarray:
+        """Each labeller's accuracy on junk of all kinds together."""
+        return np.average(self.objects[1:], axis=0, weights=self.shares[1:])
+
+    def joint(self, votes: np.ndarray) -> np.ndarray:
+        """The chance of each class together with each row of votes, given who abstains."""
+        logs = (votes == BAD) @ np.log(self.objects).T + (votes == GOOD) @ np.log1p(-self.objects).T
+        return self.shares * np.exp(logs)
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The chance that each row of votes belongs to a good document."""
-        for_good, for_bad = np.log(self.on_good / (1 - self.on_bad)), np.log((1 - self.on_good) / self.on_bad)
-        prior = math.log(self.good_share / (1 - self.good_share))
-        return sigmoid(prior + (votes == GOOD) @ for_good + (votes == BAD) @ for_bad)
+        joint = self.joint(votes)
+        return joint[:, 0] / joint.sum(1)
 
 
 @dataclass(frozen=True)
@@ -70,14 +85,19 @@ class _Texts:
     def __init__(self, texts: pa.Array) -> None:
         self._data, self._borders = bytes_of(texts)
         self._classes = _CLASSES.take(self._data)
+        self._again = self._data == np.roll(self._data, 1)
+        self._again[self._borders[:-1][np.diff(self._borders) > 0]] = False
+        # From its third in a row on, a letter is decoration.
+        thrice = np.flatnonzero(self._again[1:] & self._again[:-1]) + 1
+        self._classes[thrice[np.isin(self._classes[thrice], (_LOWER, _UPPER))]] = _SYMBOL
         self._starts, self._ends = word_spans(self._data, self._borders)
         self._words = word_hashes(self._data, self._starts, self._ends)
         self.counts = np.diff(np.searchsorted(self._starts, self._borders))
         self._text = owners(self.counts)
 
     def votes(self) -> np.ndarray:
-        """One row per text and one column per labeller."""
-        size, n_words = np.maximum(np.diff(self._borders), 1), np.maximum(self.counts, 1)
+        """One row per text and one column per labeller. Each counts some flaw among bytes or words."""
+        size, n_words = np.diff(self._borders), self.counts
         symbols, upper, lower = (self._per_word(self._classes == kind) for kind in (_SYMBOL, _UPPER, _LOWER))
         letters, printed = self._sum(upper + lower), self._sum(self._ends - self._starts)
         gaps, uses = _repeats(self._words, self._text)
@@ -86,21 +106,33 @@ class _Texts:
         phrases = mix(self._words + mix(np.roll(self._words, -1) + mix(np.roll(self._words, -2))))
         whole = np.arange(len(phrases)) + 2 < borders_of(self.counts)[self._text + 1]
         repeated_phrases = _repeats(phrases[whole], self._text[whole])[0] > 0
-        good = (
-            self._sum(symbols) <= 0.08 * printed,
-            self._sum((symbols == 0) & (upper + lower > 0)) >= 0.7 * n_words,
-            letters >= 0.73 * size,
-            self._sum(upper) <= 0.4 * letters,
-            top_uses <= 0.25 * n_words,
-            self._sum(gaps == 0) >= 1.2 * n_words**0.7,
-            np.bincount(self._text[whole], repeated_phrases, len(size)) <= 0.6 * n_words,
-            self._repeated_line_bytes() <= 0.45 * size,
-            (printed >= 2.5 * n_words) & (printed <= 14 * n_words),
+        return np.column_stack(
+            [
+                _vote(self._sum(symbols), printed, 0.08),
+                _vote(self._sum((symbols > 0) | (upper + lower == 0)), n_words, 0.3),
+                _vote(size - letters, size, 0.27),
+                _vote(self._sum(upper), letters, 0.4),
+                _vote(top_uses - 1, n_words, 0.25),
+                _vote(self._sum(gaps > 0), n_words, 1 - 1.2 * (n_words + 2.0) ** -0.3),
+                _vote(np.bincount(self._text[whole], repeated_phrases, len(size)), n_words, 0.6),
+                _vote(self._repeated_line_bytes(), size, 0.45),
+                np.minimum(_vote(n_words, printed, 1 / 2.5), _vote(printed - n_words, printed, 1 - 1 / 14)),
+            ]
         )
-        return np.where(np.column_stack(good), GOOD, BAD).astype(np.int8) * (self.counts >= MIN_WORDS)[:, None]
 
     def features(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(text, bucket, value) for each word, its shape, its and the last shape, and how lately it was used."""
+        """(text, bucket, value) of each feature. Values are shares, so texts of all lengths are on one scale."""
+        return tuple(map(np.concatenate, zip(self._word_features(), self._character_features())))
+
+    def _character_features(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The classes of the bytes, apart for those that equal the byte before."""
+        sizes = np.diff(self._borders)
+        uses = np.bincount(np.repeat(16 * np.arange(len(sizes)), sizes) + (2 * self._classes + self._again))
+        text, kinds = np.divmod(np.flatnonzero(uses), 16)
+        return text, _buckets(kinds.astype(np.uint64), 4), uses[uses > 0] / sizes[text]
+
+    def _word_features(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each word, its shape, its and the last shape, and how lately it was used."""
         inner = np.maximum(self._ends - 2, self._starts)
         shape = sum(self._classes[at].astype(np.uint64) * np.uint64(6**n) for n, at in enumerate(
             (self._starts, inner, self._ends - 1)
@@ -109,10 +141,8 @@ class _Texts:
         before[run_starts(self._text)] = 0
         recency = np.ceil(np.log2(_repeats(self._words, self._text)[0] + 1)).astype(np.uint64)
         kinds = (self._words, shape, shape + np.uint64(256) * before, recency)
-        hashed = np.concatenate([mix(kind + np.uint64(n << 32)) for n, kind in enumerate(kinds)])
-        # The added words draw a very short text towards the bias.
-        values = 1 / (self.counts + MIN_WORDS)[self._text]
-        return np.tile(self._text, len(kinds)), hashed.view(np.int64) & BUCKETS - 1, np.tile(values, len(kinds))
+        buckets = np.concatenate([_buckets(kind, family) for family, kind in enumerate(kinds)])
+        return np.tile(self._text, len(kinds)), buckets, np.tile(1 / self.counts[self._text], len(kinds))
 
     def _per_word(self, marked: np.ndarray) -> np.ndarray:
         return np.add.reduceat(marked, self._starts, dtype=np.int32)
@@ -129,6 +159,16 @@ class _Texts:
         return np.bincount(text, repeated * (ends - starts), len(self.counts))
 
 
+def _vote(flaws: np.ndarray, among: np.ndarray, limit: float | np.ndarray) -> np.ndarray:
+    """BAD if the share of flaws is above the limit. Within one standard error of it, chance could decide: ABSTAIN."""
+    margin = limit * among - flaws
+    return (np.sign(margin) * (margin**2 > among * limit * (1 - limit)) * (among > 0)).astype(np.int8)
+
+
+def _buckets(values: np.ndarray, family: int) -> np.ndarray:
+    return mix(values + np.uint64(family << 32)).view(np.int64) & BUCKETS - 1
+
+
 def _repeats(hashes: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each item, how far back its text last had it (0: never), and how often its text has it."""
     bits = np.uint64(len(hashes).bit_length())
@@ -142,22 +182,44 @@ def _repeats(hashes: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def estimate_accuracies(votes: np.ndarray, counts: np.ndarray, rounds: int = 200) -> LabelModel:
-    """Expectation-maximisation over distinct rows of votes, starting from "two bad votes make a bad document"."""
-    good = ((votes == BAD).sum(1) < 2).astype(float)
-    for _ in range(rounds):
-        as_good, as_bad = counts * good, counts * (1 - good)
-        # A few imagined documents keep the estimates inside (0, 1) and the two classes the right way round.
-        model = LabelModel(
-            (as_good.sum() + 3) / (counts.sum() + 4),
-            (as_good @ (votes == GOOD) + 9) / (as_good @ (votes != ABSTAIN) + 10),
-            np.minimum((as_bad @ (votes == BAD) + 1) / (as_bad @ (votes != ABSTAIN) + 2), MAX_ACCURACY_ON_BAD),
-        )
-        good, before = model.posterior(votes), good
-        if np.abs(good - before).max(initial=0) < 1e-6:
+    """Expectation-maximisation over distinct rows of votes, starting from "two objections make a bad document".
+
+    The junk that is explained worst then starts a kind of its own, for as long as that gains more than its
+    parameters cost (Schwarz, 1978) and every kind still draws more than one objection on average.
+    """
+    suspect = (votes == BAD).sum(1) >= 2
+    model, classes, fit = _maximised(votes, counts, np.column_stack((~suspect, suspect)), rounds)
+    cost = (votes.shape[1] + 1) * math.log(counts.sum() + 1) / 2
+    voters = np.unique(votes == ABSTAIN, axis=0, return_inverse=True)[1]
+    best_fit = counts * np.log(counts / np.bincount(voters, counts)[voters])
+    while suspect.any():
+        classes, worst = np.pad(classes, ((0, 0), (0, 1))), np.argmax(np.where(suspect, best_fit - fit, -np.inf))
+        classes[worst] = np.arange(classes.shape[1]) == len(model.shares)
+        wider, classes, closer = _maximised(votes, counts, classes, rounds)
+        if closer.sum() - fit.sum() <= cost or wider.objects[1:].sum(1).min() <= 1:
             break
+        model, fit = wider, closer
     return model
 
 
+def _maximised(
+    votes: np.ndarray, counts: np.ndarray, classes: np.ndarray, rounds: int
+) -> tuple[LabelModel, np.ndarray, np.ndarray]:
+    """From each row's shares in the classes: the model, the rows' shares under it, and their log likelihoods."""
+    # A few imagined documents keep the estimates inside (0, 1) and the good class first.
+    is_good = np.arange(classes.shape[1]) == 0
+    for _ in range(rounds):
+        members = counts * classes.T
+        sizes = members.sum(1) + np.where(is_good, 3, 1)
+        objects = (members @ (votes == BAD) + 1) / (members @ (votes != ABSTAIN) + np.where(is_good, 10, 2)[:, None])
+        model = LabelModel(sizes / sizes.sum(), objects)
+        joint = model.joint(votes)
+        classes, before = joint / joint.sum(1, keepdims=True), classes
+        if np.abs(classes - before).max(initial=0) < 1e-6:
+            break
+    return model, classes, counts * np.log(joint.sum(1))
+
+
 def fit_quality(documents: DataFrame, training_documents: int = 8000) -> QualityModel:
     """Estimate the labellers' accuracies on all of `text`, and train on a hash sample of about `training_documents`.
 

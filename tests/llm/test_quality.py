@@ -1,8 +1,13 @@
+import math
+from collections import Counter
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from bestiary.llm.quality import estimate_accuracies, fit_quality, score_quality
+from bestiary.llm.quality import _Texts, estimate_accuracies, fit_quality, score_quality
 from bestiary.llm.queries import document_quality
 from tests.builders import rows
 from tests.llm.corpus import documents, prose
@@ -19,6 +24,46 @@ def test_accuracies_are_recovered_from_votes_alone():
     assert model.on_good == pytest.approx(on_good, abs=0.01) and model.on_bad == pytest.approx(on_bad, abs=0.02)
 
 
+@pytest.mark.parametrize("kinds", [[[0.9] * 8], [[0.9] * 4 + [0.05] * 4, [0.05] * 5 + [0.9] * 3]])
+def test_high_accuracies_and_kinds_of_junk_are_recovered(kinds):
+    random, objects = np.random.default_rng(0), np.array([[0.02] * 8, *kinds])
+    shares = [0.7, 0.3] if len(kinds) == 1 else [0.7, 0.25, 0.05]
+    votes = np.where(random.random((100_000, 8)) < objects[random.choice(len(shares), 100_000, p=shares)], -1, 1)
+    model = estimate_accuracies(*np.unique(votes, axis=0, return_counts=True))
+    order = np.argsort(-model.shares)
+    assert model.shares[order] == pytest.approx(shares, abs=0.01)
+    assert model.objects[order] == pytest.approx(objects, abs=0.02)
+    for row in votes[:50]:
+        joint = [share * np.where(row < 0, own, 1 - own).prod() for share, own in zip(model.shares, model.objects)]
+        assert model.posterior(row[None]) == pytest.approx(joint[0] / sum(joint))
+
+
+def test_the_votes_on_repetition_equal_plain_counting(sample_dir):
+    def vote(flaws: int, among: int, limit: float) -> int:
+        margin = limit * among - flaws
+        return 0 if abs(margin) <= math.sqrt(among * limit * (1 - limit)) else 1 if margin > 0 else -1
+
+    texts = [*pq.read_table(f"{sample_dir}/documents.parquet")["text"].to_pylist(), "", "a", "a A a"]
+    for text, found in zip(texts, _Texts(pa.array(texts)).votes().tolist()):
+        words = text.encode().lower().split()
+        phrases, n = list(zip(words, words[1:], words[2:])), len(words)
+        assert found[4:7] == [
+            vote(max(Counter(words).values(), default=1) - 1, n, 0.25),
+            vote(n - len(set(words)), n, 1 - 1.2 * (n + 2) ** -0.3),
+            vote(len(phrases) - len(set(phrases)), n, 0.6),
+        ]
+        assert _Texts(pa.array([text])).votes().tolist() == [found]
+
+
+def test_junk_of_few_words_goes_and_a_score_at_the_threshold_stays(spark, sample_dir):
+    model = fit_quality(spark.read.parquet(f"{sample_dir}/documents.parquet"))
+    frame = documents(spark, enumerate(["#" * 5_000, "$$$ ### @@@", "a" * 5_000, "Short and fine."]))
+    scored = rows(score_quality(frame, model), "doc_id", "keep", "quality_score")
+    assert [keep for _, keep, _ in scored] == [False, False, False, True]
+    assert score_quality(frame.where("doc_id = 1"), model, threshold=scored[1][2]).first().keep
+    assert score_quality(frame.limit(0), model).collect() == []
+
+
 def test_the_scorer_agrees_with_labels_that_it_never_saw(spark, sample_dir):
     judged = document_quality(spark, sample_dir).join(spark.read.parquet(f"{sample_dir}/labels.parquet"), "doc_id")
     kept = dict(judged.groupBy("quality").agg(F.avg(F.col("keep").cast("int"))).collect())
