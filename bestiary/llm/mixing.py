@@ -13,7 +13,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bestiary.llm.frames import stored, uniform, unused_name
@@ -76,6 +76,21 @@ def keyword_topic(text: Column | str, keywords: Mapping[str, Sequence[str]] = TO
     )
 
 
+def flattened_within(
+    documents: DataFrame, column: str, parent: str, exponent: float = Flattened.exponent, tokens: str = "n_tokens"
+) -> dict[str, float]:
+    """Target weights for a `column` of few values that mostly lie within one value of `parent`, as topics in languages.
+
+    Flattening both alone would contradict itself. These weights divide each parent's flattened share instead.
+    """
+    size, part, siblings = F.col("n"), F.col("part"), Window.partitionBy("parent")
+    cells = documents.groupBy(parent, F.col(column).cast("string")).agg(F.sum(tokens)).toDF("parent", "value", "n")
+    flattened = size * F.sum(size).over(Window.partitionBy("value")) ** (exponent - 1)
+    weight = F.sum(size).over(siblings) ** exponent * part / F.sum(part).over(siblings)
+    weighted = cells.where(size > 0).dropna(subset="value").withColumn("part", flattened).withColumn("weight", weight)
+    return dict(weighted.groupBy("value").sum("weight").collect())
+
+
 def fit_mixture(
     documents: DataFrame,
     targets: Mapping[str, Target],

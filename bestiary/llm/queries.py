@@ -20,11 +20,11 @@ from bestiary.llm import (
     repeats,
     search,
     secret_scan,
+    topics,
 )
 from bestiary.llm.frames import for_kernels, stored
 from bestiary.sources.dataset import read_input, read_spread
 
-MIXTURE_TARGETS = {"source": mixing.Flattened(), "lang": mixing.Flattened(), "topic": mixing.Flattened()}
 MIXTURE_TOKEN_SHARE = 0.5
 
 
@@ -48,11 +48,14 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's chance and draw in a sample of half the tokens, flatter by source, language and topic."""
-    documents = with_mixture_columns(_texts(spark, data_dir, "documents"))
-    mixture = mixing.fit_mixture(documents, MIXTURE_TARGETS, MIXTURE_TOKEN_SHARE)
-    drawn = mixing.sample_mixture(documents, mixture)
-    return drawn.select("doc_id", "source", "lang", "topic", "n_tokens", "probability", "sampled")
+    """Every document's chance and draw in a sample of half the tokens, flatter by source, language and topic.
+
+    `miss` is the largest relative distance of any marginal from its target.
+    """
+    shown = ("doc_id", "source", "lang", "topic", "n_tokens")
+    documents = stored(with_mixture_columns(_texts(spark, data_dir, "documents")).select(*shown), "token-counts")
+    mixture = flatter_mixture(documents)
+    return mixing.sample_mixture(documents, mixture).withColumn("miss", F.lit(mixture.miss))
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +131,14 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_mixture_columns(documents: DataFrame) -> DataFrame:
     """Add the `topic` and `n_tokens` that the documents table lacks."""
-    return documents.withColumns({"topic": mixing.keyword_topic("text"), "n_tokens": mixing.word_count("text")})
+    return topics.with_tokens_and_topic(documents, topics.fit_topics(documents))
+
+
+def flatter_mixture(documents: DataFrame) -> mixing.Mixture:
+    """The mixture of half the tokens that flattens sources, languages, and the topics within each language."""
+    by_topic = mixing.flattened_within(documents, "topic", "lang")
+    targets = {"source": mixing.Flattened(), "lang": mixing.Flattened(), "topic": by_topic}
+    return mixing.fit_mixture(documents, targets, MIXTURE_TOKEN_SHARE)
 
 
 def _texts(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -1,8 +1,19 @@
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from bestiary.llm.mixing import Flattened, fit_mixture, keyword_topic, rake, sample_mixture, word_count
+from bestiary.llm.mixing import (
+    Flattened,
+    fit_mixture,
+    flattened_within,
+    keyword_topic,
+    rake,
+    sample_mixture,
+    word_count,
+)
+from bestiary.llm.queries import source_mixture
 from bestiary.session import small_frame
 from tests.builders import rows
 
@@ -79,6 +90,34 @@ def test_raking_by_joins_equals_raking_in_memory(corpus, many_tasks, targets, to
     assert found == pytest.approx(expected, rel=1e-9) and joined.miss == pytest.approx(local.miss, abs=1e-9)
 
 
+def test_probabilities_equal_raking_document_by_document(corpus):
+    few = corpus.where("doc_id < 600 AND source IS NOT NULL")
+    targets = {"lang": {"aa": 0.4, "bb": 0.6}, "topic": {"t0": 0.7, "t1": 0.3}, "source": {"hot": 0.6, "s1": 0.4}}
+    listed = few.orderBy("doc_id").collect()
+    chances, budget = [1.0] * len(listed), 0.1 * sum(row.n_tokens for row in listed)
+    for column, wanted in [*targets.items()] * 100:
+        got = Counter()
+        for row, chance in zip(listed, chances):
+            got[row[column]] += chance * row.n_tokens
+        factors = {value: share * budget / got[value] for value, share in wanted.items()}
+        chances = [chance * factors.get(row[column], 0) for row, chance in zip(listed, chances)]
+    found = rows(sample_mixture(few, fit_mixture(few, targets, 0.1)), "doc_id", "probability")
+    assert [chance for _, chance in found] == pytest.approx(chances, rel=2e-3)
+
+
+def test_topics_are_flattened_within_their_language(spark):
+    cells = [("aa", 0, 900), ("aa", 1, 1_600), ("bb", 2, 100), ("bb", None, 0)]
+    frame = small_frame(spark, cells, "lang string, topic int, n_tokens long")
+    assert flattened_within(frame, "topic", "lang", 0.5) == pytest.approx({"0": 150 / 7, "1": 200 / 7, "2": 10})
+
+
+def test_the_sample_corpus_meets_its_targets_and_says_how_closely(spark, sample_dir):
+    drawn = source_mixture(spark, sample_dir)
+    kept, miss = drawn.selectExpr("sum(n_tokens * probability) / sum(n_tokens)", "max(miss)").first()
+    assert kept == pytest.approx(0.5, abs=0.01) and miss < 0.02
+    assert max(shares(drawn, "topic", F.lit(1)).values()) < 0.6
+
+
 def test_odd_rows(spark):
     values = [(1, None, None), (None, "a", 5), (None, "a", 5), (2, "a", -1), (3, None, 10)]
     frame = small_frame(spark, values, "doc_id long, source string, n_tokens long")
