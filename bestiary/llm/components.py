@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bestiary.llm.frames import stored
+from bestiary.operators.skew import salted_join
 
 # A task reduces its links to a forest whenever it has read this many more.
 _LINKS_AT_ONCE = 1 << 20
@@ -40,13 +41,14 @@ def find_roots(links: DataFrame) -> DataFrame:
         if per_node.where((F.col("parents") > 0) & (F.col("links") > 1)).count() == 0:
             return stars
         above = stars.groupBy("node").agg(F.min("root").alias("above")).withColumnRenamed("node", "root")
-        rows = stars.join(above, "root", "left").select("node", F.coalesce("above", "root").alias("root"))
+        lifted = salted_join(stars, above, ["root"], ["node"], "left")
+        rows = lifted.select("node", F.coalesce("above", "root").alias("root"))
 
 
 def with_component_ids(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     """Add `root` and `component_id`, the least `first_id` of the component, to a table with one row per `node`."""
     rooted = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    return rooted.join(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), "root")
+    return salted_join(rooted, rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), ["root"], ["node"])
 
 
 def _contracted(links: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from bestiary.llm.components import find_roots, forest, with_component_ids
 from bestiary.llm.frames import stored
 from bestiary.llm.lattice import LatticeHash
 from bestiary.llm.tiles import TILE_ROWS, differing_bits, gathered, matrix, tile_pairs, tiled
+from bestiary.operators.skew import salted_join
 
 COSINE_THRESHOLD = 0.93
 _VECTORS_AT_ONCE = 256
@@ -38,12 +39,13 @@ def link_embeddings(
     """
     finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
     usable = F.col("label").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
-    rows = vectors.select("vec_id", "label", F.when(usable, F.col("embedding")).alias("embedding"))
-    comparable = rows.where(F.col("embedding").isNotNull())
+    # Copies are known by 128 bits of hash, so that results are joined back without the vectors.
+    digest = F.array(*(F.xxhash64(F.lit(seed), "label", "embedding") for seed in range(2)))
+    rows = vectors.select("vec_id", "label", "embedding", F.when(usable, digest).alias("digest"))
     largest = vectors.groupBy("label").count().agg(F.max("count")).first()[0] or 0
     hashing = LatticeHash.for_corpus(largest, threshold, recall)
 
-    distinct = comparable.groupBy("label", "embedding").agg(
+    distinct = rows.where(F.col("digest").isNotNull()).groupBy("digest", "label", "embedding").agg(
         F.min("vec_id").alias("first_id"), F.count("*").alias("copies")
     )
     nodes = stored(_hashed(distinct.withColumn("node", F.monotonically_increasing_id()), hashing), "vectors")
@@ -53,10 +55,10 @@ def link_embeddings(
     degrees = linked.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     components = with_component_ids(nodes.select("node", "first_id"), find_roots(linked.select("node", "root")))
     outcomes = nodes.join(components.select("node", "component_id").join(degrees, "node", "left"), "node").select(
-        "label", "embedding", "component_id", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
+        "digest", "component_id", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
     )
     component_id = F.coalesce("component_id", "vec_id")
-    return rows.join(outcomes, ["label", "embedding"], "left").select(
+    return salted_join(rows.select("vec_id", "digest"), outcomes, ["digest"], ["vec_id"], "left").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component_id.alias("component_id"),

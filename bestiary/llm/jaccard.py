@@ -24,9 +24,12 @@ from bestiary.llm.frames import over_texts, stored, text_or_empty, unused_name
 from bestiary.llm.shared_hashes import shared_hashes
 from bestiary.llm.shingles import SHINGLE_WORDS, shingle_sets
 from bestiary.llm.tiles import TILE_ROWS, differing_bits, matrix, tile_pairs, tiled
+from bestiary.operators.skew import frequency_join, salted_join
 
 SIMILARITY_PERCENT = 80
 _BITMAP_WORDS = 8
+# So many of the most frequent shingles are looked up in place.
+_HOT_GRAMS = 20_000
 
 
 def jaccard_components(
@@ -63,8 +66,9 @@ def jaccard_components(
 
     roots = _join(sets, percent, tile_rows)
     components = with_component_ids(nodes.select("node", "digest", "first_id"), roots).select("digest", "component_id")
-    joined = members.join(components, "digest", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
-    return joined.select("doc_id", "text_hash", F.col("size").alias("n_shingles"), "component_id")
+    joined = salted_join(members, components, ["digest"], ["doc_id"], "left")
+    component_id = F.coalesce("component_id", "doc_id").alias("component_id")
+    return joined.select("doc_id", "text_hash", F.col("size").alias("n_shingles"), component_id)
 
 
 def drop_near_duplicates(documents: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
@@ -85,6 +89,11 @@ def drop_near_duplicates(documents: DataFrame, percent: int = SIMILARITY_PERCENT
     return kept.unionByName(documents.join(repeated, is_first, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
+def _by_gram(rows: DataFrame, summary: DataFrame, frequency: str) -> DataFrame:
+    """Join rows to a summary of their shingles without gathering a frequent shingle's rows in one task."""
+    return frequency_join(rows, stored(summary, "shingle-summary"), ["gram"], frequency, broadcast_rows=_HOT_GRAMS)
+
+
 def _in_global_order(sets: DataFrame, percent: int) -> DataFrame:
     """Per node that can still link: `size`, the `segments` of its shared shingles, and a `bitmap` of those.
 
@@ -96,7 +105,7 @@ def _in_global_order(sets: DataFrame, percent: int) -> DataFrame:
     bit = F.expr("shiftleft(1L, int(gram & 63))")
     word = F.pmod(F.shiftright("gram", 6), F.lit(_BITMAP_WORDS))
     words = [f"word{n}" for n in range(_BITMAP_WORDS)]
-    segments = grams.join(frequent, "gram").groupBy("node", "size", fragment.cast("int").alias("fragment")).agg(
+    segments = _by_gram(grams, frequent, "count").groupBy("node", "size", fragment.cast("int").alias("fragment")).agg(
         F.sort_array(F.collect_list("gram")).alias("grams"),
         *(F.bit_xor(F.when(word == n, bit).otherwise(0)).alias(name) for n, name in enumerate(words)),
     )
@@ -122,9 +131,9 @@ def _join(sets: DataFrame, percent: int, tile_rows: int) -> DataFrame:
         (F.col("size") - F.col("n_shared")).alias("own"),
         (F.col("n_shared") - F.col("place")).alias("rest"),
     )
-    centres = early.groupBy("gram").agg(F.min(F.struct("own", "node")).alias("centre"))
-    nearest = early.join(centres, "gram").where(F.col("centre.node") != F.col("node")).groupBy("node")
-    roots = find_roots(_links(nearest.agg(F.min("centre")["node"]), sets, percent))
+    centres = early.groupBy("gram").agg(F.min(F.struct("own", "node")).alias("centre"), F.count("*").alias("n"))
+    nearest = _by_gram(early, centres.where(F.col("n") > 1), "n").where(F.col("centre.node") != F.col("node"))
+    roots = find_roots(_links(nearest.groupBy("node").agg(F.min("centre")["node"]), sets, percent))
 
     # A node proposes a few partners per tile at first. While any holds some back, another round follows with more.
     proposals = 2
@@ -168,7 +177,7 @@ def _open_lists(early: DataFrame, roots: DataFrame, percent: int, tile_rows: int
     n_outside = F.col("n_all") - F.col("largest.n")
     lists = lists.withColumn("n_left", F.least("n_early", n_outside)).where(F.col("n_left") > 0)
     left = F.when(F.col("n_early") < n_outside, F.col("very_early")).otherwise(F.col("root") != F.col("largest.root"))
-    members = listed.join(lists, "gram").withColumn("left", left)
+    members = _by_gram(listed, lists, "n_all").withColumn("left", left)
     return tiled(members.drop("very_early", "n_early", "largest"), "gram", tile_rows)
 
 

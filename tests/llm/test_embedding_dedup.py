@@ -56,6 +56,22 @@ def test_links_and_components_equal_brute_force(spark, many_tasks):
     assert rows(found) == [(n, linked[n].sum(), least[n], least[n] == n) for n in range(len(units))]
 
 
+def test_recall_from_end_to_end_at_the_default_settings(spark):
+    random = np.random.default_rng(3)
+    base = random_units(1_000, random)
+    units = np.vstack([base, turned(base, 0.9301, random)])
+    frame = small_frame(spark, [(n, unit.tolist(), 0, "own") for n, unit in enumerate(units)], VECTORS)
+    linked = rows(link_embeddings(frame).where("NOT kept"), "vec_id", "component_id", "n_links")
+    assert len(linked) >= 980 and all(row == (row[0], row[0] - 1_000, 1) for row in linked)
+
+
+def test_a_cosine_that_equals_the_threshold_links(spark):
+    # Their cosines to the first are 0.875 and 0.75 without any rounding.
+    vectors = [[1.0] * 16, [-1.0] + [1.0] * 15, [1.0] * 14 + [-1.0] * 2]
+    frame = small_frame(spark, [(n, vector, 0, "own") for n, vector in enumerate(vectors)], VECTORS)
+    assert rows(link_embeddings(frame, threshold=0.875), "vec_id", "component_id") == [(0, 0), (1, 0), (2, 2)]
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]] * 2
     values = [(n, vector, 1) for n, vector in enumerate(unusable)] + [
