@@ -35,7 +35,10 @@ def sketch(text: Column | str, k: int = SKETCH_SIZE, width: int = SHINGLE_WORDS)
 
 
 def fingerprint_documents(documents: DataFrame, k: int = SKETCH_SIZE) -> DataFrame:
-    """Add the `sketch` of `text`. Repeated rows stay repeated, and other columns are kept unless so named."""
+    """Add the `sketch` of `text`.
+
+    Repeated rows stay repeated, an empty table stays empty, and other columns are kept unless so named.
+    """
     return documents.withColumn("sketch", sketch("text", k))
 
 

@@ -153,7 +153,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, penalty: floa
     share of the letters times the confidence in it. A text in a script that no language uses gets the
     commonest language with score 0. A null text, one without letters, and every text under a model without
     languages get `und`, score 0 and no spans. Texts of any length are read whole, repeated rows stay
-    repeated, and other columns are kept unless they have one of the three names.
+    repeated, an empty table stays empty, and other columns are kept unless they have one of the three names.
     """
     shared = documents.sparkSession.sparkContext.broadcast(vars(model))
     # The scores of a slice take one number per word and language.

@@ -1,10 +1,12 @@
-from itertools import pairwise, product
+from collections import Counter
+from itertools import groupby, pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from bestiary.llm.language import fit_languages, identify_languages, viterbi
+from bestiary.llm.language import _word_scores, _Words, fit_languages, identify_languages, viterbi
 from bestiary.llm.queries import document_languages
 from tests.builders import rows
 from tests.llm.corpus import SYLLABLES, documents, prose
@@ -28,6 +30,32 @@ def test_viterbi_finds_the_best_of_all_paths():
         assert worth(path) == pytest.approx(max(map(worth, product(range(3), repeat=len(part)))))
 
 
+def test_spans_and_verdicts_equal_the_best_of_all_labellings(spark, model):
+    draw, expected = np.random.default_rng(1), []
+    texts = [[prose(10 * n + at, 1, draw.choice([*SYLLABLES])) for at in range(6)] for n in range(40)]
+    for key, words in enumerate(texts):
+        scores = [_word_scores(_Words(pa.array([word])), model)[0] for word in words]
+
+        def worth(labels: tuple) -> float:
+            switches = sum(a != b for a, b in pairwise(labels))
+            return model.priors[labels[0]] + sum(row[label] for row, label in zip(scores, labels)) - 4.3 * switches
+
+        # Neighbours that favour the same language get one label.
+        joined = [at for at in range(5) if scores[at].argmax() == scores[at + 1].argmax()]
+        paths = (path for path in product(range(3), repeat=6) if all(path[at] == path[at + 1] for at in joined))
+        best, letters = [model.languages[label] for label in max(paths, key=worth)], Counter()
+        for word, lang in zip(words, best):
+            letters[lang] += len(word)
+        expected.append((key, [lang for lang, _ in groupby(best)], max(sorted(letters), key=letters.get)))
+    found = identify_languages(documents(spark, enumerate(map(" ".join, texts))), model, penalty=4.3)
+    assert rows(found, "doc_id", "spans.lang", "lang_pred") == expected
+
+
+def test_of_two_languages_with_equally_many_letters_the_first_by_name_wins(spark, model):
+    (row,) = identify_languages(documents(spark, [(1, "каро " * 10 + "ther " * 10)]), model).collect()
+    assert [span.lang for span in row.spans] == ["cc", "aa"] and row.lang_pred == "aa"
+
+
 def test_a_quotation_gets_a_span_and_a_stray_word_does_not(spark, model):
     stray = f"{prose(103, 20)} queñezción {prose(104, 20)}"
     parts = prose(100, 40), prose(101, 20, "bb"), prose(102, 12, "cc"), stray
