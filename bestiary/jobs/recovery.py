@@ -88,8 +88,9 @@ def backfill_versions(versions: str, history: str, late: DataFrame, chunks: int
 
     def record_late() -> None:
         if log.exists():
-            unseen = late.dropDuplicates(["record_id"]).join(records.select("record_id").distinct(), "record_id", "anti")
-            if not (unseen := materialize(unseen, "late-records")).isEmpty():
+            seen = records.select("record_id").distinct()
+            unseen = materialize(late.dropDuplicates(["record_id"]).join(seen, "record_id", "anti"), "late-records")
+            if not unseen.isEmpty():
                 log.append(unseen)
 
     resume, _ = together(spark, lambda: backfill.resumptions(held, late), record_late)

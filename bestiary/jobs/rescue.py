@@ -29,7 +29,8 @@ def load_losslessly(texts: DataFrame, schema: StructType, destination: str, labe
     """
     spark = texts.sparkSession
     table, quarantine = Table(spark, destination), Table(spark, f"{destination}/quarantine")
-    schema = StructType([StructField(escaped(f.name) if f.name in _OWN_COLUMNS else f.name, f.dataType) for f in schema])
+    names = (escaped(name) if name.lower() in _OWN_COLUMNS else name for name in schema.names)
+    schema = StructType([StructField(name, field.dataType) for name, field in zip(names, schema)])
     spelt = texts.withColumns({"original_length": F.length("content"), "content": with_numbers_spelt("content")})
     with cached(landing.entries(spelt.withColumn("spelt", F.length("content") != F.col("original_length")))) as parsed:
         plain = F.when(F.col("spelt"), F.parse_json(with_numbers_restored(F.to_json("document"))))
@@ -50,7 +51,7 @@ def original_documents(rows: DataFrame) -> DataFrame:
 
     def put_back(typed: pa.Array, rescued: pa.Array) -> pa.Array:
         pairs = zip(typed.to_pylist(), rescued.to_pylist())
-        whole = [patched(text, ((one["path"], one["value"]) for one in unfit)) if unfit else text for text, unfit in pairs]
+        whole = [patched(text, ((one["path"], one["value"]) for one in unfit)) for text, unfit in pairs]
         return pa.array(whole, pa.string())
 
     columns = rows.drop(*_OWN_COLUMNS).schema

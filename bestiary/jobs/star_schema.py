@@ -42,8 +42,8 @@ class StarSchema:
 
     def named_links(self) -> DataFrame:
         """The `links` with their members' columns."""
-        links = self.links()
-        return links.join(self.members(), ["dimension", "member_key"]).select(links["*"], "member_name", "first_version")
+        named = self.links().join(self.members(), ["dimension", "member_key"])
+        return named.select("id", "dimension", "member_key", "member_name", "first_version")
 
     def load_harvest(self, records: DataFrame, epoch: int) -> int:
         """`load` each id's last record of one harvest."""

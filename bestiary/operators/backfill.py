@@ -37,7 +37,8 @@ def resumptions(versions: DataFrame, late: DataFrame) -> DataFrame:
 
 def reopened(rows: DataFrame, resume: DataFrame) -> DataFrame:
     """The records or versions of the ids in `resume`, from there on."""
-    return rows.join(resume, "id").where(F.col("_resume").isNull() | (_place() >= F.col("_resume.place"))).drop("_resume")
+    is_reopened = F.col("_resume").isNull() | (_place() >= F.col("_resume.place"))
+    return rows.join(resume, "id").where(is_reopened).drop("_resume")
 
 
 def restated(records: DataFrame, resume: DataFrame, chunks: int | None = None) -> DataFrame:

@@ -48,7 +48,8 @@ def as_patches(records: DataFrame, chunks: int | None = None) -> tuple[DataFrame
     documents = materialize(documents, "patch-documents")
 
     firsts = steps.where("first").join(documents, "record_id").select(*bookkeeping, "new.*")
-    pairs = steps.where(changed).join(documents, "record_id").join(documents.toDF("changed_from", "old"), "changed_from")
+    earlier = documents.toDF("changed_from", "old")
+    pairs = steps.where(changed).join(documents, "record_id").join(earlier, "changed_from")
     later = pairs.select(*bookkeeping, differences("old", "new", content).alias("patches"))
     unchanged = steps.where(~F.col("first") & ~changed).select(*bookkeeping, F.array())
     return firsts.select(*map(quoted, records.columns)), later.union(unchanged)

@@ -37,7 +37,8 @@ def reconcile(base: DataFrame, export: DataFrame) -> DataFrame:
 
     in_order = Window.partitionBy("id").orderBy("_commit_version")
     written, foreseen = F.coalesce(POSTIMAGE, INSERT), F.lead(PREIMAGE).over(in_order)
-    outcome = F.when(F.coalesce(written, DELETE).isNotNull(), state(written)).when(foreseen.isNotNull(), state(foreseen))
+    is_stated = F.coalesce(written, DELETE).isNotNull()
+    outcome = F.when(is_stated, state(written)).when(foreseen.isNotNull(), state(foreseen))
     last_outcome = F.last("outcome", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     steps = commits.withColumn("outcome", outcome).withColumn("prior", last_outcome["image"])
 
@@ -48,7 +49,9 @@ def reconcile(base: DataFrame, export: DataFrame) -> DataFrame:
         POSTIMAGE: F.when(old.isNotNull(), new),
         DELETE: F.when(new.isNull(), old),
     }
-    sides = (F.struct(F.lit(kind).alias("_change_type"), due[kind].alias("due"), F.col(kind).alias("found")) for kind in due)
+    sides = (
+        F.struct(F.lit(kind).alias("_change_type"), due[kind].alias("due"), F.col(kind).alias("found")) for kind in due
+    )
     committed_at = F.greatest(*(f"{kind}._commit_timestamp" for kind in _KINDS)).alias("committed_at")
     repair = (
         F.when(F.col("found").isNull(), F.when(F.col("due").isNotNull(), ADDED))

@@ -76,7 +76,8 @@ def harvest_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retry_after_waits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each wait that the service asked for, and whether the harvester tried again too early; for choosing a rate."""
-    return throttling.asked_waits(*(read_input(spark, data_dir, name) for name in ("api_responses", "response_headers")))
+    log, headers = (read_input(spark, data_dir, name) for name in ("api_responses", "response_headers"))
+    return throttling.asked_waits(log, headers)
 
 
 def harvest_to_serving(spark: SparkSession, data_dir: str) -> DataFrame:

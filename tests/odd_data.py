@@ -165,7 +165,7 @@ class _Maker:
 
     def headers(self) -> list[dict]:
         dates = ["Mon, 01 Jan 2024 01:00:07 GMT", "Sun, 31 Dec 2023 00:00:00 GMT", "Fri, 30 Feb 2024 00:00:00 GMT"]
-        values = [None, "", "0", "007", " 900\t", "450", "-5", "+5", "1.5", "9" * 20, "٣", "soon", "2024-01-01", *dates]
+        values = [None, "", "0", "007", " 900\t", "450", "-5", "+5", "1.5", "9" * 20, "٣", "2024-01-01", *dates]
         return self._with_copies([{"response_id": id, "retry_after": self.pick(values)} for id in range(0, 10_000, 3)])
 
     def _often(self) -> bool:

@@ -3,7 +3,7 @@ import json
 import pytest
 
 from bestiary.cli import main
-from tests.builders import document, games, land
+from tests.builders import change, changes, document, games, land, record, records, stored
 
 
 @pytest.fixture
@@ -60,3 +60,35 @@ def test_a_missing_snapshot_or_table_is_reported_in_one_line(spark, capsys, tmp_
     assert capsys.readouterr().err.startswith("bestiary: no finished snapshot")
     assert main(["games", str(tmp_path / "clean")]) == 1
     assert capsys.readouterr().err.startswith("bestiary: no table at")
+
+
+def test_a_harvest_in_one_file_and_the_recovery_of_a_cut_one(run, tmp_path):
+    for id in (1, 2):
+        land(tmp_path / "mirror", str(id), document(id, weight="heavy"))
+    options = "--last", 2, "--epoch", 5, "--rate", 100, "--single-file", tmp_path / "files"
+    run("harvest", f"{(tmp_path / 'mirror').as_uri()}/", tmp_path / "snapshots", *options)
+    text = (tmp_path / "files" / "5.json").read_text()
+    assert [one["id"] for one in json.loads(text)] == [1, 2]
+    assert json.loads(run("load-json", "--newest", tmp_path / "stored", tmp_path / "files")) == {"version": 0}
+    # Cut off on purpose.
+    land(tmp_path / "landing", "5_1.json", text[:-9])
+    assert "5_1.json" in run("salvage", tmp_path / "landing", tmp_path / "saved")
+    assert "/weight" in run("load-typed", tmp_path / "saved/landing", tmp_path / "typed", "--like", tmp_path / "stored")
+
+
+def test_the_history_and_feed_commands(spark, run, tmp_path):
+    tables = {
+        "history": records(spark, record(1, 1, 1, "a", 1), record(3, 1, 1, "c", 3)),
+        "late": records(spark, record(2, 1, 1, "b", 2)),
+        "base": stored(spark, document(1)),
+        "export": changes(spark, change(1, "update_postimage", 1)),
+    }
+    for name, table in tables.items():
+        table.write.parquet(str(tmp_path / name))
+    history, late, base, export = (tmp_path / name for name in tables)
+    run("versions", history, tmp_path / "versions")
+    assert "retimed" in run("backfill", history, tmp_path / "versions", late)
+    assert json.loads(run("to-patches", history, tmp_path / "patched")) == {"patches": 1}
+    run("from-patches", tmp_path / "patched", tmp_path / "restored")
+    assert json.loads(run("load-star", tmp_path / "restored", tmp_path / "star")) == [{"epoch": 1, "version": 0}]
+    assert json.loads(run("repair-feed", base, export, tmp_path / "repaired")) == {"added": 1, "kept": 1}

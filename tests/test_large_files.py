@@ -81,7 +81,8 @@ def test_a_file_larger_than_the_heap_is_converted(spark, tmp_path):
     environment = {**os.environ, "PYTHONPATH": str(Path(bestiary.__file__).parents[1])}
     subprocess.run([sys.executable, "-c", CONVERT, "landing", "table"], cwd=tmp_path, env=environment, check=True)
     converted = Table(spark, tmp_path / "table").read()
-    assert converted.selectExpr("count(*)", "count(DISTINCT id)", "min(length(name))").first() == (30_000, 30_000, 20_000)
+    figures = converted.selectExpr("count(*)", "count(DISTINCT id)", "min(length(name))").first()
+    assert figures == (30_000, 30_000, 20_000)
     assert len(converted.inputFiles()) > 8
 
 
@@ -93,7 +94,8 @@ def test_every_reader_of_a_landing_folder_takes_large_files(spark, tmp_path, sho
     land(folder, "5_2.json", text.replace('"last"', "last"))
 
     files = LandingFolder(spark, folder).read()
-    assert rows(landing.catalog(files), "files", "invalid_files", "documents", "bytes") == [(2, 1, 20, 2 * len(text) - 2)]
+    catalogued = rows(landing.catalog(files), "files", "invalid_files", "documents", "bytes")
+    assert catalogued == [(2, 1, 20, 2 * len(text) - 2)]
     assert "catch_rate" in infer_schema(landing.entries(files)).names
 
     table = StoredTable(spark, tmp_path / "stored")

@@ -9,7 +9,6 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from bestiary.functions.pointers import patched
 from bestiary.jobs.patched_history import PatchedHistory
@@ -56,7 +55,8 @@ def test_the_last_patch_for_each_path_is_enough(documents):
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir", "empty_dir"])
 def test_the_report_equals_plain_python(request, spark, folder):
     data_dir = request.getfixturevalue(folder)
-    fetched = pq.read_table(f"{data_dir}/harvest_docs.parquet").drop_columns(["snapshot_epoch", "landed_at"]).to_pylist()
+    fetched = pq.read_table(f"{data_dir}/harvest_docs.parquet")
+    fetched = fetched.drop_columns(["snapshot_epoch", "landed_at"]).to_pylist()
     ordered = {tuple(map(row.pop, ("id", "fetched_at", "record_id"))): row for row in fetched if row["id"] is not None}
     expected = [
         (new[0], new[2], *patch)
@@ -64,7 +64,8 @@ def test_the_report_equals_plain_python(request, spark, folder):
         if old[0] == new[0]
         for patch in compared(ordered[old], ordered[new])
     ]
-    found = [(*key, value and json.dumps(json.loads(value))) for *key, value in rows(history_to_patches(spark, data_dir))]
+    report = rows(history_to_patches(spark, data_dir))
+    found = [(*key, value and json.dumps(json.loads(value))) for *key, value in report]
     assert found == sorted(expected) and (expected or folder == "empty_dir")
 
 
@@ -82,9 +83,11 @@ def test_every_record_comes_back_from_the_written_tables(spark, odd_dir, tmp_pat
 
 
 def test_added_fields_of_any_name_and_type_count(spark):
-    schema = "record_id long, fetched_at timestamp, id long, `a/b.~` decimal(30, 5), seen timestamp, m map<string, double>"
+    schema = "record_id long, fetched_at timestamp, id long, "
+    schema += "`a/b.~` decimal(30, 5), seen timestamp, m map<string, double>"
     values = [{}, {"a/b.~": Decimal("1234567890123456789012.34567"), "m": {"x": 0.1}}, {"seen": at(0.000_001), "m": {}}]
-    records = frame(spark, [{"record_id": n, "fetched_at": at(0), "id": 1, **own} for n, own in enumerate(values)], schema)
+    fetched = [{"record_id": n, "fetched_at": at(0), "id": 1, **own} for n, own in enumerate(values)]
+    records = frame(spark, fetched, schema)
     firsts, later = as_patches(records)
-    assert rows(later, "record_id", F.col("patches.path")) == [(1, ["/a~1b.~0", "/m"]), (2, ["/a~1b.~0", "/seen", "/m"])]
+    assert rows(later, "record_id", "patches.path") == [(1, ["/a~1b.~0", "/m"]), (2, ["/a~1b.~0", "/seen", "/m"])]
     assert by_record(restored(firsts, later)) == by_record(records)

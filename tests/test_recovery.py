@@ -64,7 +64,8 @@ def test_recovered_files_load_and_the_rest_is_quarantined(spark, tmp_path, monke
     files = {f"7_{end}.json": whole[:end] for end in range(len(whole) - 1)}
     files["7_500.json"] = whole.replace(b"e3", b"x")
     (tmp_path / "landing").mkdir()
-    for name, content in {**files, "007_1.json": b'{"id":1}', "8_1.json": whole, "7_600.json": b'"just a text"'}.items():
+    valid = {"007_1.json": b'{"id":1}', "8_1.json": whole, "7_600.json": b'"just a text"'}
+    for name, content in (files | valid).items():
         (tmp_path / "landing" / name).write_bytes(content)
     monkeypatch.setattr(ranges, "RANGE_BYTES", range_bytes)
     salvaged = salvage_files(spark, tmp_path / "landing", f"{tmp_path}/out")
@@ -158,7 +159,8 @@ def test_each_flaw_of_a_feed_is_mended(spark, tmp_path):
 
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
 def test_a_repaired_feed_is_sound_and_needs_no_repair(request, spark, tmp_path, folder):
-    base, export = (read_input(spark, request.getfixturevalue(folder), name) for name in ("creatures", "creature_changes"))
+    data_dir = request.getfixturevalue(folder)
+    base, export = (read_input(spark, data_dir, name) for name in ("creatures", "creature_changes"))
     mended = repair_feed(base, export, str(tmp_path)).feed.read()
     assert feed.integrity_problems(base, mended).isEmpty() and not feed.integrity_problems(base, export).isEmpty()
     assert rows(repair.reconcile(base, mended).groupBy("repair").count()) == [("kept", mended.count())]

@@ -58,7 +58,8 @@ def without_nulls(value: object) -> object:
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir", "empty_dir"])
 def test_the_report_equals_plain_python(request, spark, folder):
     data_dir = request.getfixturevalue(folder)
-    files, answers = (pq.read_table(f"{data_dir}/{name}.parquet").to_pylist() for name in ("landing_files", "api_responses"))
+    files = pq.read_table(f"{data_dir}/landing_files.parquet").to_pylist()
+    answers = pq.read_table(f"{data_dir}/api_responses.parquet").to_pylist()
     kind = pa.struct([field for field in pq.read_schema(f"{data_dir}/creatures.parquet") if field.name != "commit_dt"])
     texts = {file["file_name"]: file["content"] for file in files if re.fullmatch(r"\d+_\d+\.json", file["file_name"])}
     texts |= {str(answer["response_id"]): answer["body"] for answer in answers if answer["status"] == 200}

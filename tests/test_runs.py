@@ -44,7 +44,8 @@ def test_a_replayed_batch_is_reported_in_full(spark, tmp_path, monkeypatch):
         clean.follow_feed(stream, f"{tmp_path}/clean")
     report = clean.follow_feed(stream, f"{tmp_path}/clean")
     observed = [report.observed(clean.FEED_READ, name) for name in ("new_value_rows", "first_version", "last_version")]
-    assert (report.input_rows, observed) == (2, [[1], [3], [5]]) and Table(spark, tmp_path / "clean").next_version() == 1
+    assert (report.input_rows, observed) == (2, [[1], [3], [5]])
+    assert Table(spark, tmp_path / "clean").next_version() == 1
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "empty_dir"])
@@ -52,9 +53,10 @@ def test_runs_neither_skip_nor_reread_commits(request, spark, folder):
     data_dir = request.getfixturevalue(folder)
     feed = pq.read_table(f"{data_dir}/creature_changes.parquet").to_pydict()
     everything = Counter(feed["_commit_version"])
-    new = Counter(version for version, kind in zip(feed["_commit_version"], feed["_change_type"]) if kind in (INSERT, POSTIMAGE))
+    kinds = zip(feed["_commit_version"], feed["_change_type"])
+    new = Counter(version for version, kind in kinds if kind in (INSERT, POSTIMAGE))
     groups = [sorted(everything)[first : first + 10] for first in range(0, len(everything), 10)]
-    expected = [(sum(map(everything.get, own)), sum(new[version] for version in own), own[0], own[-1]) for own in groups]
+    expected = [(sum(map(everything.get, own)), sum(new[one] for one in own), own[0], own[-1]) for own in groups]
 
     *busy, idle = runs = refresh_progress_report(spark, data_dir).orderBy("run").collect()
     assert [run[:5] for run in runs] == [(n, *row) for n, row in enumerate([*expected, (0, 0, None, None)], 1)]
@@ -76,12 +78,15 @@ def only_range_readable(folder: Path, number: int):
         path.write_bytes(content)
 
 
-@pytest.mark.parametrize("job, table", [(clean.follow_feed, ""), (clean.mirror_feed, ""), (clean.count_games, "members")])
+@pytest.mark.parametrize(
+    "job, table", [(clean.follow_feed, ""), (clean.mirror_feed, ""), (clean.count_games, "members")]
+)
 def test_a_batch_of_changes_opens_only_its_id_ranges(spark, tmp_path, job, table):
     inbox, out = Inbox(tmp_path / "in"), tmp_path / "out"
     job(inbox.deliver(changes(spark, *(change(2, INSERT, id + step) for id in FAR_IDS for step in (0, 1)))), str(out))
     with only_range_readable(out, 2):
-        job(inbox.deliver(changes(spark, change(3, POSTIMAGE, FAR_IDS[2]), change(1, INSERT, FAR_IDS[2] + 1))), str(out))
+        newer_and_older = change(3, POSTIMAGE, FAR_IDS[2]), change(1, INSERT, FAR_IDS[2] + 1)
+        job(inbox.deliver(changes(spark, *newer_and_older)), str(out))
     versions = [version for _, version in rows(Table(spark, out / table).read(), "id", "_commit_version")]
     assert versions == [2, 2, 2, 2, 3, 2, 2, 2]
 

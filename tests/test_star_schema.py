@@ -11,7 +11,8 @@ def in_games(id: int, *names: str | None) -> dict:
 
 def test_keys_outlive_their_links_a_crash_and_a_repeat(spark, tmp_path, monkeypatch):
     star = StarSchema(spark, str(tmp_path))
-    assert star.load(documents(spark, in_games(1, "m", "Z", "m", None), in_games(2, ""), in_games(3, "m")), "first") == 0
+    first = documents(spark, in_games(1, "m", "Z", "m", None), in_games(2, ""), in_games(3, "m"))
+    assert star.load(first, "first") == 0
     second = documents(spark, in_games(1, "a", "m"), in_games(2), in_games(None, "never"))
     with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
         broken.setattr(Table, "upsert", lambda *_: 1 / 0)
