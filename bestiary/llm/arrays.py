@@ -20,6 +20,11 @@ def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[borders[0] : borders[-1]], (borders - borders[0]).astype(np.int64)
 
 
+def as_list(texts: pa.Array) -> list:
+    """Strings or binaries as Python objects, several times faster than by `to_pylist`."""
+    return texts.to_numpy(zero_copy_only=False).tolist()
+
+
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a batch into runs of whole texts of about `size` bytes."""
     borders = bytes_of(texts)[1]

@@ -1,54 +1,21 @@
-"""Remove repeated passages with a suffix array that is partitioned by content.
+"""Remove repeated passages with a suffix array that is partitioned by content (see `spans`).
 
-Every window of `least` bytes has an anchor: the smallest hash among its shorter substrings. Equal windows
-have equal anchors, so the suffixes under one anchor can be sorted apart from all others. Consecutive windows
-with one anchor form a span, and only the spans whose anchor occurs twice leave their document. Equal spans
-are sorted once. A stack scan of each partition's common-prefix intervals then yields the maximal repeats
-with all their occurrences. A repeat that is longer than a span appears as a chain of overlapping ones.
+A stack scan of each partition's common-prefix intervals yields the maximal repeats with all their occurrences.
+The earliest occurrence is carried up the tree of intervals and every other one is cut, so a span leaves its task
+as one cut at most, however many repeats lie in it. `repeat_groups` lists the repeats instead.
 """
 
-import hashlib
 from collections.abc import Iterable, Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bestiary.llm.arrays import (
-    binaries,
-    borders_of,
-    bytes_of,
-    lists,
-    mix,
-    owners,
-    ranges,
-    run_starts,
-    runs,
-    slices,
-    span_hashes,
-    whole_groups,
-)
+from bestiary.llm import spans
 from bestiary.llm.frames import stored, unused_name, with_fields
-from bestiary.llm.shared_hashes import shared_hashes
-from bestiary.llm.suffix_array import maximal_repeats
-
-LEAST_REPEAT = 100
-# An anchor with more distinct spans than this is too large for one suffix array, and is spread over tasks.
-CROWDED_SPANS = 1000
-_SPANS_AT_ONCE = 2000
-# A document is known by its id, with null last, and by a hash of its text in case ids repeat.
-_DOCUMENT = ("key", "variant")
-_SPAN = ("anchor", "span_hash")
-
-
-class _Index(NamedTuple):
-    """All documents, the spans of the first of each text, and the first occurrence of each distinct span."""
-
-    documents: DataFrame
-    spans: DataFrame
-    distinct: DataFrame
+from bestiary.llm.spans import CROWDED_SPANS, DOCUMENT, LEAST_REPEAT, SPAN, whole_anchors
+from bestiary.llm.suffix_array import IntervalTree
 
 
 def remove_repeats(documents: DataFrame, least: int = LEAST_REPEAT, crowded: int = CROWDED_SPANS) -> DataFrame:
@@ -61,243 +28,45 @@ def remove_repeats(documents: DataFrame, least: int = LEAST_REPEAT, crowded: int
     id are ordered by a hash; rows that repeat both id and text are one document and get the same result. An
     empty table stays empty. Other columns are kept unless they have one of the two names.
     """
-    index = _index(documents, least, crowded)
+    index = spans.index_spans(documents, least, crowded)
 
     def later_occurrences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for spans in _partitions(batches, lone_spans=False):
-            found = maximal_repeats(spans["span"], least)
-            key, variant, start = (spans[name].to_numpy()[found.string] for name in (*_DOCUMENT, "start"))
-            start = start + found.offset
-            later = np.delete(np.lexsort((start, variant, key, found.repeat)), run_starts(found.repeat))
-            cuts = pa.record_batch({"key": key, "variant": variant, "start": start, "end": start + found.length})
-            yield cuts.take(later)
+        for distinct in whole_anchors(batches, lone_spans=False):
+            yield cuts_of(distinct, least)
 
     schema = "key long, variant long, start long, end long"
-    within = _by_anchor(index.distinct).mapInArrow(later_occurrences, schema)
-    firsts = index.distinct.where("recurs").select(*_SPAN, F.struct(*_DOCUMENT, "start").alias("first"))
+    within = spans.by_anchor(index.scanned).mapInArrow(later_occurrences, schema)
+    firsts = index.distinct.where("recurs").select(*SPAN, F.struct(*DOCUMENT, "start").alias("first"))
     again = (
-        index.spans.select(*_SPAN, *_DOCUMENT, "size", "starts")
-        .join(firsts, list(_SPAN))
+        index.occurrences.select(*SPAN, *DOCUMENT, "size", "starts")
+        .join(firsts, list(SPAN))
         .withColumn("start", F.explode("starts"))
-        .where(F.struct(*_DOCUMENT, "start") != F.col("first"))
-        .select(*_DOCUMENT, "start", F.col("start") + F.col("size"))
+        .where(F.struct(*DOCUMENT, "start") != F.col("first"))
+        .select(*DOCUMENT, "start", F.col("start") + F.col("size"))
     )
-    copies = index.documents.where(~F.col("original")).select(*_DOCUMENT, F.lit(0), "size")
-    by_document = within.union(again).union(copies).groupBy(*_DOCUMENT)
+    copies = index.documents.where(~F.col("original")).select(*DOCUMENT, F.lit(0), "size")
+    by_document = within.union(again).union(copies).groupBy(*DOCUMENT)
     cuts = by_document.agg(F.collect_list(F.struct("start", "end")).alias("cuts"))
-    merge = F.arrow_udf(_merged, "array<struct<start: long, end: long>>")
-    key, variant, runs_name = (unused_name(documents, name) for name in (*_DOCUMENT, "runs"))
-    removed = stored(cuts.select(*_DOCUMENT, merge("cuts")).toDF(key, variant, runs_name), "removed-runs")
+    *own, runs = (unused_name(documents, name) for name in (*DOCUMENT, "runs"))
+    removed = stored(cuts.select(*DOCUMENT, spans.merged_runs("cuts")).toDF(*own, runs), "removed-runs")
 
-    joined = documents.join(removed, (_key() == F.col(key)) & (_variant() == F.col(variant)), "left")
+    joined = documents.join(removed, [value == F.col(name) for value, name in zip(spans.document_key(), own)], "left")
     # Only the texts that lose something travel to Python.
-    shortened = F.arrow_udf(_without, "binary")(F.when(F.col(runs_name).isNotNull(), _bytes()), runs_name)
-    result = F.struct(
-        F.coalesce(shortened, _bytes()).alias("kept"), F.coalesce(runs_name, F.array()).alias("removed")
-    )
-    return with_fields(joined, result).drop(key, variant, runs_name)
-
-
-def repeat_groups(documents: DataFrame, least: int = LEAST_REPEAT, crowded: int = CROWDED_SPANS) -> DataFrame:
-    """Every occurrence of every maximal repeat: `repeat_id` (a digest of its bytes), `length`, `doc_id` and `start`.
-
-    A text that several documents have is one repeat as a whole. Any other repeat that crosses the border of a span
-    comes as a chain of overlapping ones. `crowded` decides how an anchor's repeats are found, and does not change
-    them. Odd rows are treated as in `remove_repeats`.
-    """
-    index = _index(documents, least)
-    hot = _crowded_anchors(index.distinct, crowded)
-
-    def occurrences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for spans in _partitions(batches, lone_spans=True):
-            # A span that occurs several times enters twice, which makes it a repeat of itself.
-            n_spans, spans = spans.num_rows, pa.concat_batches([spans, spans.filter(spans["recurs"])])
-            found = maximal_repeats(spans["span"], least)
-            real = found.string < n_spans
-            rows = spans.select([*_SPAN, "span"]).take(found.string[real])
-            yield rows.append_column("offset", pa.array(found.offset[real])).append_column(
-                "length", pa.array(found.length[real])
-            )
-
-    schema = "anchor long, span_hash long, span binary, offset long, length long"
-    found = _by_anchor(index.distinct.join(hot, "anchor", "left_anti")).mapInArrow(occurrences, schema)
-    found = found.withColumn("repeat_id", _repeat_id())
-    if not hot.isEmpty():
-        found = found.unionByName(_crowded_occurrences(index.distinct.join(hot, "anchor", "left_semi"), least))
-    placed = found.drop("span").join(index.spans.select(*_SPAN, *_DOCUMENT, "starts"), list(_SPAN))
-    placed = placed.join(index.documents.select(*_DOCUMENT, "digest"), list(_DOCUMENT)).withColumn(
-        "start", F.explode("starts")
-    )
-    passages = placed.select("digest", "repeat_id", "length", (F.col("start") + F.col("offset")).alias("start"))
-    texts = index.documents.where(~F.col("original")).select("digest", "digest", "size", F.lit(0))
-    everywhere = passages.union(texts).distinct().join(index.documents.select("digest", "doc_id"), "digest")
-    return everywhere.select("repeat_id", "length", "doc_id", "start")
-
-
-def _bytes() -> Column:
-    return F.coalesce("text", F.lit("")).cast("binary")
-
-
-def _key() -> Column:
-    return F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))
-
-
-def _variant() -> Column:
-    return F.xxhash64(_bytes())
-
-
-def _digest(content: Column) -> Column:
-    return F.unhex(F.left(F.sha2(content, 256), F.lit(32)))
-
-
-def _repeat_id() -> Column:
-    return _digest(F.substring("span", F.col("offset").cast("int") + 1, F.col("length").cast("int")))
-
-
-def _index(documents: DataFrame, least: int, crowded: int | None = None) -> _Index:
-    texts = documents.select("doc_id", _key().alias("key"), _variant().alias("variant"), _bytes().alias("text"))
-    texts = texts.where(F.length("text") >= least)
-    described = texts.withColumns({"digest": _digest(F.col("text")), "size": F.length("text")}).drop("text")
-    described = stored(described.distinct(), "documents")
-    originals = described.groupBy("digest").agg(F.min(F.struct(*_DOCUMENT)).alias("first"))
-    members = described.join(originals, "digest").withColumn("original", F.struct(*_DOCUMENT) == F.col("first"))
-
-    def hasher(part: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-        text, _, _, anchors = _spans(part, least)
-        digests = [hashlib.sha256(content).digest()[:16] for content in part.to_pylist()]
-        return digests, anchors[np.lexsort((anchors, text))], np.bincount(text, minlength=len(part))
-
-    def cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch["text"]):
-                yield _shared_spans(batch[part], least)
-
-    expected = (described.agg(F.sum("size")).first()[0] or 0) * 4 // least
-    shared = shared_hashes(texts, hasher, expected).join(originals, "digest").select("first.*", "shared")
-    schema = "key long, variant long, anchor long, span binary, starts array<long>"
-    spans = texts.drop("doc_id").join(stored(shared, "anchors"), list(_DOCUMENT)).mapInArrow(cut_out, schema)
-    spans = stored(_with_hash(spans), "spans")
-    if crowded is not None:
-        spans = _uncrowded(spans, least, crowded)
-    distinct = spans.groupBy(*_SPAN).agg(
-        F.min(F.struct(*_DOCUMENT, F.col("starts")[0].alias("start"))).alias("first"),
-        F.max(F.struct(*_DOCUMENT, F.array_max("starts").alias("start"))).alias("last"),
-        F.any_value("span").alias("span"),
-    )
-    recurs = (F.col("first") != F.col("last")).alias("recurs")
-    return _Index(members, spans, stored(distinct.select(*_SPAN, "first.*", recurs, "span"), "distinct-spans"))
-
-
-def _with_hash(spans: DataFrame) -> DataFrame:
-    return spans.withColumns({"span_hash": F.xxhash64("span"), "size": F.length("span")})
-
-
-def _crowded_anchors(spans: DataFrame, crowded: int) -> DataFrame:
-    sizes = spans.select(*_SPAN).distinct().groupBy("anchor").count()
-    return stored(sizes.where(F.col("count") > crowded).select("anchor"), "crowded-anchors")
-
-
-def _crowded_occurrences(distinct: DataFrame, least: int) -> DataFrame:
-    """What the interval scan would find in these spans, by aggregations, so that no task holds a whole anchor."""
-    offset, size = F.col("offset"), F.length("span")
-    # Both are empty at the edge of a span, which differs from everything.
-    before = F.substring("span", offset, (offset > 0).cast("int"))
-    after = F.substring("span", offset + F.col("length") + 1, 1)
-
-    def repeated(parts: DataFrame, *neighbours: Column) -> DataFrame:
-        """The parts that occur more than once, and not always beside the same neighbour."""
-        parts, wanted = parts.withColumn("repeat_id", _repeat_id()), F.sum(F.col("recurs").cast("int") + 1) > 1
-        for byte in neighbours:
-            wanted &= (F.min(byte) != F.max(byte)) | (F.min(F.length(byte)) == 0)
-        repeats = parts.groupBy("repeat_id").agg(wanted.alias("wanted")).where("wanted")
-        return parts.join(repeats, "repeat_id", "left_semi")
-
-    # A maximal repeat starts with a window that cannot be extended to the left, so only those are lengthened.
-    windows = distinct.withColumn("offset", F.explode(F.sequence(F.lit(0), size - least)))
-    starts = stored(repeated(windows.withColumn("length", F.lit(least)), before), "repeat-starts")
-    parts = starts.withColumn("length", F.explode(F.sequence(F.lit(least), size - offset)))
-    return repeated(parts, before, after).select(*_SPAN, "span", "offset", "length", "repeat_id")
-
-
-def _uncrowded(spans: DataFrame, least: int, crowded: int) -> DataFrame:
-    """Cut the spans of crowded anchors into single windows, each anchored at its own hash."""
-    hot = _crowded_anchors(spans, crowded)
-    if hot.isEmpty():
-        return spans
-    window = F.substring("span", F.col("shift") + 1, least)
-    windows = (
-        spans.join(hot, "anchor", "left_semi")
-        .withColumn("shift", F.explode(F.sequence(F.lit(0), F.col("size") - least)))
-        .withColumns({"span": window, "anchor": F.xxhash64(window)})
-        .withColumn("starts", F.transform("starts", lambda start: start + F.col("shift")))
-    )
-    return spans.join(hot, "anchor", "left_anti").unionByName(_with_hash(windows.drop("shift")))
-
-
-def _spans(texts: pa.Array, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Each span's text, start, end and anchor. Texts have `least` bytes or more; places count from the first."""
-    data, borders = bytes_of(texts)
-    anchor_bytes = max(1, least * 2 // 5)
-    hashes = span_hashes(data, slice(0, len(data) - anchor_bytes + 1), slice(anchor_bytes, len(data) + 1))
-    # With the place in the low bits, a sliding minimum finds each window's leftmost smallest hash.
-    low = np.uint64(0xFFFFFFFF)
-    smallest = hashes * np.uint64(0xD6E8FEB86659FD93) & ~low | np.arange(len(hashes), dtype=np.uint64)
-    covered, choices = 1, least - anchor_bytes + 1
-    while covered < choices:
-        step = min(covered, choices - covered)
-        smallest, covered = np.minimum(smallest[:-step], smallest[step:]), covered + step
-    inside = np.ones(len(smallest), bool)
-    inside[ranges(borders[1:-1] - least + 1, np.full(len(texts) - 1, least - 1))] = False
-    starts, stops = runs(inside, run_starts(smallest))
-    anchors = mix(hashes[(smallest[starts] & low).view(np.int64)]).view(np.int64)
-    return np.searchsorted(borders, starts, "right") - 1, starts, stops + least - 1, anchors
-
-
-def _shared_spans(documents: pa.RecordBatch, least: int) -> pa.RecordBatch:
-    """The spans with a shared anchor. A document that repeats a span lists it once, with all its starts."""
-    data, borders = bytes_of(documents["text"])
-    text, starts, ends, anchors = _spans(documents["text"], least)
-    wanted = np.isin(anchors, documents["shared"].flatten().to_numpy())
-    text, starts, sizes, anchors = text[wanted], starts[wanted], (ends - starts)[wanted], anchors[wanted]
-    content = span_hashes(data, starts, starts + sizes)
-    order = np.lexsort((content, anchors, text))
-    groups = run_starts(text[order], anchors[order], content[order])
-    first = order[groups]
-    return pa.record_batch(
-        {
-            **{name: documents[name].take(text[first]) for name in _DOCUMENT},
-            "anchor": anchors[first],
-            "span": binaries(data[ranges(starts[first], sizes[first])], borders_of(sizes[first])),
-            "starts": lists((starts - borders[text])[order], np.diff(groups, append=len(order))),
-        }
-    )
-
-
-def _by_anchor(distinct: DataFrame) -> DataFrame:
-    return distinct.repartition("anchor").sortWithinPartitions("anchor")
-
-
-def _partitions(batches: Iterable[pa.RecordBatch], lone_spans: bool) -> Iterator[pa.RecordBatch]:
-    """The spans of whole anchors, few enough for one suffix array. An anchor's only span may be left out."""
-    for batch, borders in whole_groups(batches, "anchor"):
-        sizes = np.diff(borders)
-        wanted = sizes >= (1 if lone_spans else 2)
-        batch, borders = batch.filter(np.repeat(wanted, sizes)), borders_of(sizes[wanted])
-        cuts = np.unique(np.append(borders[run_starts(borders // _SPANS_AT_ONCE)], borders[-1])).tolist()
-        for start, stop in zip(cuts, cuts[1:]):
-            yield batch[start:stop]
-
-
-def _merged(cuts: pa.Array) -> pa.Array:
-    """Join each list's overlapping and touching ranges."""
-    owner, flat = owners(cuts.value_lengths().to_numpy()), cuts.flatten()
-    starts, ends = (flat.field(name).to_numpy() + (owner << 32) for name in ("start", "end"))
-    order = np.argsort(starts)
-    starts, reach = starts[order], np.maximum.accumulate(ends[order])
-    first = np.flatnonzero(np.append(True, starts[1:] > reach[:-1]))
-    starts, ends = starts[first], reach[np.append(first[1:], len(reach)) - 1]
-    joined = pa.StructArray.from_arrays([starts & 0xFFFFFFFF, ends & 0xFFFFFFFF], ["start", "end"])
-    return lists(joined, np.bincount(starts >> 32, minlength=len(cuts)))
+    shortened = F.arrow_udf(_without, "binary")(F.when(F.col(runs).isNotNull(), spans.text_bytes()), runs)
+    kept, gone = F.coalesce(shortened, spans.text_bytes()), F.coalesce(runs, F.array())
+    return with_fields(joined, F.struct(kept.alias("kept"), gone.alias("removed"))).drop(*own, runs)
+
+
+def cuts_of(distinct: pa.RecordBatch, least: int) -> pa.RecordBatch:
+    """What the repeats among some spans take from each. A span is shorter than two repeats, so its cuts are one."""
+    tree = IntervalTree(distinct["span"], least)
+    key, variant, origin = (distinct[name].to_numpy() for name in (*DOCUMENT, "start"))
+    starts = origin[tree.string] + tree.offset
+    lengths = tree.later_lengths(np.lexsort((starts, variant[tree.string], key[tree.string])).argsort())
+    later, start, end = lengths > 0, np.full(len(key), np.iinfo(np.int64).max), np.zeros(len(key), np.int64)
+    np.minimum.at(start, tree.string[later], starts[later])
+    np.maximum.at(end, tree.string[later], (starts + lengths)[later])
+    return pa.record_batch({"key": key, "variant": variant, "start": start, "end": end}).filter(end > 0)
 
 
 def _without(texts: pa.Array, removed: pa.Array) -> pa.Array:

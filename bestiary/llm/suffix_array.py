@@ -1,5 +1,6 @@
 """Maximal repeats among short byte strings, from an enhanced suffix array (Abouelhoda et al., 2004)."""
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -19,29 +20,55 @@ class Occurrences(NamedTuple):
     length: np.ndarray
 
 
-def maximal_repeats(strings: pa.Array, least: int) -> Occurrences:
-    """All occurrences of every repeat of `least` bytes or more that cannot be extended without losing one.
+class IntervalTree:
+    """The repeats of `least` bytes or more that cannot be extended without losing an occurrence.
 
+    `string` and `offset` are the sorted suffixes that start one. `repeats` has a row (first, stop, length) for each,
+    whose occurrences are that interval of suffixes; longer ones come before those that they begin with.
     Each string has `least` bytes or more. Memory is the number of suffixes times the longest string.
     """
-    data, borders = bytes_of(strings)
-    sizes = np.diff(borders)
-    string, offset = owners(sizes - least + 1), ranges(np.zeros_like(sizes), sizes - least + 1)
-    order, common = _enhanced_suffix_array(data, borders[string] + offset, sizes[string] - offset)
-    string, offset = string[order], offset[order]
-    common[common < least] = 0
-    # What precedes each suffix; the start of a string differs from everything.
-    before = np.where(offset > 0, data[borders[string] + offset - 1], -1 - string)
-    differs = np.append(False, before[1:] != before[:-1])
-
-    # A block of suffixes that are all preceded alike holds no maximal repeat, and need not be scanned.
-    block = np.cumsum(common == 0)
-    scanned = np.flatnonzero(np.bincount(block, differs & (common > 0))[block])
-    intervals = np.array(list(common_prefix_intervals(common[scanned].tolist())), np.int64).reshape(-1, 3)
-    changes = borders_of(differs[scanned])
-    first, stop, length = intervals[changes[intervals[:, 1]] > changes[intervals[:, 0] + 1]].T
-    members = scanned[ranges(first, stop - first)]
-    return Occurrences(owners(stop - first), string[members], offset[members], np.repeat(length, stop - first))
+
+    def __init__(self, strings: pa.Array, least: int) -> None:
+        data, borders = bytes_of(strings)
+        sizes = np.diff(borders)
+        string, offset = owners(sizes - least + 1), ranges(np.zeros_like(sizes), sizes - least + 1)
+        order, common = _enhanced_suffix_array(data, borders[string] + offset, sizes[string] - offset)
+        string, offset = string[order], offset[order]
+        common[common < least] = 0
+        # What precedes each suffix; the start of a string differs from everything.
+        before = np.where(offset > 0, data[borders[string] + offset - 1], -1 - string)
+        differs = np.append(False, before[1:] != before[:-1])
+
+        # A block of suffixes that are all preceded alike holds no maximal repeat, and need not be scanned.
+        block = np.cumsum(common == 0)
+        scanned = np.flatnonzero(np.bincount(block, differs & (common > 0))[block])
+        intervals = np.array(list(common_prefix_intervals(common[scanned].tolist())), np.int64).reshape(-1, 3)
+        changes = borders_of(differs[scanned])
+        self.string, self.offset = string[scanned], offset[scanned]
+        self.repeats = intervals[changes[intervals[:, 1]] > changes[intervals[:, 0] + 1]]
+
+    def later_lengths(self, age: np.ndarray) -> np.ndarray:
+        """For each suffix, its longest repeat that also starts a suffix of lesser `age`; 0 if there is none.
+
+        Each repeat passes only its earliest occurrence on to the one around it, so this takes linear time.
+        """
+        age_of, lengths, waiting, seen = age.tolist().__getitem__, [0] * len(age), [], 0
+        for first, stop, length in self.repeats.tolist():
+            waiting += range(seen, stop)
+            seen, inside = stop, bisect_left(waiting, first)
+            earliest = min(waiting[inside:], key=age_of)
+            for suffix in waiting[inside:]:
+                lengths[suffix] = length
+            lengths[earliest], waiting[inside:] = 0, [earliest]
+        return np.array(lengths, np.int64)
+
+
+def maximal_repeats(strings: pa.Array, least: int) -> Occurrences:
+    """All occurrences of every repeat of the strings' `IntervalTree`."""
+    tree = IntervalTree(strings, least)
+    first, stop, length = tree.repeats.T
+    members, repeat = ranges(first, stop - first), owners(stop - first)
+    return Occurrences(repeat, tree.string[members], tree.offset[members], length[repeat])
 
 
 def common_prefix_intervals(common: list[int]) -> Iterator[tuple[int, int, int]]:
