@@ -5,6 +5,7 @@ known to agree, and these anchors split the two id sequences into windows of abo
 alignment depends on its ids alone, so it is worked out once and then looked up by them.
 """
 
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -13,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bestiary.llm.arrays import binaries, borders_of, bytes_of, lists, owners
+from bestiary.llm.arrays import as_list, binaries, borders_of, bytes_of, lists, owners
 from bestiary.llm.frames import over_texts, stored, unused_name, with_fields
 from bestiary.llm.tokens import Encoder, PieceEncoder, read_piece_model, read_tokenizer, without_special_tokens
 from bestiary.operators.skew import BROADCAST_ROWS, frequency_join
@@ -145,8 +146,8 @@ class Aligner:
     def _look_up(self, a: _Tokens, b: _Tokens) -> pa.RecordBatch:
         """The alignment of each window, from the memo where its ids have been met."""
         coded = pc.binary_join_element_wise(a.packed(), b.packed(), b"\xff" * 4).dictionary_encode()
-        keys, which = coded.dictionary.to_pylist(), coded.indices.to_numpy()
-        rows = pa.array(map(self._rows.get, keys), pa.int64(), size=len(keys)).fill_null(-1).to_numpy()
+        keys, which = as_list(coded.dictionary), coded.indices.to_numpy()
+        rows = np.fromiter(map(self._rows.get, keys, repeat(-1)), np.int64, len(keys))
         known, new = np.flatnonzero(rows >= 0), np.flatnonzero(rows < 0)
         example = np.empty(len(keys), np.int64)
         example[which] = np.arange(len(which))

@@ -11,7 +11,7 @@ import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from bestiary.llm.arrays import binaries, borders_of, bytes_of, ranges
+from bestiary.llm.arrays import as_list, binaries, borders_of, bytes_of, ranges
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 DEFAULT_PIECE_MODEL = "piece_bpe_32k.model"
@@ -51,7 +51,7 @@ class _ByWord(ABC):
         data, borders = bytes_of(texts)
         cuts = self._cuts(data, borders)
         words = binaries(data, cuts).dictionary_encode()
-        encoded = self._look_up(words.dictionary.to_pylist())
+        encoded = self._look_up(as_list(words.dictionary))
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
         which = words.indices.to_numpy()
         ids = np.frombuffer(b"".join(encoded), "<u4")[ranges(borders_of(sizes)[which], sizes[which])]
