@@ -31,24 +31,26 @@ def test_viterbi_finds_the_best_of_all_paths():
 
 
 def test_spans_and_verdicts_equal_the_best_of_all_labellings(spark, model):
-    draw, expected = np.random.default_rng(1), []
+    draw = np.random.default_rng(1)
     texts = [[prose(10 * n + at, 1, draw.choice([*SYLLABLES])) for at in range(6)] for n in range(40)]
-    for key, words in enumerate(texts):
+    found = identify_languages(documents(spark, enumerate(map(" ".join, texts))), model, penalty=4.3)
+    for words, (_, *outcome) in zip(texts, rows(found, "doc_id", "spans.lang", "lang_pred"), strict=True):
         scores = [_word_scores(_Words(pa.array([word])), model)[0] for word in words]
 
         def worth(labels: tuple) -> float:
             switches = sum(a != b for a, b in pairwise(labels))
             return model.priors[labels[0]] + sum(row[label] for row, label in zip(scores, labels)) - 4.3 * switches
 
-        # Neighbours that favour the same language get one label.
+        def spans_and_verdict(labels: tuple) -> list:
+            named = [model.languages[label] for label in labels]
+            letters = Counter(lang for word, lang in zip(words, named) for _ in word)
+            return [[lang for lang, _ in groupby(named)], max(sorted(letters), key=letters.get)]
+
+        # Neighbours that favour the same language get one label. Several labellings can be equally good.
         joined = [at for at in range(5) if scores[at].argmax() == scores[at + 1].argmax()]
-        paths = (path for path in product(range(3), repeat=6) if all(path[at] == path[at + 1] for at in joined))
-        best, letters = [model.languages[label] for label in max(paths, key=worth)], Counter()
-        for word, lang in zip(words, best):
-            letters[lang] += len(word)
-        expected.append((key, [lang for lang, _ in groupby(best)], max(sorted(letters), key=letters.get)))
-    found = identify_languages(documents(spark, enumerate(map(" ".join, texts))), model, penalty=4.3)
-    assert rows(found, "doc_id", "spans.lang", "lang_pred") == expected
+        paths = [path for path in product(range(3), repeat=6) if all(path[at] == path[at + 1] for at in joined)]
+        best = max(map(worth, paths))
+        assert outcome in [spans_and_verdict(path) for path in paths if worth(path) > best - 1e-4]
 
 
 def test_of_two_languages_with_equally_many_letters_the_first_by_name_wins(spark, model):
