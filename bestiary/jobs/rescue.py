@@ -32,7 +32,8 @@ def load_losslessly(texts: DataFrame, schema: StructType, destination: str, labe
     names = (escaped(name) if name.lower() in _OWN_COLUMNS else name for name in schema.names)
     schema = StructType([StructField(name, field.dataType) for name, field in zip(names, schema)])
     spelt = texts.withColumns({"original_length": F.length("content"), "content": with_numbers_spelt("content")})
-    with cached(landing.entries(spelt.withColumn("spelt", F.length("content") != F.col("original_length")))) as parsed:
+    spelt = spelt.withColumn("spelt", F.length("content") != F.col("original_length"))
+    with cached(landing.entries(spelt), on_disk=True) as parsed:
         plain = F.when(F.col("spelt"), F.parse_json(with_numbers_restored(F.to_json("document"))))
         documents = parsed.where(landing.is_document()).withColumn("plain", F.coalesce(plain, "document"))
         rows = documents.select(

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from bestiary.session import setting
@@ -46,11 +47,14 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for the actions inside the block. Lost blocks are computed again."""
+def cached(rows: DataFrame, *, on_disk: bool = False) -> Iterator[DataFrame]:
+    """Keep rows for the actions inside the block. Lost blocks are computed again.
+
+    Parsed files belong `on_disk`: Spark does not count the parser's memory, and would fill it with the cache.
+    """
     # Otherwise a cache keeps every shuffle partition, and each write from it makes that many small files.
     with setting(rows.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true"):
-        rows.persist()
+        rows.persist(StorageLevel.DISK_ONLY if on_disk else StorageLevel.MEMORY_AND_DISK_DESER)
     try:
         yield rows
     finally:

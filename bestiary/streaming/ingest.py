@@ -109,7 +109,7 @@ class LandingIngest:
         listed = self.source.listing()
 
         def apply(files: DataFrame, label: str) -> None:
-            with cached(landing.entries(JsonFiles(files).as_lists())) as parsed:
+            with cached(landing.entries(JsonFiles(files).as_lists()), on_disk=True) as parsed:
                 documents = as_columns(parsed.where(landing.is_document()), schema, declared, keep=["file_name"])
                 together(
                     files.sparkSession,
