@@ -22,7 +22,7 @@ from bestiary.sources import ranges
 from bestiary.sources.dataset import read_input
 from bestiary.sources.table import Table
 from bestiary.streaming.clean import mirror_feed
-from tests.builders import at, change, changes, document, land, record, records, rows, stored
+from tests.builders import at, change, changes, document, record, records, rows, stored
 
 LISTED = ' [ {"id":1,"name":"a\\"],\\\\"} ,\n-12.5e3,"é\\u00e9,",[{"id":9},[]],true,{"id":2,"moves":[{},null]} ] '
 
