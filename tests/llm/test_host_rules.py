@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from bestiary.llm.host_rules import apply_host_verdicts, apply_rules, fit_priors, host_of, judge_hosts
 from bestiary.llm.queries import rule_verdicts
+from bestiary.plans import sql_for
 from bestiary.session import small_frame
 from tests.builders import rows
+from tests.compare import assert_matches_sql
 from tests.llm.corpus import documents, prose
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -93,6 +95,21 @@ def test_a_hosts_record_decides_about_its_documents(spark, many_tasks, broadcast
         assert rate == pytest.approx((junk + mean * strength) / (size + strength))
 
 
+def test_the_sample_matches_its_sql(spark, sample_dir):
+    assert assert_matches_sql(rule_verdicts(spark, sample_dir), sql_for(rule_verdicts), sample_dir) > 0
+
+
+def test_hosts_of_every_verdict_match_the_sql(spark, tmp_path):
+    hosts = {"farm": (6, 60), "library": (400, 1), "blog": (40, 8), "newcomer": (0, 1), None: (2, 20)}
+    pages = [(text, "aa", "blog") for text in (None, "", "one line\n" * 40)]
+    for host, (clean, junk) in hosts.items():
+        pages += [(prose(n, 80) if n < clean else table_page(n), "aa", host) for n in range(clean + junk)]
+    documents(spark, [(key, *page) for key, page in enumerate(pages)]).write.parquet(f"{tmp_path}/documents.parquet")
+    result = rule_verdicts(spark, str(tmp_path)).toArrow()
+    assert assert_matches_sql(result, sql_for(rule_verdicts), str(tmp_path)) == len(pages)
+    assert set(result["host_verdict"].to_pylist()) == {"rejected", "checked", "trusted"}
+
+
 def test_an_empty_table_stays_empty(spark):
     frame = apply_rules(documents(spark, []))
     assert apply_host_verdicts(frame, judge_hosts(frame, "source"), "source").count() == 0
