@@ -10,7 +10,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bestiary.jobs import clean, harvest, load, recovery, rescue
+from bestiary.jobs import clean, harvest, inspection, load, recovery, rescue
 from bestiary.jobs.dashboard import Dashboard
 from bestiary.jobs.patched_history import PatchedHistory
 from bestiary.jobs.star_schema import StarSchema
@@ -46,9 +46,30 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> object:
 
 
 def _load_landing(spark: SparkSession, args: argparse.Namespace) -> object:
+    if args.all:
+        loaded, overtaken = load.load_landed_snapshots(spark, args.landing, args.stored, evolve=not args.fixed_schema)
+        return {"loaded": [one._asdict() for one in loaded], "overtaken": overtaken}
     return load.load_latest_snapshot(spark, args.landing, args.stored, evolve=not args.fixed_schema)._asdict()
 
 
+def _catalog(spark: SparkSession, args: argparse.Namespace) -> object:
+    return inspection.catalog(spark, args.landing).orderBy(F.desc("snapshot_epoch"))
+
+
+def _drift(spark: SparkSession, args: argparse.Namespace) -> object:
+    changed = inspection.schema_drift(spark, args.landing).where(F.col("status").isin("added", "dropped"))
+    return changed.orderBy(F.desc("snapshot_epoch"), "field")
+
+
+def _infer_schema(spark: SparkSession, args: argparse.Namespace) -> object:
+    return inspection.save_schema(spark, args.landing, args.schemas).jsonValue()
+
+
+def _trace(spark: SparkSession, args: argparse.Namespace) -> object:
+    rows = StoredTable(spark, args.stored).traced().where(F.col("id").isin(args.ids))
+    return rows.select("id", "_commit_version", "commit_dt", "_file_name", "_position").orderBy("id")
+
+
 def _load_json(spark: SparkSession, args: argparse.Namespace) -> object:
     if args.newest:
         loads = [load.load_newest_harvest(spark, folder, args.stored, evolve=args.evolve) for folder in args.files]
@@ -186,8 +207,15 @@ def parser() -> argparse.ArgumentParser:
     sub.add_argument("--fixed-schema", action="store_true", help="fail on new fields")
 
     sub = command(_load_landing, "merge a landing folder's newest snapshot into the stored table", "landing", "stored")
+    sub.add_argument("--all", action="store_true", help="merge every snapshot since the last load, oldest first")
     sub.add_argument("--fixed-schema", action="store_true", help="fail on new or missing fields")
 
+    command(_catalog, "list a landing folder's snapshots with their size and soundness", "landing")
+    command(_drift, "show the fields that each snapshot of a landing folder adds or drops", "landing")
+    command(_infer_schema, "find and save the schema that fits a landing folder", "landing", "schemas")
+    sub = command(_trace, "show the landed file that stored rows were written from", "stored")
+    sub.add_argument("ids", nargs="+", type=int)
+
     sub = command(_load_json, "merge JSON files of any name into the stored table", "stored")
     sub.add_argument("files", nargs="+")
     sub.add_argument("--newest", action="store_true", help="given a folder of <epoch>.json files, take the newest")

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from bestiary.functions import documents as doc
 from bestiary.functions import json_values as js
 from bestiary.functions.http import OK
-from bestiary.jobs import harvest, load, recovery, rescue
+from bestiary.jobs import harvest, inspection, load, recovery, rescue
 from bestiary.operators import evolution, landing, merge
-from bestiary.operators.history import harvest_epochs, has_id
+from bestiary.operators.history import harvest_epochs
 from bestiary.plans.common import (
     ANNOUNCED_SCHEMA,
     MEASURES,
@@ -19,8 +19,8 @@ from bestiary.plans.common import (
 )
 from bestiary.session import small_frame, together
 from bestiary.sources.dataset import read_input, read_spread, spread
-from bestiary.sources.landing import SchemaLog
 from bestiary.sources.replay import land_files
+from bestiary.sources.stored import StoredTable
 from bestiary.sources.workspace import materialize, new_workspace
 
 
@@ -36,9 +36,8 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find and save the one schema that fits all landed documents; report each path with its type."""
-    files = landing.snapshot_files(read_spread(spark, data_dir, "landing_files"))
-    schema = evolution.infer_schema(landing.entries(files).where(landing.is_document()))
-    SchemaLog(spark, new_workspace(spark, "schemas")).save(schema)
+    workspace = new_workspace(spark, "schemas")
+    schema = inspection.save_schema(spark, _landed(spark, data_dir, workspace), f"{workspace}/schemas")
     kinds = ((path, data_type.typeName().replace("void", "string")) for path, data_type in evolution.paths(schema))
     return small_frame(spark, kinds, "path string, data_type string")
 
@@ -46,8 +45,7 @@ def infer_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def json_files_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the landing folder into a new table, and report its documents."""
     workspace = new_workspace(spark, "convert")
-    folder = land_files(read_input(spark, data_dir, "landing_files"), f"{workspace}/landing")
-    table = load.files_to_table(spark, folder, f"{workspace}/documents", ANNOUNCED_SCHEMA)
+    table = load.files_to_table(spark, _landed(spark, data_dir, workspace), f"{workspace}/documents", ANNOUNCED_SCHEMA)
     return with_announced_fields(table.read()).select(
         "file_name", "id", *MEASURES, doc.sprite().alias("sprite"), move_entries(), "catch_rate"
     )
@@ -55,16 +53,9 @@ def json_files_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landing folder's newest snapshot into the stored table; report what became of each id."""
-    workspace = new_workspace(spark, "load-latest")
-    files = read_input(spark, data_dir, "landing_files")
-    folder, table = together(
-        spark,
-        lambda: land_files(files, f"{workspace}/landing"),
-        lambda: adopted_creatures(spark, data_dir, f"{workspace}/stored"),
-    )
+    folder, table = _folder_and_table(spark, data_dir, new_workspace(spark, "load-latest"))
     loaded = load.load_latest_snapshot(spark, folder, table.folder.path, hints=ANNOUNCED_SCHEMA)
-    came_in = landing.entries(files.where(landing.snapshot_epoch() == loaded.epoch)).where(has_id())
-    rows = merge.actions(with_announced_fields(table.read()), loaded.version, came_in)
+    rows = merge.actions(with_announced_fields(table.read()), loaded.version, table.deliveries(loaded.version))
     return rows.select("id", "action", "name", "base_experience", "weight", "catch_rate", "commit_dt")
 
 
@@ -84,8 +75,7 @@ def load_single_file_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def salvage_cut_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the whole documents of damaged files; report each, and whether its snapshot would lack it otherwise."""
     workspace = new_workspace(spark, "salvage")
-    folder = land_files(read_input(spark, data_dir, "landing_files"), f"{workspace}/landing")
-    salvaged = recovery.salvage_files(spark, folder, f"{workspace}/salvaged")
+    salvaged = recovery.salvage_files(spark, _landed(spark, data_dir, workspace), f"{workspace}/salvaged")
     damaged = salvaged.quarantine.read().select("file_name").distinct()
     documents = salvaged.documents.select(
         "file_name",
@@ -115,13 +105,33 @@ def rescue_unfit_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_evolve_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge every snapshot, oldest first, widening the table and keeping what a snapshot omits."""
-    files = read_spread(spark, data_dir, "landing_files")
-    table, epochs = together(
-        spark,
-        lambda: adopted_creatures(spark, data_dir, new_workspace(spark, "evolve")),
-        lambda: harvest_epochs(landing.snapshot_files(files)),
-    )
-    labels = {epoch: f"landing-{epoch}" for epoch in epochs}
-    load.load_files(files, labels, table, evolve=True, hints=ANNOUNCED_SCHEMA, policy=merge.Policy.ALWAYS)
+    table = _with_every_snapshot(spark, data_dir, new_workspace(spark, "evolve"))
     last_epoch = F.when(F.col("_commit_version") > 0, F.unix_seconds("commit_dt")).alias("last_epoch")
     return with_announced_fields(table.read()).select("id", "name", "base_experience", *announced_values(), last_epoch)
+
+
+def document_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge every snapshot, and trace each stored row to the file, and the place in it, that it was written from."""
+    rows = _with_every_snapshot(spark, data_dir, new_workspace(spark, "origins")).traced()
+    return rows.selectExpr("id", "_commit_version AS version", "_file_name AS file_name", "_position AS position")
+
+
+def _landed(spark: SparkSession, data_dir: str, workspace: str) -> str:
+    return land_files(read_input(spark, data_dir, "landing_files"), f"{workspace}/landing")
+
+
+def _folder_and_table(spark: SparkSession, data_dir: str, workspace: str) -> tuple[str, StoredTable]:
+    folder, table = together(
+        spark,
+        lambda: _landed(spark, data_dir, workspace),
+        lambda: adopted_creatures(spark, data_dir, f"{workspace}/stored"),
+    )
+    return folder, table
+
+
+def _with_every_snapshot(spark: SparkSession, data_dir: str, workspace: str) -> StoredTable:
+    folder, table = _folder_and_table(spark, data_dir, workspace)
+    load.load_landed_snapshots(
+        spark, folder, table.folder.path, evolve=True, hints=ANNOUNCED_SCHEMA, policy=merge.Policy.ALWAYS
+    )
+    return table

@@ -48,6 +48,19 @@ def test_the_landing_commands(spark, run, tmp_path):
     assert json.loads(run("ingest-landing", tmp_path / "landing", tmp_path / "tables", "--widen"))["batches"] == 1
 
 
+def test_inspecting_a_landing_folder_and_catching_up_with_it(run, tmp_path):
+    folder, table = tmp_path / "landing", tmp_path / "stored"
+    land(folder, "7_1.json", [{"id": 1}, {"id": 2}])
+    land(folder, "8_1.json", [{"id": 2, "catch_rate": 45}])
+    assert "is_latest" in run("catalog", folder) and "catch_rate" in run("drift", folder)
+    fields = json.loads(run("infer-schema", folder, tmp_path / "schemas"))["fields"]
+    assert {field["name"] for field in fields} == {"id", "catch_rate"}
+    loaded = [{"epoch": 7, "version": 0}, {"epoch": 8, "version": 1}]
+    assert json.loads(run("load-landing", "--all", folder, table)) == {"loaded": loaded, "overtaken": []}
+    traced = run("trace", table, 2)
+    assert "8_1.json" in traced and "7_1.json" not in traced
+
+
 def test_a_plan_prints_or_writes_its_report(spark, run, tmp_path, odd_dir):
     assert "game_facets: The games on offer" in run("plans")
     assert "creature_count" in run("plan", "game_facets", odd_dir)
