@@ -1,5 +1,7 @@
 """NumPy views of Arrow batches, and the hashing that the kernels share."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -35,6 +37,13 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
         start = stop
 
 
+def release_freed_memory() -> None:
+    """Give the system what Arrow and the C library keep of freed arrays. Neither can reuse what the other holds."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def borders_of(counts: np.ndarray) -> np.ndarray:
     """The n + 1 borders of consecutive runs of the given lengths."""
     return np.concatenate(([0], np.cumsum(counts, dtype=np.int64)))
@@ -108,7 +117,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 def span_hashes(values: np.ndarray, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
     """A polynomial hash of each `values[start:end]`, from one pass over the values."""
     if not _powers or len(_powers[0]) <= len(values):
-        size = max(len(values), SLICE_BYTES) + 1
+        size = max(len(values), min(2 * len(values), SLICE_BYTES)) + 1
         _powers[:] = [np.full(size, base, np.uint64).cumprod() for base in (_BASE, pow(_BASE, -1, 1 << 64))]
     rising, falling = _powers
     sums = np.zeros(len(values) + 1, np.uint64)

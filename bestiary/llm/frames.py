@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bestiary.llm.arrays import SLICE_BYTES, slices
+from bestiary.llm.arrays import SLICE_BYTES, release_freed_memory, slices
 from bestiary.session import setting
 from bestiary.sources.dataset import spread
 from bestiary.sources.workspace import materialize
@@ -42,8 +42,14 @@ def over_texts(
     kernel: Callable[[pa.Array], pa.Array], result: str, text: Column | str, slice_bytes: int = SLICE_BYTES
 ) -> Column:
     """Apply a kernel that gives one value of type `result` for each text of a slice."""
+    started = False
 
     def apply(texts: pa.Array) -> pa.Array:
+        nonlocal started
+        if not started:
+            # A worker would otherwise stay as large as the most demanding task that it has ever run.
+            release_freed_memory()
+            started = True
         return pa.concat_arrays([kernel(texts[part]) for part in slices(texts, slice_bytes)])
 
     # The mark keeps the optimiser from running the kernel again for each filter on its result.

@@ -15,7 +15,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bestiary.llm.arrays import borders_of, lists, mix, owners, ranges, run_starts, runs, slices, span_hashes
+from bestiary.llm.arrays import (
+    borders_of,
+    lists,
+    mix,
+    owners,
+    ranges,
+    release_freed_memory,
+    run_starts,
+    runs,
+    slices,
+    span_hashes,
+)
 from bestiary.llm.frames import over_texts, text_or_empty, uniform, with_fields
 
 UNDETERMINED = "und"
@@ -109,6 +120,7 @@ def fit_languages(labelled: DataFrame, documents_per_language: int = 20_000) ->
     names = list(totals)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_freed_memory()
         for batch in batches:
             for number in pc.unique(batch["number"]).to_pylist():
                 texts = batch["text"].filter(pc.equal(batch["number"], number))

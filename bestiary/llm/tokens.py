@@ -11,15 +11,18 @@ import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from bestiary.llm.arrays import as_list, binaries, borders_of, bytes_of, ranges
+from bestiary.llm.arrays import as_list, binaries, borders_of, bytes_of, ranges, release_freed_memory, slices
+from bestiary.llm.known_words import KnownWords
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 DEFAULT_PIECE_MODEL = "piece_bpe_32k.model"
 # What SentencePiece writes for a space.
 SPACE_MARK = "\u2581"
-# The words whose ids one worker remembers; about 150 bytes each.
+# The words whose ids one worker remembers; about 55 bytes each.
 REMEMBERED_WORDS = 600_000
-_WORDS_PER_CALL = 4096
+_WORDS_PER_CALL = 2048
+# Encoding takes arrays of some thirty times the size of the text.
+_BYTES_AT_ONCE = 1 << 18
 _PRINTED = (np.arange(256) > 0x20) & (np.arange(256) < 0x7F)
 
 
@@ -43,19 +46,22 @@ class _ByWord(ABC):
     """Cuts texts where a token must end, and remembers the ids of the first `remembered` words."""
 
     def __init__(self, remembered: int) -> None:
-        self._remembered = remembered
-        self._known: dict[bytes, bytes] = {}
+        self._known = KnownWords(remembered)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and how many each has."""
+        parts = [self._encode(texts[part]) for part in slices(texts, _BYTES_AT_ONCE)] or [self._encode(texts)]
+        ids, counts = map(np.concatenate, zip(*parts))
+        return ids, counts
+
+    def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, borders = bytes_of(texts)
         cuts = self._cuts(data, borders)
         words = binaries(data, cuts).dictionary_encode()
-        encoded = self._look_up(as_list(words.dictionary))
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
+        ids, starts, sizes = self._look_up(words.dictionary)
         which = words.indices.to_numpy()
-        ids = np.frombuffer(b"".join(encoded), "<u4")[ranges(borders_of(sizes)[which], sizes[which])]
-        return ids, np.diff(borders_of(sizes[which])[np.searchsorted(cuts, borders)])
+        sizes = sizes[which]
+        return ids[ranges(starts[which], sizes)], np.diff(borders_of(sizes)[np.searchsorted(cuts, borders)])
 
     @abstractmethod
     def _cuts(self, data: np.ndarray, borders: np.ndarray) -> np.ndarray:
@@ -65,20 +71,20 @@ class _ByWord(ABC):
     def _ids(self, words: list[bytes]) -> list[list[int]]:
         """What the tokenizer makes of each word."""
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        encoded = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
+    def _look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of distinct words, where each word's start among them, and how many it has."""
+        numbers = self._known.find(words)
+        known, missing = np.flatnonzero(numbers >= 0), np.flatnonzero(numbers < 0)
+        parts = [self._known.ids_of(numbers[known])]
         for start in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[start : start + _WORDS_PER_CALL]
-            id_lists = self._ids([words[place] for place in places])
-            packed = np.fromiter(chain.from_iterable(id_lists), "<u4").tobytes()
-            at = 0
-            for place, ids in zip(places, id_lists):
-                encoded[place] = packed[at : (at := at + 4 * len(ids))]
-                # Frequent words come early, so a full memory is kept as it is.
-                if len(self._known) < self._remembered and len(words[place]) <= 32:
-                    self._known[words[place]] = encoded[place]
-        return encoded
+            new = words.take(missing[start : start + _WORDS_PER_CALL])
+            id_lists = self._ids(as_list(new))
+            parts.append((np.fromiter(chain.from_iterable(id_lists), "<u4"), np.fromiter(map(len, id_lists), np.int64)))
+            self._known.add(new, *parts[-1])
+        ids, sizes = map(np.concatenate, zip(*parts))
+        places = np.empty(len(words), np.int64)
+        places[np.concatenate((known, missing))] = np.arange(len(words))
+        return ids, borders_of(sizes)[places], sizes[places]
 
 
 class Encoder(_ByWord):
@@ -95,6 +101,8 @@ class Encoder(_ByWord):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        # Reading the file takes more room than the tokenizer that comes of it.
+        release_freed_memory()
         parts = json.loads(definition)
         splitter = parts.get("pre_tokenizer") or {}
         added = parts.get("added_tokens", ())

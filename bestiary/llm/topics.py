@@ -21,6 +21,8 @@ BUCKETS = 1 << 12
 # A centre that draws less than this share of the sample marks a few outliers, and is given up.
 MIN_TOPIC_SHARE = 0.02
 _ROUNDS = 30
+# Every token of a slice takes a weight for each topic.
+_SLICE_BYTES = 1 << 18
 
 
 def fit_topics(
@@ -88,7 +90,7 @@ def _over_tokens(
             shared.value["encoder"] = Encoder(shared.value["definition"])
         return kernel(*shared.value["encoder"].encode(part))
 
-    return over_texts(apply, result, "text")
+    return over_texts(apply, result, "text", _SLICE_BYTES)
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
