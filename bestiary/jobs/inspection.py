@@ -1,15 +1,26 @@
 """Looking into a landing folder before it is loaded. Files may be of any size, and stay as they are."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bestiary.operators import evolution, landing
 from bestiary.sources.landing import LandingFolder, SchemaLog
 
 
-def catalog(spark: SparkSession, landing_folder: str) -> DataFrame:
-    """Each snapshot with its size and soundness. A file counts as landed when it was last written."""
-    return landing.catalog(LandingFolder(spark, landing_folder).read())
+def catalog(spark: SparkSession, landing_folder: str, arrivals: DataFrame | None = None) -> DataFrame:
+    """Each snapshot with its size and soundness. A file counts as landed when it was last written.
+
+    Copying a folder resets those times. A log of `arrivals` (`file_name`, `landed_at`) takes their place
+    for every snapshot that it has a time for.
+    """
+    snapshots = landing.catalog(LandingFolder(spark, landing_folder).read())
+    if arrivals is None:
+        return snapshots
+    # Joined per snapshot and not per file, so that no content is shuffled.
+    logged = landing.snapshot_files(arrivals).groupBy("snapshot_epoch").agg(F.max("landed_at")).toDF("epoch", "logged")
+    timed = snapshots.join(logged, F.col("snapshot_epoch").eqNullSafe(F.col("epoch")), "left")
+    return timed.withColumn("last_landed_at", F.coalesce("logged", "last_landed_at")).select(snapshots.columns)
 
 
 def schema_drift(spark: SparkSession, landing_folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ from bestiary.plans.common import (
     with_announced_fields,
 )
 from bestiary.session import small_frame, together
-from bestiary.sources.dataset import read_input, read_spread, spread
+from bestiary.sources.dataset import read_input, spread
 from bestiary.sources.replay import land_files
 from bestiary.sources.stored import StoredTable
 from bestiary.sources.workspace import materialize, new_workspace
@@ -26,12 +26,13 @@ from bestiary.sources.workspace import materialize, new_workspace
 
 def snapshot_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshots in the landing folder with their size and soundness, the newest marked."""
-    return landing.catalog(read_spread(spark, data_dir, "landing_files"))
+    folder = _landed(spark, data_dir, new_workspace(spark, "catalog"))
+    return inspection.catalog(spark, folder, arrivals=read_input(spark, data_dir, "landing_files"))
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top-level fields that each snapshot keeps, adds or drops."""
-    return landing.schema_drift(read_spread(spark, data_dir, "landing_files"))
+    return inspection.schema_drift(spark, _landed(spark, data_dir, new_workspace(spark, "drift")))
 
 
 def infer_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:
