@@ -61,7 +61,8 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's secrets as `kind:start:end`, with counts and a digest of those that the rules find."""
     documents = _texts(spark, data_dir, "documents")
-    scanned = secret_scan.scan_secrets(documents, secret_scan.fit_secret_model(secret_scan.rule_findings(documents)))
+    model = secret_scan.fit_secret_model(secret_scan.rule_findings(documents))
+    scanned = secret_scan.scan_secrets(documents, model, whole_matches=True)
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))

@@ -19,7 +19,7 @@ from bestiary.llm import character_network as network
 from bestiary.llm.frames import over_texts, stored, text_or_empty, unused_name
 from bestiary.llm.secret_examples import made_up_findings
 
-# Per kind: a pattern whose group is the span, and the least length of that span.
+# Per kind: a pattern whose group is the secret value, and the least length of that value.
 BASE_RULES = {
     "assign": (r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
     "access": (r"(AKIA[A-Z0-9]+)", 20),
@@ -61,10 +61,10 @@ class SecretModel:
         return network.sigmoid(slope * network.logits(self.weights, examples) + intercept)
 
 
-def base_spans(text: str) -> list[tuple[str, int, int]]:
-    """(kind, start, end) of each rule's leftmost matches, in code points."""
+def base_spans(text: str, whole_matches: bool = False) -> list[tuple[str, int, int]]:
+    """(kind, start, end) of each rule's leftmost matches, in code points: of the value, or of all that matched."""
     return [
-        (kind, *match.span(1))
+        (kind, *match.span(0 if whole_matches else 1))
         for kind, (pattern, least) in BASE_RULES.items()
         for match in re.finditer(pattern, text)
         if len(match[1]) >= least
@@ -138,15 +138,16 @@ def fit_secret_model(
     return SecretModel(weights, calibration, min(0.5, float(np.quantile(of_secrets, 1 - min_recall, method="lower"))))
 
 
-def scan_secrets(documents: DataFrame, model: SecretModel) -> DataFrame:
+def scan_secrets(documents: DataFrame, model: SecretModel, whole_matches: bool = False) -> DataFrame:
     """Add `secrets`: the kind, start, end and probability of each span in `text`, by start and then by kind.
 
     Places are code points and ends are exclusive; spans of different kinds may overlap. A null or empty text
     has none. Texts of any length are read whole, repeated rows stay repeated, an empty table stays empty,
-    and other columns are kept unless so named.
+    and other columns are kept unless so named. An assignment's span is its value or, with `whole_matches`,
+    starts at its key word.
     """
     result = "array<struct<kind: string, start: long, end: long, probability: double>>"
-    spans = over_texts(lambda texts: pa.array(_find(texts, model), pa.list_(_SPAN)), result, "text")
+    spans = over_texts(lambda texts: pa.array(_find(texts, model, whole_matches), pa.list_(_SPAN)), result, "text")
     return documents.withColumn("secrets", spans)
 
 
@@ -170,12 +171,12 @@ def mask_secrets(documents: DataFrame, model: SecretModel, mask: str = MASK) ->
     return scanned.withColumn("text", F.coalesce(changed, "text")).drop(changed)
 
 
-def _find(texts: pa.Array, model: SecretModel) -> list[list[tuple[str, int, int, float]]]:
+def _find(texts: pa.Array, model: SecretModel, whole_matches: bool = False) -> list[list[tuple[str, int, int, float]]]:
     found: list[list[tuple]] = [[] for _ in range(len(texts))]
     places, examples = [], []
     for row, text in _worth_a_look(texts):
         base = base_spans(text)
-        found[row] += [(*span, 1.0) for span in base]
+        found[row] += [(*span, 1.0) for span in (base_spans(text, True) if whole_matches else base)]
         for start, end in candidates(text, base):
             places.append((row, start, end))
             examples.append(_example(text, start, end))
