@@ -14,14 +14,13 @@ _MARGIN = _WIDTH // 2
 # An example is five segments: a margin, the text before, the string, the text after and a margin.
 _SEGMENTS = 5
 _BLOCK_CHARS = 1 << 16
+_BATCH = 48
 
 Example = tuple[str, str, str]
 Weights = dict[str, np.ndarray]
 
 
-def train(examples: Sequence[Example], labels: np.ndarray, steps: int = 800, seed: int = 0) -> Weights:
-    """Fit the network to (before, string, after) examples by Adam on batches of 48."""
-    random = np.random.default_rng(seed)
+def initial_weights(random: np.random.Generator) -> Weights:
     weights = {
         "embedding": random.normal(0, 0.3, (_ALPHABET, _EMBEDDING)),
         "filters": random.normal(0, 0.15, (_WIDTH * _EMBEDDING, _FILTERS)),
@@ -31,10 +30,24 @@ def train(examples: Sequence[Example], labels: np.ndarray, steps: int = 800, see
     # Characters of one class start out alike, so that what is learnt about one carries over to the others.
     for members in (range(48, 58), range(65, 91), range(97, 123)):
         weights["embedding"][members] += random.normal(0, 1, _EMBEDDING)
-    weights = {name: value.astype(np.float32) for name, value in weights.items()}
+    return {name: value.astype(np.float32) for name, value in weights.items()}
+
+
+def train(
+    examples: Sequence[Example], labels: np.ndarray, steps: int = 800, seed: int = 0, start: Weights | None = None
+) -> Weights:
+    """Fit the network to (before, string, after) examples by Adam, afresh or going on from `start`.
+
+    Batches follow shuffled passes over the examples, and `steps` is raised if it would not finish the first.
+    """
+    random = np.random.default_rng(seed)
+    weights = {name: value.copy() for name, value in (start or initial_weights(random)).items()}
     mean, square = ({name: np.zeros_like(value) for name, value in weights.items()} for _ in range(2))
+    # The last step has a rate of zero.
+    steps = max(steps, len(examples) // _BATCH + 2)
+    order = np.concatenate([random.permutation(len(examples)) for _ in range(steps * _BATCH // len(examples) + 1)])
     for step in range(1, steps + 1):
-        chosen = random.integers(len(examples), size=48)
+        chosen = order[(step - 1) * _BATCH : step * _BATCH]
         rate = 0.01 * min(1, 2 - 2 * step / steps) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
         for name, gradient in gradients(weights, [examples[n] for n in chosen], labels[chosen]).items():
             mean[name] += 0.1 * (gradient - mean[name])
