@@ -52,8 +52,9 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `miss` is the largest relative distance of any marginal from its target.
     """
-    shown = ("doc_id", "source", "lang", "topic", "n_tokens")
-    documents = stored(with_mixture_columns(_texts(spark, data_dir, "documents")).select(*shown), "token-counts")
+    shown = ["doc_id", "source", "lang"]
+    documents = with_mixture_columns(_texts(spark, data_dir, "documents"), shown)
+    documents = stored(documents.select(*shown, "topic", "n_tokens"), "token-counts")
     mixture = flatter_mixture(documents)
     return mixing.sample_mixture(documents, mixture).withColumn("miss", F.lit(mixture.miss))
 
@@ -130,9 +131,9 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *measures, "base_failed", "kept", failed, "host", "host_junk_rate", "host_verdict")
 
 
-def with_mixture_columns(documents: DataFrame) -> DataFrame:
-    """Add the `topic` and `n_tokens` that the documents table lacks."""
-    return topics.with_tokens_and_topic(documents, topics.fit_topics(documents))
+def with_mixture_columns(documents: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Add the `topic` and `n_tokens` that the documents table lacks to the columns to `keep`, by default all."""
+    return topics.with_learnt_topics(documents, keep)
 
 
 def flatter_mixture(documents: DataFrame) -> mixing.Mixture:

@@ -1,26 +1,33 @@
 """Topics for a corpus that has none, and true token counts, from one pass of the tokenizer.
 
-A text is the bag of its hashed token ids, weighted by their rarity. Spherical k-means on a sample gives the topics,
-and every text joins the one whose centre is closest in angle. Texts in different languages share few tokens,
+A text is the bag of its hashed token ids, weighted by their rarity. Spherical k-means over all texts gives the
+topics, and every text joins the one whose centre is closest in angle. Texts in different languages share few tokens,
 so most topics lie within one language.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bestiary.llm.arrays import borders_of, lists, owners
-from bestiary.llm.frames import over_texts, uniform, with_fields
+from bestiary.llm.arrays import binaries, borders_of, owners
+from bestiary.llm.frames import over_texts, stored, uniform, unused_name, with_fields
 from bestiary.llm.tokens import Encoder, read_tokenizer
 
 TOPICS = 8
 BUCKETS = 1 << 12
-# A centre that draws less than this share of the sample marks a few outliers, and is given up.
+# A centre that draws less than this share of the texts marks a few outliers, and is given up.
 MIN_TOPIC_SHARE = 0.02
 _ROUNDS = 30
+# Rounds over all texts end once they raise the mean cosine by less than this, or after so many.
+_LEAST_GAIN, _CORPUS_ROUNDS = 1e-3, 6
+_BLOCK_TEXTS = 128
+# An entry of a bag: a bucket and its uses. More uses than fit take further entries.
+_USE_BITS = 20
 # Every token of a slice takes a weight for each topic.
 _SLICE_BYTES = 1 << 18
 
@@ -28,27 +35,37 @@ _SLICE_BYTES = 1 << 18
 def fit_topics(
     documents: DataFrame, topics: int = TOPICS, sample_documents: int = 2000, tokenizer: str | None = None
 ) -> np.ndarray:
-    """What each bucket of tokens adds to each topic, from a hash sample of about `sample_documents` texts.
+    """What each bucket of tokens adds to each topic. Rarities and centres come from all texts.
 
-    Copies count once, and null and empty texts not at all. A sample of fewer texts gives fewer topics, at least one.
+    About `sample_documents` of them choose only where k-means starts. Copies count once, and null and empty texts
+    not at all. Fewer texts give fewer topics, at least one.
     """
+    return _fit(documents.select(F.xxhash64("text"), _bag(documents, tokenizer)["bag"]), topics, sample_documents)
 
-    def count(ids: np.ndarray, counts: np.ndarray) -> pa.Array:
-        keys, uses = np.unique(owners(counts) * BUCKETS + ids % BUCKETS, return_counts=True)
-        entries = pa.StructArray.from_arrays([keys % BUCKETS, uses], ["bucket", "uses"])
-        return lists(entries, np.bincount(keys // BUCKETS, minlength=len(counts)))
-
-    share = sample_documents / max(documents.count(), 1)
-    sample = documents.select("text").where((uniform("text") < share) & (F.col("text") != "")).distinct()
-    bags = _over_tokens(sample, count, "array<struct<bucket: long, uses: long>>", tokenizer)
-    bags = sample.select(F.xxhash64("text"), bags).toDF("order", "bag").toArrow()
-    bags = bags.sort_by("order")["bag"].combine_chunks()
-    if not len(bags):
-        return np.zeros((BUCKETS, 1), np.float32)
-    vectors, (buckets, uses) = np.zeros((len(bags), BUCKETS), np.float32), bags.flatten().flatten()
-    vectors[owners(bags.value_lengths().to_numpy()), buckets.to_numpy()] = uses.to_numpy()
-    rarity = np.log((len(vectors) + 2) / ((vectors > 0).sum(0) + 1)).astype(np.float32)
-    return np.ascontiguousarray((centres(_unit(vectors * rarity), topics) * rarity).T)
+
+def with_learnt_topics(
+    documents: DataFrame,
+    keep: list[str] | None = None,
+    topics: int = TOPICS,
+    sample_documents: int = 2000,
+    tokenizer: str | None = None,
+) -> DataFrame:
+    """`fit_topics` and `with_tokens_and_topic` on the same texts, which are tokenized only once.
+
+    The columns to `keep`, by default all, are written with the bags, so the result is cheap to read again.
+    """
+    key, counted = (unused_name(documents, name) for name in ("text_hash", "counted"))
+    added = {key: F.xxhash64("text"), counted: _bag(documents, tokenizer)}
+    rows = documents.withColumns(added)
+    rows = stored(rows if keep is None else rows.select(*keep, *added), "token-bags")
+    weights = _fit(rows.select(key, F.col(counted)["bag"]), topics, sample_documents)
+
+    def nearest(bags: pa.Array) -> pa.Array:
+        found = np.concatenate([(uses @ weights).argmax(1) for uses in _dense(bags)])
+        return pa.array(found, pa.int32(), mask=pc.binary_length(bags).to_numpy() == 0)
+
+    topic = F.arrow_udf(nearest, "int").asNondeterministic()(F.col(counted)["bag"])
+    return rows.withColumns({"n_tokens": F.col(counted)["n_tokens"], "topic": topic}).drop(*added)
 
 
 def centres(vectors: np.ndarray, k: int) -> np.ndarray:
@@ -78,6 +95,75 @@ def with_tokens_and_topic(documents: DataFrame, weights: np.ndarray, tokenizer:
     return with_fields(documents, _over_tokens(documents, assign, "n_tokens long, topic int", tokenizer))
 
 
+def _bag(documents: DataFrame, tokenizer: str | None) -> Column:
+    """Each text's `n_tokens`, and its `bag` as 32-bit entries."""
+
+    def count(ids: np.ndarray, counts: np.ndarray) -> pa.Array:
+        keys, uses = np.unique(owners(counts) * BUCKETS + ids % BUCKETS, return_counts=True)
+        most = (1 << _USE_BITS) - 1
+        entries = -(-uses // most)
+        keys, shares = np.repeat(keys, entries), np.full(entries.sum(), most)
+        shares[np.cumsum(entries) - 1] = uses - (entries - 1) * most
+        packed = (keys % BUCKETS << _USE_BITS | shares).astype("<u4")
+        borders = 4 * borders_of(np.bincount(keys // BUCKETS, minlength=len(counts)))
+        bags = binaries(packed.view(np.uint8), borders).cast(pa.binary())
+        return pa.StructArray.from_arrays([counts, bags], ["n_tokens", "bag"])
+
+    return _over_tokens(documents, count, "n_tokens long, bag binary", tokenizer)
+
+
+def _dense(bags: pa.Array) -> Iterator[np.ndarray]:
+    """The uses of every bucket in each bag, a block of bags at a time."""
+    for start in range(0, len(bags), _BLOCK_TEXTS):
+        block = bags.slice(start, _BLOCK_TEXTS).to_pylist()
+        entries = np.frombuffer(b"".join(block), "<u4")
+        places = owners(np.array([len(bag) // 4 for bag in block])) * BUCKETS + (entries >> _USE_BITS)
+        uses = np.zeros(len(block) * BUCKETS, np.float32)
+        np.add.at(uses, places, (entries & (1 << _USE_BITS) - 1).astype(np.float32))
+        yield uses.reshape(-1, BUCKETS)
+
+
+def _fit(bags: DataFrame, topics: int, sample_documents: int) -> np.ndarray:
+    """The weights of `fit_topics` from each text's hash and bag."""
+    bags = bags.toDF("key", "bag").where(F.length("bag") > 0)
+    bags = stored(bags.groupBy("key").agg(F.first("bag").alias("bag")), "distinct-bags")
+    if not (n_texts := bags.count()):
+        return np.zeros((BUCKETS, 1), np.float32)
+    rarity = np.log((n_texts + 2) / (_summed(bags, lambda uses: (uses > 0).sum(0)) + 1)).astype(np.float32)
+
+    first = bags.orderBy(uniform("key")).limit(sample_documents).select("key")
+    seeds = bags.join(F.broadcast(first), "key").toArrow().sort_by("key")["bag"].combine_chunks()
+    found, closeness = centres(_unit(np.concatenate([*_dense(seeds)]) * rarity), topics), 0.0
+    for _ in range(_CORPUS_ROUNDS):
+        members = _summed(bags, partial(_members, rarity, found)).reshape(len(found), -1)
+        sums, sizes = members[:, :-1], members[:, -1]
+        found = _unit(sums[sizes >= min(MIN_TOPIC_SHARE * n_texts, sizes.max())]).astype(np.float32)
+        before, closeness = closeness, np.linalg.norm(sums, axis=1).sum() / n_texts
+        if abs(closeness - before) < _LEAST_GAIN:
+            break
+    return np.ascontiguousarray((found * rarity).T)
+
+
+def _members(rarity: np.ndarray, found: np.ndarray, uses: np.ndarray) -> np.ndarray:
+    """For each centre, the sum of the unit vectors that are nearest to it, and then their number."""
+    vectors = uses * rarity
+    belongs = np.arange(len(found))[:, None] == (vectors @ found.T).argmax(1)
+    lengths = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
+    return np.column_stack(((belongs / lengths) @ vectors, belongs.sum(1)))
+
+
+def _summed(bags: DataFrame, measure: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum over all blocks of bags of an array of fixed size, flattened. Only the total reaches the driver."""
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(measure(uses).astype(float) for batch in batches for uses in _dense(batch["bag"]))
+        if np.ndim(total):
+            yield pa.record_batch({"place": np.arange(total.size), "value": total.ravel()})
+
+    totals = bags.select("bag").mapInArrow(add_up, "place long, value double").groupBy("place").sum("value")
+    return totals.toArrow().sort_by("place")[1].to_numpy()
+
+
 def _over_tokens(
     texts: DataFrame, kernel: Callable[[np.ndarray, np.ndarray], pa.Array], result: str, tokenizer: str | None
 ) -> Column:

@@ -4,7 +4,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from bestiary.llm.tokens import read_tokenizer
-from bestiary.llm.topics import BUCKETS, fit_topics, with_tokens_and_topic
+from bestiary.llm.topics import BUCKETS, fit_topics, with_learnt_topics, with_tokens_and_topic
 from tests.builders import rows
 from tests.llm.corpus import documents
 
@@ -34,3 +34,20 @@ def test_counts_and_topics_equal_plain_python_on_odd_rows(spark):
         expected.append((key, len(ids), weights[ids % BUCKETS].sum(0).argmax() if text else None, "own"))
     assert rows(with_tokens_and_topic(frame, weights), "doc_id", "n_tokens", "topic", "fields") == expected
     assert with_tokens_and_topic(frame.limit(0), fit_topics(frame.limit(0))).collect() == []
+
+
+def test_rarities_and_centres_come_from_all_distinct_texts(spark):
+    tokenizer, texts = Tokenizer.from_str(read_tokenizer()), [about(n % 3, n) for n in range(300)]
+    uses = np.array([np.bincount(np.array(tokenizer.encode(text).ids) % BUCKETS, minlength=BUCKETS) for text in texts])
+    rarity = np.log((len(texts) + 2) / ((uses > 0).sum(0) + 1))
+    total = (uses * rarity / np.linalg.norm(uses * rarity, axis=1, keepdims=True)).sum(0)
+    frame = documents(spark, enumerate([*texts, *texts[:50], None, ""]))
+    weights = fit_topics(frame, topics=1, sample_documents=10)
+    assert np.allclose(weights[:, 0], total / np.linalg.norm(total) * rarity, atol=1e-5)
+
+
+def test_tokenizing_once_gives_what_fitting_and_assigning_give(spark):
+    frame = documents(spark, enumerate([None, "", " a" * (1 << 20), *(about(n % 3, n) for n in range(90))]))
+    apart = with_tokens_and_topic(frame, fit_topics(frame, topics=3))
+    shown = ("doc_id", "n_tokens", "topic")
+    assert rows(with_learnt_topics(frame, topics=3), *shown) == rows(apart, *shown)
