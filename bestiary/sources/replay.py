@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bestiary.functions.fingerprint import JSON_OPTIONS
+from bestiary.session import unsorted_writes
 from bestiary.sources.filesystem import Folder
 from bestiary.sources.table import stream_options
 
@@ -41,7 +42,8 @@ class Replay:
         self._nothing = rows.limit(0)
         self.inbox = f"{self._inbox.path}/*"
         writer = rows.withColumn(_DELIVERY, delivery).write.partitionBy(_DELIVERY)
-        writer.options(**(JSON_OPTIONS if file_format == "json" else {})).save(self._held.path, file_format)
+        with unsorted_writes(self.spark):
+            writer.options(**(JSON_OPTIONS if file_format == "json" else {})).save(self._held.path, file_format)
 
     def deliveries(self, numbers: Sequence[int] = ()) -> Iterator[int]:
         """Release the deliveries in ascending order, yielding each number once its files are there.

@@ -13,6 +13,7 @@ from bestiary.operators.evolution import as_columns, conform, covering, extended
 from bestiary.operators.history import harvest_epochs, has_id
 from bestiary.operators.keyed import latest_per_key, newer_than
 from bestiary.operators.merge import Policy
+from bestiary.operators.sieve import Sieve
 from bestiary.session import together
 from bestiary.sources.landing import LandingFolder, SchemaLog
 from bestiary.sources.ranges import JsonFiles
@@ -55,7 +56,12 @@ def ingest_once(records: DataFrame, destination: str) -> RunReport:
 
     def apply(batch: DataFrame, label: str) -> None:
         fresh = seen.add(batch.select("record_id", "snapshot_epoch"), label).select("record_id")
-        history.append(batch.dropDuplicates(["record_id"]).join(fresh, "record_id", "left_semi"), label)
+        copies = batch.groupBy("record_id").count()
+        known = copies.join(fresh, "record_id", "left_anti")
+        # A new record that the batch has once goes straight to the table.
+        repeats = Sieve(copies.where(F.col("count") > 1).union(known), ["record_id"])
+        checked = repeats.passed(batch).dropDuplicates(["record_id"]).join(fresh, "record_id", "left_semi")
+        history.append(checked.unionByName(repeats.stopped(batch)), label)
 
     return drain_batches(records, apply, "ingest_once", checkpoint_of(destination))
 
@@ -118,7 +124,8 @@ class LandingIngest:
                     lambda: self.log.append(_log_entries(landing.file_report(parsed, schema.names)), label),
                 )
 
-        report = drain_batches(self.source.stream(self._files_per_batch), apply, "ingest_landing", self._checkpoint)
+        stream = self.source.stream(self._files_per_batch)
+        report = drain_batches(stream, apply, "ingest_landing", self._checkpoint, raw=True)
         self._log_passed_over(listed)
         if not self.history.exists():
             self.history.append(conform(listed.limit(0), StructType([*listed.schema, *schema])))

@@ -1,7 +1,8 @@
 """Running a stream until its input is drained, and the steps that micro-batches share."""
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import pairwise
 from queue import SimpleQueue
@@ -13,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQue
 from bestiary.operators.evolution import conform
 from bestiary.operators.keyed import latest_per_key, newer_than
 from bestiary.session import few_listing_tasks
+from bestiary.sources.filesystem import Folder
 from bestiary.sources.table import Table
 from bestiary.sources.workspace import cached
 
@@ -98,24 +100,39 @@ def _position(step: dict, end: str) -> str | None:
 
 
 def drain_batches(
-    stream: DataFrame, apply: Callable[[DataFrame, str], object], name: str, checkpoint: str
+    stream: DataFrame, apply: Callable[[DataFrame, str], object], name: str, checkpoint: str, *, raw: bool = False
 ) -> RunReport:
     """`drain`, handing each micro-batch to `apply` with a label for its writes.
 
     The label holds the id that the checkpoint gave the stream, so batches of a stream that starts
-    afresh are not mistaken for earlier ones.
+    afresh are not mistaken for earlier ones. Set `raw` for a stream of whole files.
     """
 
     def run(batch: DataFrame, number: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         # Read once and in full, so that the figures hold whether `apply` reads it often or, in a replay, not at all.
-        with cached(batch):
-            batch.write.mode("append").format("noop").save()
-            apply(batch, f"{stream_id}-{number}")
+        with _in_cache(batch) if raw else _in_parquet(batch, checkpoint) as held:
+            apply(held, f"{stream_id}-{number}")
 
     return drain(stream.sparkSession, stream.writeStream.foreachBatch(run), name, checkpoint)
 
 
+@contextmanager
+def _in_parquet(batch: DataFrame, folder: str) -> Iterator[DataFrame]:
+    """Unlike a cache, which holds each split of documents as one block many times its size, this is read by column."""
+    with Folder(batch.sparkSession, folder).scratch() as own:
+        batch.write.parquet((own / "batch").path)
+        yield batch.sparkSession.read.schema(batch.schema).parquet((own / "batch").path)
+
+
+@contextmanager
+def _in_cache(batch: DataFrame) -> Iterator[DataFrame]:
+    """Whole files do not grow in a cache, and a Parquet reader would take thousands of them at once."""
+    with cached(batch):
+        batch.write.mode("append").format("noop").save()
+        yield batch
+
+
 def checkpoint_of(destination: str) -> str:
     """Where a stream that owns its destination keeps its checkpoint."""
     return f"{destination}/_checkpoint"

@@ -2,10 +2,40 @@
 
 from pathlib import Path
 
+import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from bestiary.jobs.harvest import save_harvest
+from bestiary.operators import sieve
 from bestiary.session import setting
+from bestiary.sources.replay import Replay
+from bestiary.sources.table import Table
 from bestiary.sources.workspace import CHECKPOINT_SETTING
-from tests.builders import record, records
+from bestiary.streaming import ingest
+from bestiary.streaming.runner import drain_batches
+from tests.builders import record, records, rows
+
+
+@pytest.fixture
+def regrouped(spark, monkeypatch):
+    """How many whole documents went into each search for copies."""
+    sizes, frame = [], type(spark.range(0))
+    drop_duplicates = frame.dropDuplicates
+
+    def measured(self: DataFrame, *arguments) -> DataFrame:
+        if {"moves", "new"} & set(self.columns):
+            sizes.append(self.count())
+        return drop_duplicates(self, *arguments)
+
+    monkeypatch.setattr(frame, "dropDuplicates", measured)
+    return sizes
+
+
+def replayed(documents: DataFrame, folder: Path, file_format: str = "parquet") -> Replay:
+    replay = Replay(documents, F.lit(0), f"{folder}/replay", file_format)
+    assert list(replay.deliveries()) == [0]
+    return replay
 
 
 def files_below(folder: Path) -> list[Path]:
@@ -16,3 +46,30 @@ def test_a_saved_harvest_leaves_nothing_but_its_file(spark, tmp_path):
     with setting(spark, CHECKPOINT_SETTING, f"{tmp_path}/shared"):
         save_harvest(records(spark, *(record(n, 7, n) for n in range(20))), 7, f"{tmp_path}/harvests")
     assert files_below(tmp_path) == [tmp_path / "harvests" / "7.json"]
+
+
+@pytest.mark.parametrize("words", [1, 16, sieve.WORDS])
+def test_a_sieve_of_any_size_passes_what_is_wanted_and_loses_no_row(spark, monkeypatch, words):
+    monkeypatch.setattr(sieve, "WORDS", words)
+    numbers = spark.range(500).select(F.nullif("id", F.lit(7)).alias("key"))
+    chosen = sieve.Sieve(numbers.where("key IS NULL OR key % 5 = 0").select(F.col("key").cast("int")), ["key"])
+    assert {(None,), *((key,) for key in range(0, 500, 5))} <= set(rows(chosen.passed(numbers)))
+    assert rows(chosen.passed(numbers).union(chosen.stopped(numbers))) == rows(numbers)
+
+
+def test_a_batch_is_read_by_column_and_leaves_no_files(spark, tmp_path):
+    replay, plans = replayed(records(spark, record(1, 7, 1)), tmp_path), []
+
+    def apply(batch: DataFrame, label: str) -> None:
+        plans.append(batch.select("id")._jdf.queryExecution().executedPlan().toString())
+
+    assert drain_batches(replay.stream(), apply, "columns", f"{tmp_path}/checkpoint").input_rows == 1
+    assert "ReadSchema: struct<id:bigint>" in plans[0]
+    assert not list((tmp_path / "checkpoint").rglob("*.parquet"))
+
+
+def test_only_repeated_records_are_regrouped_on_ingest(spark, tmp_path, regrouped):
+    replay = replayed(records(spark, *(record(n, 7, n) for n in [*range(50), 3])), tmp_path)
+    ingest.ingest_once(replay.stream(), f"{tmp_path}/history")
+    assert rows(Table(spark, f"{tmp_path}/history").read(), "record_id") == [(n,) for n in range(50)]
+    assert regrouped == [2]
