@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bestiary.functions.quoting import quoted
+from bestiary.operators.sieve import Sieve
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -15,6 +16,11 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return _unpacked(latest, rows.columns, keys)
 
 
+def likely_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's latest row and few others, found without moving whole rows. For wide input to `latest_per_key`."""
+    return Sieve(latest_per_key(rows.select(*keys, *order), keys, order), [*keys, *order]).passed(rows)
+
+
 def require_unique(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The same rows; the job that reads them fails if a key is repeated."""
     values = F.struct(*(quoted(name) for name in rows.columns if name not in keys))

@@ -11,7 +11,7 @@ from bestiary.model import DOCUMENT_SCHEMA, FETCH_ORDER
 from bestiary.operators import landing
 from bestiary.operators.evolution import as_columns, conform, covering, extended, infer_schema
 from bestiary.operators.history import harvest_epochs, has_id
-from bestiary.operators.keyed import latest_per_key, newer_than
+from bestiary.operators.keyed import latest_per_key, likely_latest, newer_than
 from bestiary.operators.merge import Policy
 from bestiary.operators.sieve import Sieve
 from bestiary.session import together
@@ -77,7 +77,7 @@ def upsert_documents(records: DataFrame, destination: str) -> RunReport:
     def merge(batch: DataFrame, label: str) -> None:
         if table.find(label):
             return
-        latest = latest_per_key(batch, ["id"], FETCH_ORDER)
+        latest = latest_per_key(likely_latest(batch, ["id"], FETCH_ORDER), ["id"], FETCH_ORDER)
         if table.exists():
             held = conform(table.read(near=batch), batch.select("id", *FETCH_ORDER).schema)
             latest = newer_than(latest, touched(held, batch, ["id"]), ["id"], FETCH_ORDER)

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bestiary.jobs.harvest import save_harvest
+from bestiary.model import FETCH_ORDER
 from bestiary.operators import sieve
+from bestiary.operators.keyed import likely_latest
 from bestiary.session import setting
 from bestiary.sources.replay import Replay
 from bestiary.sources.table import Table
@@ -73,3 +75,8 @@ def test_only_repeated_records_are_regrouped_on_ingest(spark, tmp_path, regroupe
     ingest.ingest_once(replay.stream(), f"{tmp_path}/history")
     assert rows(Table(spark, f"{tmp_path}/history").read(), "record_id") == [(n,) for n in range(50)]
     assert regrouped == [2]
+
+
+def test_superseded_records_are_left_where_they_lie(spark):
+    fetched = records(spark, *(record(n, 7, n % 3, second=n) for n in range(60)))
+    assert rows(likely_latest(fetched, ["id"], FETCH_ORDER), "record_id") == [(57,), (58,), (59,)]
