@@ -20,6 +20,8 @@ from bestiary.sources.table import stream_options
 HALVES = (0, 1)
 
 _DELIVERY = "delivery"
+# JSON repeats every key in every row, so it is compressed. Such a file cannot be split, so it is kept short.
+_AS_JSON = {**JSON_OPTIONS, "compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": "20000"}
 
 
 def scattered(*keys: str) -> Column:
@@ -43,7 +45,7 @@ class Replay:
         self.inbox = f"{self._inbox.path}/*"
         writer = rows.withColumn(_DELIVERY, delivery).write.partitionBy(_DELIVERY)
         with unsorted_writes(self.spark):
-            writer.options(**(JSON_OPTIONS if file_format == "json" else {})).save(self._held.path, file_format)
+            writer.options(**(_AS_JSON if file_format == "json" else {})).save(self._held.path, file_format)
 
     def deliveries(self, numbers: Sequence[int] = ()) -> Iterator[int]:
         """Release the deliveries in ascending order, yielding each number once its files are there.

@@ -80,3 +80,12 @@ def test_only_repeated_records_are_regrouped_on_ingest(spark, tmp_path, regroupe
 def test_superseded_records_are_left_where_they_lie(spark):
     fetched = records(spark, *(record(n, 7, n % 3, second=n) for n in range(60)))
     assert rows(likely_latest(fetched, ["id"], FETCH_ORDER), "record_id") == [(57,), (58,), (59,)]
+
+
+def test_rows_are_replayed_as_compressed_json(spark, tmp_path):
+    fetched = records(spark, *(record(n, 7, n) for n in range(400))).coalesce(1)
+    replay = replayed(fetched, tmp_path, "json")
+    as_text = fetched.select(F.sum(F.length(F.to_json(F.struct("*"))))).first()[0]
+    assert sum(path.stat().st_size for path in files_below(tmp_path)) < as_text / 5
+    ingest.ingest_json(spark, replay.inbox, replay.schema, f"{tmp_path}/history", f"{tmp_path}/checkpoint")
+    assert spark.read.parquet(f"{tmp_path}/history").orderBy("record_id").collect() == fetched.collect()
