@@ -10,6 +10,7 @@ from bestiary.jobs.harvest import save_harvest
 from bestiary.model import FETCH_ORDER
 from bestiary.operators import sieve
 from bestiary.operators.keyed import likely_latest
+from bestiary.plans.streams import stream_run_metrics
 from bestiary.session import setting
 from bestiary.sources.replay import Replay
 from bestiary.sources.table import Table
@@ -89,3 +90,11 @@ def test_rows_are_replayed_as_compressed_json(spark, tmp_path):
     assert sum(path.stat().st_size for path in files_below(tmp_path)) < as_text / 5
     ingest.ingest_json(spark, replay.inbox, replay.schema, f"{tmp_path}/history", f"{tmp_path}/checkpoint")
     assert spark.read.parquet(f"{tmp_path}/history").orderBy("record_id").collect() == fetched.collect()
+
+
+def test_runs_over_compressed_deliveries_count_every_row(spark, tmp_path):
+    fetched = records(spark, *(record(n, n % 2, n) for n in [*range(5), 0]))
+    fetched.write.parquet(f"{tmp_path}/harvest_docs.parquet")
+    with setting(spark, CHECKPOINT_SETTING, f"{tmp_path}/shared"):
+        assert rows(stream_run_metrics(spark, str(tmp_path))) == [(1, 0, 4, 4), (2, 1, 2, 6), (3, None, 0, 6)]
+    assert list(tmp_path.rglob("*.json.gz")) and not list(tmp_path.rglob("part-*.json"))
