@@ -12,6 +12,7 @@ from bestiary.functions.instants import MICROS_PER_SECOND, from_epoch
 from bestiary.model import FETCH_ORDER
 from bestiary.operators.keyed import latest_per_key
 from bestiary.operators.ordered import CHUNK, in_chunks, scan
+from bestiary.operators.sieve import joined_once
 from bestiary.operators.skew import salted_join
 from bestiary.sources.workspace import materialize
 
@@ -69,9 +70,7 @@ def versions(records: DataFrame, chunks: int | None = None) -> DataFrame:
         F.col("next.fetched_at").alias("valid_to"),
         (F.coalesce("next.position", F.col("records") + 1) - F.col("position")).alias("observations"),
     )
-    # Written, so that the planner knows their size. Copies are folded after the join, so only the starts
-    # are regrouped and adaptive execution is free to split a record that has very many.
-    return keyed.join(materialize(runs, "versions"), "record_id").dropDuplicates(["id", "version"])
+    return joined_once(keyed, materialize(runs, "versions"), "record_id")
 
 
 def harvest_differences(records: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from bestiary.jobs.harvest import save_harvest
 from bestiary.model import FETCH_ORDER
-from bestiary.operators import sieve
+from bestiary.operators import history, sieve
 from bestiary.operators.keyed import likely_latest
 from bestiary.plans.streams import stream_run_metrics
 from bestiary.session import setting
@@ -98,3 +98,15 @@ def test_runs_over_compressed_deliveries_count_every_row(spark, tmp_path):
     with setting(spark, CHECKPOINT_SETTING, f"{tmp_path}/shared"):
         assert rows(stream_run_metrics(spark, str(tmp_path))) == [(1, 0, 4, 4), (2, 1, 2, 6), (3, None, 0, 6)]
     assert list(tmp_path.rglob("*.json.gz")) and not list(tmp_path.rglob("part-*.json"))
+
+
+def steady(spark) -> DataFrame:
+    """Two ids that are fetched in thirty harvests, and change once."""
+    fetches = [(n, n // 2, n % 2, "before" if n < 20 else "after") for n in range(60)]
+    return records(spark, *(record(*fetch, second=fetch[0]) for fetch in fetches))
+
+
+def test_only_the_records_that_start_a_version_are_shuffled(spark):
+    versions = history.versions(steady(spark))
+    assert rows(versions, "record_id", "observations") == [(0, 10), (1, 10), (20, 20), (21, 20)]
+    assert "_bits" in versions._jdf.queryExecution().optimizedPlan().toString()
