@@ -18,6 +18,7 @@ from bestiary.functions.quoting import literal, quoted
 from bestiary.model import BOOKKEEPING, FETCH_ORDER
 from bestiary.operators.history import has_id
 from bestiary.operators.ordered import CHUNK, in_chunks, scan
+from bestiary.operators.sieve import Sieve, joined_once
 from bestiary.sources.workspace import materialize
 
 _WITH_NULLS = {**JSON_OPTIONS, "ignoreNullFields": "false"}
@@ -44,12 +45,12 @@ def as_patches(records: DataFrame, chunks: int | None = None) -> tuple[DataFrame
     changed = F.col("changed_from").isNotNull()
     wanted = steps.where(F.col("first") | changed).select(F.explode(F.array("record_id", "changed_from")))
     documents = keyed.select("record_id", F.struct(*map(quoted, content.names)).alias("new"))
-    documents = documents.join(wanted.toDF("record_id"), "record_id", "left_semi").dropDuplicates(["record_id"])
-    documents = materialize(documents, "patch-documents")
+    documents = materialize(Sieve(wanted.toDF("record_id"), ["record_id"]).passed(documents), "patch-documents")
 
-    firsts = steps.where("first").join(documents, "record_id").select(*bookkeeping, "new.*")
-    earlier = documents.toDF("changed_from", "old")
-    pairs = steps.where(changed).join(documents, "record_id").join(earlier, "changed_from")
+    firsts = joined_once(documents, steps.where("first"), "record_id").select(*bookkeeping, "new.*")
+    newer = joined_once(documents, steps.where(changed), "record_id")
+    earlier = Sieve(steps.where(changed), ["changed_from"]).passed(documents.toDF("changed_from", "old"))
+    pairs = newer.join(earlier.dropDuplicates(["changed_from"]), "changed_from")
     later = pairs.select(*bookkeeping, differences("old", "new", content).alias("patches"))
     unchanged = steps.where(~F.col("first") & ~changed).select(*bookkeeping, F.array())
     return firsts.select(*map(quoted, records.columns)), later.union(unchanged)

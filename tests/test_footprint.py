@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from bestiary.jobs.harvest import save_harvest
 from bestiary.model import FETCH_ORDER
-from bestiary.operators import history, sieve
+from bestiary.operators import history, patches, sieve
 from bestiary.operators.keyed import likely_latest
 from bestiary.plans.streams import stream_run_metrics
 from bestiary.session import setting
@@ -110,3 +110,10 @@ def test_only_the_records_that_start_a_version_are_shuffled(spark):
     versions = history.versions(steady(spark))
     assert rows(versions, "record_id", "observations") == [(0, 10), (1, 10), (20, 20), (21, 20)]
     assert "_bits" in versions._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_each_side_of_a_patch_is_shuffled_only_for_its_own_join(spark, regrouped):
+    firsts, later = patches.as_patches(steady(spark))
+    assert rows(firsts, "record_id") == [(0,), (1,)]
+    assert rows(later.where(F.size("patches") > 0), "record_id") == [(20,), (21,)]
+    assert regrouped == [2, 2]
