@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from bestiary.functions.instants import from_epoch
 from bestiary.model import FETCH_ORDER
 from bestiary.operators import history
+from bestiary.operators.sieve import Sieve
 from bestiary.sources.workspace import materialize
 
 # What tells the rows of a table of versions apart. Late records never lessen an id's versions, so no key goes.
@@ -38,7 +39,7 @@ def resumptions(versions: DataFrame, late: DataFrame) -> DataFrame:
 def reopened(rows: DataFrame, resume: DataFrame) -> DataFrame:
     """The records or versions of the ids in `resume`, from there on."""
     is_reopened = F.col("_resume").isNull() | (_place() >= F.col("_resume.place"))
-    return rows.join(resume, "id").where(is_reopened).drop("_resume")
+    return Sieve(resume, ["id"]).passed(rows).join(resume, "id").where(is_reopened).drop("_resume")
 
 
 def restated(records: DataFrame, resume: DataFrame, chunks: int | None = None) -> DataFrame:

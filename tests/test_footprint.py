@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from bestiary.jobs.harvest import save_harvest
 from bestiary.model import FETCH_ORDER
-from bestiary.operators import history, patches, sieve
+from bestiary.operators import backfill, history, patches, sieve
 from bestiary.operators.keyed import likely_latest
 from bestiary.plans.streams import stream_run_metrics
 from bestiary.session import setting
@@ -117,3 +117,11 @@ def test_each_side_of_a_patch_is_shuffled_only_for_its_own_join(spark, regrouped
     assert rows(firsts, "record_id") == [(0,), (1,)]
     assert rows(later.where(F.size("patches") > 0), "record_id") == [(20,), (21,)]
     assert regrouped == [2, 2]
+
+
+def test_ids_without_late_records_stay_out_of_the_backfill_join(spark):
+    fetched = steady(spark)
+    resume = backfill.resumptions(history.versions(fetched), records(spark, record(99, 0, 1, second=30)))
+    reopened = backfill.reopened(fetched, resume)
+    assert rows(reopened, "record_id") == [(n,) for n in range(21, 60, 2)]
+    assert "_bits" in reopened._jdf.queryExecution().optimizedPlan().toString()
