@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bestiary.jobs.harvest import save_harvest
+from bestiary.jobs.load import load_harvest, load_harvests
 from bestiary.model import FETCH_ORDER
-from bestiary.operators import backfill, history, patches, sieve
+from bestiary.operators import backfill, history, merge, patches, sieve
 from bestiary.operators.keyed import likely_latest
 from bestiary.plans.streams import stream_run_metrics
 from bestiary.session import setting
 from bestiary.sources.replay import Replay
+from bestiary.sources.stored import StoredTable
 from bestiary.sources.table import Table
 from bestiary.sources.workspace import CHECKPOINT_SETTING
 from bestiary.streaming import ingest
@@ -125,3 +127,23 @@ def test_ids_without_late_records_stay_out_of_the_backfill_join(spark):
     reopened = backfill.reopened(fetched, resume)
     assert rows(reopened, "record_id") == [(n,) for n in range(21, 60, 2)]
     assert "_bits" in reopened._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.fixture
+def merged(monkeypatch):
+    """How many stored and incoming documents went into each merge."""
+    sizes, changes = [], merge.changes
+
+    def measured(stored: DataFrame | None, incoming: DataFrame, *arguments) -> DataFrame:
+        sizes.append((0 if stored is None else stored.count(), incoming.count()))
+        return changes(stored, incoming, *arguments)
+
+    monkeypatch.setattr(merge, "changes", measured)
+    return sizes
+
+
+def test_unchanged_documents_stay_out_of_a_series_of_loads(spark, tmp_path, merged):
+    table = StoredTable(spark, tmp_path)
+    load_harvests(steady(spark), table, range(8, 12))
+    assert rows(table.read(), "id", "name", "_commit_version") == [(0, "after", 2), (1, "after", 2)]
+    assert merged == [(0, 4)]
