@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bestiary.jobs.chains import Lake, load_and_refresh
 from bestiary.jobs.harvest import save_harvest
 from bestiary.jobs.load import load_harvest, load_harvests
 from bestiary.model import FETCH_ORDER
@@ -157,3 +158,9 @@ def test_undoing_a_load_merges_only_the_ids_that_it_wrote(spark, tmp_path, merge
     table.restore(0, F.current_timestamp())
     assert rows(table.read(), "id", "name") == [(n, "mossling") for n in range(30)]
     assert merged[-1] == (4, 1)
+
+
+def test_a_later_series_leaves_out_what_the_table_holds(spark, tmp_path, merged):
+    cleaned = load_and_refresh(steady(spark), Lake.under(str(tmp_path)), range(8, 14), loads_per_refresh=3)
+    assert {row.id for row in cleaned.read().collect()} == {0, 1}
+    assert [incoming for _, incoming in merged] == [4, 0]
