@@ -164,3 +164,11 @@ def test_a_later_series_leaves_out_what_the_table_holds(spark, tmp_path, merged)
     cleaned = load_and_refresh(steady(spark), Lake.under(str(tmp_path)), range(8, 14), loads_per_refresh=3)
     assert {row.id for row in cleaned.read().collect()} == {0, 1}
     assert [incoming for _, incoming in merged] == [4, 0]
+
+
+def test_catching_up_compares_with_the_table_and_not_with_finished_harvests(spark, tmp_path, merged):
+    table, fetched = StoredTable(spark, tmp_path), steady(spark)
+    load_harvest(fetched, 10, table)
+    load_harvests(fetched, table, range(8, 13))
+    assert rows(table.read(), "record_id", "_commit_version") == [(22, 3), (23, 3)]
+    assert merged[-1] == (2, 4)
