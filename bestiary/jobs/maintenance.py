@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from bestiary.operators import history, sketches
 from bestiary.operators.nested import child_table
 from bestiary.operators.quality import with_findings
-from bestiary.session import together
+from bestiary.session import together, unsorted_writes
 from bestiary.sources.table import Table
 
 CHILD_LISTS = ("abilities", "forms", "held_items", "moves", "stats")
@@ -45,7 +45,8 @@ def validate(records: DataFrame, destination: str) -> Table:
     spark = records.sparkSession
     sorted_out, findings = Table(spark, f"{destination}/records"), Table(spark, f"{destination}/findings")
     judged = with_findings(records).withColumn("sound", F.array_size("findings") == 0)
-    sorted_out.replace(judged, partition_by=["sound"])
+    with unsorted_writes(spark):
+        sorted_out.replace(judged, partition_by=["sound"])
     flawed = sorted_out.read().where(~F.col("sound"))
     findings.replace(flawed.select("record_id", F.explode("findings").alias("rule"), "id"))
     return findings

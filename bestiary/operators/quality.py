@@ -8,7 +8,8 @@ from bestiary.functions import documents as doc
 from bestiary.functions.fingerprint import hash_of
 from bestiary.functions.quoting import quoted
 from bestiary.model import FETCH_ORDER, content_fields
-from bestiary.operators.history import HARVEST_KEY, last_fetches
+from bestiary.operators.history import HARVEST_KEY, has_id, last_fetches
+from bestiary.operators.sieve import Sieve
 
 
 def document_rules() -> dict[str, Column]:
@@ -35,10 +36,15 @@ def with_findings(records: DataFrame) -> DataFrame:
 
     Besides `document_rules`, a record is superseded if its id was fetched again in its harvest.
     That is decided by a join on the record, which stays even when one id has many records.
+    Records that are neither repeated nor superseded are judged where they lie.
     """
     final = last_fetches(records.select(*HARVEST_KEY, *FETCH_ORDER)).select("record_id", F.lit(True).alias("_final"))
     rules = {**document_rules(), "superseded": F.col("id").isNotNull() & F.col("_final").isNull()}
-    flagged = records.dropDuplicates(["record_id"]).join(final, "record_id", "left")
+    copies = records.groupBy("record_id").agg(F.count("*").alias("copies"), F.bool_or(has_id()).alias("keyed"))
+    is_doubtful = (F.col("copies") > 1) | (F.col("keyed") & F.col("_final").isNull())
+    doubtful = Sieve(copies.join(final, "record_id", "left").where(is_doubtful), ["record_id"])
+    flagged = doubtful.passed(records).dropDuplicates(["record_id"]).join(final, "record_id", "left")
+    flagged = flagged.unionByName(doubtful.stopped(records).withColumn("_final", F.lit(True)))
     return flagged.withColumn("findings", doc.names_where(rules)).drop("_final")
 
 

@@ -10,7 +10,7 @@ from bestiary.jobs.chains import Lake, load_and_refresh
 from bestiary.jobs.harvest import save_harvest
 from bestiary.jobs.load import load_harvest, load_harvests
 from bestiary.model import FETCH_ORDER
-from bestiary.operators import backfill, history, merge, patches, sieve
+from bestiary.operators import backfill, history, merge, patches, quality, sieve
 from bestiary.operators.keyed import likely_latest
 from bestiary.plans.streams import stream_run_metrics
 from bestiary.session import setting
@@ -172,3 +172,11 @@ def test_catching_up_compares_with_the_table_and_not_with_finished_harvests(spar
     load_harvests(fetched, table, range(8, 13))
     assert rows(table.read(), "record_id", "_commit_version") == [(22, 3), (23, 3)]
     assert merged[-1] == (2, 4)
+
+
+def test_only_repeated_and_superseded_records_are_regrouped_for_validation(spark, regrouped):
+    fetched = records(spark, *(record(n, 7, n) for n in [*range(40), 3]), record(40, 7, 5, second=9))
+    judged = quality.with_findings(fetched)
+    assert judged.count() == 41
+    assert rows(judged.where(F.array_contains("findings", "superseded")), "record_id") == [(5,)]
+    assert regrouped == [3]
