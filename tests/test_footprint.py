@@ -13,11 +13,10 @@ from bestiary.model import FETCH_ORDER
 from bestiary.operators import backfill, history, merge, patches, quality, sieve
 from bestiary.operators.keyed import likely_latest
 from bestiary.plans.streams import stream_run_metrics
-from bestiary.session import setting
+from bestiary.sources import workspace
 from bestiary.sources.replay import Replay
 from bestiary.sources.stored import StoredTable
 from bestiary.sources.table import Table
-from bestiary.sources.workspace import CHECKPOINT_SETTING
 from bestiary.streaming import ingest
 from bestiary.streaming.runner import drain_batches
 from tests.builders import record, records, rows
@@ -44,13 +43,19 @@ def replayed(documents: DataFrame, folder: Path, file_format: str = "parquet") -
     return replay
 
 
+@pytest.fixture
+def shared_here(spark, tmp_path, monkeypatch):
+    """The shared folder lies below the test's own."""
+    monkeypatch.setattr(workspace, "CHECKPOINT_SETTING", "spark.no.such.setting")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: f"{tmp_path}/shared")
+
+
 def files_below(folder: Path) -> list[Path]:
     return sorted(path for path in folder.rglob("*") if path.is_file() and not path.name.startswith("."))
 
 
-def test_a_saved_harvest_leaves_nothing_but_its_file(spark, tmp_path):
-    with setting(spark, CHECKPOINT_SETTING, f"{tmp_path}/shared"):
-        save_harvest(records(spark, *(record(n, 7, n) for n in range(20))), 7, f"{tmp_path}/harvests")
+def test_a_saved_harvest_leaves_nothing_but_its_file(spark, tmp_path, shared_here):
+    save_harvest(records(spark, *(record(n, 7, n) for n in range(20))), 7, f"{tmp_path}/harvests")
     assert files_below(tmp_path) == [tmp_path / "harvests" / "7.json"]
 
 
@@ -95,11 +100,10 @@ def test_rows_are_replayed_as_compressed_json(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/history").orderBy("record_id").collect() == fetched.collect()
 
 
-def test_runs_over_compressed_deliveries_count_every_row(spark, tmp_path):
+def test_runs_over_compressed_deliveries_count_every_row(spark, tmp_path, shared_here):
     fetched = records(spark, *(record(n, n % 2, n) for n in [*range(5), 0]))
     fetched.write.parquet(f"{tmp_path}/harvest_docs.parquet")
-    with setting(spark, CHECKPOINT_SETTING, f"{tmp_path}/shared"):
-        assert rows(stream_run_metrics(spark, str(tmp_path))) == [(1, 0, 4, 4), (2, 1, 2, 6), (3, None, 0, 6)]
+    assert rows(stream_run_metrics(spark, str(tmp_path))) == [(1, 0, 4, 4), (2, 1, 2, 6), (3, None, 0, 6)]
     assert list(tmp_path.rglob("*.json.gz")) and not list(tmp_path.rglob("part-*.json"))
 
 
