@@ -14,7 +14,7 @@ from bestiary.operators.history import harvest_epochs, has_id
 from bestiary.operators.keyed import latest_per_key, likely_latest, newer_than
 from bestiary.operators.merge import Policy
 from bestiary.operators.sieve import Sieve
-from bestiary.session import together
+from bestiary.session import many_small_files, together
 from bestiary.sources.landing import LandingFolder, SchemaLog
 from bestiary.sources.ranges import JsonFiles
 from bestiary.sources.stored import StoredTable
@@ -125,7 +125,8 @@ class LandingIngest:
                 )
 
         stream = self.source.stream(self._files_per_batch)
-        report = drain_batches(stream, apply, "ingest_landing", self._checkpoint, raw=True)
+        with many_small_files(self.source.spark):
+            report = drain_batches(stream, apply, "ingest_landing", self._checkpoint, raw=True)
         self._log_passed_over(listed)
         if not self.history.exists():
             self.history.append(conform(listed.limit(0), StructType([*listed.schema, *schema])))
@@ -140,7 +141,8 @@ class LandingIngest:
         schema = self.schemas.load()
         if waiting := harvest_epochs(landing.snapshot_files(self._unlogged(self.source.listing()))):
             documents = landing.entries(self.source.read(waiting)).where(landing.is_document())
-            schema = covering(schema, infer_schema(documents))
+            with many_small_files(self.source.spark):
+                schema = covering(schema, infer_schema(documents))
             self.schemas.save(schema)
         return self.run(document_columns(schema, hints), hints)
 
