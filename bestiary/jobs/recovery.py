@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bestiary.operators import backfill, landing, repair, salvage
 from bestiary.operators.history import harvest_epochs
-from bestiary.session import together
+from bestiary.session import many_small_files, together
 from bestiary.sources.feed_folder import FeedFolder
 from bestiary.sources.landing import LandingFolder
 from bestiary.sources.replay import land_files
@@ -42,7 +42,8 @@ def salvage_files(spark: SparkSession, landing_folder: str, destination: str) ->
     """
     Table(spark, destination).require_absent()
     folder, quarantine = LandingFolder(spark, landing_folder), Table(spark, f"{destination}/quarantine")
-    parts = materialize(landing.snapshot_files(salvage.recover(folder.open().damaged())), "salvaged")
+    with many_small_files(spark):
+        parts = materialize(landing.snapshot_files(salvage.recover(folder.open().damaged())), "salvaged")
     lists = parts.where(F.col("content").isNotNull())
     ending = F.when(F.col("start") > 0, F.format_string("%016d.json", "start")).otherwise(".json")
     named = lists.withColumn("file_name", F.replace("file_name", F.lit(".json"), ending))
@@ -56,6 +57,8 @@ def salvage_files(spark: SparkSession, landing_folder: str, destination: str) ->
     )
     entries = landing.entries(lists.select("snapshot_epoch", "file_name", "first_position", "content"))
     sound = landing.entries(landing.snapshot_files(folder.read(epochs)))
+    with many_small_files(spark):
+        sound = materialize(sound.select("snapshot_epoch", "id"), "sound-ids")
     return Salvaged(recovered, quarantine, salvage.with_need(entries.where(landing.is_document()), sound))
 
 

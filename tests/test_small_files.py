@@ -2,6 +2,7 @@
 
 import pytest
 
+from bestiary.jobs.recovery import salvage_files
 from bestiary.sources.filesystem import Folder
 from bestiary.sources.landing import LandingFolder
 from bestiary.streaming.ingest import LandingIngest
@@ -37,3 +38,10 @@ def test_widening_reads_the_waiting_files_through_the_folder(spark, folder, tmp_
     job = LandingIngest(spark, folder, f"{tmp_path}/tables")
     job.run_widening()
     assert rows(job.history.read(), "id") == [(part,) for part in range(FILES)]
+
+
+def test_salvage_reads_both_sound_and_cut_files_through_the_folder(spark, folder, tmp_path):
+    # Cut off on purpose for the test.
+    land(folder, "1_9999.json", '[{"id": 0}, {"id": 1}, {"id"')
+    salvaged = salvage_files(spark, str(folder), f"{tmp_path}/salvaged")
+    assert rows(salvaged.documents, "id", "needed") == [(0, False), (1, True)]
