@@ -2,9 +2,11 @@
 
 import pytest
 
+from bestiary.jobs.load import load_landed_snapshots
 from bestiary.jobs.recovery import salvage_files
 from bestiary.sources.filesystem import Folder
 from bestiary.sources.landing import LandingFolder
+from bestiary.sources.stored import StoredTable
 from bestiary.streaming.ingest import LandingIngest
 from tests.builders import land, rows
 
@@ -45,3 +47,9 @@ def test_salvage_reads_both_sound_and_cut_files_through_the_folder(spark, folder
     land(folder, "1_9999.json", '[{"id": 0}, {"id": 1}, {"id"')
     salvaged = salvage_files(spark, str(folder), f"{tmp_path}/salvaged")
     assert rows(salvaged.documents, "id", "needed") == [(0, False), (1, True)]
+
+
+def test_catching_up_traces_rows_without_listing_files_one_by_one(spark, folder, tmp_path):
+    load_landed_snapshots(spark, str(folder), f"{tmp_path}/stored")
+    traced = rows(StoredTable(spark, f"{tmp_path}/stored").traced(), "id", "_file_name")
+    assert traced == [(part, f"{1 + part % 2}_{part}.json") for part in range(FILES)]
