@@ -53,3 +53,10 @@ def test_catching_up_traces_rows_without_listing_files_one_by_one(spark, folder,
     load_landed_snapshots(spark, str(folder), f"{tmp_path}/stored")
     traced = rows(StoredTable(spark, f"{tmp_path}/stored").traced(), "id", "_file_name")
     assert traced == [(part, f"{1 + part % 2}_{part}.json") for part in range(FILES)]
+
+
+def test_a_new_field_widens_the_table_without_listing_files_one_by_one(spark, folder, tmp_path):
+    land(folder, "3_0.json", [{"id": 5, "habitat": "cave"}])
+    caught_up = load_landed_snapshots(spark, str(folder), f"{tmp_path}/stored", evolve=True)
+    assert caught_up.loaded == [(1, 0), (2, 1), (3, 2)]
+    assert rows(StoredTable(spark, f"{tmp_path}/stored").read().dropna(), "id", "habitat") == [(5, "cave")]
