@@ -4,10 +4,11 @@ import pytest
 
 from bestiary.jobs.load import load_landed_snapshots
 from bestiary.jobs.recovery import salvage_files
+from bestiary.session import setting
 from bestiary.sources.filesystem import Folder
 from bestiary.sources.landing import LandingFolder
 from bestiary.sources.stored import StoredTable
-from bestiary.streaming.ingest import LandingIngest
+from bestiary.streaming import ingest
 from tests.builders import land, rows
 
 FILES = 600
@@ -37,7 +38,7 @@ def test_a_folder_is_surveyed_with_its_empty_files_and_without_its_subfolders(sp
 
 
 def test_widening_reads_the_waiting_files_through_the_folder(spark, folder, tmp_path):
-    job = LandingIngest(spark, folder, f"{tmp_path}/tables")
+    job = ingest.LandingIngest(spark, folder, f"{tmp_path}/tables")
     job.run_widening()
     assert rows(job.history.read(), "id") == [(part,) for part in range(FILES)]
 
@@ -60,3 +61,16 @@ def test_a_new_field_widens_the_table_without_listing_files_one_by_one(spark, fo
     caught_up = load_landed_snapshots(spark, str(folder), f"{tmp_path}/stored", evolve=True)
     assert caught_up.loaded == [(1, 0), (2, 1), (3, 2)]
     assert rows(StoredTable(spark, f"{tmp_path}/stored").read().dropna(), "id", "habitat") == [(5, "cave")]
+
+
+def test_a_batch_of_small_files_takes_few_tasks(spark, folder, tmp_path, monkeypatch):
+    tasks, json_files = [], ingest.JsonFiles
+
+    def counted(files):
+        tasks.append(files.rdd.getNumPartitions())
+        return json_files(files)
+
+    monkeypatch.setattr(ingest, "JsonFiles", counted)
+    with setting(spark, "spark.sql.files.openCostInBytes", "4m"):
+        ingest.LandingIngest(spark, folder, f"{tmp_path}/tables").run()
+    assert tasks and max(tasks) <= 2 * (spark.sparkContext.defaultParallelism + 1)
