@@ -182,6 +182,9 @@ def _shard_examples(shard: pa.Table, made_up_per_class: int, held_out: bool) ->
     number, columns = shard["shard"][0].as_py(), (shard[field.name].to_pylist() for field in _FINDING)
     rows = sorted(row for row in zip(*columns) if row[3] is not None)
     contexts = [(before, after) for before, _, after, secret in rows if not secret]
+    # Look-alikes also stand beside examples of both labels, or a number nearby would count as evidence.
+    nearby = made_up_findings(contexts, len(contexts) // 2 + 1, -1 - number)
+    contexts += [(f"{value} {after[1:4]}", value + after) for _, value, after, secret in [*nearby] if not secret]
     rows += made_up_findings(contexts, made_up_per_class, number)
     held, rest = np.split(np.random.default_rng(number).permutation(len(rows)), [len(rows) // 4])
     rows = [rows[place] for place in (held if held_out else rest)]
