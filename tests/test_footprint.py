@@ -178,6 +178,15 @@ def test_catching_up_compares_with_the_table_and_not_with_finished_harvests(spar
     assert merged[-1] == (2, 4)
 
 
+def test_a_later_series_moves_only_the_stored_rows_that_it_changes(spark, tmp_path, merged):
+    fetches = [(n, n // 30, n % 30, "other" if n in (64, 94) else "mossling") for n in range(120)]
+    fetched = records(spark, *(record(*fetch) for fetch in fetches), record(120, 3, 77))
+    cleaned = load_and_refresh(fetched, Lake.under(str(tmp_path)), loads_per_refresh=2)
+    expected = {n: ("insert", 0) for n in range(30)} | {4: ("update_postimage", 2), 77: ("insert", 3)}
+    assert {row.id: (row._change_type, row._commit_version) for row in cleaned.read().collect()} == expected
+    assert merged == [(0, 0), (1, 1)]
+
+
 def test_only_repeated_and_superseded_records_are_regrouped_for_validation(spark, regrouped):
     fetched = records(spark, *(record(n, 7, n) for n in [*range(40), 3]), record(40, 7, 5, second=9))
     judged = quality.with_findings(fetched)
