@@ -4,12 +4,13 @@ import pytest
 
 from bestiary.jobs.load import load_landed_snapshots
 from bestiary.jobs.recovery import salvage_files
+from bestiary.operators import merge
 from bestiary.session import setting
 from bestiary.sources.filesystem import Folder
 from bestiary.sources.landing import LandingFolder
 from bestiary.sources.stored import StoredTable
 from bestiary.streaming import ingest
-from tests.builders import land, rows
+from tests.builders import document, land, rows, stored
 
 FILES = 600
 
@@ -63,6 +64,27 @@ def test_a_new_field_widens_the_table_without_listing_files_one_by_one(spark, fo
     assert rows(StoredTable(spark, f"{tmp_path}/stored").read().dropna(), "id", "habitat") == [(5, "cave")]
 
 
+def test_catching_up_lists_the_folder_once_and_converts_documents_once(spark, folder, tmp_path, monkeypatch):
+    table = StoredTable(spark, f"{tmp_path}/stored").adopt(stored(spark, document(5), document(FILES)))
+    listed, plans, listing, changes = [], [], Folder.listing, merge.changes
+
+    def counted(self):
+        listed.append(self.path)
+        return listing(self)
+
+    def explained(held, *arguments):
+        plans.append(held._jdf.queryExecution().optimizedPlan().toString())
+        return changes(held, *arguments)
+
+    monkeypatch.setattr(Folder, "listing", counted)
+    monkeypatch.setattr(merge, "changes", explained)
+    load_landed_snapshots(spark, str(folder), table.folder.path, evolve=True, policy=merge.Policy.ALWAYS)
+    assert rows(table.read(), "id", "_commit_version") == [*((n, 1 + n % 2) for n in range(FILES)), (FILES, 0)]
+    assert rows(table.read().dropna(subset="name"), "id") == [(5,), (FILES,)]
+    assert listed == [str(folder)]
+    assert len(plans) == 1 and "Generate" not in plans[0]
+
+
 def test_a_batch_of_small_files_takes_few_tasks(spark, folder, tmp_path, monkeypatch):
     tasks, json_files = [], ingest.JsonFiles
 
