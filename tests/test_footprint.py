@@ -187,6 +187,16 @@ def test_a_later_series_moves_only_the_stored_rows_that_it_changes(spark, tmp_pa
     assert merged == [(0, 0), (1, 1)]
 
 
+def test_a_first_load_regroups_only_the_ids_that_are_repeated(spark, tmp_path, merged):
+    table = StoredTable(spark, tmp_path)
+    fetched = records(spark, *(record(n, 7, n) for n in [*range(40), 3]), record(40, 7, 5, second=9))
+    load_harvest(fetched, 7, table)
+    assert rows(table.changes(), "id", "record_id") == [(n, 40 if n == 5 else n) for n in range(40)]
+    assert merged == [(0, 2)]
+    load_harvest(fetched.withColumn("snapshot_epoch", F.lit(8).cast("long")), 8, table)
+    assert table.changes(1).isEmpty()
+
+
 def test_only_repeated_and_superseded_records_are_regrouped_for_validation(spark, regrouped):
     fetched = records(spark, *(record(n, 7, n) for n in [*range(40), 3]), record(40, 7, 5, second=9))
     judged = quality.with_findings(fetched)
