@@ -52,6 +52,10 @@ class Folder:
     def is_empty_file(self) -> bool:
         return self._system.isFile(self._location) and not self.size()
 
+    def is_mounted(self) -> bool:
+        """Whether the operating system serves this path, so that looking a file up is no request to a service."""
+        return self.uri().startswith("file:")
+
     def uri(self) -> str:
         """The absolute address, with its scheme."""
         return self._system.makeQualified(self._location).toUri().toString()

@@ -1,5 +1,6 @@
 """Streams of documents into the history table and the stored table."""
 
+from contextlib import nullcontext
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from bestiary.operators.history import harvest_epochs, has_id
 from bestiary.operators.keyed import latest_per_key, likely_latest, newer_than
 from bestiary.operators.merge import Policy
 from bestiary.operators.sieve import Sieve
-from bestiary.session import many_small_files, together
+from bestiary.session import many_small_files, no_listing_tasks, together
 from bestiary.sources.landing import LandingFolder, SchemaLog
 from bestiary.sources.ranges import JsonFiles
 from bestiary.sources.stored import StoredTable
@@ -124,8 +125,9 @@ class LandingIngest:
                     lambda: self.log.append(_log_entries(landing.file_report(parsed, schema.names)), label),
                 )
 
-        stream = self.source.stream(self._files_per_batch)
-        with many_small_files(self.source.spark):
+        spark, stream = self.source.spark, self.source.stream(self._files_per_batch)
+        # After listing the folder, Spark looks up each file of a batch again, and once more when it resumes.
+        with many_small_files(spark), no_listing_tasks(spark) if self.source.folder.is_mounted() else nullcontext():
             report = drain_batches(stream, apply, "ingest_landing", self._checkpoint, raw=True)
         self._log_passed_over(listed)
         if not self.history.exists():

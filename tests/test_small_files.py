@@ -96,3 +96,14 @@ def test_a_batch_of_small_files_takes_few_tasks(spark, folder, tmp_path, monkeyp
     with setting(spark, "spark.sql.files.openCostInBytes", "4m"):
         ingest.LandingIngest(spark, folder, f"{tmp_path}/tables").run()
     assert tasks and max(tasks) <= 2 * (spark.sparkContext.defaultParallelism + 1)
+
+
+def test_no_task_sends_the_status_of_streamed_files_to_the_driver(spark, folder, tmp_path):
+    metrics = spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics
+    listing_jobs = metrics.METRIC_PARALLEL_LISTING_JOB_COUNT()
+    job, before = ingest.LandingIngest(spark, folder, f"{tmp_path}/tables"), listing_jobs.getCount()
+    job.run()
+    land(folder, "3_0.json", [{"id": FILES}])
+    job.run()
+    assert rows(job.history.read(), "id") == [(part,) for part in range(FILES + 1)]
+    assert listing_jobs.getCount() == before
