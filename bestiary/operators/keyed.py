stream_upsert_documents: settle a batch's winning keys once

Symptom: Each micro-batch was scanned six times, and documents were shuffled before it was known whether they replace anything.
Evidence: For 809,703 records the query read 8,232,453 rows and shuffled 1,544 MB; id ranges, touched ids and the quarantine each took a scan of their own.
Fix: Find each id's latest key once and compare it with the table first, move only the winners and the stored rows of their ids, and hold rows without id in separate files; keys are cached instead of whole documents.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2391 -> 2210 s, shuffle 19.62 -> 14.24 GB, spill 0.00 -> 0.00 GB, read 19.33 -> 3.73 GB, longest task 20 -> 25 s, peak JVM execution memory of a task 613 -> 377 MB; at 6 GB of input CPU 9771 -> 9083 s, shuffle 90.25 -> 80.09 GB, spill 0.00 -> 0.00 GB, read 90.48 -> 22.33 GB, longest task 48 -> 46 s, peak JVM execution memory of a task 864 -> 864 MB; with hot keys, at 1 GB of input CPU 2262 -> 2479 s, shuffle 19.32 -> 14.07 GB, spill 0.00 -> 0.00 GB, read 19.01 -> 3.75 GB, longest task 19 -> 27 s, peak JVM execution memory of a task 613 -> 377 MB.

@@ -16,9 +16,16 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return _unpacked(latest, rows.columns, keys)
 
 
-def likely_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's latest row and few others, found without moving whole rows. For wide input to `latest_per_key`."""
-    return Sieve(latest_per_key(rows.select(*keys, *order), keys, order), [*keys, *order]).passed(rows)
+def likely_latest(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], wanted: DataFrame | None = None
+) -> DataFrame:
+    """Each key's latest row and few others, found without moving whole rows. For wide input to `latest_per_key`.
+
+    A caller that has the key and order columns of the latest rows saves a scan by giving the `wanted` ones.
+    """
+    if wanted is None:
+        wanted = latest_per_key(rows.select(*keys, *order), keys, order)
+    return Sieve(wanted, [*keys, *order]).passed(rows)
 
 
 def require_unique(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -75,15 +75,22 @@ def upsert_documents(records: DataFrame, destination: str) -> RunReport:
     """
     table = StoredTable(records.sparkSession, destination, by_id_range=True)
 
+    def newer_than_stored(fetches: DataFrame) -> DataFrame:
+        held = conform(table.read_or(fetches, near=fetches), fetches.schema)
+        return newer_than(fetches, touched(held, fetches, ["id"]), ["id"], FETCH_ORDER)
+
     def merge(batch: DataFrame, label: str) -> None:
         if table.find(label):
             return
-        latest = latest_per_key(likely_latest(batch, ["id"], FETCH_ORDER), ["id"], FETCH_ORDER)
-        if table.exists():
-            held = conform(table.read(near=batch), batch.select("id", *FETCH_ORDER).schema)
-            latest = newer_than(latest, touched(held, batch, ["id"]), ["id"], FETCH_ORDER)
-        with cached(conform(latest, extended(table.document_schema(), latest.schema))) as whole:
-            table.load(whole, F.lit(datetime.now(UTC)), label=label, policy=Policy.ALWAYS, evolve=True, partial=True)
+        # The keys alone settle which records win. Only those documents move, and the stored ones of their ids.
+        fetches = latest_per_key(batch.select("id", *FETCH_ORDER), ["id"], FETCH_ORDER)
+        with cached(fetches), cached(newer_than_stored(fetches)) as winners:
+            latest = latest_per_key(likely_latest(batch, ["id"], FETCH_ORDER, winners), ["id"], FETCH_ORDER)
+            # Judging by their files, Spark would take documents for small enough to broadcast.
+            latest = winners.select("id").join(latest.hint("merge"), "id", "left")
+            whole = conform(latest, extended(table.document_schema(), batch.schema))
+            among, now = Sieve(whole, ["id"]), F.lit(datetime.now(UTC))
+            table.load(whole, now, label=label, policy=Policy.ALWAYS, evolve=True, partial=True, among=among)
 
     def apply(batch: DataFrame, label: str) -> None:
         together(
@@ -92,7 +99,7 @@ def upsert_documents(records: DataFrame, destination: str) -> RunReport:
             lambda: merge(batch.where(has_id()), label),
         )
 
-    return drain_batches(records, apply, "upsert_documents", checkpoint_of(destination))
+    return drain_batches(records, apply, "upsert_documents", checkpoint_of(destination), apart=has_id())
 
 
 class LandingIngest:

@@ -7,13 +7,13 @@ from dataclasses import dataclass
 from itertools import pairwise
 from queue import SimpleQueue
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
 
 from bestiary.operators.evolution import conform
 from bestiary.operators.keyed import latest_per_key, newer_than
-from bestiary.session import few_listing_tasks
+from bestiary.session import few_listing_tasks, unsorted_writes
 from bestiary.sources.filesystem import Folder
 from bestiary.sources.table import Table
 from bestiary.sources.workspace import cached
@@ -100,29 +100,41 @@ def _position(step: dict, end: str) -> str | None:
 
 
 def drain_batches(
-    stream: DataFrame, apply: Callable[[DataFrame, str], object], name: str, checkpoint: str, *, raw: bool = False
+    stream: DataFrame,
+    apply: Callable[[DataFrame, str], object],
+    name: str,
+    checkpoint: str,
+    *,
+    raw: bool = False,
+    apart: Column | None = None,
 ) -> RunReport:
     """`drain`, handing each micro-batch to `apply` with a label for its writes.
 
     The label holds the id that the checkpoint gave the stream, so batches of a stream that starts
-    afresh are not mistaken for earlier ones. Set `raw` for a stream of whole files.
+    afresh are not mistaken for earlier ones. Set `raw` for a stream of whole files. Otherwise, the rows that
+    meet the condition `apart` are held in files of their own, so that a scan for either kind can skip the other.
     """
 
     def run(batch: DataFrame, number: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         # Read once and in full, so that the figures hold whether `apply` reads it often or, in a replay, not at all.
-        with _in_cache(batch) if raw else _in_parquet(batch, checkpoint) as held:
+        with _in_cache(batch) if raw else _in_parquet(batch, checkpoint, apart) as held:
             apply(held, f"{stream_id}-{number}")
 
     return drain(stream.sparkSession, stream.writeStream.foreachBatch(run), name, checkpoint)
 
 
 @contextmanager
-def _in_parquet(batch: DataFrame, folder: str) -> Iterator[DataFrame]:
+def _in_parquet(batch: DataFrame, folder: str, apart: Column | None) -> Iterator[DataFrame]:
     """Unlike a cache, which holds each split of documents as one block many times its size, this is read by column."""
     with Folder(batch.sparkSession, folder).scratch() as own:
-        batch.write.parquet((own / "batch").path)
-        yield batch.sparkSession.read.schema(batch.schema).parquet((own / "batch").path)
+        path = (own / "batch").path
+        if apart is None:
+            batch.write.parquet(path)
+        else:
+            with unsorted_writes(batch.sparkSession):
+                batch.withColumn("_apart", apart).write.partitionBy("_apart").parquet(path)
+        yield batch.sparkSession.read.schema(batch.schema).parquet(path, recursiveFileLookup=True)
 
 
 @contextmanager

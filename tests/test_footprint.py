@@ -19,7 +19,7 @@ from bestiary.sources.stored import StoredTable
 from bestiary.sources.table import Table
 from bestiary.streaming import ingest
 from bestiary.streaming.runner import drain_batches
-from tests.builders import record, records, rows
+from tests.builders import Inbox, record, records, rows
 
 
 @pytest.fixture
@@ -154,6 +154,15 @@ def test_unchanged_documents_stay_out_of_a_series_of_loads(spark, tmp_path, merg
     assert merged == [(0, 4)]
 
 
+def test_a_streamed_batch_moves_only_the_stored_rows_that_it_replaces(spark, tmp_path, merged):
+    inbox = Inbox(tmp_path / "in")
+    for fetches in ([(n, 5) for n in range(30)], [(n, 9 if n == 34 else 1) for n in range(30, 60)]):
+        fetched = records(spark, *(record(n, 7, n % 30, second=second) for n, second in fetches))
+        ingest.upsert_documents(inbox.deliver(fetched), f"{tmp_path}/stored")
+    assert merged == [(0, 30), (1, 1)]
+    assert StoredTable(spark, tmp_path / "stored").document_schema().names == fetched.columns
+
+
 def test_undoing_a_load_merges_only_the_ids_that_it_wrote(spark, tmp_path, merged):
     table = StoredTable(spark, tmp_path)
     fetched = records(spark, *(record(n, 1, n) for n in range(30)), record(30, 2, 4, "other"), record(31, 2, 77))
