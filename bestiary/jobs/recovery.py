@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bestiary.operators import backfill, landing, repair, salvage
 from bestiary.operators.history import harvest_epochs
+from bestiary.operators.sieve import Sieve
 from bestiary.session import many_small_files, together
 from bestiary.sources.feed_folder import FeedFolder
 from bestiary.sources.landing import LandingFolder
@@ -88,17 +89,21 @@ def backfill_versions(versions: str, history: str, late: DataFrame, chunks: int
     spark = late.sparkSession
     table, log = Table(spark, versions), Table(spark, history)
     records, held = read_table(spark, history), table.read()
+    # Several steps need the late records and their ids' versions. Both are picked from larger tables, and only once.
+    late = materialize(late, "late-records")
+    among = Sieve(late, ["id"])
+    held = materialize(among.passed(held).select(*backfill.OUTLINE), "held-versions")
 
     def record_late() -> None:
         if log.exists():
             seen = records.select("record_id").distinct()
-            unseen = materialize(late.dropDuplicates(["record_id"]).join(seen, "record_id", "anti"), "late-records")
+            unseen = materialize(late.dropDuplicates(["record_id"]).join(seen, "record_id", "anti"), "unseen-records")
             if not unseen.isEmpty():
                 log.append(unseen)
 
     resume, _ = together(spark, lambda: backfill.resumptions(held, late), record_late)
-    before = backfill.reopened(held, resume)
-    after = backfill.restated(records.unionByName(late, allowMissingColumns=True), resume, chunks)
+    before = materialize(backfill.reopened(held, resume, among), "reopened-versions")
+    after = backfill.restated(records.unionByName(late, allowMissingColumns=True), resume, chunks, among)
     after = materialize(after, "restated")
     if not (changed := backfill.rewritten(before, after)).isEmpty():
         table.upsert(changed, backfill.VERSION_KEY)

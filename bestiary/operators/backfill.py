@@ -17,6 +17,8 @@ from bestiary.sources.workspace import materialize
 
 # What tells the rows of a table of versions apart. Late records never lessen an id's versions, so no key goes.
 VERSION_KEY = ("id", "version")
+# All that a backfill needs to know of a stored version.
+OUTLINE = (*VERSION_KEY, *FETCH_ORDER, "name", "valid_from", "valid_to", "observations")
 
 
 def is_late(records: DataFrame) -> Column:
@@ -36,15 +38,16 @@ def resumptions(versions: DataFrame, late: DataFrame) -> DataFrame:
     return materialize(earliest.select("id").join(in_force, "id", "left"), "resumptions")
 
 
-def reopened(rows: DataFrame, resume: DataFrame) -> DataFrame:
-    """The records or versions of the ids in `resume`, from there on."""
+def reopened(rows: DataFrame, resume: DataFrame, among: Sieve | None = None) -> DataFrame:
+    """The records or versions of the ids in `resume`, from there on. `among` is a sieve for those ids, if at hand."""
+    among = among or Sieve(resume, ["id"])
     is_reopened = F.col("_resume").isNull() | (_place() >= F.col("_resume.place"))
-    return Sieve(resume, ["id"]).passed(rows).join(resume, "id").where(is_reopened).drop("_resume")
+    return among.passed(rows).join(resume, "id").where(is_reopened).drop("_resume")
 
 
-def restated(records: DataFrame, resume: DataFrame, chunks: int | None = None) -> DataFrame:
+def restated(records: DataFrame, resume: DataFrame, chunks: int | None = None, among: Sieve | None = None) -> DataFrame:
     """The versions from each resumption on, as a rebuild from all `records` would give and number them."""
-    fresh = history.versions(materialize(reopened(records, resume), "reopened-records"), chunks)
+    fresh = history.versions(materialize(reopened(records, resume, among), "reopened-records"), chunks)
     number = F.col("version") + F.coalesce("_resume.version", F.lit(1)) - 1
     return fresh.join(resume, "id").withColumn("version", number).drop("_resume")
 

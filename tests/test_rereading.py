@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from bestiary.functions.instants import from_epoch
+from bestiary.jobs.recovery import backfill_versions
 from bestiary.model import INSERT, POSTIMAGE, PREIMAGE
-from bestiary.operators import sieve
+from bestiary.operators import history, sieve
 from bestiary.operators.merge import Policy
 from bestiary.sources.stored import StoredTable
+from bestiary.sources.table import Table
 from bestiary.streaming import ingest
 from tests.builders import Inbox, record, records, rows
 
@@ -66,3 +68,35 @@ def test_an_upsert_copes_with_nulls_copies_deleted_ids_and_idle_batches(spark, t
     assert table.next_version() == 5 and table.document_schema().names == records(spark).columns
     set_aside = [json.loads(content) for (content,) in rows(table.quarantine.read(), "content")]
     assert [set(content) for content in set_aside] == [set(keyless) - {"id"}] * 3
+
+
+def test_a_backfill_scans_the_source_of_late_records_and_the_versions_once(spark, tmp_path):
+    log, versions = Table(spark, tmp_path / "history"), Table(spark, tmp_path / "versions")
+    timely = records(spark, *(record(n, 1, n) for n in range(1_000)))
+    log.append(timely)
+    versions.replace(history.versions(log.read()))
+    timely.union(records(spark, record(1_000, 1, 7, "late", 5))).write.parquet(f"{tmp_path}/landed")
+    late = spark.read.parquet(f"{tmp_path}/landed").where(F.second("fetched_at") == 5)
+    with reading(spark) as read:
+        report = rows(backfill_versions(versions.folder.path, log.folder.path, late), "record_id", "action")
+    assert report == [(7, "retimed"), (1_000, "added")]
+    # The history is read twice: once for its record ids, and once for the documents to restate.
+    assert 3_000 <= read.rows < 4_200
+
+
+def test_a_backfill_copes_with_nulls_copies_and_no_late_records(spark, tmp_path, any_sieve):
+    log, versions = Table(spark, tmp_path / "history"), Table(spark, tmp_path / "versions")
+    log.append(records(spark, record(1, 1, 1, "a", 1), record(2, 1, 2, "a", 1), record(3, 1, 3, "a", 1)))
+    versions.replace(history.versions(log.read()))
+    odd = [record(4, 1, None), record(5, 1, 1, None, 2), record(6, 1, 2, "a", fetched_at=None), record(1, 1, 1, "a", 1)]
+    late = records(spark, *odd, *odd)
+    assert rows(backfill_versions(versions.folder.path, log.folder.path, late), "record_id", "action", "name") == [
+        (1, "retimed", "a"),
+        (2, "removed", "a"),
+        (5, "added", None),
+        (6, "added", "a"),
+    ]
+    assert backfill_versions(versions.folder.path, log.folder.path, records(spark)).isEmpty()
+    assert rows(versions.read(), "record_id", "version", "observations") == [(1, 1, 1), (3, 1, 1), (5, 2, 1), (6, 1, 2)]
+    assert rows(log.read(), "record_id") == [(n,) for n in range(1, 7)]
+    assert versions.next_version() == log.next_version() == 2
