@@ -55,14 +55,20 @@ def ingest_once(records: DataFrame, destination: str) -> RunReport:
     history = Table(records.sparkSession, destination)
     seen = SeenRows(records.sparkSession, f"{destination}/_seen", ["record_id"], F.col("snapshot_epoch"))
 
+    def repeated_ids(keys: DataFrame, fresh: DataFrame) -> DataFrame:
+        """The ids that a batch has more than once, or that are not `fresh`."""
+        copies = keys.groupBy("record_id").count()
+        marked = copies.join(fresh.select("record_id", F.lit(True).alias("fresh")), "record_id", "left")
+        return marked.where((F.col("count") > 1) | F.col("fresh").isNull()).drop("count")
+
     def apply(batch: DataFrame, label: str) -> None:
-        fresh = seen.add(batch.select("record_id", "snapshot_epoch"), label).select("record_id")
-        copies = batch.groupBy("record_id").count()
-        known = copies.join(fresh, "record_id", "left_anti")
-        # A new record that the batch has once goes straight to the table.
-        repeats = Sieve(copies.where(F.col("count") > 1).union(known), ["record_id"])
-        checked = repeats.passed(batch).dropDuplicates(["record_id"]).join(fresh, "record_id", "left_semi")
-        history.append(checked.unionByName(repeats.stopped(batch)), label)
+        keys = batch.select("record_id", "snapshot_epoch")
+        with cached(keys), cached(repeated_ids(keys, seen.add(keys, label))) as repeated:
+            # A new record that the batch has once goes straight to the table.
+            repeats = Sieve(repeated, ["record_id"])
+            once = repeats.passed(batch).where(F.col("record_id").isNotNull()).dropDuplicates(["record_id"])
+            checked = once.join(repeated.where(F.col("fresh").isNull()), "record_id", "left_anti")
+            history.append(checked.unionByName(repeats.stopped(batch)), label)
 
     return drain_batches(records, apply, "ingest_once", checkpoint_of(destination))
 

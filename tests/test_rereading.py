@@ -100,3 +100,23 @@ def test_a_backfill_copes_with_nulls_copies_and_no_late_records(spark, tmp_path,
     assert rows(versions.read(), "record_id", "version", "observations") == [(1, 1, 1), (3, 1, 1), (5, 2, 1), (6, 1, 2)]
     assert rows(log.read(), "record_id") == [(n,) for n in range(1, 7)]
     assert versions.next_version() == log.next_version() == 2
+
+
+def test_an_ingest_scans_the_keys_of_a_batch_once(spark, tmp_path):
+    stream = Inbox(tmp_path / "in").deliver(records(spark, *(record(n, 7, n) for n in [*range(999), 3])))
+    with reading(spark) as read:
+        assert ingest.ingest_once(stream, f"{tmp_path}/history").input_rows == 1_000
+    # The batch is held, then read for keys, repeats and other records; the new keys are read back.
+    assert 1_000 <= read.rows < 5_200
+    assert Table(spark, tmp_path / "history").read().count() == 999
+
+
+def test_an_ingest_copes_with_nulls_copies_and_idle_batches(spark, tmp_path, any_sieve):
+    first = [record(1, 20, 1), record(2, 10, None, None), record(None, 10, 5)]
+    # Some copies name another harvest than the first did.
+    second = [record(1, 10, 1), record(1, 20, 1), record(3, 10, 1), record(3, 30, 1), record(4, 10, 1), first[2]]
+    inbox, table = Inbox(tmp_path / "in"), Table(spark, tmp_path / "history")
+    for delivery in (first * 2, second, first, []):
+        ingest.ingest_once(inbox.deliver(records(spark, *delivery)), table.folder.path)
+    assert rows(table.read(), "record_id", "id") == [(1, 1), (2, None), (3, 1), (4, 1)]
+    assert table.next_version() == 4 and table.schema().names == records(spark).columns
